@@ -1,0 +1 @@
+"""Small neural classifiers, trained data-parallel on Spark by ``trainer``."""

@@ -1,0 +1,123 @@
+"""What the networks share inside a task: their interface, a few layers and the optimiser.
+
+A layer returns its output together with a function that takes the output's gradient, records the
+gradients of the layer's own parameters and returns the gradient of its input.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+
+import numpy as np
+
+Parameters = dict[str, np.ndarray]
+Sequences = list[np.ndarray]
+# Gradients by parameter name. That of the embedding is sparse: a pair of row numbers and rows.
+Gradients = dict[str, np.ndarray | tuple[np.ndarray, np.ndarray]]
+Backward = Callable[[np.ndarray, Gradients], np.ndarray | None]
+EMBEDDING = "embedding"
+
+
+class Network(ABC):
+    """A classifier of non-empty sequences of embedding row numbers."""
+
+    @abstractmethod
+    def initial(self, embedding_rows: int, classes: int, rng: np.random.Generator) -> Parameters:
+        """Untrained parameters."""
+
+    @abstractmethod
+    def forward(
+        self, parameters: Parameters, sequences: Sequences, rng: np.random.Generator | None = None
+    ) -> tuple[np.ndarray, Backward]:
+        """Each sequence's class scores. ``rng`` is given only in training."""
+
+    def gradients(
+        self, parameters: Parameters, sequences: Sequences, labels: np.ndarray, rng: np.random.Generator | None
+    ) -> Gradients:
+        """The gradients of the mean cross-entropy of a mini-batch."""
+        scores, backward = self.forward(parameters, sequences, rng)
+        gradients: Gradients = {}
+        backward(cross_entropy_gradient(scores, labels), gradients)
+        return gradients
+
+
+class BagOfTokens(Network):
+    """Softmax regression: the class scores are the sum of one row per token, whatever their order."""
+
+    def initial(self, embedding_rows, classes, rng):
+        return {EMBEDDING: np.zeros((embedding_rows, classes), np.float32), "bias": np.zeros(classes, np.float32)}
+
+    def forward(self, parameters, sequences, rng=None):
+        lengths = np.array([len(sequence) for sequence in sequences])
+        ids = np.concatenate(sequences)
+        scale = (lengths**-0.5).astype(np.float32)[:, None]
+        sums = np.add.reduceat(parameters[EMBEDDING][ids], np.cumsum(lengths) - lengths)
+
+        def backward(gradient, gradients):
+            gradients["bias"] = gradient.sum(axis=0)
+            gradients[EMBEDDING] = ids, np.repeat(gradient * scale, lengths, axis=0)
+
+        return sums * scale + parameters["bias"], backward
+
+
+def softmax(scores: np.ndarray) -> np.ndarray:
+    """Probabilities along the last axis."""
+    odds = np.exp(scores - scores.max(axis=-1, keepdims=True))
+    return odds / odds.sum(axis=-1, keepdims=True)
+
+
+def cross_entropy_gradient(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The gradient of the mean cross-entropy with respect to the scores."""
+    gradient = softmax(scores)
+    gradient[np.arange(len(labels)), labels] -= 1
+    return gradient / len(labels)
+
+
+def random_weights(rng: np.random.Generator, *shape: int, limit: float | None = None) -> np.ndarray:
+    """Uniform weights, by default within Glorot's limit for the last two axes."""
+    limit = limit or (6 / sum(shape[-2:])) ** 0.5
+    return rng.uniform(-limit, limit, shape).astype(np.float32)
+
+
+def new_dense(name: str, inputs: int, outputs: int, rng: np.random.Generator) -> Parameters:
+    """The parameters of a ``dense`` layer."""
+    return {name: random_weights(rng, inputs, outputs), f"{name}.bias": np.zeros(outputs, np.float32)}
+
+
+def dense(parameters: Parameters, name: str, x: np.ndarray, relu: bool = False) -> tuple[np.ndarray, Backward]:
+    """A fully connected layer over rows."""
+    y = x @ parameters[name] + parameters[f"{name}.bias"]
+
+    def backward(gradient, gradients):
+        gradient = gradient * (y > 0) if relu else gradient
+        gradients[name], gradients[f"{name}.bias"] = x.T @ gradient, gradient.sum(axis=0)
+        return gradient @ parameters[name].T
+
+    return (np.maximum(y, 0) if relu else y), backward
+
+
+class Adam:
+    """Adam with decoupled weight decay. Of the embedding, only the rows in a mini-batch move."""
+
+    def __init__(self, parameters: Parameters, weight_decay: float = 0.0):
+        self.parameters = parameters
+        self.weight_decay = weight_decay
+        self.means = {name: np.zeros_like(value) for name, value in parameters.items()}
+        self.squares = {name: np.zeros_like(value) for name, value in parameters.items()}
+        self.steps = 0
+
+    def step(self, gradients: Gradients, rate: float) -> None:
+        """Move the parameters in place."""
+        self.steps += 1
+        unbiased = (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
+        for name, given in gradients.items():
+            rows, gradient = _summed_by_row(*given) if name == EMBEDDING else (..., given)
+            mean = self.means[name][rows] = 0.9 * self.means[name][rows] + 0.1 * gradient
+            square = self.squares[name][rows] = 0.999 * self.squares[name][rows] + 0.001 * gradient**2
+            value = self.parameters[name]
+            value[rows] -= rate * (unbiased * mean / (np.sqrt(square) + 1e-7) + self.weight_decay * value[rows])
+
+
+def _summed_by_row(ids: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(ids, kind="stable")
+    rows, starts = np.unique(ids[order], return_index=True)
+    return rows, np.add.reduceat(gradient[order], starts)

@@ -1,0 +1,151 @@
+"""A small transformer encoder with a category head, and the task that it is pretrained on."""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from ledgerspark.ml.neural.base import (
+    EMBEDDING,
+    Backward,
+    Network,
+    Parameters,
+    Sequences,
+    cross_entropy_gradient,
+    dense,
+    new_dense,
+    random_weights,
+    softmax,
+)
+from ledgerspark.ml.vocabulary import UNKNOWN
+
+
+@dataclass(frozen=True)
+class Encoder(Network):
+    """Classifies a description by the mean of its encoded tokens.
+
+    Attention works within windows of ``window`` tokens, so a text of any length is read in full at
+    a cost in proportion to its length.
+    """
+
+    layers: int = 2
+    width: int = 128
+    heads: int = 2
+    window: int = 16
+    dropout: float = 0.1
+
+    def initial(self, embedding_rows, classes, rng):
+        width = self.width
+        parameters = {
+            EMBEDDING: random_weights(rng, embedding_rows, width, limit=0.05),
+            "position": random_weights(rng, self.window, width, limit=0.01),
+            **new_dense("output", width, classes, rng),
+        }
+        for layer in range(self.layers):
+            parameters |= new_dense(f"{layer}.attend", width, 3 * width, rng)
+            parameters |= new_dense(f"{layer}.mix", width, width, rng)
+            parameters |= new_dense(f"{layer}.widen", width, 2 * width, rng)
+            parameters |= new_dense(f"{layer}.narrow", 2 * width, width, rng)
+            # Each block starts out close to passing its input through.
+            parameters[f"{layer}.mix"] *= 0.02
+            parameters[f"{layer}.narrow"] *= 0.02
+        return parameters
+
+    def forward(self, parameters, sequences, rng=None):
+        pooled, back_encode = self.encode(parameters, sequences)
+        kept = np.ones_like(pooled)
+        if rng is not None:
+            kept *= (rng.random(pooled.shape) >= self.dropout) / (1 - self.dropout)
+        scores, back_output = dense(parameters, "output", pooled * kept)
+        return scores, lambda gradient, out: back_encode(back_output(gradient, out) * kept, out)
+
+    def encode(self, parameters: Parameters, sequences: Sequences) -> tuple[np.ndarray, Backward]:
+        """One vector for each sequence."""
+        lengths = np.array([len(sequence) for sequence in sequences])
+        ids = np.concatenate(sequences)
+        places = np.concatenate([np.arange(length) for length in lengths]) % self.window
+        x = parameters[EMBEDDING][ids] + parameters["position"][places]
+        blocks = []
+        for layer in range(self.layers):
+            normal, back_normal = _normalised(x)
+            projected, back_project = dense(parameters, f"{layer}.attend", normal)
+            attended, back_attend = _attention(projected, places, self.heads)
+            update, back_update = dense(parameters, f"{layer}.mix", attended)
+            blocks.append((back_update, back_attend, back_project, back_normal))
+            x = x + update
+
+            normal, back_normal = _normalised(x)
+            wide, back_widen = dense(parameters, f"{layer}.widen", normal, relu=True)
+            update, back_update = dense(parameters, f"{layer}.narrow", wide)
+            blocks.append((back_update, back_widen, back_normal))
+            x = x + update
+        encoded, back_encoded = _normalised(x)
+        share = (1 / lengths).astype(x.dtype)[:, None]
+
+        def backward(gradient, gradients):
+            d_x = back_encoded(np.repeat(gradient * share, lengths, axis=0), gradients)
+            for block in reversed(blocks):
+                through_block = d_x
+                for back in block:
+                    through_block = back(through_block, gradients)
+                d_x = d_x + through_block
+            gradients["position"] = np.eye(self.window, dtype=x.dtype)[places].T @ d_x
+            gradients[EMBEDDING] = ids, d_x
+
+        return np.add.reduceat(encoded, np.cumsum(lengths) - lengths) * share, backward
+
+
+class MaskedTokenEncoder(Encoder):
+    """The encoder in pretraining, which needs no labels.
+
+    One token of each description is hidden. The encoder has to pick it out among all the tokens
+    hidden in the mini-batch.
+    """
+
+    def gradients(self, parameters, sequences, labels, rng):
+        masked, hidden = [sequence.copy() for sequence in sequences], []
+        for sequence in masked:
+            place = rng.integers(len(sequence))
+            hidden.append(sequence[place])
+            sequence[place] = UNKNOWN
+        candidates, answers = np.unique(hidden, return_inverse=True)
+        choices = parameters[EMBEDDING][candidates]
+        pooled, backward = self.encode(parameters, masked)
+        d_scores = cross_entropy_gradient(pooled @ choices.T, answers)
+        gradients = {}
+        backward(d_scores @ choices, gradients)
+        ids, rows = gradients[EMBEDDING]
+        gradients[EMBEDDING] = np.concatenate([ids, candidates]), np.concatenate([rows, d_scores.T @ pooled])
+        return gradients
+
+
+def _normalised(x: np.ndarray) -> tuple[np.ndarray, Backward]:
+    """Rows scaled to a root mean square of 1."""
+    scale = (np.mean(x * x, axis=1, keepdims=True) + 1e-6) ** -0.5
+    y = x * scale
+    return y, lambda gradient, _: scale * (gradient - y * np.mean(gradient * y, axis=1, keepdims=True))
+
+
+def _attention(projected: np.ndarray, places: np.ndarray, heads: int) -> tuple[np.ndarray, Backward]:
+    """Self-attention over rows of queries, keys and values. A place of 0 starts a new window."""
+    windows = np.cumsum(places == 0) - 1
+
+    def by_window(rows: np.ndarray) -> np.ndarray:
+        grid = np.zeros((windows[-1] + 1, heads, places.max() + 1, rows.shape[1] // heads), rows.dtype)
+        grid[windows, :, places] = rows.reshape(len(rows), heads, -1)
+        return grid
+
+    def by_token(grid: np.ndarray) -> np.ndarray:
+        return grid[windows, :, places].reshape(len(places), -1)
+
+    query, key, value = map(by_window, np.split(projected, 3, axis=1))
+    is_token = by_window(np.ones((len(places), heads), bool)).mT
+    scale = query.shape[-1] ** -0.5
+    shares = softmax(np.where(is_token, query @ key.mT * scale, -np.inf))
+
+    def backward(gradient, _):
+        d_out = by_window(gradient)
+        d_shares = d_out @ value.mT
+        d_scores = scale * shares * (d_shares - np.sum(d_shares * shares, axis=-1, keepdims=True))
+        return np.hstack([by_token(d_scores @ key), by_token(d_scores.mT @ query), by_token(shares.mT @ d_out)])
+
+    return by_token(shares @ value), backward

@@ -1,0 +1,99 @@
+"""The order-aware classifier: embeddings, a two-way LSTM, one hidden layer and the class scores."""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from ledgerspark.ml.neural.base import (
+    EMBEDDING,
+    Backward,
+    Network,
+    Parameters,
+    Sequences,
+    dense,
+    new_dense,
+    random_weights,
+)
+
+
+@dataclass(frozen=True)
+class Recurrent(Network):
+    """Reads a description from both ends and classifies it by the two final states."""
+
+    embedding_width: int = 64
+    units: int = 64
+    hidden_units: int = 32
+
+    def initial(self, embedding_rows, classes, rng):
+        # The first axis is the direction. The gates are input, forget, output and candidate.
+        bias = np.zeros((2, 1, 4 * self.units), np.float32)
+        bias[..., self.units : 2 * self.units] = 1
+        return {
+            EMBEDDING: random_weights(rng, embedding_rows, self.embedding_width, limit=0.05),
+            "lstm.input": random_weights(rng, 2, self.embedding_width, 4 * self.units),
+            "lstm.state": random_weights(rng, 2, self.units, 4 * self.units),
+            "lstm.bias": bias,
+            **new_dense("hidden", 2 * self.units, self.hidden_units, rng),
+            **new_dense("output", self.hidden_units, classes, rng),
+        }
+
+    def forward(self, parameters, sequences, rng=None):
+        states, back_lstm = _two_way_lstm(parameters, sequences, self.units)
+        hidden, back_hidden = dense(parameters, "hidden", states, relu=True)
+        scores, back_output = dense(parameters, "output", hidden)
+        return scores, lambda gradient, out: back_lstm(back_hidden(back_output(gradient, out), out), out)
+
+
+def _packed(sequences: Sequences) -> tuple[np.ndarray, np.ndarray, list[slice]]:
+    """Lay out tokens step by step, longest sequence first, so that nothing is padded or cut.
+
+    Returns the order of the sequences, the ids for both directions, and each step's part of them.
+    """
+    order = np.argsort([-len(sequence) for sequence in sequences], kind="stable")
+    step_of_token = np.concatenate([np.arange(len(sequences[n])) for n in order])
+    ids = np.stack([np.concatenate([sequences[n][::direction] for n in order]) for direction in (1, -1)])
+    ends = np.cumsum(np.bincount(step_of_token)).tolist()
+    steps = [slice(start, end) for start, end in zip([0, *ends], ends, strict=False)]
+    return order, ids[:, np.argsort(step_of_token, kind="stable")], steps
+
+
+def _two_way_lstm(parameters: Parameters, sequences: Sequences, units: int) -> tuple[np.ndarray, Backward]:
+    order, ids, steps = _packed(sequences)
+    write, keep, show, candidate = (np.s_[..., n * units : (n + 1) * units] for n in range(4))
+    embedded = parameters[EMBEDDING][ids]
+    gates = embedded @ parameters["lstm.input"] + parameters["lstm.bias"]
+    state, cell = np.zeros((2, 2, len(sequences), units), embedded.dtype)
+    state_before, cell_before, squashed = np.empty((3, *ids.shape, units), embedded.dtype)
+
+    for step in steps:
+        now, live = np.s_[:, step], np.s_[:, : step.stop - step.start]
+        state_before[now], cell_before[now] = state[live], cell[live]
+        gate = gates[now]
+        gate += state[live] @ parameters["lstm.state"]
+        gate[..., : 3 * units] = 0.5 + 0.5 * np.tanh(0.5 * gate[..., : 3 * units])
+        gate[candidate] = np.tanh(gate[candidate])
+        cell[live] = gate[keep] * cell[live] + gate[write] * gate[candidate]
+        squashed[now] = np.tanh(cell[live])
+        state[live] = gate[show] * squashed[now]
+
+    def backward(gradient, gradients):
+        d_state = np.stack(np.split(gradient[order], 2, axis=1))
+        d_cell = np.zeros_like(d_state)
+        d_gates = gates * (1 - gates)
+        d_gates[candidate] = 1 - gates[candidate] ** 2
+        for step in reversed(steps):
+            now, live = np.s_[:, step], np.s_[:, : step.stop - step.start]
+            gate, d_gate = gates[now], d_gates[now]
+            d_cell[live] += d_state[live] * gate[show] * (1 - squashed[now] ** 2)
+            d_gate[write] *= d_cell[live] * gate[candidate]
+            d_gate[keep] *= d_cell[live] * cell_before[now]
+            d_gate[show] *= d_state[live] * squashed[now]
+            d_gate[candidate] *= d_cell[live] * gate[write]
+            d_cell[live] *= gate[keep]
+            d_state[live] = d_gate @ parameters["lstm.state"].mT
+        gradients["lstm.input"] = embedded.mT @ d_gates
+        gradients["lstm.state"] = state_before.mT @ d_gates
+        gradients["lstm.bias"] = d_gates.sum(axis=1, keepdims=True)
+        gradients[EMBEDDING] = ids.ravel(), np.concatenate(d_gates @ parameters["lstm.input"].mT)
+
+    return np.concatenate(state, axis=1)[np.argsort(order)], backward

@@ -1,0 +1,188 @@
+"""Data-parallel training by parameter averaging.
+
+Spark shuffles the examples into shards. In each *turn*, every task starts from the same parameters,
+runs mini-batch Adam over its shard and emits the parameter rows that moved. Spark averages those
+with partial aggregation, and only the averaged model, whose size is fixed, is collected. An epoch has
+as many turns as keep the shards short, because copies that train apart for long average badly.
+"""
+
+import math
+import sys
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from ledgerspark.domain import CLASSES
+from ledgerspark.functions.text import category_name
+from ledgerspark.ml.neural import base, encoder, recurrent
+from ledgerspark.ml.neural.base import EMBEDDING, Adam, Network, Parameters, Sequences, softmax
+from ledgerspark.ml.vocabulary import PADDING
+from ledgerspark.schemas import DOUBLE, INT, extended
+from ledgerspark.sources.scratch import materialize, scratch_scope
+
+# The task code travels with each job, so executors need not have this package installed.
+for _module in (base, encoder, recurrent, sys.modules[__name__]):
+    cloudpickle.register_pickle_by_value(_module)
+
+# This bounds what is broadcast and collected: 32 MB at the widest network. In a larger vocabulary
+# the frequent tokens keep a row each and the others share the upper half; no token is dropped.
+MAX_EMBEDDING_ROWS = 2**16
+_PARAMETER_ROWS = "name string, row bigint, values array<float>"
+_PREDICTION_BATCH = 512
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How long and how fast to train.
+
+    With ``warmup``, the rate rises over that share of the training and then falls to zero.
+    """
+
+    epochs: int
+    rate: float
+    warmup: float | None = None
+    weight_decay: float = 0.0
+    batch_size: int = 32
+    seed: int = 1
+    min_shard_rows: int = 1024
+    max_shard_rows: int = 16384
+
+    def rate_at(self, progress: float) -> float:
+        """The learning rate when a share ``progress`` of the training is done."""
+        if not self.warmup:
+            return self.rate
+        return self.rate * max(0.0, min(progress / self.warmup, (1 - progress) / (1 - self.warmup)))
+
+
+def initial_parameters(network: Network, vocabulary_size: int, seed: int) -> Parameters:
+    """Untrained parameters for a vocabulary."""
+    rows = min(vocabulary_size, MAX_EMBEDDING_ROWS)
+    return network.initial(rows, len(CLASSES), np.random.default_rng(seed))
+
+
+def train(
+    examples: DataFrame, key: str, network: Network, parameters: Parameters, schedule: Schedule
+) -> list[Parameters]:
+    """Train on every example's ``token_ids`` and ``class_num``. Returns the model after each epoch.
+
+    The unique column ``key`` seeds the shuffle, so a task that is run again does the same work.
+    """
+    spark = examples.sparkSession
+    total = examples.count()
+    shards = max(1, min(spark.sparkContext.defaultParallelism, total // schedule.min_shard_rows))
+    turns = math.ceil(total / (shards * schedule.max_shard_rows))
+    history = []
+    with scratch_scope(spark):
+        turn_of_row = F.pmod(F.xxhash64(key, F.lit(schedule.seed)), F.lit(max(turns, 1))).alias("turn")
+        dealt = materialize(examples.select(key, "token_ids", "class_num", turn_of_row), partition_by=["turn"])
+        for epoch in range(schedule.epochs):
+            shuffle = F.xxhash64(key, F.lit(schedule.seed), F.lit(epoch))
+            for turn in range(turns):
+                rows = (
+                    dealt.where(f"turn = {turn}")
+                    .repartitionById(shards, F.pmod(shuffle, F.lit(shards)).cast("int"))
+                    .sortWithinPartitions(shuffle, key)
+                )
+                progress = (epoch + turn / turns) / schedule.epochs
+                per_row = shards / (total * schedule.epochs)
+                parameters = _one_turn(rows, network, parameters, schedule, progress, per_row)
+            history.append(parameters)
+    return history
+
+
+def _one_turn(
+    shards: DataFrame, network: Network, start: Parameters, schedule: Schedule, progress: float, per_row: float
+) -> Parameters:
+    shared = shards.sparkSession.sparkContext.broadcast(start)
+
+    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parameters = {name: value.copy() for name, value in shared.value.items()}
+        optimiser = Adam(parameters, schedule.weight_decay)
+        rng = np.random.default_rng([schedule.seed, int(progress * 2**32)])
+        seen = 0
+        for batch in _in_slices(batches, schedule.batch_size):
+            seen += len(batch)
+            labels = batch["class_num"].to_numpy()
+            gradients = network.gradients(parameters, _sequences(batch, parameters), labels, rng)
+            optimiser.step(gradients, schedule.rate_at(progress + seen * per_row))
+        for moved in _as_rows({name: value - shared.value[name] for name, value in parameters.items()}):
+            yield moved.append_column("examples", pa.repeat(float(seen), len(moved)))
+
+    # A row is averaged over the shards that moved it, so a rare token's update is not diluted.
+    mean = vector_to_array(Summarizer.mean(array_to_vector("values"), F.col("examples")), "float32")
+    moves = (
+        shards.select("token_ids", "class_num")
+        .mapInArrow(train_shard, f"{_PARAMETER_ROWS}, examples double")
+        .groupBy("name", "row")
+        .agg(mean.alias("values"))
+    )
+    try:
+        return add_parameter_table(start, moves)
+    finally:
+        shared.destroy()
+
+
+def predict(examples: DataFrame, network: Network, history: Sequence[Parameters]) -> DataFrame:
+    """In place of ``token_ids``: the ``probabilities`` and ``predicted`` category after each ``epoch``."""
+    shared = examples.sparkSession.sparkContext.broadcast(list(history))
+    schema = extended(examples.drop("token_ids").schema, epoch=INT, probabilities=ArrayType(DOUBLE))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_slices(batches, _PREDICTION_BATCH):
+            sequences, others = _sequences(batch, shared.value[0]), batch.drop_columns("token_ids")
+            for epoch, parameters in enumerate(shared.value, start=1):
+                scores, _ = network.forward(parameters, sequences)
+                numbered = others.append_column("epoch", pa.repeat(pa.scalar(epoch, pa.int32()), len(batch)))
+                yield numbered.append_column("probabilities", _as_lists(softmax(scores.astype(np.float64))))
+
+    best = F.expr("int(array_position(probabilities, array_max(probabilities))) - 1")
+    return examples.mapInArrow(score, schema).withColumn("predicted", category_name(best))
+
+
+def parameter_table(spark: SparkSession, parameters: Parameters) -> DataFrame:
+    """Parameters as a table of their non-zero rows, for saving."""
+    return spark.createDataFrame(pa.Table.from_batches(_as_rows(parameters)), _PARAMETER_ROWS)
+
+
+def add_parameter_table(parameters: Parameters, table: DataFrame) -> Parameters:
+    """New parameters: the given ones plus the rows of a ``parameter_table``."""
+    result = {name: value.copy() for name, value in parameters.items()}
+    for name, rows in table.toArrow().to_pandas().groupby("name"):
+        matrix = result[name].reshape(-1, result[name].shape[-1])
+        matrix[rows["row"].to_numpy()] += np.stack(rows["values"].tolist())
+    return result
+
+
+def _in_slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for offset in range(0, len(batch), size):
+            yield batch.slice(offset, size)
+
+
+def _sequences(batch: pa.RecordBatch, parameters: Parameters) -> Sequences:
+    """Each example's embedding rows. One without tokens reads as a single padding token."""
+    lists, rows = batch["token_ids"], len(parameters[EMBEDDING])
+    ids = lists.flatten().to_numpy()
+    ids = np.where(ids < rows, ids, rows // 2 + ids % (rows // 2))
+    pieces = np.split(ids, np.cumsum(lists.value_lengths().to_numpy())[:-1])
+    return [piece if len(piece) else np.array([PADDING]) for piece in pieces]
+
+
+def _as_rows(parameters: Parameters) -> Iterator[pa.RecordBatch]:
+    for name, value in parameters.items():
+        matrix = value.reshape(-1, value.shape[-1])
+        rows = np.flatnonzero(matrix.any(axis=1))
+        yield pa.record_batch({"name": pa.repeat(name, len(rows)), "row": rows, "values": _as_lists(matrix[rows])})
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
