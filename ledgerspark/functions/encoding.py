@@ -4,15 +4,10 @@
 cut up a message before the character set of its parts is known.
 """
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spelled out, a character class is one table lookup per character, much faster than ranges.
-_ALPHANUMERIC = string.ascii_letters + string.digits
-_BASE64URL = rf"\A[{_ALPHANUMERIC}_-]*+={{0,2}}\z"
-_BASE64 = rf"\A[{_ALPHANUMERIC}+/]*+={{0,2}}\z"
+from ledgerspark.functions.binding import let
 
 # The well-formed UTF-8 sequences of RFC 3629.
 _UTF8_SEQUENCE = (
@@ -25,14 +20,22 @@ _LATIN_1 = "ISO-8859-1"
 
 def from_base64url(text: Column) -> Column:
     """The bytes of base64url text with optional padding; null for any other text."""
-    digits = F.rtrim(text, F.lit("="))
-    standard = F.replace(F.replace(digits, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
-    return F.when(text.rlike(_BASE64URL) & (F.octet_length(digits) % 4 != 1), F.unbase64(standard))
+    standard = _swapped(_swapped(text, "-", "+"), "_", "/")
+    return F.when(~text.contains("+") & ~text.contains("/"), _decoded(standard, text))
 
 
 def from_base64(text: Column) -> Column:
     """The bytes of standard, padded base64 text; null for any other text."""
-    return F.when(text.rlike(_BASE64) & (F.octet_length(text) % 4 == 0), F.unbase64(text))
+    return F.when(F.octet_length(text) % 4 == 0, _decoded(text, text))
+
+
+def _decoded(standard: Column, text: Column) -> Column:
+    # Spark's decoder passes over white space. That shows as too few bytes for the length of the text.
+    digits = F.octet_length(text) - text.endswith("=").cast("int") - text.endswith("==").cast("int")
+    return let(
+        F.try_to_binary(standard, F.lit("base64")),
+        lambda data: F.when(F.ceil(F.octet_length(data) / 0.75) == digits, data),
+    )
 
 
 def to_base64(data: Column) -> Column:
@@ -42,7 +45,12 @@ def to_base64(data: Column) -> Column:
 
 def to_base64url(data: Column) -> Column:
     """Bytes as padded base64url on one line."""
-    return F.replace(F.replace(to_base64(data), F.lit("+"), F.lit("-")), F.lit("/"), F.lit("_"))
+    return _swapped(_swapped(to_base64(data), r"\+", "-"), "/", "_")
+
+
+def _swapped(text: Column, old: str, new: str) -> Column:
+    # Splitting at one character takes the JVM's vectorised search; replace() compares byte by byte.
+    return F.array_join(F.split(text, old), new)
 
 
 def utf8_text(data: Column) -> Column:

@@ -7,18 +7,16 @@ from ledgerspark.functions.binding import let
 from ledgerspark.functions.encoding import ascii_text, text_in_charset, to_base64
 from ledgerspark.functions.patterns import first_group, literally
 
-# Every repeat is possessive, so the JVM matches a header block of any length without recursion.
-_BREAK = r"(?>\r\n|\r|\n)"
-_HEADER_LINE = rf"(?:[ \t]|[!-9;-~]*+:|From )[^\r\n]*+{_BREAK}?+"
-_HEADER_BLOCK = rf"\A(?:{_HEADER_LINE})*+{_BREAK}?"
-_FOLDED_VALUE = rf"[ \t]*+([^\r\n]*+(?:{_BREAK}[ \t][^\r\n]*+)*+)"
-_BEFORE_BOUNDARY = rf"{_BREAK}?+--(?<![^\r\n]--)"
+# Lines end in LF or CRLF. Every repeat is possessive, so the JVM matches a header block of any
+# length without recursion.
+_HEADER_LINE = r"(?:[ \t]|[!-9;-~]*+:|From )(?d:.*)\n?+"
+_FOLDED_VALUE = r"[ \t]*+([^\r\n]*+(?:\r?\n[ \t][^\r\n]*+)*+)"
 _MAIN_TYPE = r"\A\s*+([^/;]*+)/[^/;]*+(?:;|\z)"
 
 
 def subject(message: Column) -> Column:
     """The first Subject header as it is written, folds and encoded words included."""
-    return ascii_text(_header(message, "subject"))
+    return ascii_text(first_group(message, f"{_other_headers('subject')}(?i:subject):{_FOLDED_VALUE}"))
 
 
 def body_text(message: Column) -> Column:
@@ -51,8 +49,13 @@ def plain_text_message(sender: Column, recipient: Column, subject_text: Column,
     )
 
 
-def _header(entity: Column, name: str) -> Column:
-    return first_group(entity, rf"(?i)\A(?:(?!{name}:){_HEADER_LINE})*+{name}:{_FOLDED_VALUE}")
+def _other_headers(name: str) -> str:
+    """A pattern for the header lines before the first one called ``name``."""
+    return rf"\A(?:(?!(?i:{name}):){_HEADER_LINE})*+"
+
+
+def _after(text: Column, prefix: str) -> Column:
+    return F.element_at(F.split(text, prefix, 2), -1)
 
 
 def _parameter(content_type: Column, name: str) -> Column:
@@ -60,29 +63,41 @@ def _parameter(content_type: Column, name: str) -> Column:
 
 
 def _entity(octets: Column) -> Column:
-    """A message or one of its parts as a struct of main_type, charset, boundary and content."""
-    content = F.substr(octets, F.length(F.regexp_extract(octets, _HEADER_BLOCK, 0)) + 1)
+    """A message or one of its parts as a struct of its ``content_type`` and its ``content``."""
     return let(
-        F.coalesce(_header(octets, "content-type"), F.lit("")),
-        lambda content_type: F.struct(
-            F.coalesce(F.lower(first_group(content_type, _MAIN_TYPE)), F.lit("text")).alias("main_type"),
-            F.lower(_parameter(content_type, "charset")).alias("charset"),
-            _parameter(content_type, "boundary").alias("boundary"),
-            content.alias("content"),
+        _after(octets, _other_headers("content-type")),
+        lambda rest: F.struct(
+            F.regexp_extract(rest, rf"\A(?i:content-type):{_FOLDED_VALUE}", 1).alias("content_type"),
+            _after(rest, rf"\A(?:{_HEADER_LINE})*+(?:\r?\n)?").alias("content"),
         ),
     )
 
 
+def _main_type(entity: Column) -> Column:
+    return F.coalesce(F.lower(first_group(entity["content_type"], _MAIN_TYPE)), F.lit("text"))
+
+
 def _direct_parts(entity: Column) -> Column:
     """The children of a multipart. Any other entity is its own only part."""
-    boundary = F.concat(F.lit(_BEFORE_BOUNDARY), literally(entity["boundary"]))
-    epilogue = F.concat(boundary, F.lit(rf"--[ \t]*+(?:{_BREAK}(?s:.*+))?+\z|{_BREAK}\z"))
-    separator = F.concat(boundary, F.lit(rf"[ \t]*+(?:{_BREAK}|\z)"))
-    pieces = F.split(F.regexp_replace(entity["content"], epilogue, F.lit("")), separator)
-    after_preamble = F.filter(pieces, lambda _, index: index > 0)
-    is_multipart = (entity["main_type"] == "multipart") & (entity["boundary"] != "")
-    return F.when(is_multipart, F.transform(after_preamble, _entity)).otherwise(F.array(entity))
+    children = let(
+        _parameter(entity["content_type"], "boundary"),
+        lambda boundary: F.when(boundary != "", F.transform(_between(entity["content"], boundary), _entity)),
+    )
+    return F.coalesce(F.when(_main_type(entity) == "multipart", children), F.array(entity))
+
+
+def _between(content: Column, boundary: Column) -> Column:
+    """What stands between a multipart's boundary lines, without its preamble and epilogue."""
+    # A pattern that starts with a literal is searched for in strides, so the CR is cut off afterwards.
+    line = literally(F.concat(F.lit("\n--"), boundary))
+    closing, separator = (F.concat(line, F.lit(rf"{end}[ \t]*+\r?+(?=\n|\z)")) for end in ("--", ""))
+    enclosed = F.get(F.split(F.concat(F.lit("\n"), content), closing, F.lit(2)), 0)
+    return F.transform(
+        F.filter(F.split(enclosed, separator), lambda _, index: index > 0),
+        lambda piece: F.substring(piece, 2, F.length(piece) - 1 - piece.endswith("\r").cast("int")),
+    )
 
 
 def _text(entity: Column) -> Column:
-    return F.when(entity["main_type"] == "text", text_in_charset(entity["content"], entity["charset"]))
+    charset = F.lower(_parameter(entity["content_type"], "charset"))
+    return F.when(_main_type(entity) == "text", let(charset, lambda name: text_in_charset(entity["content"], name)))

@@ -13,15 +13,21 @@ def first_group(text: Column, pattern: str, group: int = 1) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
-def single_scan(pattern: str) -> str:
-    """Make a pattern of the form ``A.*?B.*?C`` fail in one scan of a text that it does not match.
+def scan_for(text: Column, pattern: str, group: int = 1) -> Column:
+    """``first_group`` for a pattern of the form ``A.*?B.*?C``, in one scan even if nothing matches.
 
     If the rest cannot match after the first ``A``, it cannot match after a later one, so each gap
     may commit to its first end. Without that, a mail with many table cells and one missing field
-    takes time cubic in its length. The result is Unicode-aware and its dot matches line breaks.
+    takes time cubic in its length. Character classes cover Unicode, and a dot matches line breaks.
     """
-    steps = _UNCAPTURED_GAP.split(pattern)
-    return r"(?sU)\A" + "".join(f"(?>.*?{step})" for step in steps)
+    label, *steps = _UNCAPTURED_GAP.split(pattern)
+    # With the rest optional, the search ends at the first label. The group is then empty on failure.
+    rest = "".join(f"(?>.*?{step})" for step in steps)
+    found = F.get(F.array_remove(F.array(F.regexp_extract(text, f"(?sU){label}(?:{rest})?", group)), ""), 0)
+    if "(.*?)" not in pattern:
+        return found
+    matches = text.rlike(f"(?sU){label}") & text.rlike(rf"(?sU)\A(?>.*?{label}){rest}")
+    return F.coalesce(found, F.when(matches, ""))
 
 
 def literally(text: Column) -> Column:

@@ -14,7 +14,7 @@ from ledgerspark.domain import RECEIVED, SOURCE_MAIL, SPENT
 from ledgerspark.functions import mime
 from ledgerspark.functions.binding import compute_once
 from ledgerspark.functions.numbers import parse_grouped_amount
-from ledgerspark.functions.patterns import first_group, single_scan
+from ledgerspark.functions.patterns import scan_for
 from ledgerspark.functions.text import uuid5
 from ledgerspark.functions.times import midnight, parse_long_date, time_literal
 from ledgerspark.operators.mail import message_octets, received_at
@@ -74,7 +74,8 @@ def route(mail: DataFrame) -> DataFrame:
         .when(subject == DEPOSIT_SUBJECT, DEPOSIT)
         .otherwise(OTHER)
     )
-    decoded = mail.withColumn("message", message_octets())
+    # Naming the headers here keeps the rest of the payload, a second copy of the text, out of the scan.
+    decoded = mail.withColumns({"message": message_octets(), "headers": F.col("payload.headers")})
     return compute_once(decoded.withColumn("subject", mime.subject(F.col("message"))), kind=kind)
 
 
@@ -139,7 +140,7 @@ def _with_fields(routed: DataFrame, kinds: Collection[str]) -> DataFrame:
         result = F.expr("string(NULL)")
         for name in among:
             if patterns := FIELD_PATTERNS[name].get(field):
-                matches = [first_group(body, single_scan(pattern), group) for pattern in patterns]
+                matches = [scan_for(body, pattern, group) for pattern in patterns]
                 result = F.when(kind == name, F.coalesce(*matches)).otherwise(result)
         return result
 
@@ -149,7 +150,7 @@ def _with_fields(routed: DataFrame, kinds: Collection[str]) -> DataFrame:
         date_text=found("date_text"),
         note=found("description"),
     )
-    date = F.when(kind == TRANSFER, midnight(received_at())).otherwise(parse_long_date(F.col("date_text")))
+    date = F.when(kind == TRANSFER, midnight(received_at("headers"))).otherwise(parse_long_date(F.col("date_text")))
     return texts.withColumns(
         {
             "amount": parse_grouped_amount(F.col("amount_text")),

@@ -8,18 +8,18 @@ from ledgerspark.functions.text import uuid5
 from ledgerspark.operators.extraction import IS_REJECT, IS_TRANSACTION, OTHER, parse_mail
 from ledgerspark.operators.joins import lookup_join
 from ledgerspark.operators.ledger import absent_rows
-from ledgerspark.operators.mail import HAS_WANTED_LABELS, from_cursor, reading_cursors, received_at
+from ledgerspark.operators.mail import HAS_WANTED_LABELS, from_cursor, received_at
 
 
-def pending_mail(mail: DataFrame, mailboxes: DataFrame, bookmarks: DataFrame) -> DataFrame:
+def pending_mail(mail: DataFrame, cursors: DataFrame) -> DataFrame:
     """Each mailbox's labelled mail from its bookmark on, parsed, each message once.
 
-    Parsing comes before the join with the mailboxes. They grow with the owners and cannot always be
-    broadcast, and shuffling raw mail to meet them would cost more than parsing it in place.
+    Parsing comes before the join with ``mail.reading_cursors``. They grow with the owners and cannot
+    always be broadcast, and shuffling raw mail to meet them would cost more than parsing it in place.
     """
     timed = compute_once(mail, received_at=received_at())
     parsed = parse_mail(timed, keep=["list_pos", "label_ids", "received_at"])
-    return from_cursor(parsed, reading_cursors(mail, mailboxes, bookmarks))
+    return from_cursor(parsed, cursors)
 
 
 def health(pending: DataFrame, mailboxes: DataFrame) -> DataFrame:
@@ -36,16 +36,13 @@ def health(pending: DataFrame, mailboxes: DataFrame) -> DataFrame:
     return joined.fillna(0, ["pending", "extracted", "rejected", "skipped"])
 
 
-def stranded_transactions(
-    mail: DataFrame, mailboxes: DataFrame, bookmarks: DataFrame, ledger: DataFrame
-) -> DataFrame:
+def stranded_transactions(mail: DataFrame, cursors: DataFrame, ledger: DataFrame) -> DataFrame:
     """The readable alerts that are not in the ledger and that no ingest run will ever pick up.
 
     ``cause`` says why: the mailbox is unknown, the mail lacks a watched label, or the bookmark has
     passed it, as happens to mail that is labelled or fetched late. A backfill recovers them.
     """
     parsed = parse_mail(compute_once(mail, received_at=received_at()), keep=["label_ids", "received_at"])
-    cursors = reading_cursors(mail, mailboxes, bookmarks)
     cause = f"""
         CASE WHEN wanted_labels IS NULL THEN 'unknown_mailbox' WHEN NOT {HAS_WANTED_LABELS} THEN 'unlabelled'
              WHEN received_at < anchor_at THEN 'before_bookmark' END"""

@@ -23,9 +23,9 @@ def message_octets() -> Column:
     return as_octets(from_base64url(F.col("raw_mime")))
 
 
-def received_at() -> Column:
+def received_at(headers: str = "payload.headers") -> Column:
     """When a mail row was received, by its first Received header; later ones are never tried."""
-    header = F.expr("get(filter(payload.headers, header -> header.name = 'Received'), 0).value")
+    header = F.expr(f"get(filter({headers}, header -> header.name = 'Received'), 0).value")
     return parse_received_header(header)
 
 

@@ -11,6 +11,7 @@ from ledgerspark.operators import extraction, history
 from ledgerspark.operators.bookmarks import next_history_bookmarks, next_message_bookmarks
 from ledgerspark.operators.ingest import pending_mail
 from ledgerspark.operators.ledger import absent_rows
+from ledgerspark.operators.mail import reading_cursors
 from ledgerspark.operators.records import encode_records
 from ledgerspark.plans.concurrency import run_together
 from ledgerspark.schemas import MAIL_MESSAGES
@@ -25,9 +26,10 @@ def ingest_mail(workspace: Workspace, run_time: datetime) -> None:
     ``run_time`` names the run. Started again with the same time, it publishes only the records that
     the earlier attempt did not, which includes those of mail that has arrived in between.
     """
-    mail, mailboxes = workspace.inputs.read("mail_messages"), workspace.inputs.read("mailboxes")
+    inputs = workspace.inputs
+    cursors = reading_cursors(inputs.read("mail_messages"), inputs.read("mailboxes"), workspace.bookmarks.read())
     with scratch_scope(workspace.spark):
-        pending = materialize(pending_mail(mail, mailboxes, workspace.bookmarks.read()))
+        pending = materialize(pending_mail(inputs.raw_mail(), cursors))
         records = encode_records(extraction.transactions(pending, run_time), time_literal(run_time))
         run_together(
             workspace.spark,
@@ -45,7 +47,7 @@ def advance_message_bookmarks(workspace: Workspace, messages: DataFrame, run_tim
 def save_mail_to_ledger(workspace: Workspace, run_time: datetime) -> None:
     """Backfill: add every alert that the ledger lacks, unclassified, whatever its labels or age."""
     with scratch_scope(workspace.spark):
-        parsed = extraction.parse_mail(workspace.inputs.read("mail_messages"))
+        parsed = extraction.parse_mail(workspace.inputs.raw_mail())
         parsed = materialize(parsed.where(F.col("kind") != extraction.OTHER).distinct())
         ledger = workspace.ledger.latest()
         new = absent_rows(ledger.rows(), extraction.transactions(parsed, run_time).drop("pipeline_source"))

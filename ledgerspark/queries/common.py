@@ -25,6 +25,11 @@ def read_all(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame
     return [read(spark, data_dir, table) for table in tables]
 
 
+def raw_mail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mail table, for a query that decodes every message."""
+    return Inputs(spark, data_dir).raw_mail()
+
+
 def new_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     """A workspace over the input tables in which no job has run yet."""
     return Workspace(Inputs(spark, data_dir), new_shared_folder(spark, "workspace").path)

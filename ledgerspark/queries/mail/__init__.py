@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.domain import BANK_LABEL
 from ledgerspark.operators import bookmarks, extraction, history, ingest, mail
 from ledgerspark.plans import mail as jobs
-from ledgerspark.queries.common import RUN_TIME, new_workspace, published_mail_records, read, read_all
+from ledgerspark.queries.common import RUN_TIME, new_workspace, published_mail_records, raw_mail, read, read_all
 
 _INGEST_TABLES = ("mail_messages", "mailboxes", "bookmarks")
 
@@ -71,46 +71,46 @@ def mail_first_part_body(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mail_subject_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw mail's subject, and the body text that extraction reads."""
-    return mail.subjects_and_bodies(read(spark, data_dir, "mail_messages"))
+    return mail.subjects_and_bodies(raw_mail(spark, data_dir))
 
 
 def mail_route_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each mail is a card alert, a transfer, a deposit or something else."""
-    routed = extraction.route(read(spark, data_dir, "mail_messages"))
+    routed = extraction.route(raw_mail(spark, data_dir))
     return routed.select("message_id", "mailbox_id", "kind").distinct()
 
 
 def extract_card_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount, date and merchant of each card alert, plain or HTML."""
-    return extraction.alerts(read(spark, data_dir, "mail_messages"), extraction.CARD).drop("mailbox_id")
+    return extraction.alerts(raw_mail(spark, data_dir), extraction.CARD).drop("mailbox_id")
 
 
 def extract_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount, recipient and note of each outgoing transfer, dated by the mail's receipt."""
-    return extraction.alerts(read(spark, data_dir, "mail_messages"), extraction.TRANSFER).drop("mailbox_id")
+    return extraction.alerts(raw_mail(spark, data_dir), extraction.TRANSFER).drop("mailbox_id")
 
 
 def extract_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount, date and sender of each deposit receipt."""
-    return extraction.alerts(read(spark, data_dir, "mail_messages"), extraction.DEPOSIT).drop("mailbox_id")
+    return extraction.alerts(raw_mail(spark, data_dir), extraction.DEPOSIT).drop("mailbox_id")
 
 
 def extract_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed transaction record of every readable alert, with an id that is the same on each run."""
-    return extraction.extract_transactions(read(spark, data_dir, "mail_messages"), RUN_TIME)
+    return extraction.extract_transactions(raw_mail(spark, data_dir), RUN_TIME)
 
 
 def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mail that extraction fails on, with the reason, as stored in the quarantine."""
     workspace = new_workspace(spark, data_dir)
-    jobs.quarantine_rejects(workspace, extraction.parse_mail(workspace.inputs.read("mail_messages")).distinct())
+    jobs.quarantine_rejects(workspace, extraction.parse_mail(workspace.inputs.raw_mail()).distinct())
     return workspace.quarantine("mail").read().drop("raw_mime")
 
 
 def ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next ingest run will find in each mailbox, and how far behind the mailbox is."""
-    messages, mailboxes, log = read_all(spark, data_dir, *_INGEST_TABLES)
-    return ingest.health(ingest.pending_mail(messages, mailboxes, log), mailboxes)
+    pending = ingest.pending_mail(raw_mail(spark, data_dir), _cursors(spark, data_dir))
+    return ingest.health(pending, read(spark, data_dir, "mailboxes"))
 
 
 def ingest_mail_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,4 +134,9 @@ def mail_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mail_stranded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that are not in the ledger and that incremental ingest will never read, and why."""
-    return ingest.stranded_transactions(*read_all(spark, data_dir, *_INGEST_TABLES, "ledger"))
+    ledger = read(spark, data_dir, "ledger")
+    return ingest.stranded_transactions(raw_mail(spark, data_dir), _cursors(spark, data_dir), ledger)
+
+
+def _cursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mail.reading_cursors(*read_all(spark, data_dir, *_INGEST_TABLES))

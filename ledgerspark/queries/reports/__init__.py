@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import dashboards, duplicates, extraction
-from ledgerspark.queries.common import read
+from ledgerspark.queries.common import raw_mail, read
 
 
 def classifier_agreement_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_recipient_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each owner's outgoing transfers, totalled by recipient."""
-    return dashboards.recipient_totals(extraction.alerts(read(spark, data_dir, "mail_messages"), extraction.TRANSFER))
+    return dashboards.recipient_totals(extraction.alerts(raw_mail(spark, data_dir), extraction.TRANSFER))
 
 
 def manual_entries_matching_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

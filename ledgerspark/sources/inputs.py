@@ -50,6 +50,15 @@ class Inputs:
         """A table as it is now."""
         return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self.path(table))
 
+    def raw_mail(self) -> DataFrame:
+        """The mail table, for jobs that decode every message.
+
+        Decoding costs far more than reading. So a table too small to give half the cores a split,
+        which is a few megabytes per core at most, is dealt out first. A larger one stays in place.
+        """
+        mail, cores = self.read("mail_messages"), self.spark.sparkContext.defaultParallelism
+        return mail.repartition(cores) if 2 * mail.rdd.getNumPartitions() < cores else mail
+
     def stream(self, table: str) -> DataFrame:
         """A table's files as they arrive."""
         return stream_parquet(self.spark, self.path(table), INPUT_SCHEMAS[table], self.files_per_batch)
