@@ -47,5 +47,8 @@ ENTRY_QUESTIONS = {
     "description": "4b36e8a6",
 }
 
+# The type of a form in the file catalogue.
+FORM_TYPE = "application/x-form"
+
 # The label that marks mail from a bank.
 BANK_LABEL = "Label_11"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.binding import let
 from ledgerspark.functions.encoding import ascii_text, text_in_charset, to_base64
 from ledgerspark.functions.patterns import first_group, literally
+from ledgerspark.functions.text import ascii_lower
 
 # Lines end in LF or CRLF. Every repeat is possessive, so the JVM matches a header block of any
 # length without recursion.
@@ -74,7 +75,7 @@ def _entity(octets: Column) -> Column:
 
 
 def _main_type(entity: Column) -> Column:
-    return F.coalesce(F.lower(first_group(entity["content_type"], _MAIN_TYPE)), F.lit("text"))
+    return F.coalesce(ascii_lower(first_group(entity["content_type"], _MAIN_TYPE)), F.lit("text"))
 
 
 def _direct_parts(entity: Column) -> Column:
@@ -99,5 +100,5 @@ def _between(content: Column, boundary: Column) -> Column:
 
 
 def _text(entity: Column) -> Column:
-    charset = F.lower(_parameter(entity["content_type"], "charset"))
+    charset = ascii_lower(_parameter(entity["content_type"], "charset"))
     return F.when(_main_type(entity) == "text", let(charset, lambda name: text_in_charset(entity["content"], name)))

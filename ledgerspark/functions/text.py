@@ -10,6 +10,11 @@ from ledgerspark.domain import CATEGORIES
 from ledgerspark.functions.binding import let
 
 
+def ascii_lower(text: Column) -> Column:
+    """Text with A to Z lower-cased. Unlike ``lower``, this spares each JVM seconds of building Unicode tables."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def tokens(description: Column) -> Column:
     """The words of a description: A to Z lower-cased, ASCII punctuation deleted, split at blanks."""
     cleaned = F.translate(description, string.ascii_uppercase + string.punctuation, string.ascii_lowercase)

@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.binding import let
+from ledgerspark.functions.text import ascii_lower
 
 _MONTHS = "january,february,march,april,may,june,july,august,september,october,november,december"
-_SHORT_MONTHS = ",".join(month[:3] for month in _MONTHS.split(","))
+_SHORT_MONTHS = ",".join(month[:3].title() for month in _MONTHS.split(","))
 
 # The time stamp of a Received header. The mail service stands west of UTC and writes no other form.
 RECEIVED_STAMP = (
@@ -64,7 +65,7 @@ def format_time(time: Column) -> Column:
 
 def parse_long_date(text: Column) -> Column:
     """Midnight of a date written like "June 07, 2024", with the month in any case."""
-    month = F.find_in_set(F.lower(F.substring_index(text, " ", 1)), F.lit(_MONTHS))
+    month = F.find_in_set(ascii_lower(F.substring_index(text, " ", 1)), F.lit(_MONTHS))
     iso = F.concat_ws("-", F.substring(text, -4, 4), month, F.substring(text, -8, 2))
     return F.when(text.rlike(_LONG_DATE), iso.try_cast("timestamp_ntz"))
 
@@ -84,7 +85,7 @@ def parse_received_header(value: Column) -> Column:
 
     def in_utc(words: Column) -> Column:
         day, month, year, clock, offset = (F.get(words, index) for index in range(1, 6))
-        date = F.concat_ws("-", year, F.find_in_set(F.lower(month), F.lit(_SHORT_MONTHS)), day)
+        date = F.concat_ws("-", year, F.find_in_set(month, F.lit(_SHORT_MONTHS)), day)
         hours, minutes = (F.substring(offset, start, 2).try_cast("int") for start in (2, 4))
         local = F.concat_ws(" ", date, clock).try_cast("timestamp_ntz")
         return F.when(hours < 24, local + F.make_dt_interval(hours=hours, mins=minutes))

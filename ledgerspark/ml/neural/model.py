@@ -1,0 +1,46 @@
+"""A trained network as one value that can be saved, loaded and applied to descriptions."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerspark.ml.neural import trainer
+from ledgerspark.ml.neural.base import Network, Parameters
+from ledgerspark.ml.vocabulary import encode_sequences
+from ledgerspark.schemas import VOCABULARY
+
+
+@dataclass(frozen=True)
+class TrainedNetwork:
+    """A network together with its vocabulary and its parameters."""
+
+    network: Network
+    vocabulary: DataFrame
+    parameters: Parameters
+
+    def save(self, path: str) -> None:
+        """Write vocabulary and parameters to a new folder."""
+        self.vocabulary.write.parquet(f"{path}/vocabulary")
+        trainer.parameter_table(self.vocabulary.sparkSession, self.parameters).write.parquet(f"{path}/parameters")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, network: Network) -> "TrainedNetwork":
+        """Read what ``save`` wrote for a network of the same shape."""
+        vocabulary = spark.read.schema(VOCABULARY).parquet(f"{path}/vocabulary")
+        shapes = trainer.initial_parameters(network, vocabulary.count(), seed=0)
+        zeros = {key: np.zeros_like(value) for key, value in shapes.items()}
+        return cls(network, vocabulary, trainer.add_parameter_table(zeros, spark.read.parquet(f"{path}/parameters")))
+
+    def predict(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``predicted`` category and the ``probabilities`` of each row; nulls for a null description.
+
+        ``keys`` must tell the rows apart, and are the other columns of the result.
+        """
+        encoded = encode_sequences(rows, self.vocabulary, keys).selectExpr(
+            *keys, "token_ids IS NOT NULL AS described", "coalesce(token_ids, array()) AS token_ids"
+        )
+        return trainer.predict(encoded, self.network, [self.parameters]).selectExpr(
+            *keys, *[f"if(described, {name}, NULL) AS {name}" for name in ("predicted", "probabilities")]
+        )

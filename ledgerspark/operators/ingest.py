@@ -6,20 +6,25 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.binding import compute_once
 from ledgerspark.functions.text import uuid5
 from ledgerspark.operators.extraction import IS_REJECT, IS_TRANSACTION, OTHER, parse_mail
-from ledgerspark.operators.joins import lookup_join
+from ledgerspark.operators.joins import fits_broadcast, lookup_join
 from ledgerspark.operators.ledger import absent_rows
 from ledgerspark.operators.mail import HAS_WANTED_LABELS, from_cursor, received_at
+from ledgerspark.sources.scratch import materialize
 
 
 def pending_mail(mail: DataFrame, cursors: DataFrame) -> DataFrame:
     """Each mailbox's labelled mail from its bookmark on, parsed, each message once.
 
-    Parsing comes before the join with ``mail.reading_cursors``. They grow with the owners and cannot
-    always be broadcast, and shuffling raw mail to meet them would cost more than parsing it in place.
+    Raw mail is never shuffled. While the ``mail.reading_cursors`` fit a broadcast, they come to the
+    mail and only pending messages are parsed. They grow with the owners, though; beyond that size
+    all mail is parsed in place, and its narrow rows go to meet them.
     """
-    timed = compute_once(mail, received_at=received_at())
-    parsed = parse_mail(timed, keep=["list_pos", "label_ids", "received_at"])
-    return from_cursor(parsed, cursors)
+    timed, cursors = compute_once(mail, received_at=received_at()), materialize(cursors)
+    if fits_broadcast(cursors):
+        pending = parse_mail(from_cursor(timed, F.broadcast(cursors)), keep=["list_pos", "received_at", "anchor_at"])
+    else:
+        pending = from_cursor(parse_mail(timed, keep=["list_pos", "received_at", "label_ids"]), cursors)
+    return pending.distinct()
 
 
 def health(pending: DataFrame, mailboxes: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A join that copes with one key holding a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows, and a lookup may be of any size."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 32
+MAX_BROADCAST_BYTES = 32 * 2**20
 _SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
@@ -27,3 +28,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         lookup_routes = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
     routed = lookup.withColumn("_route", lookup_routes)
     return rows.withColumn("_route", row_route).join(routed, [*keys, "_route"], how).drop("_route")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the session allows broadcasts and ``rows``, measured as JSON, are small enough for one.
+
+    This runs a job, so it is meant for materialized rows.
+    """
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return size <= MAX_BROADCAST_BYTES

@@ -85,14 +85,14 @@ def reading_cursors(mail: DataFrame, mailboxes: DataFrame, bookmarks: DataFrame)
 
 
 def from_cursor(messages: DataFrame, cursors: DataFrame) -> DataFrame:
-    """The labelled messages that were not received before their mailbox's anchor, each once.
+    """The labelled messages that were not received before their mailbox's anchor.
 
     The anchor's own second is read again, so mail that arrived in it after the last run is not
     lost; repeatable ids make the overlap harmless. Mail without a time is always read.
     """
     joined = lookup_join(messages, cursors, ["mailbox_id"])
     pending = joined.where(f"{HAS_WANTED_LABELS} AND (received_at < anchor_at) IS NOT TRUE")
-    return pending.drop("wanted_labels", "label_ids").distinct()
+    return pending.drop("wanted_labels", "label_ids")
 
 
 def since_bookmark(mail: DataFrame, mailboxes: DataFrame, bookmarks: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def since_bookmark(mail: DataFrame, mailboxes: DataFrame, bookmarks: DataFrame)
     listing = compute_once(mail, received_at=received_at()).select(
         "message_id", "mailbox_id", "list_pos", "label_ids", "received_at"
     )
-    return from_cursor(listing, reading_cursors(mail, mailboxes, bookmarks))
+    return from_cursor(listing, reading_cursors(mail, mailboxes, bookmarks)).distinct()
 
 
 def _wanted_labels(mailboxes: DataFrame) -> DataFrame:

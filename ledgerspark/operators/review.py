@@ -1,16 +1,18 @@
 """Asking owners to check the category of a transaction that came from mail. Nothing is sent here."""
 
 from collections.abc import Mapping
+from datetime import datetime
 from string import Formatter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.domain import SOURCE_MAIL
+from ledgerspark.domain import ENDPOINT_CORRECTION, FORM_TYPE, SOURCE_MAIL
 from ledgerspark.functions.binding import compute_once
 from ledgerspark.functions.documents import members_as_written
 from ledgerspark.functions.encoding import to_base64url
 from ledgerspark.functions.mime import plain_text_message
+from ledgerspark.functions.times import time_literal
 from ledgerspark.operators.joins import lookup_join
 from ledgerspark.schemas import RECORD_KEYS
 
@@ -51,6 +53,19 @@ def review_candidates(changes: DataFrame) -> DataFrame:
     )
 
 
+def review_form_files(requests: DataFrame, run_time: datetime) -> DataFrame:
+    """The catalogue entry of each request's form. It has the transaction's id, as the notice's link has."""
+    return requests.select(
+        F.col("id").alias("file_id"),
+        "mailbox_id",
+        F.col("subject").alias("file_name"),
+        F.lit(FORM_TYPE).alias("mime_type"),
+        time_literal(run_time).alias("created_at"),
+        F.lit(ENDPOINT_CORRECTION).alias("watch_endpoint"),
+        F.expr("array(struct('category' AS question_id, question AS title)) AS questions"),
+    )
+
+
 def review_notices(requests: DataFrame, mailboxes: DataFrame, link_template: str) -> DataFrame:
     """The mail for each request. ``{id}`` in the link stands for the transaction's id."""
     recipients = mailboxes.selectExpr("mailbox_id", "address AS recipient")

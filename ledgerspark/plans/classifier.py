@@ -1,44 +1,70 @@
 """Jobs that apply the published model."""
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.documents import with_members
+from ledgerspark.functions.times import time_literal
 from ledgerspark.ml import scoring
+from ledgerspark.ml.neural.model import TrainedNetwork
+from ledgerspark.ml.neural.recurrent import Recurrent
 from ledgerspark.operators.records import IS_VALID, invalid_messages
 from ledgerspark.operators.triggers import trigger_messages
 from ledgerspark.plans.concurrency import run_together
+from ledgerspark.plans.neural import RECURRENT
 from ledgerspark.schemas import MESSAGE_KEY
 from ledgerspark.sources.scratch import materialize, scratch_scope
 from ledgerspark.sources.workspace import CLASSIFIED, TRIGGERS, Workspace
 
+# Takes distinct valid messages of ``records.read_descriptions``. Returns the columns below for each,
+# with its ``category_ml`` and the ``model_published_at`` of the version that predicted it.
+Predictor = Callable[[Workspace, DataFrame], DataFrame]
+_PASSED_ON = (*MESSAGE_KEY, "produced_at", "mailbox_id", "id")
 
-def predict_messages(messages: DataFrame, weights: DataFrame, by_message_time: bool = False) -> DataFrame:
-    """The ``category_ml`` of each distinct valid message of ``records.read_descriptions``.
 
-    The newest version predicts, or with ``by_message_time`` the one in force when the message was
-    produced, which gives a replay the same result however much later it runs.
-    """
-    versions = scoring.published_versions(weights)
+def by_newest_weights(workspace: Workspace, messages: DataFrame) -> DataFrame:
+    """The ``Predictor`` that uses the newest token weights."""
+    weights = workspace.published_weights()
+    return _by_weights(messages, weights, scoring.published_versions(weights)[-1:])
+
+
+def by_weights_in_force(workspace: Workspace, messages: DataFrame) -> DataFrame:
+    """The ``Predictor`` that uses the weights of each message's own time, so a replay gives the same result."""
+    weights = workspace.published_weights()
+    return _by_weights(messages, weights, scoring.published_versions(weights))
+
+
+def by_recurrent_network(workspace: Workspace, messages: DataFrame) -> DataFrame:
+    """The ``Predictor`` that uses the newest version of the order-aware network."""
+    versions = workspace.networks(RECURRENT)
+    newest = versions.newest()
+    model = TrainedNetwork.load(workspace.spark, versions.paths()[newest], Recurrent())
+    return model.predict(messages, _PASSED_ON).select(
+        *_PASSED_ON, time_literal(newest).alias("model_published_at"), F.col("predicted").alias("category_ml")
+    )
+
+
+def _by_weights(messages: DataFrame, weights: DataFrame, versions: list[datetime]) -> DataFrame:
     if not versions:
         raise LookupError("no model version has been published")
-    eligible = versions if by_message_time else versions[-1:]
-    accepted = messages.where(IS_VALID).withColumn(
-        "published_at", scoring.version_in_force(eligible, F.col("produced_at"))
-    )
-    in_use = weights.where(F.col("published_at") >= F.get(scoring.version_array(eligible), 0))
-    keys = [*MESSAGE_KEY, "produced_at", "mailbox_id", "id"]
-    predictions = scoring.predict(accepted, in_use, keys, ["published_at"])
-    return predictions.selectExpr(*keys, "published_at AS model_published_at", "predicted AS category_ml")
+    dated = messages.withColumn("published_at", scoring.version_in_force(versions, F.col("produced_at")))
+    in_use = weights.where(F.col("published_at") >= time_literal(versions[0]))
+    predictions = scoring.predict(dated, in_use, _PASSED_ON, ["published_at"])
+    return predictions.selectExpr(*_PASSED_ON, "published_at AS model_published_at", "predicted AS category_ml")
 
 
-def classify_messages(workspace: Workspace, messages: DataFrame, batch: str, by_message_time: bool = False) -> None:
+def classify_messages(
+    workspace: Workspace, messages: DataFrame, batch: str, predictor: Predictor = by_newest_weights
+) -> None:
     """Pass on one batch of distinct messages with their predictions, and then announce them.
 
     The model is read anew for each batch, so a version is used as soon as it is published.
     """
     with scratch_scope(workspace.spark):
-        predicted = materialize(predict_messages(messages, workspace.published_weights(), by_message_time))
+        predicted = materialize(predictor(workspace, messages.where(IS_VALID)))
         prediction = F.col("category_ml")
         category = scoring.own_or_predicted(F.col("category"), prediction)
         records = predicted.join(messages.select(*MESSAGE_KEY, "doc", "category"), list(MESSAGE_KEY)).select(

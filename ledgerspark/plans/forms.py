@@ -12,6 +12,7 @@ from ledgerspark.operators.envelopes import bad_envelopes, decode_envelopes
 from ledgerspark.operators.joins import lookup_join
 from ledgerspark.operators.records import encode_records
 from ledgerspark.plans.concurrency import run_together
+from ledgerspark.schemas import RETIRED_FORMS
 from ledgerspark.sources.scratch import materialize, scratch_scope
 from ledgerspark.sources.workspace import TRANSACTIONS, Workspace
 
@@ -63,10 +64,14 @@ def apply_corrections(workspace: Workspace) -> None:
         patches = corrections.form_patches(catalogue.rows(), workspace.inputs.read("form_responses"))
         notified = materialize(corrections.notified_patches(notifications, patches))
         changes = materialize(corrections.corrected_rows(ledger.rows(), corrections.corrections_in_turn(notified)))
-        unusable = notified.where("status != 'ok'").select("form_id", "record_id", "response_id", "status")
+        acting, retired = notified.where("status = 'ok'").select(RETIRED_FORMS.names), workspace.retired_forms
+        unusable = notified.where("status != 'ok'").join(retired.read(), "form_id", "left_anti")
         run_together(
             workspace.spark,
             lambda: ledger.merge(changes),
-            lambda: workspace.quarantine("review_forms").append_new(unusable, ["form_id", "status"]),
+            lambda: retired.append_new(acting, ["form_id"]),
+            lambda: workspace.quarantine("review_forms").append_new(
+                unusable.select("form_id", "record_id", "response_id", "status"), ["form_id", "status"]
+            ),
         )
-        catalogue.delete(notified.where("status = 'ok'").selectExpr("form_id AS file_id"))
+        catalogue.delete(acting.selectExpr("form_id AS file_id"))

@@ -59,27 +59,29 @@ def quarantine_rejects(workspace: Workspace, parsed: DataFrame) -> None:
     workspace.quarantine("mail").append_new(extraction.rejects(parsed), ["message_id"])
 
 
-def fetch_added_mail(workspace: Workspace, label: str = BANK_LABEL, starts: DataFrame | None = None) -> DataFrame:
+def fetch_added_mail(
+    workspace: Workspace, run_time: datetime, label: str = BANK_LABEL, starts: DataFrame | None = None
+) -> DataFrame:
     """Store the text of the mail that the change logs added with ``label``, and return all stored.
 
-    ``starts`` gives a ``start_id`` per ``mailbox_id``; by default they are the history bookmarks.
+    Each log is followed from its history bookmark, which is then advanced. ``starts`` gives a
+    ``start_id`` per ``mailbox_id`` instead, for a one-off fetch that leaves the bookmarks alone.
     """
-    inputs, keys = workspace.inputs, ["mailbox_id", "record_id", "message_id"]
-    if starts is None:
-        starts = history.start_points(workspace.bookmarks.read())
+    pages, keys = workspace.inputs.read("mail_history"), ["mailbox_id", "record_id", "message_id"]
+    start_points = history.start_points(workspace.bookmarks.read()) if starts is None else starts
     with scratch_scope(workspace.spark):
-        added = materialize(history.added_messages(inputs.read("mail_history"), starts, label))
-        bodies = history.with_bodies(added, inputs.read("mail_messages"))
-        fetched = workspace.table("fetched_mail", bodies.schema, keys)
-        fetched.latest().merge(bodies)
-    return fetched.read()
+        added = materialize(history.added_messages(pages, start_points, label))
+        bodies = history.with_bodies(added, workspace.inputs.read("mail_messages"))
+        fetched = workspace.table("fetched_mail", bodies.schema, keys).latest().merge(bodies)
+    if starts is None:
+        advance_history_bookmarks(workspace, pages, run_time)
+    return fetched.rows()
 
 
-def advance_history_bookmarks(workspace: Workspace, run_time: datetime) -> None:
-    """Move each mailbox's start point to the newest record in its change log, never backwards."""
+def advance_history_bookmarks(workspace: Workspace, pages: DataFrame, run_time: datetime) -> None:
+    """Move each mailbox's start point to the newest record in these pages of its log, never backwards."""
     bookmarks = workspace.bookmarks
-    records = history.change_records(workspace.inputs.read("mail_history"))
-    unread = history.from_start(records, history.start_points(bookmarks.read()))
+    unread = history.from_start(history.change_records(pages), history.start_points(bookmarks.read()))
     bookmarks.append_new(next_history_bookmarks(unread, run_time), ["id"])
 
 

@@ -1,25 +1,22 @@
-"""Jobs that train, save and apply the neural classifiers."""
+"""Jobs that train and publish the neural classifiers."""
 
-from dataclasses import dataclass
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.ml import evaluation, splits
-from ledgerspark.ml.examples import csv_examples
 from ledgerspark.ml.neural import trainer
-from ledgerspark.ml.neural.base import BagOfTokens, Network, Parameters
+from ledgerspark.ml.neural.base import BagOfTokens, Network
 from ledgerspark.ml.neural.encoder import Encoder, MaskedTokenEncoder
+from ledgerspark.ml.neural.model import TrainedNetwork
 from ledgerspark.ml.neural.recurrent import Recurrent
 from ledgerspark.ml.neural.trainer import Schedule
 from ledgerspark.ml.vocabulary import build_vocabulary, encode_sequences
-from ledgerspark.plans.training import holdout_report, training_set
-from ledgerspark.schemas import VOCABULARY
-from ledgerspark.sources.folders import Folder
+from ledgerspark.plans.training import hand_labelled, holdout_report, training_set
 from ledgerspark.sources.scratch import materialize
 from ledgerspark.sources.workspace import Workspace
 
+RECURRENT, ENCODER = "recurrent", "encoder"
+
 RECURRENT_SCHEDULE = Schedule(epochs=10, rate=0.003)
 REGRESSION_SCHEDULE = Schedule(epochs=10, rate=0.1)
 PRETRAINING_SCHEDULE = Schedule(epochs=2, rate=0.001, warmup=0.1, weight_decay=0.01)
@@ -28,46 +25,8 @@ FINETUNING_SCHEDULE = Schedule(epochs=5, rate=0.001, warmup=0.1, weight_decay=0.
 _EXAMPLE = ("line_id", "split_name", "category", "class_num")
 
 
-@dataclass(frozen=True)
-class TrainedNetwork:
-    """A network together with its vocabulary and its parameters."""
-
-    network: Network
-    vocabulary: DataFrame
-    parameters: Parameters
-
-    def save(self, workspace: Workspace, name: str) -> None:
-        """Save vocabulary and parameters, both at once, as the next version under ``name``."""
-
-        def write(path: str) -> None:
-            self.vocabulary.write.parquet(f"{path}/vocabulary")
-            trainer.parameter_table(workspace.spark, self.parameters).write.parquet(f"{path}/parameters")
-
-        folder = _network_folder(workspace, name)
-        folder.publish(f"{max(map(int, folder.names()), default=0) + 1:06d}", write)
-
-    @classmethod
-    def load(cls, workspace: Workspace, name: str, network: Network) -> "TrainedNetwork":
-        """The newest version that was saved under ``name``."""
-        folder = _network_folder(workspace, name)
-        versions = folder.names()
-        if not versions:
-            raise FileNotFoundError(f"{folder.path} holds no trained network")
-        path = f"{folder.path}/{versions[-1]}"
-        vocabulary = workspace.spark.read.schema(VOCABULARY).parquet(f"{path}/vocabulary")
-        shapes = trainer.initial_parameters(network, vocabulary.count(), seed=0)
-        zeros = {key: np.zeros_like(value) for key, value in shapes.items()}
-        stored = workspace.spark.read.parquet(f"{path}/parameters")
-        return cls(network, vocabulary, trainer.add_parameter_table(zeros, stored))
-
-    def predict(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """The ``predicted`` category and the ``probabilities`` of each row with a ``description``."""
-        encoded = encode_sequences(rows.where("description IS NOT NULL"), self.vocabulary, keys)
-        return trainer.predict(encoded, self.network, [self.parameters]).drop("epoch")
-
-
 def train_recurrent(workspace: Workspace, schedule: Schedule = RECURRENT_SCHEDULE) -> DataFrame:
-    """Train the order-aware classifier on the whole ledger and save it as "recurrent".
+    """Train the order-aware classifier on the whole ledger and publish it.
 
     Returns its loss and accuracy on the training rows after each epoch.
     """
@@ -76,7 +35,7 @@ def train_recurrent(workspace: Workspace, schedule: Schedule = RECURRENT_SCHEDUL
     encoded = materialize(encode_sequences(rows, vocabulary, ["id", "category", "class_num"]))
     start = trainer.initial_parameters(network, vocabulary.count(), schedule.seed)
     history = trainer.train(encoded, "id", network, start, schedule)
-    TrainedNetwork(network, vocabulary, history[-1]).save(workspace, "recurrent")
+    _publish(workspace, RECURRENT, TrainedNetwork(network, vocabulary, history[-1]), "ledger")
     measured = trainer.predict(encoded.drop("id"), network, history).groupBy("epoch").agg(*evaluation.quality())
     return measured.selectExpr("epoch", "examples AS train_rows", "loss", "accuracy")
 
@@ -107,17 +66,16 @@ def epoch_history(
 def finetune_encoder(
     workspace: Workspace, pretraining: Schedule = PRETRAINING_SCHEDULE, schedule: Schedule = FINETUNING_SCHEDULE
 ) -> DataFrame:
-    """Pretrain the encoder on the training texts alone, fine-tune it on their labels and save it.
+    """Pretrain the encoder on the training texts alone, fine-tune it on their labels and publish it.
 
     Returns the test examples with their predictions.
     """
-    examples = csv_examples(workspace.inputs.read("training_lines"))
-    split, vocabulary, encoded = _encoded_split(examples, schedule.seed)
+    split, vocabulary, encoded = _encoded_split(hand_labelled(workspace), schedule.seed)
     train_rows, network = splits.in_split(encoded, splits.TRAIN), Encoder()
     start = trainer.initial_parameters(network, vocabulary.count(), schedule.seed)
     pretrained = trainer.train(train_rows, "line_id", MaskedTokenEncoder(), start, pretraining)[-1]
     tuned = trainer.train(train_rows, "line_id", network, pretrained, schedule)[-1]
-    TrainedNetwork(network, vocabulary, tuned).save(workspace, "encoder")
+    _publish(workspace, ENCODER, TrainedNetwork(network, vocabulary, tuned), "examples")
     held_out = splits.in_split(encoded, splits.VALIDATION, splits.TEST)
     return holdout_report(split, trainer.predict(held_out, network, [tuned]))
 
@@ -129,5 +87,5 @@ def _encoded_split(examples: DataFrame, seed: int) -> tuple[DataFrame, DataFrame
     return split, vocabulary, materialize(encode_sequences(split, vocabulary, _EXAMPLE))
 
 
-def _network_folder(workspace: Workspace, name: str) -> Folder:
-    return Folder(workspace.spark, f"{workspace.output}/networks/{name}")
+def _publish(workspace: Workspace, name: str, model: TrainedNetwork, source: str) -> None:
+    workspace.networks(name).add(lambda path, _: model.save(path), source)

@@ -29,6 +29,11 @@ def load_csv_examples(workspace: Workspace) -> DataFrame:
     return checked
 
 
+def hand_labelled(workspace: Workspace) -> DataFrame:
+    """The usable examples in the CSV records."""
+    return examples.csv_examples(workspace.inputs.read("training_lines"))
+
+
 def training_set(
     workspace: Workspace, table: DataFrame, description_column: str = "description", category_column: str = "category"
 ) -> DataFrame:
@@ -66,7 +71,7 @@ def retrain_on_ledger(workspace: Workspace, ledger: TableVersion | None = None)
 
 def train_on_csv(workspace: Workspace) -> datetime:
     """Learn from all hand-labelled examples and publish the model. Returns the new version."""
-    return workspace.models.publish(training.fit(examples.csv_examples(workspace.inputs.read("training_lines"))))
+    return workspace.models.publish(training.fit(hand_labelled(workspace)))
 
 
 def store_vocabulary(workspace: Workspace) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that write topic messages to the ledger, and the ledger back to a topic."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -43,14 +43,14 @@ def write_messages(
     *,
     outcomes: bool = False,
     reviews: bool = False,
-    after_write: AfterWrite | None = None,
+    after_write: Sequence[AfterWrite] = (),
 ) -> None:
     """Apply topic messages to the ledger and quarantine the invalid ones.
 
     On request, each message's outcome is recorded and each row inserted from mail is queued for review.
     The ledger is written last. If the job stops before that, a rerun finds the same changes and
     writes the same side rows under the same keys; if it stops later, a rerun finds nothing to change.
-    ``after_write`` is called with the new ledger version and the changes that made it.
+    Each step of ``after_write`` is called with the new ledger version and the changes that made it.
     """
     with staged_write(workspace, messages, policy, keep_documents=reviews) as write:
         side_writes = [lambda: quarantine_invalid(workspace, write.records)]
@@ -61,8 +61,8 @@ def write_messages(
         run_together(workspace.spark, *side_writes)
 
         written = write.base.merge(write.changes)
-        if after_write:
-            after_write(written, write.changes)
+        for step in after_write:
+            step(written, write.changes)
 
 
 @contextmanager
@@ -99,6 +99,13 @@ def queue_reviews(workspace: Workspace, write: LedgerWrite) -> None:
     workspace.reviews.latest().merge(requests.withColumn(DELETED, ~F.col("wanted")))
 
 
+def open_review_forms(workspace: Workspace, run_time: datetime) -> None:
+    """Add a form to the catalogue for each review request that has not had one."""
+    catalogue = workspace.catalogue.latest()
+    known = catalogue.rows().select("file_id").union(workspace.retired_forms.read().select("form_id"))
+    catalogue.insert(review.review_form_files(workspace.reviews.read(), run_time).join(known, "file_id", "left_anti"))
+
+
 def post_notices(workspace: Workspace, link_template: str) -> DataFrame:
     """Put a notice into the outbox for each review request that has none, and return the outbox."""
     notices = review.review_notices(workspace.reviews.read(), workspace.inputs.read("mailboxes"), link_template)

@@ -68,8 +68,8 @@ def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trigger_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published messages that tell the writer that a transaction has been classified."""
-    topic = new_workspace(spark, data_dir).topic(TRIGGERS)
-    predicted = classifier.predict_messages(_incoming(spark, data_dir), read(spark, data_dir, "model_weights"))
+    workspace = new_workspace(spark, data_dir)
+    topic, predicted = workspace.topic(TRIGGERS), classifier.by_newest_weights(workspace, _incoming(spark, data_dir))
     topic.publish(triggers.trigger_messages(predicted), "backlog")
     return with_record(topic.read()).selectExpr(
         *MESSAGE_KEY, "record.transaction_id", "record.category", "doc AS trigger_json"

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.domain import ENDPOINT_MANUAL
+from ledgerspark.domain import ENDPOINT_MANUAL, FORM_TYPE
 from ledgerspark.operators import corrections, forms, manual_entries
 from ledgerspark.operators.envelopes import decode_envelopes
 from ledgerspark.plans import forms as jobs
@@ -21,7 +21,7 @@ def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_catalog_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """A search of the file catalogue by type, name and age: here, for the older entry forms."""
     files = read(spark, data_dir, "drive_files")
-    return forms.search_files(files, "application/x-form", "Log a transaction", datetime(2024, 5, 14))
+    return forms.search_files(files, FORM_TYPE, "Log a transaction", datetime(2024, 5, 14))
 
 
 def form_latest_response(spark: SparkSession, data_dir: str) -> DataFrame:

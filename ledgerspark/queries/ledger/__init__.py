@@ -102,6 +102,13 @@ def review_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reviewed(spark, data_dir).reviews.read().drop("notice")
 
 
+def review_forms_open(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue's review forms after one has been opened for each request, with the record each names."""
+    workspace = _reviewed(spark, data_dir)
+    writer.open_review_forms(workspace, RUN_TIME)
+    return corrections.review_forms(workspace.catalogue.read())
+
+
 def review_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox: a notice that asks the owner to check each newly inserted mail transaction."""
     return writer.post_notices(_reviewed(spark, data_dir), REVIEW_LINK)

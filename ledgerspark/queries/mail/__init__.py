@@ -44,7 +44,7 @@ def bookmark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_bookmark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookmark log after the newest record of each mailbox's change log has been appended."""
     workspace = new_workspace(spark, data_dir)
-    jobs.advance_history_bookmarks(workspace, RUN_TIME)
+    jobs.advance_history_bookmarks(workspace, workspace.inputs.read("mail_history"), RUN_TIME)
     return workspace.bookmarks.read()
 
 
@@ -61,7 +61,7 @@ def history_label_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_fetch_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the fetch job: the stored text of the bank mail that the change logs have newly added."""
-    return jobs.fetch_added_mail(new_workspace(spark, data_dir))
+    return jobs.fetch_added_mail(new_workspace(spark, data_dir), RUN_TIME)
 
 
 def mail_first_part_body(spark: SparkSession, data_dir: str) -> DataFrame:

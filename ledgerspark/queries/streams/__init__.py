@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.ml.evaluation import fit_by_category
 from ledgerspark.ml.examples import labelled_rows
-from ledgerspark.plans.writer import totals_table
+from ledgerspark.plans.classifier import Predictor, by_newest_weights, by_recurrent_network, by_weights_in_force
+from ledgerspark.plans.neural import train_recurrent
+from ledgerspark.plans.writer import AfterWrite, totals_table
 from ledgerspark.queries.common import RUN_TIME, new_workspace, published_entries, published_mail_records, with_record
 from ledgerspark.schemas import LEDGER_COLUMNS, MESSAGE_KEY
-from ledgerspark.sources.workspace import CLASSIFIED, TRANSACTIONS
+from ledgerspark.sources.workspace import CLASSIFIED, TRANSACTIONS, Workspace
 from ledgerspark.streaming import consumers, corrections, flows, monitors, producers
 
 
@@ -27,22 +29,31 @@ def manual_entry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the classifier passes on, with the newest model's predictions."""
-    return _classified(spark, data_dir, by_message_time=False).select(
+    return _classified(new_workspace(spark, data_dir), by_newest_weights).select(
         *MESSAGE_KEY, "mailbox_id", "record.id", "record.description", "record.category_ml", "record.category"
     )
 
 
 def classify_hot_reload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the classifier passes on when each gets the model version of its own time."""
-    return _classified(spark, data_dir, by_message_time=True).select(
+    return _classified(new_workspace(spark, data_dir), by_weights_in_force).select(
         *MESSAGE_KEY, "record.id", "model_published_at", "record.category_ml", "record.category"
     )
 
 
+def recurrent_classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the order-aware network on the ledger and publish it: the records that it then classifies."""
+    workspace = new_workspace(spark, data_dir)
+    train_recurrent(workspace)
+    return _classified(workspace, by_recurrent_network).select(
+        *MESSAGE_KEY, "mailbox_id", "record.id", "record.description", "record.category_ml", "record.category"
+    )
+
+
 def ledger_writer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the writer has drained the classified records into it."""
     workspace = new_workspace(spark, data_dir)
-    consumers.write_ledger(workspace, workspace.inputs.stream("classified_topic"))
+    _write_backlog(workspace)
     return workspace.read_ledger()
 
 
@@ -56,15 +67,15 @@ def correction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly totals, kept current while records are inserted and corrected."""
     workspace = new_workspace(spark, data_dir)
-    consumers.write_ledger_with_totals(workspace, workspace.inputs.stream("classified_topic"))
+    _write_backlog(workspace, consumers.keeping_totals(workspace))
     return totals_table(workspace).read()
 
 
 def retrain_on_arrival_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain as records reach the ledger: how the last model fits the final ledger, by category."""
     workspace = new_workspace(spark, data_dir)
-    consumers.write_ledger_and_retrain(workspace, workspace.inputs.stream("classified_topic"))
-    weights = workspace.models.weights(workspace.models.versions()[-1])
+    _write_backlog(workspace, consumers.retraining(workspace))
+    weights = workspace.models.weights(workspace.models.newest())
     return fit_by_category(labelled_rows(workspace.read_ledger()), weights)
 
 
@@ -104,7 +115,10 @@ def forms_to_ledger_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.read_ledger().join(published, "id").select("response_id", *LEDGER_COLUMNS)
 
 
-def _classified(spark: SparkSession, data_dir: str, by_message_time: bool) -> DataFrame:
-    workspace = new_workspace(spark, data_dir)
-    consumers.classify(workspace, workspace.inputs.stream("txn_topic"), by_message_time)
+def _classified(workspace: Workspace, predictor: Predictor) -> DataFrame:
+    consumers.classify(workspace, workspace.inputs.stream("txn_topic"), predictor)
     return with_record(workspace.topic(CLASSIFIED).read())
+
+
+def _write_backlog(workspace: Workspace, *after_write: AfterWrite) -> None:
+    consumers.write_ledger(workspace, workspace.inputs.stream("classified_topic"), after_write)

@@ -116,6 +116,8 @@ DRIVE_FILES = struct(
     questions=_list_of(question_id=STRING, title=STRING),
 )
 
+RETIRED_FORMS = struct("form_id", form_id=STRING, record_id=STRING, response_id=STRING, category=STRING)
+
 FORM_RESPONSES = struct(
     response_id=STRING, form_id=STRING, list_pos=LONG, last_submitted=STRING, answers=STRING
 )

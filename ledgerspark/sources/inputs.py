@@ -10,6 +10,8 @@ from ledgerspark.schemas import INPUT_SCHEMAS
 
 # A long backlog is worked off in batches of this size, each of which saves its progress.
 MAX_BATCH_BYTES = 2**40
+# By default a stream passes over a file whose time stamp is a week older than the newest one's.
+_ANY_FILE_AGE = "36500d"
 
 
 def read_parquet(spark: SparkSession, paths: list[str], schema: StructType | None) -> DataFrame:
@@ -24,7 +26,7 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files at or below ``path`` as a stream, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
     return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)

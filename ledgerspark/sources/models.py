@@ -1,5 +1,6 @@
-"""The folder of published model versions."""
+"""Folders of published model versions."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,35 +14,57 @@ _STORED = extended(MODEL_WEIGHTS, occurrences=LONG)
 _STAMP = "%Y%m%dT%H%M%S%f"
 
 
-class ModelStore:
-    """Model versions in the layout of the ``model_weights`` table, one subfolder each.
-
-    A version holds vocabulary and weights in one table and appears all at once. Old ones are kept.
-    """
+class ModelVersions:
+    """One subfolder per version, named by when it was published. Each appears all at once and is kept."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
 
-    def publish(self, weights: DataFrame, source: str = "examples") -> datetime:
-        """Publish the result of ``training.fit`` as the newest version, and return its time.
+    def add(self, write: Callable[[str, datetime], None], source: str) -> datetime:
+        """Have ``write(path, published_at)`` make the newest version, and return its time.
 
         ``source`` is a short name for what the model learned from.
         """
         after_last = [version + timedelta(microseconds=1) for version in self.versions()[-1:]]
         published_at = max([utc_now(), *after_last])
-        stamped = weights.withColumn("published_at", time_literal(published_at)).select(_STORED.names)
-        self.folder.publish(f"{published_at:{_STAMP}}.{source}", stamped.write.parquet)
+        self.folder.publish(f"{published_at:{_STAMP}}.{source}", lambda path: write(path, published_at))
         return published_at
 
+    def paths(self) -> dict[datetime, str]:
+        """Where each version lies, oldest first."""
+        return {
+            datetime.strptime(name.partition(".")[0], _STAMP): f"{self.folder.path}/{name}"
+            for name in self.folder.names()
+        }
+
     def versions(self) -> list[datetime]:
         """When each version was published, oldest first."""
-        return [datetime.strptime(name.partition(".")[0], _STAMP) for name in self.folder.names()]
+        return list(self.paths())
+
+    def newest(self) -> datetime:
+        """When the newest version was published."""
+        versions = self.versions()
+        if not versions:
+            raise LookupError(f"no model has been published in {self.folder.path}")
+        return versions[-1]
 
     def newest_source(self) -> str | None:
         """What the newest version learned from; None if nothing has been published."""
         names = self.folder.names()
         return names[-1].partition(".")[2] if names else None
 
+
+class ModelStore(ModelVersions):
+    """Versions in the layout of the ``model_weights`` table. One table holds vocabulary and weights."""
+
+    def publish(self, weights: DataFrame, source: str = "examples") -> datetime:
+        """Publish the result of ``training.fit`` as the newest version, and return its time."""
+
+        def write(path: str, published_at: datetime) -> None:
+            weights.withColumn("published_at", time_literal(published_at)).select(_STORED.names).write.parquet(path)
+
+        return self.add(write, source)
+
     def weights(self, version: datetime | None = None) -> DataFrame:
         """The weights of one version, or of all."""
         return self._read(version).select(MODEL_WEIGHTS.names)
@@ -51,8 +74,5 @@ class ModelStore:
         return self._read(version).select("token", "occurrences").distinct()
 
     def _read(self, version: datetime | None) -> DataFrame:
-        prefix = f"{version:{_STAMP}}." if version else ""
-        paths = [f"{self.folder.path}/{name}" for name in self.folder.names() if name.startswith(prefix)]
-        if version and not paths:
-            raise FileNotFoundError(f"{self.folder.path} holds no version of {version}")
-        return read_parquet(self.folder.spark, paths, _STORED)
+        paths = self.paths()
+        return read_parquet(self.folder.spark, [paths[version]] if version else list(paths.values()), _STORED)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from ledgerspark import schemas
 from ledgerspark.sources.inputs import Inputs
-from ledgerspark.sources.models import ModelStore
+from ledgerspark.sources.models import ModelStore, ModelVersions
 from ledgerspark.sources.tables import AppendLog, KeyedTable
 from ledgerspark.sources.topics import FolderTopic, KafkaTopic, Topic
 
@@ -44,6 +44,11 @@ class Workspace:
         """The owners' files."""
         return self.table("drive_files", schemas.DRIVE_FILES, ["file_id"], self.inputs.read("drive_files"))
 
+    @cached_property
+    def retired_forms(self) -> AppendLog:
+        """The review forms that have corrected the ledger and left the catalogue, with their answers."""
+        return self.log("retired_forms", schemas.RETIRED_FORMS)
+
     @cached_property
     def bookmarks(self) -> AppendLog:
         """The log of how far each mailbox has been read."""
@@ -64,6 +69,10 @@ class Workspace:
         """The model versions that were trained here."""
         return ModelStore(self.spark, f"{self.output}/models")
 
+    def networks(self, name: str) -> ModelVersions:
+        """The versions of a neural classifier."""
+        return ModelVersions(self.spark, f"{self.output}/networks/{name}")
+
     def published_weights(self) -> DataFrame:
         """Every model version there is at this moment: those of the inputs and those trained here."""
         return self.inputs.read("model_weights").unionByName(self.models.weights())

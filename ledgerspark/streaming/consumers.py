@@ -1,5 +1,9 @@
-"""Streams that consume topics: the classifier, the ledger writer and what follows the writer."""
+"""Streams that consume topics: the classifier, the ledger writer and what follows the writer.
 
+A ``group`` names a consumer's saved progress. Each topic that a job reads needs a group of its own.
+"""
+
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.domain import CATEGORIES
 from ledgerspark.operators.records import offset_ranges, read_descriptions
-from ledgerspark.plans.classifier import classify_messages
+from ledgerspark.plans.classifier import Predictor, by_newest_weights, classify_messages
 from ledgerspark.plans.training import retrain_on_ledger
 from ledgerspark.plans.writer import AfterWrite, refresh_totals, write_messages
 from ledgerspark.schemas import MESSAGE_KEY, TOPIC
@@ -27,20 +31,27 @@ _CHANGES_TRAINING_ROW = f"""
 
 
 def classify(
-    workspace: Workspace, messages: DataFrame, by_message_time: bool = False, interval: str | None = None
+    workspace: Workspace,
+    messages: DataFrame,
+    predictor: Predictor = by_newest_weights,
+    *,
+    group: str = "classifier",
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Predict a category for each message of a topic stream, once, and pass the record on."""
 
     def handle(rows: DataFrame, batch: str) -> None:
-        classify_messages(workspace, materialize(read_descriptions(rows)), batch, by_message_time)
+        classify_messages(workspace, materialize(read_descriptions(rows)), batch, predictor)
 
-    return run_stream(without_copies(messages, MESSAGE_KEY), workspace.checkpoint("classifier"), handle, interval)
+    return run_stream(without_copies(messages, MESSAGE_KEY), workspace.checkpoint(group), handle, interval)
 
 
 def write_ledger(
     workspace: Workspace,
     messages: DataFrame,
-    after_write: AfterWrite | None = None,
+    after_write: Sequence[AfterWrite] = (),
+    *,
+    group: str = "writer",
     interval: str | None = None,
 ) -> StreamingQuery:
     """Drain a topic stream into the ledger, recording outcomes and queueing new mail rows for review.
@@ -51,19 +62,19 @@ def write_ledger(
     def handle(rows: DataFrame, _batch: str) -> None:
         write_messages(workspace, rows, outcomes=True, reviews=True, after_write=after_write)
 
-    return run_stream(messages, workspace.checkpoint("writer"), handle, interval)
+    return run_stream(messages, workspace.checkpoint(group), handle, interval)
 
 
-def write_ledger_with_totals(workspace: Workspace, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """The ledger writer, which also keeps the stored monthly totals current."""
+def keeping_totals(workspace: Workspace) -> AfterWrite:
+    """Catch the stored monthly totals up with the ledger, and return the step that keeps them current."""
     refresh_totals(workspace, workspace.ledger.latest())
-    return write_ledger(workspace, messages, partial(refresh_totals, workspace), interval)
+    return partial(refresh_totals, workspace)
 
 
-def write_ledger_and_retrain(workspace: Workspace, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """The ledger writer, which also publishes a model after each batch that changes a training row.
+def retraining(workspace: Workspace) -> AfterWrite:
+    """Catch the model up with the ledger, and return the step that retrains when a training row changes.
 
-    It starts by catching the model up with the ledger, which covers a stop between the two writes.
+    Catching up covers a stop between the ledger's write and the model's.
     """
 
     def retrain_if_changed(ledger: TableVersion, changes: DataFrame) -> None:
@@ -71,7 +82,7 @@ def write_ledger_and_retrain(workspace: Workspace, messages: DataFrame, interval
             retrain_on_ledger(workspace, ledger)
 
     retrain_on_ledger(workspace)
-    return write_ledger(workspace, messages, retrain_if_changed, interval)
+    return retrain_if_changed
 
 
 def drain(workspace: Workspace, messages: DataFrame, group: str, start: str = "earliest") -> DataFrame:
