@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once even where it is used in several branches."""
-    return F.get(F.transform(F.array(value), body), 0)
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:

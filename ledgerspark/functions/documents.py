@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.binding import let
-from ledgerspark.functions.patterns import literally
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -22,23 +21,25 @@ _MAY_BE_NO_STRING = r'\A(?:[\[{"]|(?:[\d.E-]++|true|false)\z)'
 
 def parse_object(text: Column, data_type: str) -> Column:
     """``text`` as a struct or map of ``data_type``; null unless it is exactly one JSON object."""
-    # from_json ignores whatever follows the first value. Inside a wrapper, such text is an error.
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
+    # from_json ignores whatever follows the first value. Inside a wrapper such text is an error, and
+    # since the wrapper ends in a hash of the text, the text cannot close the wrapper by itself.
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
     return let(
-        F.from_json(wrapped, f"items array<{data_type}>, complete boolean, corrupt string", _STRICT),
+        F.from_json(wrapped, f"items array<{data_type}>, seal bigint, corrupt string", _STRICT),
         lambda parsed: F.when(
-            parsed["complete"] & F.isnull(parsed["corrupt"]) & (F.size(parsed["items"]) == 1),
+            (parsed["seal"] == seal) & F.isnull(parsed["corrupt"]) & (F.size(parsed["items"]) == 1),
             F.get(parsed["items"], 0),
         ),
     )
 
 
-def members(text: Column) -> Column:
+def members(text: Column, value_type: str = "string") -> Column:
     """A JSON object as a map in document order; null for any other text.
 
     A key that is written twice keeps its first place and its last value.
     """
-    return let(parse_object(text, "map<string,string>"), _without_repeated_keys)
+    return let(parse_object(text, f"map<string,{value_type}>"), _without_repeated_keys)
 
 
 def _without_repeated_keys(written: Column) -> Column:
@@ -89,17 +90,13 @@ def _typed_member(text: Column, *path: str) -> Column:
 
 
 def members_as_written(text: Column) -> Column:
-    """Like ``members``, but each number keeps its own spelling: 35.00 does not become 35.0."""
-
-    def spelled(key: Column, value: Column) -> Column:
-        pattern = F.concat(F.lit('"'), literally(key), F.lit(r'"\s*+:\s*+(-?\d[\d.eE+-]*+)'))
-        spellings = F.filter(
-            F.regexp_extract_all(text, pattern),
-            lambda spelling: spelling.try_cast("double") == value.try_cast("double"),
-        )
-        return F.coalesce(F.when(value.rlike(_MAY_BE_NO_STRING), F.try_element_at(spellings, F.lit(-1))), value)
-
-    return F.transform_values(members(text), spelled)
+    """The ``members`` of a valid object, with each number in its own spelling: 35.00, not 35.0."""
+    quoted = F.regexp_replace(text, rf'\G((?:[^"\d-]++|{_STRING})*+)([\d.eE+-]++)', '$1"$2"')
+    # Numbers inside a nested value have been quoted too, so such a value is read from the original.
+    return F.transform_values(
+        let(quoted, members),
+        lambda key, value: F.when(value.startswith("{") | value.startswith("["), members(text)[key]).otherwise(value),
+    )
 
 
 def to_document(**values: Column) -> Column:

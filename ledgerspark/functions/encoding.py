@@ -73,11 +73,13 @@ def text_in_charset(octets: Column, charset: Column) -> Column:
 
     Undecodable bytes become U+FFFD.
     """
+    # The JVM knows some names only without their punctuation, such as "latin-1".
+    spellings = [_in_jvm_charset(octets, name) for name in (charset, F.translate(charset, "-_", ""))]
     return (
-        F.when(charset == "utf-8", _lenient_utf8(octets))
+        F.when(charset.isin("utf-8", "utf8"), _lenient_utf8(octets))
         .when(charset == "iso-8859-1", octets)
         .when(charset.isin("", "us-ascii"), ascii_text(octets))
-        .otherwise(F.coalesce(_in_jvm_charset(octets, charset), ascii_text(octets)))
+        .otherwise(F.coalesce(*spellings, ascii_text(octets)))
     )
 
 

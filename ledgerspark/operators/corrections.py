@@ -8,6 +8,7 @@ from ledgerspark.functions.binding import compute_once
 from ledgerspark.operators.forms import first_answer, latest_responses, recency
 from ledgerspark.operators.joins import lookup_join
 from ledgerspark.operators.ledger import with_lineage
+from ledgerspark.schemas import LINEAGE
 
 # How a review form's first question names its ledger row.
 RECORD_ID = r'Record ID: "(.*?)"'
@@ -54,33 +55,47 @@ def read_answers(responses: DataFrame, files: DataFrame) -> DataFrame:
     return answered.withColumn("reason", F.expr(reason))
 
 
-def newer_corrections(answers: DataFrame, applied: DataFrame) -> DataFrame:
-    """Each record's latest usable answer, unless one at least as recent has been ``applied``."""
-    latest = (
+def latest_corrections(answers: DataFrame) -> DataFrame:
+    """One correction per record: its latest usable answer, with that answer's ``recency``."""
+    return (
         answers.where("reason IS NULL")
         .groupBy(F.col("record_id").alias("id"))
         .agg(F.max(F.struct(recency().alias("recency"), "mailbox_id", "category")).alias("latest"))
         .select("id", "latest.*")
     )
-    earlier = applied.join(latest, "id", "left_semi").selectExpr("id", "recency AS applied")
-    return latest.join(earlier, "id", "left").where("(recency <= applied) IS NOT TRUE").drop("applied")
 
 
 def corrected_rows(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
     """The stored row of each corrected ``id``. An unknown id gives a row with little but its category."""
+    return _corrected(_beside_rows(corrections, ledger), inserted="mailbox_id IS NULL", answer="lineage.answer")
+
+
+def rows_with_newer_answers(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
+    """``corrected_rows`` for those ``latest_corrections`` that are newer than what their row holds.
+
+    A row that an older answer inserted ends as if the newer one had inserted it.
+    """
+    newer = _beside_rows(corrections, ledger).where("(correction.recency <= lineage.answer.recency) IS NOT TRUE")
+    inserted = "(mailbox_id IS NULL OR lineage.answer.inserted)"
+    return _corrected(newer, inserted, answer=f"struct(correction.recency, {inserted} AS inserted)")
+
+
+def _beside_rows(corrections: DataFrame, ledger: DataFrame) -> DataFrame:
     touched = with_lineage(ledger).join(corrections, "id", "left_semi")
-    answers = corrections.selectExpr("id", "mailbox_id AS form_mailbox_id", "category AS answer")
+    return corrections.selectExpr("id", "struct(*) AS correction").join(touched, "id", "left")
+
+
+def _corrected(rows: DataFrame, inserted: str, answer: str) -> DataFrame:
+    lineage = {name: f"lineage.{name}" for name in LINEAGE.names} | {"answer": answer}
     # Marking both columns as patched keeps a late first record from undoing the correction.
-    lineage = F.col("lineage")
-    for name in ("category", "pipeline_source"):
-        lineage = lineage.withField(name, F.coalesce(f"lineage.{name}", "lineage.inserted_by"))
+    lineage |= {name: f"coalesce(lineage.{name}, lineage.inserted_by)" for name in ("category", "pipeline_source")}
     values = {
-        "mailbox_id": F.coalesce("mailbox_id", "form_mailbox_id"),
-        "category": F.col("answer"),
+        "mailbox_id": F.expr(f"if({inserted}, correction.mailbox_id, mailbox_id)"),
+        "category": F.col("correction.category"),
         "pipeline_source": F.lit(SOURCE_CORRECTION),
-        "lineage": lineage,
+        "lineage": F.struct(*[F.expr(f"{value} AS {name}") for name, value in lineage.items()]),
     }
-    return answers.join(touched, "id", "left").withColumns(values).select(touched.columns)
+    return rows.withColumns(values).drop("correction")
 
 
 def backlog(patches: DataFrame, ledger: DataFrame) -> DataFrame:

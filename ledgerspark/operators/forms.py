@@ -9,6 +9,8 @@ from ledgerspark.functions.documents import members
 from ledgerspark.functions.text import in_reverse_order
 from ledgerspark.functions.times import time_literal
 
+_VALUE = "$.textAnswers.answers[0].value"
+
 
 def recency() -> Column:
     """A key that is greatest for the latest response.
@@ -23,14 +25,17 @@ def recency() -> Column:
     )
 
 
-def answer_value(answer: Column) -> Column:
-    """The first text value of one question's answer, given as JSON; null if there is none."""
-    return F.get_json_object(answer, "$.textAnswers.answers[0].value")
+def answer_values(answers: Column) -> Column:
+    """A response's JSON as a map from each question, in the order written, to its first text value."""
+    typed = F.transform_values(members(answers, "variant"), lambda _, one: F.try_variant_get(one, _VALUE, "string"))
+    # A variant cannot hold a key twice, so the rare answer that does is read from its text.
+    from_text = F.transform_values(members(answers), lambda _, one: F.get_json_object(one, _VALUE))
+    return F.coalesce(typed, from_text)
 
 
 def first_answer(answers: Column) -> Column:
     """The value of the answer that stands first in a response, whatever its question."""
-    return answer_value(F.get(F.map_values(members(answers)), 0))
+    return F.get(F.map_values(answer_values(answers)), 0)
 
 
 def latest_responses(responses: DataFrame) -> DataFrame:
@@ -45,16 +50,10 @@ def latest_responses(responses: DataFrame) -> DataFrame:
 
 def flat_answers(responses: DataFrame) -> DataFrame:
     """One row per response and question, with the question's place in the response from 1."""
-    answers = F.posexplode(members(F.col("answers"))).alias("index", "question_id", "answer")
+    answers = F.posexplode(answer_values(F.col("answers"))).alias("index", "question_id", "answer_value")
     return (
         responses.select("response_id", "form_id", answers)
-        .select(
-            "response_id",
-            "question_id",
-            "form_id",
-            F.expr("index + 1 AS answer_pos"),
-            answer_value(F.col("answer")).alias("answer_value"),
-        )
+        .selectExpr("response_id", "question_id", "form_id", "index + 1 AS answer_pos", "answer_value")
         .distinct()
     )
 

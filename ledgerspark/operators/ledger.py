@@ -78,7 +78,8 @@ def row_changes(ledger: DataFrame, records: DataFrame, policy: WritePolicy = BY_
         f"""struct(
             if(inserts, head.position, before.lineage.inserted_by) AS inserted_by,
             if(inserts, head.patches, before.lineage.inserter_patches) AS inserter_patches,
-            {patched_by}) AS lineage""",
+            {patched_by},
+            before.lineage.answer AS answer) AS lineage""",
         "before",
         "inserts",
         "if(inserts, head.doc, NULL) AS doc",

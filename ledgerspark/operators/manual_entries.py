@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerspark.domain import ENDPOINT_MANUAL, ENTRY_QUESTIONS, SOURCE_MANUAL
 from ledgerspark.functions.binding import compute_once
-from ledgerspark.functions.documents import members
 from ledgerspark.functions.numbers import parse_plain_amount
 from ledgerspark.functions.text import uuid5
 from ledgerspark.functions.times import parse_instant, parse_record_time, time_literal
-from ledgerspark.operators.forms import answer_value, recency
+from ledgerspark.operators.forms import answer_values, recency
 from ledgerspark.operators.joins import lookup_join
 from ledgerspark.operators.ordered import Running, Timeline
 from ledgerspark.schemas import FORM_RESPONSES
@@ -56,8 +55,8 @@ def with_forms(responses: DataFrame, files: DataFrame) -> DataFrame:
 
 def read_entries(responses: DataFrame) -> DataFrame:
     """Add the five answers to responses ``with_forms``, and a ``reason`` if they make no entry."""
-    parsed = responses.withColumn("_answers", members(F.col("answers")))
-    values = {name: answer_value(F.col("_answers")[question]) for name, question in ENTRY_QUESTIONS.items()}
+    parsed = responses.withColumn("_answers", answer_values(F.col("answers")))
+    values = {name: F.col("_answers")[question] for name, question in ENTRY_QUESTIONS.items()}
     unanswered = " OR ".join(f"{name} IS NULL" for name in ENTRY_QUESTIONS)
     reason = f"CASE WHEN mailbox_id IS NULL THEN 'unknown_form' WHEN {unanswered} THEN 'incomplete' END"
     return compute_once(parsed, **values).drop("_answers").withColumn("reason", F.expr(reason))

@@ -94,9 +94,12 @@ MESSAGE_KEY = ("log_partition", "log_offset")
 # A message's place in topic order; such structs compare field by field.
 POSITION = struct(produced_at=TIME, log_partition=LONG, log_offset=LONG)
 
-# A stored row remembers which message inserted it and which one last patched each column.
-# That lets the writer fit a late or repeated message into its proper place.
-LINEAGE = struct(inserted_by=POSITION, inserter_patches=BOOLEAN, **dict.fromkeys(VALUE_KEYS, POSITION))
+# Of a streamed review answer: its ``forms.recency``, and whether such answers brought the row about.
+_ANSWER = struct(recency=struct(last_submitted=STRING, listed_early=LONG, named_early=STRING), inserted=BOOLEAN)
+
+# A stored row remembers which message inserted it, which one last patched each column, and which
+# answer corrected it. That lets a job fit a late or repeated input into its proper place.
+LINEAGE = struct(inserted_by=POSITION, inserter_patches=BOOLEAN, **dict.fromkeys(VALUE_KEYS, POSITION), answer=_ANSWER)
 STORED_LEDGER = extended(LEDGER, lineage=LINEAGE)
 
 WRITE_OUTCOMES = struct(log_partition=LONG, log_offset=LONG, id=STRING, status=STRING)

@@ -6,32 +6,26 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerspark.operators import corrections
 from ledgerspark.operators.manual_entries import unusable_responses
 from ledgerspark.plans.concurrency import run_together
-from ledgerspark.schemas import LONG, STRING, struct
 from ledgerspark.sources.scratch import materialize
 from ledgerspark.sources.workspace import Workspace
 from ledgerspark.streaming.runner import run_stream
 
-# For each corrected record, the ``forms.recency`` of the answer that the ledger holds.
-_APPLIED = struct(id=STRING, recency=struct(last_submitted=STRING, listed_early=LONG, named_early=STRING))
-
 
 def stream_corrections(workspace: Workspace, interval: str | None = None) -> StreamingQuery:
     """Give each record the category of its latest answer, in whatever order the answers come.
 
-    An answer is noted as applied only after the ledger has it, so a stop in between repeats the patch.
+    The stream holds no state: each ledger row remembers the answer that it has.
     """
-    applied_answers = workspace.table("applied_answers", _APPLIED, ["id"])
 
     def patch(rows: DataFrame, _batch: str) -> None:
-        answers = materialize(corrections.read_answers(rows, workspace.inputs.read("drive_files")))
-        applied, ledger = applied_answers.latest(), workspace.ledger.latest()
-        newer = materialize(corrections.newer_corrections(answers, applied.rows()))
-        changes = materialize(corrections.corrected_rows(ledger.rows(), newer))
+        answers = materialize(corrections.read_answers(rows, workspace.catalogue.read()))
+        ledger = workspace.ledger.latest()
+        latest = materialize(corrections.latest_corrections(answers))
+        changes = materialize(corrections.rows_with_newer_answers(ledger.rows(), latest))
         run_together(
             workspace.spark,
             lambda: ledger.merge(changes),
             lambda: workspace.quarantine("review_responses").append_new(unusable_responses(answers), ["response_id"]),
         )
-        applied.merge(newer)
 
     return run_stream(workspace.inputs.stream("form_responses"), workspace.checkpoint("corrections"), patch, interval)

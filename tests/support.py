@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -104,3 +105,12 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Ends a job on purpose, as a crash would."""
+
+
+def stopping_at(owner, name: str):
+    """A block in which calling that function or method stops the job."""
+    return mock.patch.object(owner, name, side_effect=Stop("stopped on purpose"))

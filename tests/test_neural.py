@@ -1,0 +1,117 @@
+"""The neural classifiers: their gradients, their training on Spark, and saving them."""
+
+import math
+import random
+from dataclasses import replace
+from statistics import fmean
+
+import numpy as np
+import pytest
+
+from ledgerspark.ml.neural import trainer
+from ledgerspark.ml.neural.base import EMBEDDING, BagOfTokens, softmax
+from ledgerspark.ml.neural.encoder import Encoder
+from ledgerspark.ml.neural.recurrent import Recurrent
+from ledgerspark.plans import neural
+from ledgerspark.plans.classifier import by_recurrent_network
+from ledgerspark.queries import classifier as queries
+from ledgerspark.queries.common import with_record
+from ledgerspark.queries.expected import expected_sql
+from ledgerspark.queries.streams import recurrent_classify_stream
+from ledgerspark.sources.workspace import CLASSIFIED
+from ledgerspark.streaming.consumers import classify
+from tests.rows import ledger_row, message
+from tests.support import by_key, tuples
+
+SMALL_NETWORKS = [BagOfTokens(), Recurrent(5, 4, 6), Encoder(layers=2, width=8, window=3)]
+SEQUENCES = [np.array(ids) for ids in ([2], [3, 4, 3, 5, 6, 7, 2], [7, 1, 4])]
+
+
+def random_parameters(network):
+    rng = np.random.default_rng(1)
+    return {name: rng.normal(0, 0.5, value.shape) for name, value in network.initial(8, 9, rng).items()}
+
+
+@pytest.mark.parametrize("network", SMALL_NETWORKS, ids=lambda network: type(network).__name__)
+def test_gradients_equal_finite_differences(network):
+    parameters, labels, rng = random_parameters(network), np.array([0, 8, 3]), np.random.default_rng(2)
+
+    def loss(changed):
+        scores, _ = network.forward(parameters | changed, SEQUENCES)
+        return -np.log(softmax(scores)[np.arange(len(labels)), labels]).mean()
+
+    gradients = network.gradients(parameters, SEQUENCES, labels, None)
+    ids, rows = gradients[EMBEDDING]
+    gradients[EMBEDDING] = np.eye(8)[ids].T @ rows
+    for name, value in parameters.items():
+        step = 1e-6 * rng.normal(size=value.shape)
+        change = (loss({name: value + step}) - loss({name: value - step})) / 2
+        assert np.sum(gradients[name] * step) == pytest.approx(change, rel=1e-4), name
+
+
+@pytest.mark.parametrize("network", SMALL_NETWORKS, ids=lambda network: type(network).__name__)
+def test_a_score_depends_on_the_whole_sequence_and_on_no_other(network):
+    parameters = random_parameters(network)
+    together, _ = network.forward(parameters, SEQUENCES)
+    assert together == pytest.approx(np.vstack([network.forward(parameters, [one])[0] for one in SEQUENCES]))
+    endings, _ = network.forward(parameters, [np.array([2] * 300 + [last]) for last in (3, 4)])
+    assert not np.allclose(*endings)
+
+
+@pytest.fixture(scope="module")
+def one_token_each(spark):
+    return spark.range(300).selectExpr("id", "array(id + 2) AS token_ids", "int(id % 9) AS class_num")
+
+
+def test_an_epoch_of_many_shards_and_turns_uses_every_row_whatever_the_partitioning(one_token_each):
+    schedule = trainer.Schedule(epochs=1, rate=0.1, min_shard_rows=4, max_shard_rows=16)
+    start = trainer.initial_parameters(BagOfTokens(), 302, seed=1)
+    first, second = (
+        trainer.train(rows, "id", BagOfTokens(), start, schedule)[-1][EMBEDDING]
+        for rows in (one_token_each, one_token_each.repartition(3))
+    )
+    assert list(first[2:].argmax(axis=1)) == [n % 9 for n in range(300)]
+    assert first == pytest.approx(second, abs=1e-5)
+
+
+def test_a_vocabulary_of_any_size_gives_a_model_of_bounded_size(spark):
+    start = trainer.initial_parameters(BagOfTokens(), 10**12, seed=1)
+    assert len(start[EMBEDDING]) == trainer.MAX_EMBEDDING_ROWS
+    rare = spark.range(2).selectExpr("id", f"array({10**11} + id) AS token_ids", "int(id) + 7 AS class_num")
+    history = trainer.train(rare, "id", BagOfTokens(), start, trainer.Schedule(epochs=1, rate=0.1))
+    assert by_key(trainer.predict(rare, BagOfTokens(), history), "id", "predicted") == {0: "Healthcare", 1: "Travel"}
+
+
+def test_the_published_recurrent_network_tells_word_order_in_the_classifier(site):
+    meanings, rng = {"air taxi": "Travel", "taxi air": "Transportation"}, random.Random(10)
+    rows = [ledger_row(str(n), description=text, category=meanings[text]) for n, text in enumerate([*meanings] * 300)]
+    rng.shuffle(rows)
+    texts = {"a": "AIR taxi!", "b": "taxi air", "mute": None}
+    site.add(ledger=rows, txn_topic=[message(n, {"id": key, "description": texts[key]}) for n, key in enumerate(texts)])
+    epochs = neural.train_recurrent(site.workspace, replace(neural.RECURRENT_SCHEDULE, epochs=3))
+    assert tuples(epochs, "epoch", "train_rows", "accuracy")[-1] == (3, 600, 1.0)
+
+    classify(site.workspace, site.workspace.inputs.stream("txn_topic"), by_recurrent_network)
+    classified = with_record(site.workspace.topic(CLASSIFIED).read())
+    expected = [("a", "Travel"), ("b", "Transportation"), ("mute", None)]
+    assert tuples(classified, "record.id", "record.category_ml") == expected
+
+
+def test_the_recurrent_network_mostly_agrees_with_the_given_model_on_new_records(spark, data_dir, duck):
+    actual = tuples(recurrent_classify_stream(spark, data_dir))
+    given = duck.sql(expected_sql("classify_stream")).order("log_partition, log_offset").fetchall()
+    assert [row[:5] for row in actual] == [row[:5] for row in given]
+    assert fmean(ours[5] == theirs[5] for ours, theirs in zip(actual, given, strict=True)) > 0.6
+
+
+def test_the_loss_falls_over_the_epochs(spark, data_dir):
+    epochs = sorted(queries.training_epoch_history(spark, data_dir).collect())
+    assert [row.epoch for row in epochs] == list(range(1, 11))
+    assert epochs[-1].train_loss < epochs[0].train_loss < math.log(9)
+    assert epochs[-1].validation_accuracy > 0.6
+
+
+def test_the_finetuned_encoder_predicts_unseen_examples(spark, data_dir):
+    rows = queries.encoder_finetune(spark, data_dir).collect()
+    accuracy = fmean(row.actual_category == row.predicted_category for row in rows)
+    assert accuracy == pytest.approx(rows[0].test_accuracy) and accuracy > 0.55
