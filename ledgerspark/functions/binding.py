@@ -15,7 +15,8 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add new columns that later filters can test without computing them again.
 
     Catalyst pushes a filter below a projection by copying the projection's expressions into it,
-    which would parse each mail or document once per condition. It does not do so for a generator.
+    which would parse each mail or document once per condition. So the finished values pass through
+    a generator of one row, at which such filters stop.
     """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    names = ", ".join(columns)
+    return rows.withColumns(columns).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")

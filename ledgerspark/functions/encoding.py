@@ -4,11 +4,13 @@
 cut up a message before the character set of its parts is known.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.binding import let
-
+# The JVM tests a class of listed characters faster than one of ranges.
+_ALPHANUMERIC = string.ascii_letters + string.digits
 # The well-formed UTF-8 sequences of RFC 3629.
 _UTF8_SEQUENCE = (
     r"[\x00-\x7f]|[\xc2-\xdf][\x80-\xbf]"
@@ -20,22 +22,16 @@ _LATIN_1 = "ISO-8859-1"
 
 def from_base64url(text: Column) -> Column:
     """The bytes of base64url text with optional padding; null for any other text."""
+    last_group = F.octet_length(text) % 4
+    complete = (last_group == 0) | ((last_group > 1) & ~text.endswith("="))
     standard = _swapped(_swapped(text, "-", "+"), "_", "/")
-    return F.when(~text.contains("+") & ~text.contains("/"), _decoded(standard, text))
+    return F.when(complete & text.rlike(rf"\A[{_ALPHANUMERIC}_-]*=?=?\z"), F.unbase64(standard))
 
 
 def from_base64(text: Column) -> Column:
     """The bytes of standard, padded base64 text; null for any other text."""
-    return F.when(F.octet_length(text) % 4 == 0, _decoded(text, text))
-
-
-def _decoded(standard: Column, text: Column) -> Column:
-    # Spark's decoder passes over white space. That shows as too few bytes for the length of the text.
-    digits = F.octet_length(text) - text.endswith("=").cast("int") - text.endswith("==").cast("int")
-    return let(
-        F.try_to_binary(standard, F.lit("base64")),
-        lambda data: F.when(F.ceil(F.octet_length(data) / 0.75) == digits, data),
-    )
+    complete = F.octet_length(text) % 4 == 0
+    return F.when(complete & text.rlike(rf"\A[{_ALPHANUMERIC}+/]*=?=?\z"), F.unbase64(text))
 
 
 def to_base64(data: Column) -> Column:

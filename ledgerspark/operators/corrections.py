@@ -48,9 +48,9 @@ def corrections_in_turn(notified: DataFrame) -> DataFrame:
 
 
 def read_answers(responses: DataFrame, files: DataFrame) -> DataFrame:
-    """The responses to review forms, with their ``category`` and a ``reason`` if they are unusable."""
-    forms = review_forms(files).drop("created_at")
-    answered = compute_once(lookup_join(responses, forms, ["form_id"]), category=first_answer(F.col("answers")))
+    """The distinct responses to review forms, with their ``category`` and a ``reason`` if they are unusable."""
+    to_reviews = lookup_join(responses.distinct(), review_forms(files).drop("created_at"), ["form_id"])
+    answered = compute_once(to_reviews, category=first_answer(F.col("answers")))
     reason = "CASE WHEN category IS NULL THEN 'no_answer' WHEN record_id IS NULL THEN 'no_record_id' END"
     return answered.withColumn("reason", F.expr(reason))
 

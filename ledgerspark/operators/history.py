@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ledgerspark.domain import HISTORY_BOOKMARK
 from ledgerspark.functions.numbers import parse_whole_number
 from ledgerspark.operators.bookmarks import latest_marks
-from ledgerspark.operators.joins import lookup_join
-from ledgerspark.operators.mail import first_part_bodies
+from ledgerspark.operators.joins import distinct_matches, lookup_join
+from ledgerspark.operators.mail import MAIL_KEY, first_part_bodies
 
 # For each change list of a record: what its entries do, and to which labels.
 _LABEL_CHANGES = {
@@ -51,9 +51,7 @@ def added_messages(history: DataFrame, starts: DataFrame, label: str) -> DataFra
 
 def with_bodies(added: DataFrame, mail: DataFrame) -> DataFrame:
     """Added messages with their text. Those that the mail table lacks stay, with ``found`` false."""
-    keys = ["mailbox_id", "message_id"]
-    wanted = lookup_join(mail, added.select(keys).distinct(), keys, "left_semi")
-    joined = lookup_join(added, first_part_bodies(wanted), keys, "left")
+    joined = lookup_join(added, distinct_matches(first_part_bodies(mail), added, MAIL_KEY), MAIL_KEY, "left")
     return joined.selectExpr("mailbox_id", "record_id", "message_id", "origin IS NOT NULL AS found", "body")
 
 
@@ -82,4 +80,4 @@ def label_state(history: DataFrame) -> DataFrame:
         .selectExpr("mailbox_id", "message_id", "label_id", "given AS record_id")
     )
     deleted = records.selectExpr("mailbox_id", "explode(record.messages_deleted.message.id) AS message_id")
-    return lookup_join(held, deleted.distinct(), ["mailbox_id", "message_id"], "left_anti")
+    return lookup_join(held, deleted.distinct(), MAIL_KEY, "left_anti")

@@ -21,10 +21,9 @@ def pending_mail(mail: DataFrame, cursors: DataFrame) -> DataFrame:
     """
     timed, cursors = compute_once(mail, received_at=received_at()), materialize(cursors)
     if fits_broadcast(cursors):
-        pending = parse_mail(from_cursor(timed, F.broadcast(cursors)), keep=["list_pos", "received_at", "anchor_at"])
-    else:
-        pending = from_cursor(parse_mail(timed, keep=["list_pos", "received_at", "label_ids"]), cursors)
-    return pending.distinct()
+        pending = from_cursor(timed, F.broadcast(cursors))
+        return parse_mail(pending, keep=["list_pos", "received_at", "anchor_at"]).distinct()
+    return from_cursor(parse_mail(timed, keep=["list_pos", "received_at", "label_ids"]).distinct(), cursors)
 
 
 def health(pending: DataFrame, mailboxes: DataFrame) -> DataFrame:
@@ -52,12 +51,12 @@ def stranded_transactions(mail: DataFrame, cursors: DataFrame, ledger: DataFrame
         CASE WHEN wanted_labels IS NULL THEN 'unknown_mailbox' WHEN NOT {HAS_WANTED_LABELS} THEN 'unlabelled'
              WHEN received_at < anchor_at THEN 'before_bookmark' END"""
     stranded = (
-        lookup_join(parsed.where(IS_TRANSACTION), cursors, ["mailbox_id"], "left")
+        lookup_join(parsed.where(IS_TRANSACTION).distinct(), cursors, ["mailbox_id"], "left")
         .withColumns({"id": uuid5(F.col("message_id")), "cause": F.expr(cause)})
         .where("cause IS NOT NULL")
         .select("id", "mailbox_id", "message_id", "amount", "transaction_date", "description", "cause")
     )
-    return absent_rows(ledger, stranded.distinct()).select(stranded.columns)
+    return absent_rows(ledger, stranded).select(stranded.columns)
 
 
 def reconcile(extracted: DataFrame, ledger: DataFrame) -> DataFrame:

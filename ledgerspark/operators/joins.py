@@ -31,6 +31,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.withColumn("_route", row_route).join(routed, [*keys, "_route"], how).drop("_route")
 
 
+def distinct_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One copy of each of ``rows`` whose keys are among ``wanted``.
+
+    If Spark can broadcast ``wanted``, it moves the join ahead of the aggregation. Otherwise both
+    share one shuffle, to which each task sends only one copy.
+    """
+    return rows.dropDuplicates(list(keys)).join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the session allows broadcasts and ``rows``, measured as JSON, are small enough for one.
 

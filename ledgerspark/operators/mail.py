@@ -1,7 +1,7 @@
 """Reading fetched mail: its text, its time of receipt, and which of it a mailbox wants next.
 
-Mail that was fetched twice gives equal rows. These operators narrow each row first and drop the
-copies afterwards, so raw mail is never shuffled.
+Mail that was fetched twice gives equal rows. These operators narrow each row, then drop the
+copies, and only then join. So raw mail is never shuffled, and no task gets all copies of a message.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from ledgerspark.domain import MESSAGE_BOOKMARK
 from ledgerspark.functions import mime
-from ledgerspark.functions.binding import compute_once
 from ledgerspark.functions.encoding import as_octets, from_base64url, utf8_text
 from ledgerspark.functions.times import epoch_seconds, parse_received_header
 from ledgerspark.operators.bookmarks import latest_marks
-from ledgerspark.operators.joins import lookup_join
+from ledgerspark.operators.joins import distinct_matches, lookup_join
 
+MAIL_KEY = ("mailbox_id", "message_id")
 HAS_WANTED_LABELS = "size(array_except(wanted_labels, coalesce(label_ids, array()))) = 0"
 
 
@@ -51,7 +51,7 @@ def subjects_and_bodies(mail: DataFrame) -> DataFrame:
 
 
 def first_part_bodies(mail: DataFrame) -> DataFrame:
-    """Each message's text from the mail service's parsed view: its own body, else its first part."""
+    """Each mail row's text from the mail service's parsed view: its own body, else its first part."""
     parts = mail.selectExpr(
         "mailbox_id",
         "message_id",
@@ -60,7 +60,7 @@ def first_part_bodies(mail: DataFrame) -> DataFrame:
     )
     origin = "CASE WHEN own IS NOT NULL THEN 'body' WHEN part IS NOT NULL THEN 'first_part' ELSE 'none' END"
     body = utf8_text(from_base64url(F.coalesce("own", "part")))
-    return parts.withColumns({"origin": F.expr(origin), "body": body}).drop("own", "part").distinct()
+    return parts.withColumns({"origin": F.expr(origin), "body": body}).drop("own", "part")
 
 
 def with_watched_labels(messages: DataFrame, mailboxes: DataFrame) -> DataFrame:
@@ -75,12 +75,8 @@ def reading_cursors(mail: DataFrame, mailboxes: DataFrame, bookmarks: DataFrame)
     ``anchor_at`` is null without a bookmark, or if that message is gone or has no time.
     """
     marks = latest_marks(bookmarks, MESSAGE_BOOKMARK).withColumnRenamed("mark", "message_id")
-    times = mail.select("mailbox_id", "message_id", received_at().alias("received_at"))
-    anchors = (
-        lookup_join(times, marks, ["mailbox_id", "message_id"])
-        .groupBy("mailbox_id")
-        .agg(F.max("received_at").alias("anchor_at"))
-    )
+    times = mail.select(*MAIL_KEY, received_at().alias("anchor_at"))
+    anchors = distinct_matches(times, marks, MAIL_KEY).drop("message_id")
     return _wanted_labels(mailboxes).join(anchors, "mailbox_id", "left")
 
 
@@ -97,10 +93,8 @@ def from_cursor(messages: DataFrame, cursors: DataFrame) -> DataFrame:
 
 def since_bookmark(mail: DataFrame, mailboxes: DataFrame, bookmarks: DataFrame) -> DataFrame:
     """The listing of the mail that the next ingest run reads. No message body is touched."""
-    listing = compute_once(mail, received_at=received_at()).select(
-        "message_id", "mailbox_id", "list_pos", "label_ids", "received_at"
-    )
-    return from_cursor(listing, reading_cursors(mail, mailboxes, bookmarks)).distinct()
+    listing = mail.select(*MAIL_KEY, "list_pos", "label_ids", received_at().alias("received_at"))
+    return from_cursor(listing.distinct(), reading_cursors(mail, mailboxes, bookmarks))
 
 
 def _wanted_labels(mailboxes: DataFrame) -> DataFrame:

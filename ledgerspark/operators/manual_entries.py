@@ -16,6 +16,7 @@ from ledgerspark.operators.ordered import Running, Timeline
 from ledgerspark.schemas import FORM_RESPONSES
 
 OF_ENTRY_FORM = f"watch_endpoint = '{ENDPOINT_MANUAL}'"
+_INCOMPLETE = " OR ".join(f"{name} IS NULL" for name in ENTRY_QUESTIONS)
 
 
 def picked_responses(notifications: DataFrame, responses: DataFrame) -> DataFrame:
@@ -25,8 +26,7 @@ def picked_responses(notifications: DataFrame, responses: DataFrame) -> DataFram
     moment. Pairing the two would be quadratic for a busy form, so both go onto one timeline on which
     the latest response so far is carried forward.
     """
-    notified = lookup_join(responses, notifications.select("form_id").distinct(), ["form_id"], "left_semi")
-    submitted = notified.select(
+    submitted = responses.select(
         "form_id",
         parse_instant(F.col("last_submitted")).alias("at"),
         F.struct(recency().alias("recency"), "response_id").alias("response"),
@@ -48,18 +48,15 @@ def picked_responses(notifications: DataFrame, responses: DataFrame) -> DataFram
 
 
 def with_forms(responses: DataFrame, files: DataFrame) -> DataFrame:
-    """Add the ``mailbox_id`` and ``watch_endpoint`` of each response's form, null if it is gone."""
+    """Add the ``mailbox_id`` and ``watch_endpoint`` of each distinct response's form, null if it is gone."""
     forms = files.selectExpr("file_id AS form_id", "mailbox_id", "watch_endpoint")
     return lookup_join(responses, forms, ["form_id"], "left")
 
 
 def read_entries(responses: DataFrame) -> DataFrame:
     """Add the five answers to responses ``with_forms``, and a ``reason`` if they make no entry."""
-    parsed = responses.withColumn("_answers", answer_values(F.col("answers")))
-    values = {name: F.col("_answers")[question] for name, question in ENTRY_QUESTIONS.items()}
-    unanswered = " OR ".join(f"{name} IS NULL" for name in ENTRY_QUESTIONS)
-    reason = f"CASE WHEN mailbox_id IS NULL THEN 'unknown_form' WHEN {unanswered} THEN 'incomplete' END"
-    return compute_once(parsed, **values).drop("_answers").withColumn("reason", F.expr(reason))
+    reason = f"CASE WHEN mailbox_id IS NULL THEN 'unknown_form' WHEN {_INCOMPLETE} THEN 'incomplete' END"
+    return _with_answers(responses).withColumn("reason", F.expr(reason))
 
 
 def entry_transactions(entries: DataFrame, run_time: datetime) -> DataFrame:
@@ -79,21 +76,27 @@ def entry_transactions(entries: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def unusable_responses(checked: DataFrame) -> DataFrame:
-    """The responses that have a ``reason`` against them, each once."""
-    return checked.where("reason IS NOT NULL").select(*FORM_RESPONSES.names, "reason").distinct()
+    """The responses that have a ``reason`` against them."""
+    return checked.where("reason IS NOT NULL").select(*FORM_RESPONSES.names, "reason")
 
 
 def audit(picks: DataFrame, files: DataFrame, responses: DataFrame) -> DataFrame:
     """For each response to an entry form: whether it reaches the ledger, and if not, why."""
-    entries = read_entries(with_forms(responses, files).where(OF_ENTRY_FORM))
-    narrow = entries.select("response_id", "mailbox_id", "reason", "amount", "transaction_date").distinct()
+    answered = _with_answers(responses).select("response_id", "form_id", *ENTRY_QUESTIONS).distinct()
+    entries = with_forms(answered, files).where(OF_ENTRY_FORM)
     status = (
-        F.when(F.isnotnull("reason"), "incomplete")
+        F.when(F.expr(_INCOMPLETE), "incomplete")
         .when(F.isnull("picks"), "missed")
         .when(F.isnull(parse_plain_amount(F.col("amount"))), "bad_amount")
         .when(F.isnull(parse_record_time(F.col("transaction_date"))), "bad_date")
         .otherwise("logged")
     )
-    return narrow.join(picks, "response_id", "left").select(
+    return entries.join(picks, "response_id", "left").select(
         "response_id", "mailbox_id", F.zeroifnull("picks").alias("picks"), status.alias("status")
     )
+
+
+def _with_answers(responses: DataFrame) -> DataFrame:
+    parsed = compute_once(responses, _answers=answer_values(F.col("answers")))
+    values = {name: F.col("_answers")[question] for name, question in ENTRY_QUESTIONS.items()}
+    return parsed.withColumns(values).drop("_answers")

@@ -9,7 +9,7 @@ from ledgerspark.domain import ENDPOINT_CORRECTION, ENDPOINT_MANUAL
 from ledgerspark.functions.times import time_literal
 from ledgerspark.operators import corrections, manual_entries
 from ledgerspark.operators.envelopes import bad_envelopes, decode_envelopes
-from ledgerspark.operators.joins import lookup_join
+from ledgerspark.operators.joins import distinct_matches
 from ledgerspark.operators.records import encode_records
 from ledgerspark.plans.concurrency import run_together
 from ledgerspark.schemas import RETIRED_FORMS
@@ -32,13 +32,13 @@ def publish_manual_entries(workspace: Workspace, run_time: datetime) -> None:
 
     No entry is published twice, as that would undo a correction made to it in between.
     """
-    inputs = workspace.inputs
     with scratch_scope(workspace.spark):
         notifications = check_envelopes(workspace, ENDPOINT_MANUAL).where("status = 'ok'")
-        responses = inputs.read("form_responses")
+        responses = workspace.inputs.read("form_responses")
         picks = manual_entries.picked_responses(notifications, responses)
-        picked = lookup_join(responses, picks, ["response_id"], "left_semi").distinct()
-        entries = materialize(manual_entries.read_entries(manual_entries.with_forms(picked, inputs.read("drive_files"))))
+        picked = distinct_matches(responses, picks, ["response_id"])
+        owned = manual_entries.with_forms(picked, workspace.catalogue.read())
+        entries = materialize(manual_entries.read_entries(owned))
         unusable = manual_entries.unusable_responses(entries)
         run_together(
             workspace.spark,

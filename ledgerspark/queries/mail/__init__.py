@@ -13,7 +13,8 @@ _INGEST_TABLES = ("mail_messages", "mailboxes", "bookmarks")
 def mail_label_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mail that carries all the labels its mailbox watches."""
     messages, mailboxes = read_all(spark, data_dir, "mail_messages", "mailboxes")
-    return mail.with_watched_labels(messages, mailboxes).select("message_id", "mailbox_id", "thread_id").distinct()
+    listing = messages.select("message_id", "mailbox_id", "thread_id", "label_ids").distinct()
+    return mail.with_watched_labels(listing, mailboxes).select("message_id", "mailbox_id", "thread_id")
 
 
 def mail_received_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def history_fetch_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mail_first_part_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mail's text from the service's parsed view: its own body, else its first part."""
-    return mail.first_part_bodies(read(spark, data_dir, "mail_messages")).drop("mailbox_id")
+    return mail.first_part_bodies(read(spark, data_dir, "mail_messages")).drop("mailbox_id").distinct()
 
 
 def mail_subject_body(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def stream_manual_entries(
     """Publish every response to an entry form once, so that none is overtaken by a quick successor."""
 
     def publish(rows: DataFrame, batch: str) -> None:
-        responses = manual_entries.with_forms(materialize(rows), workspace.inputs.read("drive_files"))
+        responses = manual_entries.with_forms(materialize(rows), workspace.catalogue.read())
         entries = manual_entries.read_entries(responses.where(f"mailbox_id IS NULL OR {manual_entries.OF_ENTRY_FORM}"))
         run_together(
             workspace.spark,
