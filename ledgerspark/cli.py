@@ -21,7 +21,7 @@ from ledgerspark.operators import dashboards, duplicates, ledger, ledger_audit
 from ledgerspark.plans import classifier, forms, mail, neural, training, writer
 from ledgerspark.queries.catalog import QUERIES
 from ledgerspark.session import get_session
-from ledgerspark.sources.files import write_training_csv
+from ledgerspark.sources.files import read_csv_records, write_training_csv
 from ledgerspark.sources.inputs import Inputs
 from ledgerspark.sources.models import ModelStore
 from ledgerspark.sources.workspace import CLASSIFIED, TRANSACTIONS, Workspace
@@ -228,6 +228,12 @@ def _cross_validate(workspace, seed, save):
     _deliver(evaluation.cross_validate(training.hand_labelled(workspace), seed=seed).orderBy("fold"), save)
 
 
+@_job
+def _holdout_test(workspace, seed, save):
+    """Train the token weights on 60% of the hand-labelled examples, then validate and test them."""
+    _deliver(training.holdout_test(workspace, seed), save)
+
+
 @_job
 def _reclassify(workspace):
     """Backfill the ledger with the newest model's predictions, keeping what people chose."""
@@ -246,6 +252,12 @@ def _export_examples(workspace, folder):
     write_training_csv(labelled_rows(workspace.read_ledger()), folder)
 
 
+@_job
+def _import_examples(workspace, folder, save):
+    """Turn a folder of hand-labelled CSV files into a training_lines table."""
+    _deliver(read_csv_records(workspace.spark, folder), save)
+
+
 @_job
 def _drain(workspace, group, topic, start, backlog, save):
     """Consume what a group has not yet seen of a topic, and report the offsets."""

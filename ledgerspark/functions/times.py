@@ -88,7 +88,7 @@ def parse_received_header(value: Column) -> Column:
         date = F.concat_ws("-", year, F.find_in_set(month, F.lit(_SHORT_MONTHS)), day)
         hours, minutes = (F.substring(offset, start, 2).try_cast("int") for start in (2, 4))
         local = F.concat_ws(" ", date, clock).try_cast("timestamp_ntz")
-        return F.when(hours < 24, local + F.make_dt_interval(hours=hours, mins=minutes))
+        return F.when((hours < 24) & (year != "0000"), local + F.make_dt_interval(hours=hours, mins=minutes))
 
     return let(F.split(F.regexp_extract(value, "(?U)" + RECEIVED_STAMP, 0), " "), in_utc)
 

@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.ml.neural import trainer
@@ -41,6 +43,10 @@ class TrainedNetwork:
         encoded = encode_sequences(rows, self.vocabulary, keys).selectExpr(
             *keys, "token_ids IS NOT NULL AS described", "coalesce(token_ids, array()) AS token_ids"
         )
-        return trainer.predict(encoded, self.network, [self.parameters]).selectExpr(
+        return trainer.predict(encoded, self.network, self._on_executors).selectExpr(
             *keys, *[f"if(described, {name}, NULL) AS {name}" for name in ("predicted", "probabilities")]
         )
+
+    @cached_property
+    def _on_executors(self) -> Broadcast:
+        return self.vocabulary.sparkSession.sparkContext.broadcast([self.parameters])

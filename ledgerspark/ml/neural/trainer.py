@@ -9,11 +9,11 @@ as many turns as keep the shards short, because copies that train apart for long
 import math
 import sys
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +43,8 @@ _PREDICTION_BATCH = 512
 class Schedule:
     """How long and how fast to train.
 
-    With ``warmup``, the rate rises over that share of the training and then falls to zero.
+    With ``warmup``, the rate rises over that share of the training and then falls to zero. Mini-batches
+    grow beyond ``batch_size`` where a shard would otherwise take more than ``max_steps`` in one turn.
     """
 
     epochs: int
@@ -51,6 +52,7 @@ class Schedule:
     warmup: float | None = None
     weight_decay: float = 0.0
     batch_size: int = 32
+    max_steps: int = 64
     seed: int = 1
     min_shard_rows: int = 1024
     max_shard_rows: int = 16384
@@ -78,10 +80,12 @@ def train(
     spark = examples.sparkSession
     total = examples.count()
     shards = max(1, min(spark.sparkContext.defaultParallelism, total // schedule.min_shard_rows))
-    turns = math.ceil(total / (shards * schedule.max_shard_rows))
+    turns = max(1, math.ceil(total / (shards * schedule.max_shard_rows)))
+    batch_size = max(schedule.batch_size, math.ceil(total / (shards * turns * schedule.max_steps)))
+    schedule = replace(schedule, batch_size=batch_size)
     history = []
     with scratch_scope(spark):
-        turn_of_row = F.pmod(F.xxhash64(key, F.lit(schedule.seed)), F.lit(max(turns, 1))).alias("turn")
+        turn_of_row = F.pmod(F.xxhash64(key, F.lit(schedule.seed)), F.lit(turns)).alias("turn")
         dealt = materialize(examples.select(key, "token_ids", "class_num", turn_of_row), partition_by=["turn"])
         for epoch in range(schedule.epochs):
             shuffle = F.xxhash64(key, F.lit(schedule.seed), F.lit(epoch))
@@ -92,7 +96,7 @@ def train(
                     .sortWithinPartitions(shuffle, key)
                 )
                 progress = (epoch + turn / turns) / schedule.epochs
-                per_row = shards / (total * schedule.epochs)
+                per_row = shards / (max(total, 1) * schedule.epochs)
                 parameters = _one_turn(rows, network, parameters, schedule, progress, per_row)
             history.append(parameters)
     return history
@@ -130,9 +134,9 @@ def _one_turn(
         shared.destroy()
 
 
-def predict(examples: DataFrame, network: Network, history: Sequence[Parameters]) -> DataFrame:
+def predict(examples: DataFrame, network: Network, history: Sequence[Parameters] | Broadcast) -> DataFrame:
     """In place of ``token_ids``: the ``probabilities`` and ``predicted`` category after each ``epoch``."""
-    shared = examples.sparkSession.sparkContext.broadcast(list(history))
+    shared = history if isinstance(history, Broadcast) else examples.sparkSession.sparkContext.broadcast(history)
     schema = extended(examples.drop("token_ids").schema, epoch=INT, probabilities=ArrayType(DOUBLE))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

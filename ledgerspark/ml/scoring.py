@@ -52,11 +52,6 @@ def newest_version(weights: DataFrame) -> DataFrame:
     return weights.where(F.col("published_at") == weights.agg(F.max("published_at")).scalar())
 
 
-def published_versions(weights: DataFrame) -> list[datetime]:
-    """When each version was published, oldest first. There is one entry per training run."""
-    return sorted(row.published_at for row in weights.select("published_at").distinct().collect())
-
-
 def version_array(versions: Sequence[datetime]) -> Column:
     """Publication times as an array literal."""
     return F.array(*map(time_literal, versions)).cast("array<timestamp_ntz>")

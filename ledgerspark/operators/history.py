@@ -51,7 +51,8 @@ def added_messages(history: DataFrame, starts: DataFrame, label: str) -> DataFra
 
 def with_bodies(added: DataFrame, mail: DataFrame) -> DataFrame:
     """Added messages with their text. Those that the mail table lacks stay, with ``found`` false."""
-    joined = lookup_join(added, distinct_matches(first_part_bodies(mail), added, MAIL_KEY), MAIL_KEY, "left")
+    bodies = distinct_matches(first_part_bodies(mail), added.select(*MAIL_KEY).distinct(), MAIL_KEY)
+    joined = lookup_join(added, bodies, MAIL_KEY, "left")
     return joined.selectExpr("mailbox_id", "record_id", "message_id", "origin IS NOT NULL AS found", "body")
 
 

@@ -32,12 +32,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def distinct_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One copy of each of ``rows`` whose keys are among ``wanted``.
+    """One copy of each of ``rows`` whose keys are among ``wanted``, which has one row per key.
 
     If Spark can broadcast ``wanted``, it moves the join ahead of the aggregation. Otherwise both
     share one shuffle, to which each task sends only one copy.
     """
-    return rows.dropDuplicates(list(keys)).join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+    return rows.dropDuplicates(list(keys)).join(wanted, list(keys), "left_semi")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -16,7 +16,8 @@ from ledgerspark.sources.scratch import materialize
 
 def find_by_id(ledger: DataFrame, ids: DataFrame) -> DataFrame:
     """The ledger row of each distinct, non-null ``id``. A miss has ``found`` false and nulls."""
-    wanted = ids.select("id").dropna().distinct()
+    wanted = ids.select("id").where("id IS NOT NULL").distinct()
+    # The semi join lets Spark broadcast a few ids rather than shuffle the whole ledger.
     hits = ledger.join(wanted, "id", "left_semi").selectExpr("true AS found", "*")
     return wanted.join(hits, "id", "left").fillna({"found": False})
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.domain import ENDPOINT_WRITER
@@ -15,8 +15,10 @@ from ledgerspark.operators.ordered import Running, Timeline
 from ledgerspark.operators.records import decode_records
 from ledgerspark.schemas import LONG, MESSAGE_KEY, STRING, TIME, struct
 
+TRIGGER = struct(transaction_id=STRING, category=STRING)
 # An event is a classified message, which has a partition and an offset, or a trigger, which has none.
-EVENTS = struct(id=STRING, at=TIME, log_partition=LONG, log_offset=LONG)
+# Its time is also kept as a ``second`` since 1970, as Parquet scans cannot skip by a time without a zone.
+EVENTS = struct(id=STRING, at=TIME, log_partition=LONG, log_offset=LONG, second=LONG)
 MATCHES = struct(log_partition=LONG, log_offset=LONG, id=STRING, triggers=LONG, first_trigger_at=TIME)
 _IS_MESSAGE = "log_offset IS NOT NULL"
 
@@ -37,7 +39,7 @@ def trigger_events(messages: DataFrame, envelopes: DataFrame) -> DataFrame:
     )
     triggers = announced.where("id IS NOT NULL").selectExpr("id", "arrived_at AS at")
     events = classified.selectExpr("id", "produced_at AS at", *MESSAGE_KEY)
-    return events.unionByName(triggers, allowMissingColumns=True)
+    return events.unionByName(triggers, allowMissingColumns=True).withColumn("second", epoch_seconds(F.col("at")))
 
 
 def match_triggers(events: DataFrame, span: timedelta) -> DataFrame:
@@ -69,30 +71,21 @@ def match_triggers(events: DataFrame, span: timedelta) -> DataFrame:
     )
 
 
-def events_to_rematch(events: DataFrame, new: DataFrame, span: timedelta) -> DataFrame:
-    """The messages whose match the ``new`` events may change, and every trigger that those can match.
+def earlier_events_to_rematch(earlier: DataFrame, new: DataFrame, span: timedelta) -> DataFrame:
+    """The earlier messages whose match the ``new`` events may change, and the earlier triggers needed.
 
     Time is cut into periods just longer than the span. A new event concerns the messages of its own
     period and the one before, and these need the triggers of one period more.
     """
+    length = int(span.total_seconds()) + 1
+    period = F.floor(F.col("second") / length)
     touched = (
-        new.select("id", _period(span).alias("period"))
+        new.select("id", period.alias("period"))
         .selectExpr("id", "stack(3, period - 1, true, period, true, period + 1, false) AS (period, rematch)")
         .groupBy("id", "period")
         .agg(F.max("rematch").alias("rematch"))
     )
-    nearby = lookup_join(events.withColumn("period", _period(span)), touched, ["id", "period"])
-    return nearby.where(f"rematch OR NOT {_IS_MESSAGE}").select(EVENTS.names)
-
-
-def rematch_reach(span: timedelta) -> timedelta:
-    """How far from a new event ``events_to_rematch`` can look, in either direction."""
-    return timedelta(seconds=2 * _period_seconds(span) + 2)
-
-
-def _period(span: timedelta) -> Column:
-    return F.floor(epoch_seconds(F.col("at")) / _period_seconds(span))
-
-
-def _period_seconds(span: timedelta) -> int:
-    return int(span.total_seconds()) + 1
+    # As constants, these bounds reach the Parquet reader, which skips the batches of other times.
+    since, until = new.agg(F.min("second") - 2 * length, F.max("second") + 2 * length).first()
+    recent = earlier.where(F.col("second").between(since, until)).withColumn("period", period)
+    return lookup_join(recent, touched, ["id", "period"]).where(f"rematch OR NOT {_IS_MESSAGE}").select(EVENTS.names)

@@ -1,9 +1,11 @@
 """Jobs that apply the published model."""
 
+from bisect import bisect_right
 from collections.abc import Callable
 from datetime import datetime
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.documents import with_members
@@ -27,32 +29,43 @@ _PASSED_ON = (*MESSAGE_KEY, "produced_at", "mailbox_id", "id")
 
 def by_newest_weights(workspace: Workspace, messages: DataFrame) -> DataFrame:
     """The ``Predictor`` that uses the newest token weights."""
-    weights = workspace.published_weights()
-    return _by_weights(messages, weights, scoring.published_versions(weights)[-1:])
+    return _by_weights(workspace, messages, _versions(workspace)[-1:])
 
 
 def by_weights_in_force(workspace: Workspace, messages: DataFrame) -> DataFrame:
     """The ``Predictor`` that uses the weights of each message's own time, so a replay gives the same result."""
-    weights = workspace.published_weights()
-    return _by_weights(messages, weights, scoring.published_versions(weights))
+    versions = _versions(workspace)
+    oldest_message = messages.agg(F.min("produced_at")).first()[0] or versions[-1]
+    first_needed = max(bisect_right(versions, oldest_message) - 1, 0)
+    return _by_weights(workspace, messages, versions[first_needed:])
 
 
 def by_recurrent_network(workspace: Workspace, messages: DataFrame) -> DataFrame:
     """The ``Predictor`` that uses the newest version of the order-aware network."""
     versions = workspace.networks(RECURRENT)
     newest = versions.newest()
-    model = TrainedNetwork.load(workspace.spark, versions.paths()[newest], Recurrent())
-    return model.predict(messages, _PASSED_ON).select(
+    predictions = _recurrent_network(workspace.spark, versions.paths()[newest]).predict(messages, _PASSED_ON)
+    return predictions.select(
         *_PASSED_ON, time_literal(newest).alias("model_published_at"), F.col("predicted").alias("category_ml")
     )
 
 
-def _by_weights(messages: DataFrame, weights: DataFrame, versions: list[datetime]) -> DataFrame:
+@lru_cache(maxsize=1)
+def _recurrent_network(spark: SparkSession, path: str) -> TrainedNetwork:
+    """A published version never changes, so it is loaded only once."""
+    return TrainedNetwork.load(spark, path, Recurrent())
+
+
+def _versions(workspace: Workspace) -> list[datetime]:
+    versions = workspace.published_versions()
     if not versions:
         raise LookupError("no model version has been published")
+    return versions
+
+
+def _by_weights(workspace: Workspace, messages: DataFrame, versions: list[datetime]) -> DataFrame:
     dated = messages.withColumn("published_at", scoring.version_in_force(versions, F.col("produced_at")))
-    in_use = weights.where(F.col("published_at") >= time_literal(versions[0]))
-    predictions = scoring.predict(dated, in_use, _PASSED_ON, ["published_at"])
+    predictions = scoring.predict(dated, workspace.published_weights(versions[0]), _PASSED_ON, ["published_at"])
     return predictions.selectExpr(*_PASSED_ON, "published_at AS model_published_at", "predicted AS category_ml")
 
 
@@ -61,7 +74,7 @@ def classify_messages(
 ) -> None:
     """Pass on one batch of distinct messages with their predictions, and then announce them.
 
-    The model is read anew for each batch, so a version is used as soon as it is published.
+    The versions are looked up anew for each batch, so a version is used as soon as it is published.
     """
     with scratch_scope(workspace.spark):
         predicted = materialize(predictor(workspace, messages.where(IS_VALID)))
@@ -89,5 +102,5 @@ def classify_messages(
 
 def reclassify_ledger(workspace: Workspace) -> None:
     """Backfill the ledger with the newest model's predictions, keeping what people chose."""
-    ledger = workspace.ledger.latest()
-    ledger.replace(scoring.reclassified_rows(ledger.rows(), scoring.newest_version(workspace.published_weights())))
+    ledger, weights = workspace.ledger.latest(), workspace.published_weights(_versions(workspace)[-1])
+    ledger.replace(scoring.reclassified_rows(ledger.rows(), weights))

@@ -77,7 +77,7 @@ def finetune_encoder(
     tuned = trainer.train(train_rows, "line_id", network, pretrained, schedule)[-1]
     _publish(workspace, ENCODER, TrainedNetwork(network, vocabulary, tuned), "examples")
     held_out = splits.in_split(encoded, splits.VALIDATION, splits.TEST)
-    return holdout_report(split, trainer.predict(held_out, network, [tuned]))
+    return holdout_report(workspace, split, trainer.predict(held_out, network, [tuned]))
 
 
 def _encoded_split(examples: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -79,16 +79,17 @@ def store_vocabulary(workspace: Workspace) -> DataFrame:
     return workspace.store("vocabulary", build_vocabulary(workspace.read_ledger()), ["token_id"])
 
 
-def holdout_test(labelled: DataFrame, seed: int = 1) -> DataFrame:
-    """Train on 60% of the hand-labelled examples, log how 20% validate, and list the last 20%."""
-    split = splits.holdout_split(labelled, seed)
-    return holdout_report(split, evaluation.holdout_predictions(split))
+def holdout_test(workspace: Workspace, seed: int = 1) -> DataFrame:
+    """Train on 60% of the hand-labelled examples, report how 20% validate, and list the last 20%."""
+    split = splits.holdout_split(hand_labelled(workspace), seed)
+    return holdout_report(workspace, split, evaluation.holdout_predictions(split))
 
 
-def holdout_report(split: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Log each held-out part's quality. Returns the test examples with their predictions."""
+def holdout_report(workspace: Workspace, split: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Store and log the two held-out parts' quality. Returns the test examples with their predictions."""
     predictions = materialize(predictions)
-    measured = {row.split_name: row for row in predictions.groupBy("split_name").agg(*evaluation.quality()).collect()}
+    quality = predictions.groupBy("split_name").agg(*evaluation.quality())
+    measured = {row.split_name: row for row in workspace.store("holdout_quality", quality, ["split_name"]).collect()}
     for name, row in measured.items():
         LOG.info("%s: accuracy %.4f and loss %.4f on %d examples", name, row.accuracy, row.loss, row.examples)
     test = measured.get(splits.TEST)

@@ -57,7 +57,8 @@ def sequence_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_token_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's incoming text the ledger's vocabulary lacks: a sign to retrain."""
-    return vocabulary.unknown_token_rate(_incoming(spark, data_dir), vocabulary.token_counts(read(spark, data_dir, "ledger")))
+    known = vocabulary.token_counts(read(spark, data_dir, "ledger"))
+    return vocabulary.unknown_token_rate(_incoming(spark, data_dir), known)
 
 
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def trigger_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, data_dir)
     topic, predicted = workspace.topic(TRIGGERS), classifier.by_newest_weights(workspace, _incoming(spark, data_dir))
     topic.publish(triggers.trigger_messages(predicted), "backlog")
-    return with_record(topic.read()).selectExpr(
+    return with_record(topic.read(), triggers.TRIGGER).selectExpr(
         *MESSAGE_KEY, "record.transaction_id", "record.category", "doc AS trigger_json"
     )
 
@@ -138,7 +139,7 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_train_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split 60/20/20, train and validate: actual against predicted categories of the test examples."""
-    return training.holdout_test(_examples(spark, data_dir))
+    return training.holdout_test(new_workspace(spark, data_dir))
 
 
 def training_epoch_history(spark: SparkSession, data_dir: str) -> DataFrame:

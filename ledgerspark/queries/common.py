@@ -4,9 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerspark.domain import ENTRY_QUESTIONS
-from ledgerspark.functions.documents import members
+from ledgerspark.schemas import LEDGER, RECORD_KEYS, STRING, VALUE_KEYS, struct
 from ledgerspark.sources.inputs import Inputs
 from ledgerspark.sources.scratch import new_shared_folder
 from ledgerspark.sources.workspace import TRANSACTIONS, Workspace
@@ -14,6 +15,8 @@ from ledgerspark.sources.workspace import TRANSACTIONS, Workspace
 # Queries stamp their records with a fixed time, so that their results are repeatable.
 RUN_TIME = datetime(2024, 7, 1)
 
+_RECORD_AS_TEXT = struct(**dict.fromkeys(RECORD_KEYS, STRING))
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table."""
@@ -35,25 +38,16 @@ def new_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     return Workspace(Inputs(spark, data_dir), new_shared_folder(spark, "workspace").path)
 
 
-def with_record(messages: DataFrame) -> DataFrame:
-    """Add the ``record`` in each document that a job of this library wrote, as a map of text."""
-    return messages.withColumn("record", members(F.col("doc")))
+def with_record(messages: DataFrame, schema: StructType = _RECORD_AS_TEXT) -> DataFrame:
+    """Add the ``record`` in each document that a job of this library wrote, and so needs no checking."""
+    options = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+    return messages.withColumn("record", F.from_json("doc", schema, options))
 
 
 def published_mail_records(workspace: Workspace) -> DataFrame:
     """The records in the transactions topic of a workspace that ingested mail."""
-    return with_record(workspace.topic(TRANSACTIONS).read()).selectExpr(
-        "record.id",
-        "mailbox_id",
-        "record.message_id",
-        "record.transaction_type",
-        "double(record.amount) AS amount",
-        "CAST(record.transaction_date AS timestamp_ntz) AS transaction_date",
-        "record.description",
-        "record.category",
-        "CAST(record.updated_at AS timestamp_ntz) AS updated_at",
-        "record.pipeline_source",
-    )
+    values = [f"record.{key}" for key in VALUE_KEYS if key != "category_ml"]
+    return with_record(workspace.topic(TRANSACTIONS).read(), LEDGER).select("record.id", "mailbox_id", *values)
 
 
 def published_entries(workspace: Workspace) -> DataFrame:

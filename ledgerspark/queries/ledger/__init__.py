@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.operators import corrections, ledger, ledger_audit, review
 from ledgerspark.operators.records import decode_records, without_valid_documents
 from ledgerspark.plans import writer
-from ledgerspark.queries.common import RUN_TIME, new_workspace, read, read_all
-from ledgerspark.schemas import LEDGER_COLUMNS, MESSAGE_KEY, RECORD_KEYS
+from ledgerspark.queries.common import RUN_TIME, new_workspace, read, read_all, with_record
+from ledgerspark.schemas import LEDGER, MESSAGE_KEY, RECORD_KEYS, VALUE_KEYS
 from ledgerspark.sources.scratch import materialize
 from ledgerspark.sources.workspace import Workspace
 
@@ -27,15 +27,17 @@ def topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = without_valid_documents(decode_records(workspace.inputs.read("classified_topic")))
     records = materialize(decoded.distinct())
     writer.quarantine_invalid(workspace, records)
-    return records.selectExpr(*MESSAGE_KEY, "status", *RECORD_KEYS, "array_join(sort_array(present), ',') AS present_keys")
+    present_keys = "array_join(sort_array(present), ',') AS present_keys"
+    return records.selectExpr(*MESSAGE_KEY, "status", *RECORD_KEYS, present_keys)
 
 
 def ledger_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ledger as JSON records: each document with the values that it decodes to."""
     workspace = new_workspace(spark, data_dir)
     writer.export_ledger(workspace, RUN_TIME)
-    exported = decode_records(workspace.topic(writer.LEDGER_EXPORT).read())
-    return exported.selectExpr(*LEDGER_COLUMNS, "doc", "size(present) AS key_count")
+    exported = with_record(workspace.topic(writer.LEDGER_EXPORT).read(), LEDGER)
+    values = [f"record.{key}" for key in VALUE_KEYS]
+    return exported.selectExpr("record.id", "mailbox_id", *values, "doc", "size(json_object_keys(doc)) AS key_count")
 
 
 def ledger_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,17 @@ def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
     return reader.options(**_CSV, multiLine=True, mode="FAILFAST").csv(path).fillna("", ["description"])
 
 
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Hand-labelled CSV files as rows of the ``training_lines`` table, headers and bad records included."""
+    reader = spark.read.schema("text string, label string, _corrupt_record string")
+    fields = ", ".join(f"""'"' || replace(coalesce({name}, ''), '"', '""') || '"' """ for name in ("text", "label"))
+    return reader.options(escape='"', multiLine=True).csv(path).selectExpr(
+        "monotonically_increasing_id() AS line_id",
+        "_metadata.file_name",
+        f"coalesce(_corrupt_record, concat_ws(',', {fields})) AS csv_text",
+    )
+
+
 def read_mail_export(spark: SparkSession, path: str) -> DataFrame:
     """Each ``line`` of exported mail with its ``mail`` row, which is null if the line is broken.
 

@@ -50,7 +50,7 @@ class Inputs:
 
     def read(self, table: str) -> DataFrame:
         """A table as it is now."""
-        return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self.path(table))
+        return read_parquet(self.spark, [self.path(table)], INPUT_SCHEMAS[table])
 
     def raw_mail(self) -> DataFrame:
         """The mail table, for jobs that decode every message.

@@ -65,14 +65,19 @@ class ModelStore(ModelVersions):
 
         return self.add(write, source)
 
-    def weights(self, version: datetime | None = None) -> DataFrame:
-        """The weights of one version, or of all."""
-        return self._read(version).select(MODEL_WEIGHTS.names)
+    def weights(self, *versions: datetime) -> DataFrame:
+        """The weights of these versions."""
+        return self._read(*versions).select(MODEL_WEIGHTS.names)
 
     def vocabulary(self, version: datetime) -> DataFrame:
         """The tokens that a version knows, with their occurrences in its training rows."""
         return self._read(version).select("token", "occurrences").distinct()
 
-    def _read(self, version: datetime | None) -> DataFrame:
+    def _read(self, *versions: datetime) -> DataFrame:
         paths = self.paths()
-        return read_parquet(self.folder.spark, [paths[version]] if version else list(paths.values()), _STORED)
+        return read_parquet(self.folder.spark, [paths[version] for version in versions], _STORED)
+
+
+def versions_in(weights: DataFrame) -> list[datetime]:
+    """When each version in a table of weights was published, oldest first: one entry per training run."""
+    return sorted(row.published_at for row in weights.select("published_at").distinct().collect())

@@ -49,5 +49,8 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         folder = new_shared_folder(rows.sparkSession, "scratch")
         folder.remove_at_exit()
     path = f"{folder.path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    if partition_by:
+        rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
+    else:
+        rows.write.parquet(path)
     return folder.spark.read.schema(rows.schema).parquet(path)

@@ -33,11 +33,15 @@ class AppendLog:
         self.schema = schema
         self.initial = initial
 
+    def batches(self) -> list[str]:
+        """The names of the batches written so far."""
+        return self.folder.names()
+
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the named batches, or all rows."""
         if batches is None and self._holds_only_initial():
             return self.initial
-        names = self.folder.names() if batches is None else batches
+        names = self.batches() if batches is None else batches
         return read_parquet(self.folder.spark, [f"{self.folder.path}/{name}" for name in names], self.schema)
 
     def append(self, rows: DataFrame, batch: str) -> None:
@@ -49,12 +53,12 @@ class AppendLog:
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys the log lacks."""
-        if self.initial is not None or self.folder.names():
+        if self.initial is not None or self.batches():
             rows = rows.join(self.read(), list(keys), "left_anti").select(rows.columns)
         self.append(rows, uuid.uuid4().hex)
 
     def _holds_only_initial(self) -> bool:
-        return self.initial is not None and not self.folder.names()
+        return self.initial is not None and not self.batches()
 
 
 class KeyedTable:

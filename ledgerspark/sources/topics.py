@@ -51,7 +51,7 @@ class FolderTopic:
 
     def publish_new(self, records: DataFrame, series: str) -> None:
         """Publish the records that no earlier batch of this ``series`` holds."""
-        earlier = [name for name in self._log.folder.names() if name.startswith(f"{series}-")]
+        earlier = [name for name in self._log.batches() if name.startswith(f"{series}-")]
         if earlier:
             records = records.join(self._log.read(earlier), "record_id", "left_anti")
         self.publish(records, f"{series}-{uuid.uuid4().hex}")

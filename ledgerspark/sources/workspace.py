@@ -1,14 +1,17 @@
 """The inputs of the jobs and the layout of everything that they write."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerspark import schemas
-from ledgerspark.sources.inputs import Inputs
-from ledgerspark.sources.models import ModelStore, ModelVersions
+from ledgerspark.functions.times import time_literal
+from ledgerspark.sources.inputs import Inputs, read_parquet
+from ledgerspark.sources.models import ModelStore, ModelVersions, versions_in
 from ledgerspark.sources.tables import AppendLog, KeyedTable
 from ledgerspark.sources.topics import FolderTopic, KafkaTopic, Topic
 
@@ -32,7 +35,7 @@ class Workspace:
     @cached_property
     def ledger(self) -> KeyedTable:
         """The ledger with each row's lineage, which is null in the input table."""
-        initial = self.spark.read.schema(schemas.STORED_LEDGER).parquet(self.inputs.path("ledger"))
+        initial = read_parquet(self.spark, [self.inputs.path("ledger")], schemas.STORED_LEDGER)
         return self.table("ledger", schemas.STORED_LEDGER, [schemas.primary_key(schemas.LEDGER)], initial)
 
     def read_ledger(self) -> DataFrame:
@@ -73,9 +76,14 @@ class Workspace:
         """The versions of a neural classifier."""
         return ModelVersions(self.spark, f"{self.output}/networks/{name}")
 
-    def published_weights(self) -> DataFrame:
-        """Every model version there is at this moment: those of the inputs and those trained here."""
-        return self.inputs.read("model_weights").unionByName(self.models.weights())
+    def published_versions(self) -> list[datetime]:
+        """The versions of the token weights, oldest first: those of the inputs and those trained here."""
+        return sorted({*versions_in(self.inputs.read("model_weights")), *self.models.versions()})
+
+    def published_weights(self, since: datetime) -> DataFrame:
+        """The weights of the ``published_versions`` from one on."""
+        given = self.inputs.read("model_weights").where(F.col("published_at") >= time_literal(since))
+        return given.unionByName(self.models.weights(*[each for each in self.models.versions() if each >= since]))
 
     def table(
         self, name: str, schema: StructType, keys: Sequence[str], initial: DataFrame | None = None

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerspark.functions.times import hour_start, time_literal
+from ledgerspark.functions.times import hour_start
 from ledgerspark.operators import triggers
 from ledgerspark.operators.envelopes import decode_envelopes
 from ledgerspark.operators.records import IS_VALID, read_descriptions
@@ -74,17 +74,12 @@ def match_triggers(
     batch matches anew only the messages near its own events.
     """
     log, matches = workspace.log("trigger_events", triggers.EVENTS), matches_table(workspace)
-    reach = triggers.rematch_reach(span)
 
     def rematch(rows: DataFrame, batch: str) -> None:
         log.append(rows, batch)
-        new = log.read([batch])
-        earliest, latest = new.agg(F.min("at"), F.max("at")).first()
-        if earliest is None:
-            return
-        # These bounds reach the Parquet reader, which skips the batches of other times.
-        recent = log.read().where(F.col("at").between(time_literal(earliest - reach), time_literal(latest + reach)))
-        events = materialize(triggers.events_to_rematch(recent, new, span))
+        events = log.read([batch])
+        if earlier := [name for name in log.batches() if name != batch]:
+            events = events.union(materialize(triggers.earlier_events_to_rematch(log.read(earlier), events, span)))
         matches.latest().merge(triggers.match_triggers(events, span))
 
     arriving = triggers.trigger_events(messages, workspace.inputs.stream("push_envelopes"))

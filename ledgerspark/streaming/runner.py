@@ -25,6 +25,9 @@ def run_stream(stream: DataFrame, checkpoint: str, handle: BatchHandler, interva
 
     ``batch`` is a name that stays the same when the micro-batch is delivered again after a crash,
     and that no other stream shares. What the handler materializes is removed when it returns.
+
+    The handler of a stateful stream should ``materialize`` its rows first. Spark saves the state only
+    if they are computed in full, even in a replay that finds all its output written already.
     """
     spark = stream.sparkSession
 

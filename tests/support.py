@@ -111,6 +111,13 @@ class Stop(Exception):
     """Ends a job on purpose, as a crash would."""
 
 
-def stopping_at(owner, name: str):
-    """A block in which calling that function or method stops the job."""
-    return mock.patch.object(owner, name, side_effect=Stop("stopped on purpose"))
+def stopping_at(owner, name: str, after: bool = False):
+    """A block in which the job stops on calling that function or method, or just ``after`` it."""
+    original = getattr(owner, name)
+
+    def stop(*arguments, **options):
+        if after:
+            original(*arguments, **options)
+        raise Stop("stopped on purpose")
+
+    return mock.patch.object(owner, name, stop)

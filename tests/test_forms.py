@@ -109,7 +109,9 @@ def test_a_notification_picks_what_was_latest_when_it_arrived(site):
     def any_form():
         return rng.choice(["busy", "busy", "a", "b", f"quiet{rng.randrange(20)}"])
 
-    responses = [response(f"r{n}", any_form(), rng.randrange(90) / 240, {}, list_pos=rng.randrange(3)) for n in range(200)]
+    responses = [
+        response(f"r{n}", any_form(), rng.randrange(90) / 240, {}, list_pos=rng.randrange(3)) for n in range(200)
+    ]
     asked = [(any_form(), rng.randrange(-5, 95) / 240) for _ in range(200)]
     expected = Counter()
     for form_id, at in asked:

@@ -60,7 +60,8 @@ def test_a_message_needs_every_watched_label(site):
 
 def test_only_the_first_received_header_counts(site):
     good = mail("good")["payload"]["headers"][0]
-    headers = {"first": [good | {"name": "received", "value": "?"}, None, good], "second": [good | {"value": "?"}, good]}
+    bad = good | {"value": "?"}
+    headers = {"first": [bad | {"name": "received"}, None, good], "second": [bad, good]}
     site.add(mail_messages=[mail(name, payload={"headers": listed}) for name, listed in headers.items()])
     times = by_key(received_times(site.read("mail_messages")), "message_id", "received_at")
     assert times == {"first": minute(0), "second": None}

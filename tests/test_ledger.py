@@ -12,6 +12,7 @@ from ledgerspark.domain import DUPLICATE, FAILED, INSERTED, SOURCE_MAIL, SOURCE_
 from ledgerspark.operators import ledger, ledger_audit
 from ledgerspark.operators.records import decode_records
 from ledgerspark.plans import writer
+from ledgerspark.queries.ledger import ledger_json_export
 from ledgerspark.schemas import LEDGER, LEDGER_COLUMNS, MESSAGE_KEY, RECORD_KEYS, TOPIC, primary_key
 from tests import plain
 from tests.rows import RUN_TIME, START, from_mail, ledger_row, message
@@ -151,6 +152,8 @@ def test_the_export_replays_to_the_same_ledger(site):
     replayed = by_key(decode_records(exported).select(*LEDGER_COLUMNS), "id")
     assert replayed == {row["id"]: row for row in [*exact, ledger_row("cut", updated_at=START)]}
     assert exported.select(*MESSAGE_KEY).distinct().count() == len(replayed)
+    read_back = ledger_json_export(site.spark, str(site.inputs)).where("key_count = 10")
+    assert by_key(read_back.select(*LEDGER_COLUMNS), "id") == replayed
 
 
 def test_lookup_is_exact_and_shows_misses(site, spark):

@@ -22,7 +22,8 @@ def random_entity(rng, depth=0) -> bytes:
     """A message or a part, with LF line endings."""
     headers = rng.sample(
         [
-            *(b"Subject: First", b"SUBJECT:\t folded\n  twice\n\tover ", b"subject:", b"Subject: =?utf-8?q?caf=C3=A9?="),
+            *(b"Subject: First", b"SUBJECT:\t folded\n  twice\n\tover ", b"subject:"),
+            b"Subject: =?utf-8?q?caf=C3=A9?=",
             *(b"X-Subject: other", b"X-Note: long\n Subject: hidden", b"Content-Transfer-Encoding: base64"),
         ],
         rng.randint(0, 3),

@@ -150,7 +150,7 @@ def test_no_evaluation_learns_from_its_test_rows(site):
     )
     unique = jobs.hand_labelled(site.workspace)
     assert set(tuples(evaluation.cross_validate(unique), "accuracy")) == {(0.0,)}
-    assert set(tuples(jobs.holdout_test(unique), "test_accuracy")) == {(0.0,)}
+    assert set(tuples(jobs.holdout_test(site.workspace), "test_accuracy")) == {(0.0,)}
     backtest = evaluation.backtest(examples.labelled_rows(site.read("ledger")))
     assert set(tuples(backtest, "accuracy", "baseline_accuracy")) == {(0.0, 1.0)}
 

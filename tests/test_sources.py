@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerspark.ml.examples import check_csv_records
 from ledgerspark.schemas import LONG, STRING, struct
 from ledgerspark.sources import files, topics
 from ledgerspark.sources.scratch import materialize, new_shared_folder, scratch_scope
@@ -105,3 +106,13 @@ def test_training_files_lose_nothing_and_are_standard_csv(site, spark, tmp_path)
         assert header == ["description", "category"]
         records.update(map(tuple, rows))
     assert len(parts) > 1 and records == expected
+
+
+def test_csv_files_become_records_that_the_checks_understand(spark, tmp_path):
+    (tmp_path / "names.csv").write_bytes(b'description,category\r\n"a,""b""",Food\r\nalone\r\nx,y,z\r\n')
+    (tmp_path / "numbers.csv").write_bytes(b'description,category_num\n"two\nlines",8\n,0\n')
+    checked = check_csv_records(files.read_csv_records(spark, str(tmp_path)))
+    assert [row[2:] for row in tuples(checked, "file_name", "line_id", "status", "description")] == [
+        *[("header", None), ("ok", 'a,"b"'), ("malformed", None), ("malformed", None)],
+        *[("header", None), ("ok", "two\nlines"), ("no_description", None)],
+    ]

@@ -39,9 +39,9 @@ from tests.test_ledger import GIVEN, OneByOne, random_backlog
 
 
 @contextmanager
-def crashing_at(owner, name):
+def crashing_at(owner, name, after=False):
     """A block whose stream must fail in the middle of a micro-batch, on calling that function."""
-    with stopping_at(owner, name), pytest.raises(StreamingQueryException, match=Stop.__name__):
+    with stopping_at(owner, name, after), pytest.raises(StreamingQueryException, match=Stop.__name__):
         yield
 
 
@@ -52,7 +52,8 @@ def stream(site, table):
 def test_mail_is_published_once_however_often_and_however_late_it_comes(site):
     first = [card("a"), card("a"), card("broken", amount="?"), card("private", label_ids=[])]
     site.add(mailboxes=[mailbox()], mail_messages=first)
-    producers.stream_mail(site.workspace, RUN_TIME)
+    with crashing_at(producers, "run_together", after=True):
+        producers.stream_mail(site.workspace, RUN_TIME)
     site.add(mail_messages=[*first, card("late", received=-10**6)])
     os.utime(max((site.inputs / "mail_messages.parquet").iterdir()), (10**9, 10**9))
     producers.stream_mail(site.workspace, RUN_TIME)
