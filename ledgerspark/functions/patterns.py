@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UNCAPTURED_GAP = re.compile(r"(?<!\()\.\*\?")
+_MAY_BE_EMPTY = "(.*?)"
 
 
 def first_group(text: Column, pattern: str, group: int = 1) -> Column:
@@ -21,13 +22,13 @@ def scan_for(text: Column, pattern: str, group: int = 1) -> Column:
     takes time cubic in its length. Character classes cover Unicode, and a dot matches line breaks.
     """
     label, *steps = _UNCAPTURED_GAP.split(pattern)
-    # With the rest optional, the search ends at the first label. The group is then empty on failure.
     rest = "".join(f"(?>.*?{step})" for step in steps)
+    # With the rest optional, the search ends at the first label, and a failure gives an empty group.
     found = F.get(F.array_remove(F.array(F.regexp_extract(text, f"(?sU){label}(?:{rest})?", group)), ""), 0)
-    if "(.*?)" not in pattern:
+    if _MAY_BE_EMPTY not in pattern:
         return found
-    matches = text.rlike(f"(?sU){label}") & text.rlike(rf"(?sU)\A(?>.*?{label}){rest}")
-    return F.coalesce(found, F.when(matches, ""))
+    matches_empty = text.rlike(f"(?sU){label}") & text.rlike(rf"(?sU)\A(?>.*?{label}){rest}")
+    return F.coalesce(found, F.when(matches_empty, ""))
 
 
 def literally(text: Column) -> Column:

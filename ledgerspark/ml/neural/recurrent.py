@@ -15,6 +15,9 @@ from ledgerspark.ml.neural.base import (
     random_weights,
 )
 
+# Over a long text, gradients shrink into subnormal floats, on which arithmetic is many times slower.
+_VANISHED = 1e-20
+
 
 @dataclass(frozen=True)
 class Recurrent(Network):
@@ -91,6 +94,8 @@ def _two_way_lstm(parameters: Parameters, sequences: Sequences, units: int) -> t
             d_gate[candidate] *= d_cell[live] * gate[write]
             d_cell[live] *= gate[keep]
             d_state[live] = d_gate @ parameters["lstm.state"].mT
+            for carried in (d_state[live], d_cell[live]):
+                carried[np.abs(carried) < _VANISHED] = 0
         gradients["lstm.input"] = embedded.mT @ d_gates
         gradients["lstm.state"] = state_before.mT @ d_gates
         gradients["lstm.bias"] = d_gates.sum(axis=1, keepdims=True)

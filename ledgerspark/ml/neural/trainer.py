@@ -37,6 +37,7 @@ for _module in (base, encoder, recurrent, sys.modules[__name__]):
 MAX_EMBEDDING_ROWS = 2**16
 _PARAMETER_ROWS = "name string, row bigint, values array<float>"
 _PREDICTION_BATCH = 512
+_FILES_PER_TURN = 64
 
 
 @dataclass(frozen=True)
@@ -85,8 +86,7 @@ def train(
     schedule = replace(schedule, batch_size=batch_size)
     history = []
     with scratch_scope(spark):
-        turn_of_row = F.pmod(F.xxhash64(key, F.lit(schedule.seed)), F.lit(turns)).alias("turn")
-        dealt = materialize(examples.select(key, "token_ids", "class_num", turn_of_row), partition_by=["turn"])
+        dealt = _dealt_to_turns(examples, key, turns, min(shards, _FILES_PER_TURN), schedule.seed)
         for epoch in range(schedule.epochs):
             shuffle = F.xxhash64(key, F.lit(schedule.seed), F.lit(epoch))
             for turn in range(turns):
@@ -102,6 +102,13 @@ def train(
     return history
 
 
+def _dealt_to_turns(examples: DataFrame, key: str, turns: int, files: int, seed: int) -> DataFrame:
+    """The examples stored by ``turn``, so that each turn reads its own few files and no others."""
+    file_number = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(turns * files)).cast("int")
+    dealt = examples.select(key, "token_ids", "class_num").repartitionById(turns * files, file_number)
+    return materialize(dealt.withColumn("turn", file_number % turns), partition_by=["turn"])
+
+
 def _one_turn(
     shards: DataFrame, network: Network, start: Parameters, schedule: Schedule, progress: float, per_row: float
 ) -> Parameters:

@@ -163,4 +163,4 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct messages that wait for the classifier and that it would accept."""
-    return read_descriptions(read(spark, data_dir, "txn_topic")).where(IS_VALID).drop("doc").distinct()
+    return read_descriptions(read(spark, data_dir, "txn_topic")).where(IS_VALID).dropDuplicates(list(MESSAGE_KEY))

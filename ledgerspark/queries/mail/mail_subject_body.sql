@@ -7,7 +7,7 @@ WITH encoded AS (
            try(from_base64(digits || repeat('=', 3 - (length(digits) + 3) % 4)))::VARCHAR AS escaped,
            replace(replace(replace(replace(escaped, '\x0A', chr(10)), '\x0D', chr(13)), '\x09', chr(9)),
                    '\x22', '"') AS whole,
-           regexp_extract(whole, '^(?:[^\r\n]+\r?\n)*') AS head,
+           regexp_extract(whole, '^(?:(?:[ \t]|[!-9;-~]*:).*\n?)*') AS head,
            regexp_extract(head, '(?im)^content-type: *multipart/.*boundary="([^"]*)"', 1) AS boundary
     FROM encoded
 ), entities AS (
@@ -17,10 +17,10 @@ WITH encoded AS (
           FROM messages)
 ), texts AS (
     SELECT message_id, place,
-           regexp_extract(regexp_extract(entity, '^(?:[^\r\n]+\r?\n)*'), '(?im)^content-type: *(.*)', 1) AS declared,
-           regexp_replace(entity, '^(?:[^\r\n]+\r?\n)*(\r?\n)?', '') AS content
-    FROM entities
-    WHERE declared = '' OR declared ILIKE 'text/%'
+           regexp_extract(head, '(?im)^content-type: *(.*)', 1) AS declared,
+           regexp_replace(entity[length(head) + 1:], '^\r?\n', '') AS content
+    FROM (SELECT *, regexp_extract(entity, '^(?:(?:[ \t]|[!-9;-~]*:).*\n?)*') AS head FROM entities)
+    WHERE declared NOT LIKE '%/%' OR declared ILIKE 'text/%'
     UNION ALL
     SELECT message_id, 0, '', regexp_extract_all(head, '(?im)^subject:[ \t]*([^\r\n]*(?:\r?\n[ \t][^\r\n]*)*)', 1)[1]
     FROM messages

@@ -12,7 +12,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._location = self._hadoop_path(self.path)
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,7 +24,10 @@ class Folder:
         """The visible entries in ascending order; none if the folder does not exist."""
         if not self._fs.exists(self._location):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._location))
+        # The paths are joined in the JVM, as a long-running stream leaves too many to fetch one by one.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._location))
+        listing = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def holds(self, name: str) -> bool:
@@ -50,6 +53,9 @@ class Folder:
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
 
 class OwnFolder(Folder):
     """A new, uniquely named folder inside ``parent``: the only kind that the library removes."""

@@ -52,7 +52,9 @@ class AppendLog:
             self.folder.publish(batch, rows.write.parquet)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose keys the log lacks."""
+        """Add the rows whose keys the log lacks. Without any rows, a log that exists is not even read."""
+        if self.batches() and rows.isEmpty():
+            return
         if self.initial is not None or self.batches():
             rows = rows.join(self.read(), list(keys), "left_anti").select(rows.columns)
         self.append(rows, uuid.uuid4().hex)
