@@ -69,7 +69,7 @@ def _entity(octets: Column) -> Column:
         _after(octets, _other_headers("content-type")),
         lambda rest: F.struct(
             F.regexp_extract(rest, rf"\A(?i:content-type):{_FOLDED_VALUE}", 1).alias("content_type"),
-            _after(rest, rf"\A(?:{_HEADER_LINE})*+(?:\r?\n)?").alias("content"),
+            _after(rest, rf"\A(?:{_HEADER_LINE})*+\r?\n?").alias("content"),
         ),
     )
 
@@ -92,7 +92,9 @@ def _between(content: Column, boundary: Column) -> Column:
     # A pattern that starts with a literal is searched for in strides, so the CR is cut off afterwards.
     line = literally(F.concat(F.lit("\n--"), boundary))
     closing, separator = (F.concat(line, F.lit(rf"{end}[ \t]*+\r?+(?=\n|\z)")) for end in ("--", ""))
-    enclosed = F.get(F.split(F.concat(F.lit("\n"), content), closing, F.lit(2)), 0)
+    # A message that was cut off after a line reads as if its closing line came next.
+    spare_closing = F.when(content.endswith("\n"), F.format_string("--%s--", boundary))
+    enclosed = F.get(F.split(F.concat_ws("", F.lit("\n"), content, spare_closing), closing, F.lit(2)), 0)
     return F.transform(
         F.filter(F.split(enclosed, separator), lambda _, index: index > 0),
         lambda piece: F.substring(piece, 2, F.length(piece) - 1 - piece.endswith("\r").cast("int")),

@@ -61,6 +61,7 @@ def random_entity(rng, depth=0) -> bytes:
 def test_subject_and_body_agree_with_the_standard_parser(spark):
     rng = random.Random(3)
     messages = [random_entity(rng).replace(b"\n", rng.choice([b"\n", b"\r\n"])) for _ in range(2000)]
+    messages += [data[: rng.randrange(len(data))] for data in messages]
     for data, actual in zip(messages, decoded(spark, messages), strict=True):
         parsed = email.message_from_bytes(data)
         parts = parsed.get_payload() if parsed.is_multipart() else [parsed]
