@@ -12,7 +12,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.joins import lookup_join
 from ledgerspark.sources.scratch import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
@@ -94,7 +93,8 @@ class Timeline:
             in_slice = measure.aggregate(measure.value).over(measure.window(part, self.order))
             results[name] = measure.combine(in_slice, F.col(f"_carried_{name}"))
 
-        # Only a key that crosses a slice's edge carries anything: at most two rows per slice.
+        # Only a key that crosses a slice's edge carries anything. That bounds the broadcast to two rows
+        # per slice, however many rows and keys there are.
         carry = (
             self.sliced.groupBy(part)
             .agg(*totals)
@@ -102,7 +102,7 @@ class Timeline:
             .drop(*measures)
             .where(" OR ".join(f"{name} IS NOT NULL" for name in carried))
         )
-        joined = lookup_join(self.sliced, carry, part, "left")
+        joined = self.sliced.join(F.broadcast(carry), part, "left")
         return replace(self, sliced=joined.withColumns(results).drop(*carried))
 
 

@@ -6,13 +6,12 @@ Consumers get rows of ``schemas.TOPIC``. Producers hand in rows with ``record_id
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.times import from_instant
-from ledgerspark.schemas import STRING, TIME, TOPIC, extended
+from ledgerspark.schemas import POSITION, STRING, TIME, TOPIC, extended, struct
 from ledgerspark.sources.inputs import stream_parquet
 from ledgerspark.sources.tables import AppendLog
 
@@ -57,16 +56,15 @@ class FolderTopic:
         self.publish(records, f"{series}-{uuid.uuid4().hex}")
 
 
-@dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic; it needs the spark-sql-kafka package. ``options`` go to that connector.
 
     Delivery is at least once. The ledger writer absorbs a record that is sent again by its id.
+    Kafka cannot tell which records it holds, so ``publish_new`` notes their ids under ``path``.
     """
 
-    spark: SparkSession
-    name: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    def __init__(self, spark: SparkSession, path: str, name: str, options: Mapping[str, str]):
+        self.spark, self.path, self.name, self.options = spark, path, name, options
 
     def read(self) -> DataFrame:
         """All messages that the topic retains."""
@@ -81,8 +79,10 @@ class KafkaTopic:
         to_kafka_rows(records).write.format("kafka").options(**self.options, topic=self.name).save()
 
     def publish_new(self, records: DataFrame, series: str) -> None:
-        """Send the records, since Kafka cannot tell which of them it holds."""
-        self.publish(records, series)
+        """Send the records that no earlier batch of this ``series`` is known to have sent."""
+        sent = AppendLog(self.spark, f"{self.path}/{series}", struct(record_id=STRING))
+        self.publish(records.join(sent.read(), "record_id", "left_anti"), series)
+        sent.append_new(records.select("record_id"), ["record_id"])
 
     def _load(self, reader) -> DataFrame:
         options = {"startingOffsets": "earliest", **self.options}
@@ -94,22 +94,27 @@ Topic = FolderTopic | KafkaTopic
 
 
 def to_kafka_rows(records: DataFrame) -> DataFrame:
-    """Records as the Kafka sink takes them: keyed by id, with the mailbox in a header."""
-    mailbox = F.expr("named_struct('key', 'mailbox_id', 'value', binary(string(mailbox_id)))")
-    return records.select(
-        F.col("record_id").cast("binary").alias("key"),
-        F.col("doc").cast("binary").alias("value"),
-        F.array(mailbox).alias("headers"),
-    )
+    """Records as the Kafka sink takes them: keyed by id, with the mailbox in a header.
+
+    Tasks send in no fixed order. So a record that is passed on from another topic also carries its
+    position there, which consumers go by.
+    """
+    carried = ["mailbox_id", *POSITION.names] if "log_offset" in records.columns else ["mailbox_id"]
+    headers = ", ".join(f"struct('{name}' AS key, binary(string({name})) AS value)" for name in carried)
+    return records.selectExpr("binary(record_id) AS key", "binary(doc) AS value", f"array({headers}) AS headers")
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Rows of the Kafka source as topic messages."""
-    mailbox = F.expr("string(get(filter(headers, header -> header.key = 'mailbox_id'), 0).value)")
+
+    def carried(name: str, otherwise: Column) -> Column:
+        text = F.expr(f"string(get(filter(headers, header -> header.key = '{name}'), 0).value)")
+        return F.coalesce(text.try_cast(TOPIC[name].dataType), otherwise).alias(name)
+
     return rows.select(
-        F.col("offset").alias("log_offset"),
-        F.col("partition").cast("bigint").alias("log_partition"),
-        from_instant(F.col("timestamp")).alias("produced_at"),
-        mailbox.try_cast("bigint").alias("mailbox_id"),
+        carried("log_offset", F.col("offset")),
+        carried("log_partition", F.col("partition")),
+        carried("produced_at", from_instant(F.col("timestamp"))),
+        carried("mailbox_id", F.lit(None)),
         F.col("value").cast("string").alias("doc"),
     )

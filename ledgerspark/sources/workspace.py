@@ -108,7 +108,7 @@ class Workspace:
     def topic(self, name: str) -> Topic:
         """A topic of JSON records."""
         if self.kafka:
-            return KafkaTopic(self.spark, name, self.kafka)
+            return KafkaTopic(self.spark, f"{self.output}/sent/{name}", name, self.kafka)
         return FolderTopic(self.spark, f"{self.output}/topics/{name}")
 
     def checkpoint(self, consumer: str) -> str:

@@ -15,7 +15,7 @@ from ledgerspark.schemas import LONG, STRING, struct
 from ledgerspark.sources import files, topics
 from ledgerspark.sources.scratch import materialize, new_shared_folder, scratch_scope
 from ledgerspark.sources.tables import AppendLog, KeyedTable
-from tests.rows import START, ledger_row
+from tests.rows import ledger_row, minute
 from tests.support import by_key, tuples
 
 PAIRS = struct(name=STRING, amount=LONG)
@@ -81,11 +81,22 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_records_survive_the_mapping_to_kafka_rows_and_back(spark):
-    records = spark.sql("""SELECT 'a' AS record_id, 7L AS mailbox_id, '{"id": "é"}' AS doc""")
-    assigned = {"partition": F.lit(2), "offset": F.lit(5), "timestamp": F.lit(START.replace(tzinfo=UTC))}
-    sent = topics.to_kafka_rows(records)
-    assert sent.first().key == b"a"
-    assert tuples(topics.from_kafka_rows(sent.withColumns(assigned))) == [(5, 2, START, 7, '{"id": "é"}')]
+    def through_kafka(records, offset):
+        sent = topics.to_kafka_rows(records.withColumn("record_id", F.lit("a")))
+        assigned = {"partition": 2, "offset": offset, "timestamp": minute(offset).replace(tzinfo=UTC)}
+        return topics.from_kafka_rows(sent.withColumns({name: F.lit(value) for name, value in assigned.items()}))
+
+    received = through_kafka(spark.sql("""SELECT 7L AS mailbox_id, '{"id": "é"}' AS doc"""), offset=5)
+    assert tuples(received) == [(5, 2, minute(5), 7, '{"id": "é"}')]
+    assert tuples(through_kafka(received, offset=9)) == tuples(received)
+
+
+def test_kafka_is_sent_only_the_new_records_of_a_series(spark, tmp_path):
+    topic, sent = topics.KafkaTopic(spark, str(tmp_path), "transactions", {}), []
+    with mock.patch.object(topic, "publish", lambda records, _: sent.append(tuples(records))):
+        for size in (1, 3):
+            topic.publish_new(spark.range(size).selectExpr("string(id) AS record_id"), "manual")
+    assert sent == [[("0",)], [("1",), ("2",)]]
 
 
 def test_training_files_lose_nothing_and_are_standard_csv(site, spark, tmp_path):
