@@ -170,3 +170,13 @@ def test_setting_members_leaves_the_others_as_written(spark, objects):
 def test_a_member_that_is_set_stands_once(spark):
     cases = {'{"category": null, "id": "a", "amount": 1.50}': '{ "id": "a", "amount": 1.50,"category":"Food"}'}
     assert_gives(spark, lambda doc: documents.with_members(doc, category=F.lit("Food")), cases)
+
+
+def test_a_huge_object_is_read_and_changed_whole(spark):
+    description = 'say "1.50"\n' * 200_000
+    doc = json.dumps({"description": description, "category": None})[:-1] + ', "amount": 2.50}'
+
+    def changed(text):
+        return documents.members_as_written(documents.with_members(text, category=F.lit("Food")))
+
+    assert evaluate(spark, changed, [doc]) == [{"description": description, "amount": "2.50", "category": "Food"}]

@@ -2,85 +2,20 @@
 
 import json
 import math
-import random
-from dataclasses import dataclass, field
 from datetime import datetime
 
 import pytest
 
-from ledgerspark.domain import DUPLICATE, FAILED, INSERTED, SOURCE_MAIL, SOURCE_MANUAL, UPDATED
+from ledgerspark.domain import INSERTED
 from ledgerspark.operators import ledger, ledger_audit
 from ledgerspark.operators.records import decode_records
 from ledgerspark.plans import writer
 from ledgerspark.queries.ledger import ledger_json_export
 from ledgerspark.schemas import LEDGER, LEDGER_COLUMNS, MESSAGE_KEY, RECORD_KEYS, TOPIC, primary_key
-from tests import plain
+from tests.backlog import GIVEN, OneByOne, random_backlog
 from tests.rows import RUN_TIME, START, from_mail, ledger_row, message
 from tests.support import by_key, tuples
 
-GIVEN = [ledger_row(f"id{n}", mailbox_id=7, amount=1.5, category="Food", description="given") for n in range(0, 60, 4)]
-
-
-def random_backlog(seed: int, size: int = 240) -> list[dict]:
-    """Shuffled messages with partial records, explicit nulls, equal times, copies and one hot id."""
-    rng = random.Random(seed)
-    choices = {
-        "pipeline_source": [SOURCE_MAIL, SOURCE_MAIL, SOURCE_MAIL, SOURCE_MANUAL, None],
-        "transaction_type": ["credit", "debit", None],
-        "amount": [2.25, -7.0, 100.0, None],
-        "transaction_date": ["2024-05-31", "2024-06-01", None],
-        "category": ["Food", "Travel", "", None],
-        "description": ["cafe", "hotel", None],
-    }
-    messages = []
-    for offset in range(size):
-        record = {key: rng.choice(values) for key, values in choices.items() if rng.random() < 0.7}
-        record["id"] = "hot" if rng.random() < 0.33 else f"id{rng.randrange(60)}"
-        doc = record if rng.random() < 0.95 else rng.choice([None, "{", record | {"amount": "a lot"}])
-        place = {"log_partition": rng.randrange(3), "mailbox_id": rng.randrange(3)}
-        messages.append(message(offset, doc, at=rng.randrange(40), **place))
-    messages += rng.choices(messages, k=size // 5)
-    rng.shuffle(messages)
-    return messages
-
-
-@dataclass
-class OneByOne:
-    """What applying messages in topic order leaves behind."""
-
-    rows: dict
-    outcomes: list = field(default_factory=list)
-    reviewed: set = field(default_factory=set)
-    categories: dict = field(default_factory=dict)
-
-    @classmethod
-    def of(cls, given, messages, policy=ledger.BY_SOURCE) -> "OneByOne":
-        state = cls({row["id"]: dict(row) for row in given})
-        state.categories = {row["id"]: [(row["category"], None)] for row in given}
-        for row in plain.in_topic_order(messages):
-            record = plain.json_object(row["doc"])
-            if record is None or isinstance(record.get("amount"), str):
-                state.outcomes.append((row["log_partition"], row["log_offset"], None, FAILED))
-            elif policy != ledger.PATCH or record.get("pipeline_source") != SOURCE_MAIL:
-                state.outcomes.append((row["log_partition"], row["log_offset"], *state.apply(row, record, policy)))
-        state.outcomes.sort()
-        return state
-
-    def apply(self, row, record, policy) -> tuple[str, str]:
-        key, mail = record["id"], record.get("pipeline_source") == SOURCE_MAIL
-        if record.get("transaction_date"):
-            record["transaction_date"] = datetime.fromisoformat(record["transaction_date"])
-        status = UPDATED if key in self.rows else INSERTED
-        if status == UPDATED and (policy == ledger.INSERT_IF_ABSENT or (policy == ledger.BY_SOURCE and mail)):
-            return key, DUPLICATE
-        if status == INSERTED and mail:
-            self.reviewed.add(key)
-        self.rows.setdefault(key, ledger_row(key, mailbox_id=row["mailbox_id"])).update(record)
-        held = self.categories.setdefault(key, [])
-        if not held or held[-1][0] != self.rows[key]["category"]:
-            held.append((self.rows[key]["category"], row["produced_at"]))
-        return key, status
-
 
 @pytest.mark.parametrize("policy", ["BY_SOURCE", "INSERT_IF_ABSENT", "PATCH", "UPSERT"])
 def test_one_batch_equals_applying_one_by_one_and_can_be_repeated(site, policy):

@@ -17,6 +17,7 @@ from ledgerspark.queries.common import published_entries, published_mail_records
 from ledgerspark.sources.workspace import CLASSIFIED, TRIGGERS
 from ledgerspark.streaming import consumers, corrections, flows, monitors, producers
 from tests import plain
+from tests.backlog import GIVEN, OneByOne, random_backlog
 from tests.rows import (
     RUN_TIME,
     card,
@@ -35,7 +36,6 @@ from tests.rows import (
     weights,
 )
 from tests.support import Stop, by_key, stopping_at, tuples
-from tests.test_ledger import GIVEN, OneByOne, random_backlog
 
 
 @contextmanager
