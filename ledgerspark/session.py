@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One micro-batch can generate more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
