@@ -52,6 +52,8 @@ _REPORTS = {
 # The input table that holds each topic's backlog.
 _BACKLOGS = {TRANSACTIONS: "txn_topic", CLASSIFIED: "classified_topic"}
 
+_Pairs = list[tuple[str, str]]
+
 
 def _pair(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
@@ -99,70 +101,70 @@ def _job(function: Callable) -> Callable:
 
 
 @_job
-def _mail_to_ledger(workspace, run_time):
+def _mail_to_ledger(workspace: Workspace, run_time: datetime) -> None:
     """Extract new bank mail, classify it and write it to the ledger."""
-    flows.mail_to_ledger(workspace, run_time or utc_now())
+    flows.mail_to_ledger(workspace, run_time)
 
 
 @_job
-def _forms_to_ledger(workspace, run_time):
+def _forms_to_ledger(workspace: Workspace, run_time: datetime) -> None:
     """Publish notified manual entries, classify them and write them to the ledger."""
-    flows.forms_to_ledger(workspace, run_time or utc_now())
+    flows.forms_to_ledger(workspace, run_time)
 
 
 @_job
-def _ingest_mail(workspace, run_time):
+def _ingest_mail(workspace: Workspace, run_time: datetime) -> None:
     """Publish the transactions in the mail since each bookmark, then advance the bookmarks."""
-    mail.ingest_mail(workspace, run_time or utc_now())
+    mail.ingest_mail(workspace, run_time)
 
 
 @_job
-def _stream_mail(workspace, run_time, interval):
+def _stream_mail(workspace: Workspace, interval: str | None) -> None:
     """Publish the transactions in mail as it arrives."""
-    producers.stream_mail(workspace, run_time, interval)
+    producers.stream_mail(workspace, interval=interval)
 
 
 @_job
-def _backfill_mail(workspace, run_time):
+def _backfill_mail(workspace: Workspace, run_time: datetime) -> None:
     """Add every alert that the ledger lacks, whatever its labels or age."""
-    mail.save_mail_to_ledger(workspace, run_time or utc_now())
+    mail.save_mail_to_ledger(workspace, run_time)
 
 
 @_job
-def _fetch_mail(workspace, run_time, label, start_id):
+def _fetch_mail(workspace: Workspace, run_time: datetime, label: str, start_id: _Pairs) -> None:
     """Store the text of the mail that the change logs have added, then advance their bookmarks."""
     given = [(int(mailbox), int(record)) for mailbox, record in dict(start_id).items()]
     starts = workspace.spark.createDataFrame(given, "mailbox_id bigint, start_id bigint") if given else None
-    mail.fetch_added_mail(workspace, run_time or utc_now(), label, starts)
+    mail.fetch_added_mail(workspace, run_time, label, starts)
 
 
 @_job
-def _load_mail(workspace, folder):
+def _load_mail(workspace: Workspace, folder: str) -> None:
     """Load a folder of mail that was exported as JSON lines."""
     mail.load_mail_export(workspace, folder)
 
 
 @_job
-def _publish_entries(workspace, run_time):
+def _publish_entries(workspace: Workspace, run_time: datetime) -> None:
     """Publish the manual entry that each notification announces."""
-    forms.publish_manual_entries(workspace, run_time or utc_now())
+    forms.publish_manual_entries(workspace, run_time)
 
 
 @_job
-def _stream_entries(workspace, run_time, interval):
+def _stream_entries(workspace: Workspace, interval: str | None) -> None:
     """Publish every manual entry as its response arrives."""
-    producers.stream_manual_entries(workspace, run_time, interval)
+    producers.stream_manual_entries(workspace, interval=interval)
 
 
 @_job
-def _classify(workspace, model, backlog, interval):
+def _classify(workspace: Workspace, model: str, backlog: bool, interval: str | None) -> None:
     """Predict a category for each waiting transaction and pass it on."""
     messages, group = _consumer(workspace, TRANSACTIONS, "classifier", backlog)
     consumers.classify(workspace, messages, _PREDICTORS[model], group=group, interval=interval)
 
 
 @_job
-def _write(workspace, totals, retraining, backlog, interval):
+def _write(workspace: Workspace, totals: bool, retraining: bool, backlog: bool, interval: str | None) -> None:
     """Write classified records to the ledger and queue new mail rows for review."""
     messages, group = _consumer(workspace, CLASSIFIED, "writer", backlog)
     followers = {consumers.keeping_totals: totals, consumers.retraining: retraining}
@@ -171,33 +173,40 @@ def _write(workspace, totals, retraining, backlog, interval):
 
 
 @_job
-def _apply(workspace, policy):
+def _apply(workspace: Workspace, policy: str) -> None:
     """Apply the backlog of classified records to the ledger in one batch."""
     writer.write_messages(workspace, workspace.inputs.read("classified_topic"), _POLICIES[policy], outcomes=True)
     writer.report_outcomes(workspace)
 
 
 @_job
-def _request_reviews(workspace, run_time, link):
+def _request_reviews(workspace: Workspace, run_time: datetime, link: str) -> None:
     """Open a form for each review request and put its notice into the outbox."""
-    writer.open_review_forms(workspace, run_time or utc_now())
+    writer.open_review_forms(workspace, run_time)
     writer.post_notices(workspace, link)
 
 
 @_job
-def _correct(workspace):
+def _correct(workspace: Workspace) -> None:
     """Patch the ledger from the notified review forms and retire those forms."""
     forms.apply_corrections(workspace)
 
 
 @_job
-def _stream_corrections(workspace, interval):
+def _stream_corrections(workspace: Workspace, interval: str | None) -> None:
     """Patch the ledger as review answers arrive."""
     corrections.stream_corrections(workspace, interval)
 
 
 @_job
-def _retrain(workspace, table, description_column, category_column, seed, models):
+def _retrain(
+    workspace: Workspace,
+    table: str | None,
+    description_column: str,
+    category_column: str,
+    seed: int,
+    models: str | None,
+) -> None:
     """Learn token weights from labelled rows and publish them."""
     rows = workspace.spark.read.parquet(table) if table else workspace.read_ledger()
     store = ModelStore(workspace.spark, models) if models else None
@@ -205,67 +214,67 @@ def _retrain(workspace, table, description_column, category_column, seed, models
 
 
 @_job
-def _train_on_examples(workspace):
+def _train_on_examples(workspace: Workspace) -> None:
     """Learn token weights from the hand-labelled examples and publish them."""
     training.train_on_csv(workspace)
 
 
 @_job
-def _train_recurrent(workspace, save):
+def _train_recurrent(workspace: Workspace, save: str | None) -> None:
     """Train the order-aware network on the ledger and publish it."""
     _deliver(neural.train_recurrent(workspace).orderBy("epoch"), save)
 
 
 @_job
-def _finetune_encoder(workspace, save):
+def _finetune_encoder(workspace: Workspace, save: str | None) -> None:
     """Pretrain and fine-tune the text encoder on the hand-labelled examples, and test it."""
     _deliver(neural.finetune_encoder(workspace), save)
 
 
 @_job
-def _cross_validate(workspace, seed, save):
+def _cross_validate(workspace: Workspace, seed: int, save: str | None) -> None:
     """Cross-validate the token weights on five folds of the hand-labelled examples."""
     _deliver(evaluation.cross_validate(training.hand_labelled(workspace), seed=seed).orderBy("fold"), save)
 
 
 @_job
-def _holdout_test(workspace, seed, save):
+def _holdout_test(workspace: Workspace, seed: int, save: str | None) -> None:
     """Train the token weights on 60% of the hand-labelled examples, then validate and test them."""
     _deliver(training.holdout_test(workspace, seed), save)
 
 
 @_job
-def _reclassify(workspace):
+def _reclassify(workspace: Workspace) -> None:
     """Backfill the ledger with the newest model's predictions, keeping what people chose."""
     classifier.reclassify_ledger(workspace)
 
 
 @_job
-def _export_ledger(workspace, run_time):
+def _export_ledger(workspace: Workspace, run_time: datetime) -> None:
     """Publish the ledger as JSON records."""
-    writer.export_ledger(workspace, run_time or utc_now())
+    writer.export_ledger(workspace, run_time)
 
 
 @_job
-def _export_examples(workspace, folder):
+def _export_examples(workspace: Workspace, folder: str) -> None:
     """Write the ledger's training set to a new folder of CSV files."""
     write_training_csv(labelled_rows(workspace.read_ledger()), folder)
 
 
 @_job
-def _import_examples(workspace, folder, save):
+def _import_examples(workspace: Workspace, folder: str, save: str | None) -> None:
     """Turn a folder of hand-labelled CSV files into a training_lines table."""
     _deliver(read_csv_records(workspace.spark, folder), save)
 
 
 @_job
-def _drain(workspace, group, topic, start, backlog, save):
+def _drain(workspace: Workspace, group: str, topic: str, start: str, backlog: bool, save: str | None) -> None:
     """Consume what a group has not yet seen of a topic, and report the offsets."""
     _deliver(consumers.drain(workspace, *_consumer(workspace, topic, f"{topic}-{group}", backlog), start), save)
 
 
 @_job
-def _monitor(workspace, interval):
+def _monitor(workspace: Workspace, interval: str | None) -> None:
     """Keep the tables of resent records, hourly requests and trigger matches current."""
     monitors.track_deliveries(workspace, workspace.topic(TRANSACTIONS).stream(), interval)
     monitors.count_requests(workspace, interval)
@@ -273,20 +282,20 @@ def _monitor(workspace, interval):
 
 
 @_job
-def _report(workspace, report, save):
+def _report(workspace: Workspace, report: str, save: str | None) -> None:
     """Run a report over the current ledger."""
     _deliver(_REPORTS[report](workspace.read_ledger()), save)
 
 
 @_job
-def _sql(workspace, statement, parameter, save):
+def _sql(workspace: Workspace, statement: str, parameter: _Pairs, save: str | None) -> None:
     """Run SQL over the current ledger."""
     values = {name: _json_or_text(value) for name, value in parameter}
     _deliver(ledger_audit.run_sql(workspace.read_ledger(), statement, values), save)
 
 
 @_job
-def _query(workspace, query, save):
+def _query(workspace: Workspace, query: str, save: str | None) -> None:
     """Try a ready-made query on the inputs, without changing the output folder."""
     _deliver(QUERIES[query](workspace.spark, workspace.inputs.folder), save)
 
@@ -332,6 +341,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    if "run_time" in options:
+        options["run_time"] = options["run_time"] or utc_now()
     name = options.pop("job")
     spark = get_session(f"ledgerspark {name}")
     inputs = Inputs(spark, options.pop("inputs"), dict(options.pop("location")))

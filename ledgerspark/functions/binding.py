@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once even where it is used in several branches."""
+    # The lambda hides any optional parameter of ``body``, which Spark would fill with an index.
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UNCAPTURED_GAP = re.compile(r"(?<!\()\.\*\?")
+_CAPTURED_GAP = re.compile(r"(?:\\s\*)?\(\.[*+]\?\)(?:\\s\*)?")
 _MAY_BE_EMPTY = "(.*?)"
 
 
@@ -15,14 +16,14 @@ def first_group(text: Column, pattern: str, group: int = 1) -> Column:
 
 
 def scan_for(text: Column, pattern: str, group: int = 1) -> Column:
-    """``first_group`` for a pattern of the form ``A.*?B.*?C``, in one scan even if nothing matches.
+    """``first_group`` for a pattern of the form ``A.*?B.*?C``, which also fails fast.
 
     If the rest cannot match after the first ``A``, it cannot match after a later one, so each gap
     may commit to its first end. Without that, a mail with many table cells and one missing field
     takes time cubic in its length. Character classes cover Unicode, and a dot matches line breaks.
     """
     label, *steps = _UNCAPTURED_GAP.split(pattern)
-    rest = "".join(f"(?>.*?{step})" for step in steps)
+    rest = "".join(map(_committed, steps))
     # With the rest optional, the search ends at the first label, and a failure gives an empty group.
     found = F.get(F.array_remove(F.array(F.regexp_extract(text, f"(?sU){label}(?:{rest})?", group)), ""), 0)
     if _MAY_BE_EMPTY not in pattern:
@@ -31,6 +32,13 @@ def scan_for(text: Column, pattern: str, group: int = 1) -> Column:
     return F.coalesce(found, F.when(matches_empty, ""))
 
 
+def _committed(step: str) -> str:
+    """A pattern for the next match of ``step``. A step that captures free text first looks for its end."""
+    opening, *closing = _CAPTURED_GAP.split(step)
+    is_closed = f"(?=(?>.*?{opening}).*?{closing[0]})" if closing else ""
+    return f"{is_closed}(?>.*?{step})"
+
+
 def literally(text: Column) -> Column:
     """A pattern that matches exactly ``text``."""
     return F.concat(F.lit(r"\Q"), F.replace(text, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))

@@ -4,7 +4,7 @@ import pytest
 
 from ledgerspark import cli
 from ledgerspark.plans.writer import totals_table
-from tests.rows import card, ledger_row, mailbox, message
+from tests.rows import card, entry, ledger_row, mailbox, message, notification, response, weights
 from tests.support import tuples
 
 
@@ -33,6 +33,46 @@ def test_the_stages_run_one_by_one_on_a_model_trained_here(site, spark, run, tmp
     assert site.workspace.log("outbox").read().count() == site.workspace.catalogue.read().count() == 1
 
 
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("stream-mail", "topics/transactions"),
+        ("backfill-mail", "ledger"),
+        ("fetch-mail --label INBOX --start-id 1=5", "fetched_mail"),
+        ("load-mail {inputs}/bookmarks.parquet", "mail_messages"),
+        ("publish-entries", "topics/transactions"),
+        ("stream-entries", "topics/transactions"),
+        ("classify --backlog --model in-force", "topics/writer_triggers"),
+        ("write --backlog --retraining", "models"),
+        ("correct", "drive_files"),
+        ("stream-corrections", "ledger"),
+        ("retrain --table {inputs}/ledger.parquet --models {output}/elsewhere --seed 7", "elsewhere"),
+        ("train-on-examples", "models"),
+        ("cross-validate --save {output}/folds", "folds"),
+        ("holdout-test", "holdout_quality"),
+        ("reclassify", "ledger"),
+        ("export-ledger", "topics/ledger_export"),
+        ("export-examples {output}/csv", "csv"),
+        ("import-examples {inputs}/bookmarks.parquet --save {output}/lines", "lines"),
+        ("drain nightly --backlog", "consumed"),
+        ("monitor", "hourly_requests"),
+        ("query predict_category --save {output}/predicted", "predicted"),
+    ],
+)
+def test_a_job_takes_its_options_and_writes_its_table(site, run, command, written):
+    site.add(
+        ledger=[ledger_row("a", description="hotel", category="Travel")],
+        mailboxes=[mailbox()],
+        mail_messages=[card("m")],
+        txn_topic=[message(0, {"id": "b"})],
+        form_responses=[response("r", "f", 0, entry())],
+        push_envelopes=[notification(1, "manual_entry", "f")],
+        model_weights=weights(),
+    )
+    run(*[word.format(inputs=site.inputs, output=site.output) for word in command.split()])
+    assert any((site.output / written).rglob("part-*"))
+
+
 def test_a_table_may_lie_elsewhere(site, run):
     site.add(txn_topic=[message(0, {"id": "a"})])
     run("apply", "--policy", "upsert", "--location", f"classified_topic={site.inputs}/txn_topic.parquet")

@@ -106,11 +106,11 @@ def test_scanning_finds_what_backtracking_finds(spark, kind):
 
 
 def test_a_long_body_is_searched_to_its_end(site):
-    """Backtracking over this many cells without a match would not end in any useful time."""
+    """Backtracking over this many cells or blanks without a match would not end in any useful time."""
     cells = "Amount: On: " + "<td>x</td>" * 50_000
     site.add(
         mail_messages=[
-            mail("none", DEPOSIT_SUBJECT, cells),
+            mail("none", DEPOSIT_SUBJECT, cells + "From: <td>" + " " * 50_000),
             mail("last", DEPOSIT_SUBJECT, cells + "<td>$</td><td>9.00</td>"),
         ]
     )
