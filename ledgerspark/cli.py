@@ -160,7 +160,7 @@ def _stream_entries(workspace: Workspace, interval: str | None) -> None:
 def _classify(workspace: Workspace, model: str, backlog: bool, interval: str | None) -> None:
     """Predict a category for each waiting transaction and pass it on."""
     messages, group = _consumer(workspace, TRANSACTIONS, "classifier", backlog)
-    consumers.classify(workspace, messages, _PREDICTORS[model], group=group, interval=interval)
+    consumers.classify(workspace, messages, _PREDICTORS[model], may_repeat=backlog, group=group, interval=interval)
 
 
 @_job

@@ -35,15 +35,21 @@ def classify(
     messages: DataFrame,
     predictor: Predictor = by_newest_weights,
     *,
+    may_repeat: bool = True,
     group: str = "classifier",
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Predict a category for each message of a topic stream, once, and pass the record on."""
+    """Predict a category for each message of a topic stream, once, and pass the record on.
+
+    A stream that ``may_repeat`` a message, as an exported backlog does, needs state that grows with it.
+    A workspace's own topic of transactions never repeats one.
+    """
 
     def handle(rows: DataFrame, batch: str) -> None:
         classify_messages(workspace, materialize(read_descriptions(rows)), batch, predictor)
 
-    return run_stream(without_copies(messages, MESSAGE_KEY), workspace.checkpoint(group), handle, interval)
+    distinct = without_copies(messages, MESSAGE_KEY) if may_repeat else messages
+    return run_stream(distinct, workspace.checkpoint(group), handle, interval)
 
 
 def write_ledger(

@@ -25,5 +25,5 @@ def forms_to_ledger(workspace: Workspace, run_time: datetime) -> None:
 
 def classify_and_write(workspace: Workspace) -> None:
     """Take whatever waits in the workspace's topics through to the ledger."""
-    classify(workspace, workspace.topic(TRANSACTIONS).stream())
+    classify(workspace, workspace.topic(TRANSACTIONS).stream(), may_repeat=False)
     write_ledger(workspace, workspace.topic(CLASSIFIED).stream())

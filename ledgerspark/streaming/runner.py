@@ -1,5 +1,6 @@
 """Starting a stream, and dropping the copies in it."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -9,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.sources.scratch import scratch_scope
 
+LOG = logging.getLogger(__name__)
 BatchHandler = Callable[[DataFrame, str], None]
 
+_ATTEMPTS = 5
 # State is never forgotten, so it has to live on disk and be saved by its changes.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,6 +28,8 @@ def run_stream(stream: DataFrame, checkpoint: str, handle: BatchHandler, interva
 
     ``batch`` is a name that stays the same when the micro-batch is delivered again after a crash,
     and that no other stream shares. What the handler materializes is removed when it returns.
+    If another job writes a table first, as the two streams that share the ledger do, the batch is
+    handled again on top of that write.
 
     The handler of a stateful stream should ``materialize`` its rows first. Spark saves the state only
     if they are computed in full, even in a replay that finds all its output written already.
@@ -33,8 +38,15 @@ def run_stream(stream: DataFrame, checkpoint: str, handle: BatchHandler, interva
 
     def each_batch(rows: DataFrame, number: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope(spark):
-            handle(rows, f"{stream_id}-{number:010d}")
+        for attempt in range(1, _ATTEMPTS + 1):
+            try:
+                with scratch_scope(spark):
+                    handle(rows, f"{stream_id}-{number:010d}")
+                return
+            except FileExistsError as clash:
+                if attempt == _ATTEMPTS:
+                    raise
+                LOG.warning("handling batch %d again: %s", number, clash)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -5,6 +5,7 @@ import os
 import random
 from contextlib import contextmanager
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +14,7 @@ from ledgerspark.domain import FAILED, SOURCE_MANUAL
 from ledgerspark.ml import examples, training
 from ledgerspark.operators.dashboards import monthly_totals
 from ledgerspark.plans import classifier, writer
+from ledgerspark.plans.concurrency import run_together
 from ledgerspark.queries.common import published_entries, published_mail_records, with_record
 from ledgerspark.sources.workspace import CLASSIFIED, TRIGGERS
 from ledgerspark.streaming import consumers, corrections, flows, monitors, producers
@@ -175,6 +177,20 @@ def test_an_older_answer_never_overwrites_a_newer_one(site):
     assert tuples(site.workspace.quarantine("review_responses").read(), "reason") == [("no_answer",)]
 
 
+def test_a_stream_that_another_writer_overtakes_builds_on_that_write(site):
+    site.add(drive_files=[review_form("f", "a")], form_responses=[response("r", "f", 0, {"q": "Food"})])
+    rivals = [site.add(classified_topic=[message(0, {"id": "b"})]).read("classified_topic")]
+
+    def after_a_rival(*arguments):
+        if rivals:
+            writer.write_messages(site.workspace, rivals.pop())
+        run_together(*arguments)
+
+    with mock.patch.object(corrections, "run_together", after_a_rival):
+        corrections.stream_corrections(site.workspace)
+    assert by_key(site.workspace.read_ledger(), "id", "category") == {"a": "Food", "b": None}
+
+
 def test_each_group_drains_from_its_own_position(site):
     def drain(group, start="earliest"):
         return tuples(consumers.drain(site.workspace, stream(site, "txn_topic"), group, start))
