@@ -36,7 +36,7 @@ _POLICIES = {
 _PREDICTORS = {
     "newest": classifier.by_newest_weights,
     "in-force": classifier.by_weights_in_force,
-    "recurrent": classifier.by_recurrent_network,
+    **{name: classifier.by_network(name) for name in neural.NETWORKS},
 }
 _REPORTS = {
     "spending": dashboards.monthly_totals,
@@ -83,6 +83,7 @@ _OPTIONS = {
     "--table": {"help": "Parquet table with an id column to learn from (default: the ledger)"},
     "--description-column": {"default": "description"},
     "--category-column": {"default": "category"},
+    "--pretrain-on-ledger": {"action": "store_true", "help": "pretrain on the ledger's texts, not the examples'"},
     "--seed": {"type": int, "default": 42},
     "--models": {"help": "folder to publish in (default: the one that the classifier reads)"},
     "report": {"choices": _REPORTS},
@@ -226,9 +227,10 @@ def _train_recurrent(workspace: Workspace, save: str | None) -> None:
 
 
 @_job
-def _finetune_encoder(workspace: Workspace, save: str | None) -> None:
-    """Pretrain and fine-tune the text encoder on the hand-labelled examples, and test it."""
-    _deliver(neural.finetune_encoder(workspace), save)
+def _finetune_encoder(workspace: Workspace, pretrain_on_ledger: bool, save: str | None) -> None:
+    """Pretrain the text encoder, fine-tune it on the hand-labelled examples, then test and publish it."""
+    pretrained = neural.pretrain_encoder(workspace.read_ledger(), "id") if pretrain_on_ledger else None
+    _deliver(neural.finetune_encoder(workspace, pretrained), save)
 
 
 @_job

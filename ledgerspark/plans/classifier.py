@@ -12,11 +12,10 @@ from ledgerspark.functions.documents import with_members
 from ledgerspark.functions.times import time_literal
 from ledgerspark.ml import scoring
 from ledgerspark.ml.neural.model import TrainedNetwork
-from ledgerspark.ml.neural.recurrent import Recurrent
 from ledgerspark.operators.records import IS_VALID, invalid_messages
 from ledgerspark.operators.triggers import trigger_messages
 from ledgerspark.plans.concurrency import run_together
-from ledgerspark.plans.neural import RECURRENT
+from ledgerspark.plans.neural import NETWORKS
 from ledgerspark.schemas import MESSAGE_KEY
 from ledgerspark.sources.scratch import materialize, scratch_scope
 from ledgerspark.sources.workspace import CLASSIFIED, TRIGGERS, Workspace
@@ -40,20 +39,24 @@ def by_weights_in_force(workspace: Workspace, messages: DataFrame) -> DataFrame:
     return _by_weights(workspace, messages, versions[first_needed:])
 
 
-def by_recurrent_network(workspace: Workspace, messages: DataFrame) -> DataFrame:
-    """The ``Predictor`` that uses the newest version of the order-aware network."""
-    versions = workspace.networks(RECURRENT)
-    newest = versions.newest()
-    predictions = _recurrent_network(workspace.spark, versions.paths()[newest]).predict(messages, _PASSED_ON)
-    return predictions.select(
-        *_PASSED_ON, time_literal(newest).alias("model_published_at"), F.col("predicted").alias("category_ml")
-    )
+def by_network(name: str) -> Predictor:
+    """The ``Predictor`` that uses the newest version of one of the ``neural.NETWORKS``."""
+
+    def predict(workspace: Workspace, messages: DataFrame) -> DataFrame:
+        versions = workspace.networks(name)
+        newest = versions.newest()
+        predictions = _loaded(workspace.spark, versions.paths()[newest], name).predict(messages, _PASSED_ON)
+        return predictions.select(
+            *_PASSED_ON, time_literal(newest).alias("model_published_at"), F.col("predicted").alias("category_ml")
+        )
+
+    return predict
 
 
-@lru_cache(maxsize=1)
-def _recurrent_network(spark: SparkSession, path: str) -> TrainedNetwork:
+@lru_cache(maxsize=len(NETWORKS))
+def _loaded(spark: SparkSession, path: str, name: str) -> TrainedNetwork:
     """A published version never changes, so it is loaded only once."""
-    return TrainedNetwork.load(spark, path, Recurrent())
+    return TrainedNetwork.load(spark, path, NETWORKS[name])
 
 
 def _versions(workspace: Workspace) -> list[datetime]:

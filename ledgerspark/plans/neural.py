@@ -1,5 +1,7 @@
 """Jobs that train and publish the neural classifiers."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from ledgerspark.sources.scratch import materialize
 from ledgerspark.sources.workspace import Workspace
 
 RECURRENT, ENCODER = "recurrent", "encoder"
+NETWORKS = {RECURRENT: Recurrent(), ENCODER: Encoder()}
 
 RECURRENT_SCHEDULE = Schedule(epochs=10, rate=0.003)
 REGRESSION_SCHEDULE = Schedule(epochs=10, rate=0.1)
@@ -30,7 +33,7 @@ def train_recurrent(workspace: Workspace, schedule: Schedule = RECURRENT_SCHEDUL
 
     Returns its loss and accuracy on the training rows after each epoch.
     """
-    rows, network = training_set(workspace, workspace.read_ledger()), Recurrent()
+    rows, network = training_set(workspace, workspace.read_ledger()), NETWORKS[RECURRENT]
     vocabulary = build_vocabulary(rows)
     encoded = materialize(encode_sequences(rows, vocabulary, ["id", "category", "class_num"]))
     start = trainer.initial_parameters(network, vocabulary.count(), schedule.seed)
@@ -45,12 +48,14 @@ def epoch_history(
 ) -> DataFrame:
     """Train on 60% of the hand-labelled examples, and measure them and 20% others after each epoch."""
     network = network or BagOfTokens()
-    _, vocabulary, encoded = _encoded_split(examples, schedule.seed)
+    parts = [splits.TRAIN, splits.VALIDATION]
+    split = splits.in_split(splits.holdout_split(examples, schedule.seed), *parts)
+    vocabulary = build_vocabulary(splits.in_split(split, splits.TRAIN))
+    encoded = materialize(encode_sequences(split, vocabulary, _EXAMPLE))
     start = trainer.initial_parameters(network, vocabulary.count(), schedule.seed)
     history = trainer.train(splits.in_split(encoded, splits.TRAIN), "line_id", network, start, schedule)
-    parts = [splits.TRAIN, splits.VALIDATION]
     measured = (
-        trainer.predict(splits.in_split(encoded, *parts), network, history)
+        trainer.predict(encoded, network, history)
         .groupBy("epoch", "split_name")
         .agg(*evaluation.quality())
         .groupBy("epoch")
@@ -63,28 +68,30 @@ def epoch_history(
     return epochs.join(measured, "epoch", "left").fillna(0, sizes).select("epoch", *sizes, *figures)
 
 
+def pretrain_encoder(texts: DataFrame, key: str, schedule: Schedule = PRETRAINING_SCHEDULE) -> TrainedNetwork:
+    """Teach the encoder to fill in hidden tokens of descriptions, which need a unique ``key`` but no label."""
+    vocabulary = build_vocabulary(texts)
+    encoded = materialize(encode_sequences(texts.where("description IS NOT NULL"), vocabulary, [key]))
+    start = trainer.initial_parameters(NETWORKS[ENCODER], vocabulary.count(), schedule.seed)
+    history = trainer.train(encoded.withColumn("class_num", F.lit(0)), key, MaskedTokenEncoder(), start, schedule)
+    return TrainedNetwork(NETWORKS[ENCODER], vocabulary, history[-1])
+
+
 def finetune_encoder(
-    workspace: Workspace, pretraining: Schedule = PRETRAINING_SCHEDULE, schedule: Schedule = FINETUNING_SCHEDULE
+    workspace: Workspace, pretrained: TrainedNetwork | None = None, schedule: Schedule = FINETUNING_SCHEDULE
 ) -> DataFrame:
-    """Pretrain the encoder on the training texts alone, fine-tune it on their labels and publish it.
+    """Fine-tune an encoder on 60% of the hand-labelled examples and publish it.
 
+    Without a ``pretrained`` one, it is first pretrained on the texts of those same examples.
     Returns the test examples with their predictions.
     """
-    split, vocabulary, encoded = _encoded_split(hand_labelled(workspace), schedule.seed)
-    train_rows, network = splits.in_split(encoded, splits.TRAIN), Encoder()
-    start = trainer.initial_parameters(network, vocabulary.count(), schedule.seed)
-    pretrained = trainer.train(train_rows, "line_id", MaskedTokenEncoder(), start, pretraining)[-1]
-    tuned = trainer.train(train_rows, "line_id", network, pretrained, schedule)[-1]
-    _publish(workspace, ENCODER, TrainedNetwork(network, vocabulary, tuned), "examples")
+    split = splits.holdout_split(hand_labelled(workspace), schedule.seed)
+    model = pretrained or pretrain_encoder(splits.in_split(split, splits.TRAIN), "line_id")
+    encoded = materialize(encode_sequences(split, model.vocabulary, _EXAMPLE))
+    tuned = trainer.train(splits.in_split(encoded, splits.TRAIN), "line_id", model.network, model.parameters, schedule)
+    _publish(workspace, ENCODER, replace(model, parameters=tuned[-1]), "examples")
     held_out = splits.in_split(encoded, splits.VALIDATION, splits.TEST)
-    return holdout_report(workspace, split, trainer.predict(held_out, network, [tuned]))
-
-
-def _encoded_split(examples: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The split examples, the vocabulary of the training part, and all examples encoded with it."""
-    split = splits.holdout_split(examples, seed)
-    vocabulary = build_vocabulary(splits.in_split(split, splits.TRAIN))
-    return split, vocabulary, materialize(encode_sequences(split, vocabulary, _EXAMPLE))
+    return holdout_report(workspace, split, trainer.predict(held_out, model.network, tuned[-1:]))
 
 
 def _publish(workspace: Workspace, name: str, model: TrainedNetwork, source: str) -> None:

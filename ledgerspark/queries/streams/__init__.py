@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.ml.evaluation import fit_by_category
 from ledgerspark.ml.examples import labelled_rows
-from ledgerspark.plans.classifier import Predictor, by_newest_weights, by_recurrent_network, by_weights_in_force
-from ledgerspark.plans.neural import train_recurrent
+from ledgerspark.plans.classifier import Predictor, by_network, by_newest_weights, by_weights_in_force
+from ledgerspark.plans.neural import RECURRENT, train_recurrent
 from ledgerspark.plans.writer import AfterWrite, totals_table
 from ledgerspark.queries.common import RUN_TIME, new_workspace, published_entries, published_mail_records, with_record
 from ledgerspark.schemas import LEDGER_COLUMNS, MESSAGE_KEY
@@ -45,7 +45,7 @@ def recurrent_classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the order-aware network on the ledger and publish it: the records that it then classifies."""
     workspace = new_workspace(spark, data_dir)
     train_recurrent(workspace)
-    return _classified(workspace, by_recurrent_network).select(
+    return _classified(workspace, by_network(RECURRENT)).select(
         *MESSAGE_KEY, "mailbox_id", "record.id", "record.description", "record.category_ml", "record.category"
     )
 

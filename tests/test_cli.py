@@ -48,6 +48,7 @@ def test_the_stages_run_one_by_one_on_a_model_trained_here(site, spark, run, tmp
         ("stream-corrections", "ledger"),
         ("retrain --table {inputs}/ledger.parquet --models {output}/elsewhere --seed 7", "elsewhere"),
         ("train-on-examples", "models"),
+        ("finetune-encoder --pretrain-on-ledger", "networks/encoder"),
         ("cross-validate --save {output}/folds", "folds"),
         ("holdout-test", "holdout_quality"),
         ("reclassify", "ledger"),

@@ -12,8 +12,9 @@ from ledgerspark.ml.neural import trainer
 from ledgerspark.ml.neural.base import EMBEDDING, BagOfTokens, softmax
 from ledgerspark.ml.neural.encoder import Encoder
 from ledgerspark.ml.neural.recurrent import Recurrent
+from ledgerspark.ml.vocabulary import UNKNOWN
 from ledgerspark.plans import neural
-from ledgerspark.plans.classifier import by_recurrent_network
+from ledgerspark.plans.classifier import by_network
 from ledgerspark.queries import classifier as queries
 from ledgerspark.queries.common import with_record
 from ledgerspark.queries.expected import expected_sql
@@ -91,7 +92,7 @@ def test_the_published_recurrent_network_tells_word_order_in_the_classifier(site
     epochs = neural.train_recurrent(site.workspace, replace(neural.RECURRENT_SCHEDULE, epochs=3))
     assert tuples(epochs, "epoch", "train_rows", "accuracy")[-1] == (3, 600, 1.0)
 
-    classify(site.workspace, site.workspace.inputs.stream("txn_topic"), by_recurrent_network)
+    classify(site.workspace, site.workspace.inputs.stream("txn_topic"), by_network(neural.RECURRENT))
     classified = with_record(site.workspace.topic(CLASSIFIED).read())
     expected = [("a", "Travel"), ("b", "Transportation"), ("mute", None)]
     assert tuples(classified, "record.id", "record.category_ml") == expected
@@ -115,3 +116,13 @@ def test_the_finetuned_encoder_predicts_unseen_examples(spark, data_dir):
     rows = queries.encoder_finetune(spark, data_dir).collect()
     accuracy = fmean(row.actual_category == row.predicted_category for row in rows)
     assert accuracy == pytest.approx(rows[0].test_accuracy) and accuracy > 0.55
+
+
+def test_pretraining_learns_which_token_is_hidden(site):
+    pairs = {"corner": "cafe", "city": "taxi", "grand": "hotel"}
+    texts = [f"{first} {second}" for first, second in pairs.items()] * 300
+    site.add(ledger=[ledger_row(str(n), description=text) for n, text in enumerate([*texts, None, ""])])
+    model = neural.pretrain_encoder(site.read("ledger"), "id")
+    ids = by_key(model.vocabulary, "token", "token_id")
+    encoded, _ = model.network.encode(model.parameters, [np.array([ids[first], UNKNOWN]) for first in pairs])
+    assert list((encoded @ model.parameters[EMBEDDING].T).argmax(axis=1)) == [ids[second] for second in pairs.values()]
