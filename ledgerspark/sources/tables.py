@@ -6,7 +6,6 @@ Every write adds one new subfolder (see ``Folder.publish``) and leaves the earli
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,14 +123,12 @@ class TableVersion:
         if len(self.parts) < 2:
             return snapshot
         schema = extended(table.schema, **{DELETED: BOOLEAN})
-        change_sets = [
-            read_parquet(spark, [path], schema).withColumn("_age", F.lit(age))
-            for age, path in enumerate(reversed(self.parts[1:]))
-        ]
+        # Version numbers are padded with zeros, so a newer change lies in a file with a greater path.
         newest = (
-            reduce(DataFrame.union, change_sets)
+            read_parquet(spark, self.parts[1:], schema)
+            .select(*table.keys, F.struct(schema.names).alias("row"), "_metadata.file_path")
             .groupBy(table.keys)
-            .agg(F.min_by(F.struct(schema.names), "_age").alias("row"))
+            .agg(F.max_by("row", "file_path").alias("row"))
             .select("row.*")
         )
         return self._overlay(snapshot, newest)
