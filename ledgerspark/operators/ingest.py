@@ -15,7 +15,7 @@ from ledgerspark.sources.scratch import materialize
 def pending_mail(mail: DataFrame, cursors: DataFrame) -> DataFrame:
     """Each mailbox's labelled mail from its bookmark on, parsed, each message once.
 
-    Raw mail is never shuffled. While the ``mail.reading_cursors`` fit a broadcast, they come to the
+    This shuffles no raw mail. While the ``mail.reading_cursors`` fit a broadcast, they come to the
     mail and only pending messages are parsed. They grow with the owners, though; beyond that size
     all mail is parsed in place, and its narrow rows go to meet them.
     """

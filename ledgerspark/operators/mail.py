@@ -1,7 +1,7 @@
 """Reading fetched mail: its text, its time of receipt, and which of it a mailbox wants next.
 
 Mail that was fetched twice gives equal rows. These operators narrow each row, then drop the
-copies, and only then join. So raw mail is never shuffled, and no task gets all copies of a message.
+copies, and only then join. So they shuffle no raw mail, and no task gets all copies of a message.
 """
 
 from pyspark.sql import Column, DataFrame
