@@ -37,6 +37,7 @@ for _module in (base, encoder, recurrent, sys.modules[__name__]):
 MAX_EMBEDDING_ROWS = 2**16
 _PARAMETER_ROWS = "name string, row bigint, values array<float>"
 _PREDICTION_BATCH = 512
+_MAX_BATCH_TOKENS = 2**15
 _FILES_PER_TURN = 64
 
 
@@ -173,9 +174,14 @@ def add_parameter_table(parameters: Parameters, table: DataFrame) -> Parameters:
 
 
 def _in_slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Mini-batches of ``size`` whole examples, or of fewer where long texts would take too much memory."""
     for batch in batches:
-        for offset in range(0, len(batch), size):
-            yield batch.slice(offset, size)
+        token_ends, start = np.cumsum(batch["token_ids"].value_lengths().to_numpy()), 0
+        while start < len(batch):
+            fitting = np.searchsorted(token_ends, token_ends[start] + _MAX_BATCH_TOKENS, "right")
+            end = min(start + size, int(fitting))
+            yield batch.slice(start, end - start)
+            start = end
 
 
 def _sequences(batch: pa.RecordBatch, parameters: Parameters) -> Sequences:

@@ -83,6 +83,15 @@ def test_a_vocabulary_of_any_size_gives_a_model_of_bounded_size(spark):
     assert by_key(trainer.predict(rare, BagOfTokens(), history), "id", "predicted") == {0: "Healthcare", 1: "Travel"}
 
 
+def test_texts_too_long_to_share_a_mini_batch_are_each_scored_whole(spark):
+    parameters = trainer.initial_parameters(BagOfTokens(), 4, seed=1)
+    parameters[EMBEDDING][3, 8] = 1000
+    decided_last = "concat(array_repeat(2L, int(id) * 5000), array(3L)) AS token_ids"
+    rows = spark.range(12, numPartitions=1).selectExpr("id", decided_last)
+    predicted = by_key(trainer.predict(rows, BagOfTokens(), [parameters]), "id", "predicted")
+    assert predicted == dict.fromkeys(range(12), "Travel")
+
+
 def test_the_published_recurrent_network_tells_word_order_in_the_classifier(site):
     meanings, rng = {"air taxi": "Travel", "taxi air": "Transportation"}, random.Random(10)
     rows = [ledger_row(str(n), description=text, category=meanings[text]) for n, text in enumerate([*meanings] * 300)]

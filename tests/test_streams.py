@@ -230,7 +230,7 @@ def test_trigger_matches_equal_pairing_whichever_side_is_late(site):
     triggers = [trigger(n, key, at) for n, (key, at) in enumerate(announced)]
     site.add(classified_topic=messages[:100], push_envelopes=triggers[:100])
     site.add(classified_topic=[*messages[90:], message(999, {"id": "hot"})], push_envelopes=triggers[100:115])
-    site.add(push_envelopes=triggers[115:])
+    site.add(push_envelopes=triggers[115:]).add(push_envelopes=[envelope(999, "writer", "{")])
     monitors.match_triggers(site.workspace, stream(site, "classified_topic"), timedelta(minutes=10))
 
     expected = []
