@@ -23,7 +23,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     settings = rows.sparkSession.conf
     if all(settings.get(name).lower() == "true" for name in _SKEW_SETTINGS):
         row_route = F.xxhash64(*keys)
-        lookup_routes = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+        key_types = dict(rows.dtypes)
+        lookup_routes = F.xxhash64(*[F.col(key).try_cast(key_types[key]) for key in keys])
     else:
         row_route = F.spark_partition_id() % SALTS
         lookup_routes = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
