@@ -8,4 +8,5 @@ import sys
 from pyspark import cloudpickle
 
 # Task code travels with the job, so the executors need its libraries but not this package.
+# For that, it must name the functions that it uses and not their modules.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerspark.llm import bpe, chat, embedding_dedup, jaccard, language, mixing, pivot_search, secrets, sharding, urls
+from ledgerspark.llm import bpe, embedding_dedup, jaccard, language, mixing, pivot_search, secrets, sharding, urls
 from ledgerspark.llm.arrays import flatten, offsets, to_batches
+from ledgerspark.llm.chat import format_chats, read_turns, unescape
 from ledgerspark.llm.columns import all_finite
 from ledgerspark.sources.scratch import new_shared_folder
 
@@ -64,7 +65,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     SHA-256 cannot be computed in parts, so the windows of a conversation stream through one task here.
     """
     tokenizer = bpe.Tokenizer.load(conversations.sparkSession)
-    windows = chat.format_chats(conversations, lambda text: F.size(tokenizer.encode(text)))
+    windows = format_chats(conversations, lambda text: F.size(tokenizer.encode(text)))
 
     def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
@@ -149,8 +150,8 @@ def _chat_digest(conv_id: int | None, windows: Iterator[dict]) -> dict:
     counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)
     turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
     for window in windows:
-        turns = chat.read_turns(window["text"])[window["repeated_turns"] :]
-        loss = "".join(chat.unescape(window["text"][span["start"] : span["end"]]) for span in window["loss_spans"])
+        turns = read_turns(window["text"])[window["repeated_turns"] :]
+        loss = "".join(unescape(window["text"][span["start"] : span["end"]]) for span in window["loss_spans"])
         turns_digest.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
         loss_digest.update(loss.encode())
         for name, more in zip(counts, (len(turns), len(loss), len(window["text"]), 1)):
