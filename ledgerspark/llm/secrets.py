@@ -57,7 +57,7 @@ WEAK_DETECTORS = (
     Detector("passcode", SECRET, rf"""(?i)(?<![a-z])(?:pass(?:word|wd)?|pwd|pin){_IS}([^\s"',;]+)""", 3, True, _SIGNS),
     Detector("account", IDENTIFIER, rf"(?i)(?<![a-z])(?:{_ACCOUNT_NAMES}){_IS}([\w.@-]+)", 2, True, _SIGNS),
     Detector("host", ENDPOINT, rf"(?i)(?<![a-z])(?:host(?:name)?|server){_IS}([\w.-]++(?!://)(?::\d+)?)", 2, True, _SIGNS),
-    Detector("url", ENDPOINT, r"""\b([a-z][a-z0-9+]{1,15}://[^\s"'<>,;]+)""", weak=True, hints=["://"]),
+    Detector("url", ENDPOINT, r"""(?<![a-z])([a-z][a-z0-9+]{1,15}://[^\s"'<>,;]+)""", weak=True, hints=["://"]),
 )
 DETECTORS = STRONG_DETECTORS + WEAK_DETECTORS
 
