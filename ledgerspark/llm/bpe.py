@@ -8,6 +8,7 @@ nothing but the word, so the result is that of one replay over the whole corpus,
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -23,6 +24,16 @@ from ledgerspark.llm.merge_replay import MergeTable, replay
 # The split pattern that goes with the public byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHARD_BYTES = 8 * 2**20
+# The letters and numbers that came after Unicode 16. The tiktoken library does not know them, so they
+# split like symbols, whichever version of the regex package an executor has.
+_LATER_CHARACTERS = (
+    r"[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
+    r"\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    r"\U00011db0-\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016ed3"
+    r"\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U000191d2\U0001b123-\U0001b128"
+    r"\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f"
+    r"\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U0003fc3f]"
+)
 
 
 class Tokenizer:
@@ -54,7 +65,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            merges, split = MergeTable(*table.value), regex.compile(pattern).findall
+            merges, split = MergeTable(*table.value), _splitter(pattern)
             for texts in batches:
                 for shard in byte_slices(texts, shard_bytes):
                     yield _encode_shard(texts[shard], split, merges)
@@ -88,6 +99,17 @@ def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
+def _splitter(pattern: str) -> Callable[[str], list[str]]:
+    usual, later = regex.compile(pattern), re.compile(_LATER_CHARACTERS)
+    pinned = regex.compile(re.sub(r"\\p\{[LN]\w?}", lambda name: f"[{name[0]}--{_LATER_CHARACTERS}]", pattern), regex.V1)
+
+    def split(text: str) -> list[str]:
+        is_latin_1 = len(text.encode("latin-1", "ignore")) == len(text)
+        return (usual if is_latin_1 or not later.search(text) else pinned).findall(text, concurrent=False)
+
+    return split
+
+
 def _encode_shard(texts: pa.Array, split: Callable[[str], list[str]], merges: MergeTable) -> pa.ListArray:
     by_text = [pa.array(split(text.as_py()), pa.binary()) for text in texts]
     words = pa.concat_arrays(by_text).dictionary_encode()
