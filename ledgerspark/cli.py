@@ -12,16 +12,18 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerspark.domain import BANK_LABEL
 from ledgerspark.functions.times import utc_now
 from ledgerspark.ml import evaluation
 from ledgerspark.ml.examples import labelled_rows
 from ledgerspark.operators import dashboards, duplicates, ledger, ledger_audit
-from ledgerspark.plans import classifier, forms, mail, neural, training, writer
+from ledgerspark.operators.review import DEFAULT_LINK
+from ledgerspark.plans import audits, classifier, forms, mail, training, writer
 from ledgerspark.queries.catalog import QUERIES
 from ledgerspark.session import get_session
-from ledgerspark.sources.files import read_csv_records, write_training_csv
+from ledgerspark.sources.files import write_training_csv
 from ledgerspark.sources.inputs import Inputs
 from ledgerspark.sources.models import ModelStore
 from ledgerspark.sources.workspace import CLASSIFIED, TRANSACTIONS, Workspace
@@ -36,8 +38,9 @@ _POLICIES = {
 _PREDICTORS = {
     "newest": classifier.by_newest_weights,
     "in-force": classifier.by_weights_in_force,
-    **{name: classifier.by_network(name) for name in neural.NETWORKS},
+    "word-order": classifier.by_newest_pairs,
 }
+_AUDITS = {"mailboxes": audits.mailbox_states, "responses": audits.response_states, "reviews": audits.review_states}
 _REPORTS = {
     "spending": dashboards.monthly_totals,
     "agreement": dashboards.agreement_by_month,
@@ -77,16 +80,17 @@ _OPTIONS = {
     "--policy": {"choices": _POLICIES, "default": "by-source"},
     "--totals": {"action": "store_true", "help": "keep the monthly totals current"},
     "--retraining": {"action": "store_true", "help": "publish a new model whenever a training row changes"},
-    "--link": {"required": True, "help": "address of a review form, with {id} for its id"},
+    "--link": {"default": DEFAULT_LINK, "help": "address of a review form, with {id} for its id"},
     "--topic": {"choices": _BACKLOGS, "default": TRANSACTIONS},
     "--start": {"choices": consumers.START_POSITIONS, "default": "earliest", "help": "where a new group begins"},
     "--table": {"help": "Parquet table with an id column to learn from (default: the ledger)"},
     "--description-column": {"default": "description"},
     "--category-column": {"default": "category"},
-    "--pretrain-on-ledger": {"action": "store_true", "help": "pretrain on the ledger's texts, not the examples'"},
     "--seed": {"type": int, "default": 42},
     "--models": {"help": "folder to publish in (default: the one that the classifier reads)"},
     "report": {"choices": _REPORTS},
+    "subject": {"choices": _AUDITS},
+    "ids": {"nargs": "+"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
     "statement": {"help": 'SQL over the table "ledger", with :name for each parameter'},
     "--parameter": _pairs("a parameter and its value, as JSON or else as text"),
@@ -102,15 +106,21 @@ def _job(function: Callable) -> Callable:
 
 
 @_job
-def _mail_to_ledger(workspace: Workspace, run_time: datetime) -> None:
-    """Extract new bank mail, classify it and write it to the ledger."""
-    flows.mail_to_ledger(workspace, run_time)
+def _mail_to_ledger(workspace: Workspace, run_time: datetime, link: str) -> None:
+    """Extract new bank mail, classify it, write it to the ledger and ask for its review."""
+    flows.mail_to_ledger(workspace, run_time, link)
 
 
 @_job
-def _forms_to_ledger(workspace: Workspace, run_time: datetime) -> None:
+def _forms_to_ledger(workspace: Workspace, run_time: datetime, link: str) -> None:
     """Publish notified manual entries, classify them and write them to the ledger."""
-    flows.forms_to_ledger(workspace, run_time)
+    flows.forms_to_ledger(workspace, run_time, link)
+
+
+@_job
+def _cycle(workspace: Workspace, run_time: datetime, link: str) -> None:
+    """Take both backlogs, mail and manual entries to the ledger, apply the corrections, and retrain."""
+    flows.full_cycle(workspace, run_time, link)
 
 
 @_job
@@ -165,11 +175,14 @@ def _classify(workspace: Workspace, model: str, backlog: bool, interval: str | N
 
 
 @_job
-def _write(workspace: Workspace, totals: bool, retraining: bool, backlog: bool, interval: str | None) -> None:
-    """Write classified records to the ledger and queue new mail rows for review."""
+def _write(
+    workspace: Workspace, link: str, totals: bool, retraining: bool, backlog: bool, interval: str | None
+) -> None:
+    """Write classified records to the ledger, with a review form and a notice for each new mail row."""
     messages, group = _consumer(workspace, CLASSIFIED, "writer", backlog)
     followers = {consumers.keeping_totals: totals, consumers.retraining: retraining}
-    steps = [follow(workspace) for follow, wanted in followers.items() if wanted]
+    steps = consumers.requesting_reviews(workspace, link)
+    steps += [follow(workspace) for follow, wanted in followers.items() if wanted]
     consumers.write_ledger(workspace, messages, steps, group=group, interval=interval)
 
 
@@ -182,9 +195,9 @@ def _apply(workspace: Workspace, policy: str) -> None:
 
 @_job
 def _request_reviews(workspace: Workspace, run_time: datetime, link: str) -> None:
-    """Open a form for each review request and put its notice into the outbox."""
-    writer.open_review_forms(workspace, run_time)
-    writer.post_notices(workspace, link)
+    """Open a form and post a notice for every review request that still lacks them."""
+    writer.open_review_forms(workspace, workspace.reviews.read(), run_time)
+    writer.post_notices(workspace, workspace.reviews.read(), link)
 
 
 @_job
@@ -210,27 +223,19 @@ def _retrain(
 ) -> None:
     """Learn token weights from labelled rows and publish them."""
     rows = workspace.spark.read.parquet(table) if table else workspace.read_ledger()
-    store = ModelStore(workspace.spark, models) if models else None
-    training.retrain(workspace, rows, description_column, category_column, seed=seed, models=store)
+    training.retrain(workspace, rows, description_column, category_column, seed=seed, models=_store(workspace, models))
 
 
 @_job
-def _train_on_examples(workspace: Workspace) -> None:
+def _train_on_examples(workspace: Workspace, seed: int, models: str | None) -> None:
     """Learn token weights from the hand-labelled examples and publish them."""
-    training.train_on_csv(workspace)
+    training.train_on_csv(workspace, seed, _store(workspace, models))
 
 
 @_job
-def _train_recurrent(workspace: Workspace, save: str | None) -> None:
-    """Train the order-aware network on the ledger and publish it."""
-    _deliver(neural.train_recurrent(workspace).orderBy("epoch"), save)
-
-
-@_job
-def _finetune_encoder(workspace: Workspace, pretrain_on_ledger: bool, save: str | None) -> None:
-    """Pretrain the text encoder, fine-tune it on the hand-labelled examples, then test and publish it."""
-    pretrained = neural.pretrain_encoder(workspace.read_ledger(), "id") if pretrain_on_ledger else None
-    _deliver(neural.finetune_encoder(workspace, pretrained), save)
+def _train_word_order(workspace: Workspace, seed: int) -> None:
+    """Learn weights for the ledger's tokens and adjacent pairs, and publish them."""
+    training.train_with_word_order(workspace, seed)
 
 
 @_job
@@ -264,9 +269,9 @@ def _export_examples(workspace: Workspace, folder: str) -> None:
 
 
 @_job
-def _import_examples(workspace: Workspace, folder: str, save: str | None) -> None:
-    """Turn a folder of hand-labelled CSV files into a training_lines table."""
-    _deliver(read_csv_records(workspace.spark, folder), save)
+def _import_examples(workspace: Workspace, folder: str, seed: int, models: str | None) -> None:
+    """Add a folder of hand-labelled CSV files to the examples, learn from them all and publish the model."""
+    training.import_and_train(workspace, folder, seed, _store(workspace, models))
 
 
 @_job
@@ -298,8 +303,32 @@ def _sql(workspace: Workspace, statement: str, parameter: _Pairs, save: str | No
 
 @_job
 def _query(workspace: Workspace, query: str, save: str | None) -> None:
-    """Try a ready-made query on the inputs, without changing the output folder."""
-    _deliver(QUERIES[query](workspace.spark, workspace.inputs.folder), save)
+    """Try a ready-made query on the current ledger, bookmarks, catalogue and models, without changing them."""
+    _deliver(QUERIES[query](workspace.spark, workspace.as_inputs()), save)
+
+
+@_job
+def _find(workspace: Workspace, ids: list[str], save: str | None) -> None:
+    """Look up current ledger rows by id. Only their buckets are read."""
+    wanted = workspace.spark.range(1).select(F.explode(F.lit(ids)).alias("id"))
+    _deliver(ledger_audit.find_by_id(workspace.ledger.latest().candidates(wanted).drop("lineage"), wanted), save)
+
+
+@_job
+def _audit(workspace: Workspace, subject: str, save: str | None) -> None:
+    """Show what the jobs have made of each mailbox, form response or review request so far."""
+    _deliver(_AUDITS[subject](workspace), save)
+
+
+@_job
+def _compact(workspace: Workspace) -> None:
+    """Write the ledger whole, into as many buckets as the session has shuffle partitions."""
+    current = workspace.ledger.latest()
+    current.replace(current.rows())
+
+
+def _store(workspace: Workspace, folder: str | None) -> ModelStore:
+    return ModelStore(workspace.spark, folder) if folder else workspace.models
 
 
 def _consumer(workspace: Workspace, topic: str, group: str, backlog: bool) -> tuple[DataFrame, str]:

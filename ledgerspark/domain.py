@@ -34,6 +34,9 @@ ENDPOINT_WRITER = "writer"
 ENDPOINT_MANUAL = "manual_entry"
 ENDPOINT_CORRECTION = "correction"
 
+# Why a form response waits: the catalogue does not have its form yet.
+UNKNOWN_FORM = "unknown_form"
+
 # Kinds of bookmark: a message id, or the id of a change log record.
 MESSAGE_BOOKMARK = "message"
 HISTORY_BOOKMARK = "history"

@@ -4,6 +4,8 @@ A struct cannot tell an absent key from a null one, so objects are read as maps
 are unescaped, other values read as their JSON text, and an explicit null is a key with a null value.
 """
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ _STRICT = {
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SCALAR_VALUE = rf'\s*+:\s*+(?:{_STRING}|[^\s,"{{\[]++)\s*+'
 _MAY_BE_NO_STRING = r'\A(?:[\[{"]|(?:[\d.E-]++|true|false)\z)'
+_MAY_HOLD_NUMBER = r'\A(?:[\[{]|"?-?(?:Infinity"?|\d++(?:\.\d++)?(?:E[+-]?\d++)?)\z)'
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)([\d.eE+-]++)'
 
 
 def parse_object(text: Column, data_type: str) -> Column:
@@ -89,14 +93,34 @@ def _typed_member(text: Column, *path: str) -> Column:
     return value
 
 
-def members_as_written(text: Column) -> Column:
-    """The ``members`` of a valid object, with each number in its own spelling: 35.00, not 35.0."""
-    quoted = F.regexp_replace(text, rf'\G((?:[^"\d-]++|{_STRING})*+)([\d.eE+-]++)', '$1"$2"')
-    # Numbers inside a nested value have been quoted too, so such a value is read from the original.
-    return F.transform_values(
-        let(quoted, members),
-        lambda key, value: F.when(value.startswith("{") | value.startswith("["), members(text)[key]).otherwise(value),
-    )
+def members_as_written(text: Column, except_for: Collection[str] = ()) -> Column:
+    """The ``members`` of an object, with each number in its own spelling: 35.00, not 35.0."""
+    return with_numbers_as_written(text, members, except_for)
+
+
+def with_numbers_as_written(text: Column, read: Callable[[Column], Column], except_for: Collection[str] = ()) -> Column:
+    """``read(text)``, a map of texts taken from JSON, with every number in them spelled as it is there.
+
+    The parser respells numbers and drops digits. So where a value could hold one, the JSON is read again
+    with its numbers turned into marked strings. The keys ``except_for`` are no reason to do so.
+    """
+    # The marks hold a hash of the text, so the text cannot hold them by itself.
+    opening, closing = (F.concat(F.lit(side), F.xxhash64(text).cast("string"), F.lit(side)) for side in "<>")
+    marked = F.regexp_replace(text, _NEXT_NUMBER, F.concat(F.lit('$1"'), opening, F.lit("$2"), closing, F.lit('"')))
+
+    def unmarked(_key: Column, value: Column) -> Column:
+        for mark in F.concat(F.lit('"'), opening), F.concat(closing, F.lit('"')), opening, closing:
+            value = F.replace(value, mark)
+        return value
+
+    def is_doubtful(key: Column, value: Column) -> Column:
+        return ~key.isin(list(except_for)) & value.rlike(_MAY_HOLD_NUMBER)
+
+    def exact(values: Column) -> Column:
+        doubtful = F.size(F.map_filter(values, is_doubtful)) > 0
+        return F.when(doubtful, F.transform_values(let(marked, read), unmarked)).otherwise(values)
+
+    return let(read(text), exact)
 
 
 def to_document(**values: Column) -> Column:

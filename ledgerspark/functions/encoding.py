@@ -17,6 +17,11 @@ _UTF8_SEQUENCE = (
     r"|(?:\xe0[\xa0-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]|\xed[\x80-\x9f])[\x80-\xbf]"
     r"|(?:\xf0[\x90-\xbf]|[\xf1-\xf3][\x80-\xbf]|\xf4[\x80-\x8f])[\x80-\xbf]{2}"
 )
+# The beginnings of such sequences that are longer than one byte.
+_CUT_SEQUENCE = (
+    r"\xe0[\xa0-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]|\xed[\x80-\x9f]"
+    r"|(?:\xf0[\x90-\xbf]|[\xf1-\xf3][\x80-\xbf]|\xf4[\x80-\x8f])[\x80-\xbf]?"
+)
 _LATIN_1 = "ISO-8859-1"
 
 
@@ -67,7 +72,7 @@ def ascii_text(octets: Column) -> Column:
 def text_in_charset(octets: Column, charset: Column) -> Column:
     """Octets read in a lower-case ``charset``, or as ASCII if that is empty or unknown.
 
-    Undecodable bytes become U+FFFD.
+    A cut UTF-8 sequence becomes one U+FFFD, and so does every other undecodable byte.
     """
     # The JVM knows some names only without their punctuation, such as "latin-1".
     spellings = [_in_jvm_charset(octets, name) for name in (charset, F.translate(charset, "-_", ""))]
@@ -81,7 +86,8 @@ def text_in_charset(octets: Column, charset: Column) -> Column:
 
 def _lenient_utf8(octets: Column) -> Column:
     replacement = "\ufffd".encode().decode("latin-1")
-    repaired = F.regexp_replace(octets, rf"\G((?:{_UTF8_SEQUENCE})*+)[\x80-\xff]", "$1" + replacement)
+    undecodable = rf"\G((?:{_UTF8_SEQUENCE})*+)(?:{_CUT_SEQUENCE}|[\x80-\xff])"
+    repaired = F.regexp_replace(octets, undecodable, "$1" + replacement)
     return F.coalesce(utf8_text(F.encode(octets, _LATIN_1)), utf8_text(F.encode(repaired, _LATIN_1)))
 
 

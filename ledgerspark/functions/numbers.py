@@ -27,5 +27,11 @@ def is_finite(amount: Column) -> Column:
 
 
 def cents(amount: Column) -> Column:
-    """Dollars as whole cents, halves away from zero, so that sums are exact; null if not finite."""
-    return F.when(is_finite(amount), F.round(amount * 100).try_cast("bigint"))
+    """Dollars as whole cents, halves away from zero, so that sums are exact.
+
+    The result is a decimal that leaves a sum ten more digits. It is null if the amount is not finite or
+    has more than 28 digits in cents.
+    """
+    rounded = F.round(amount * 100)
+    exact = F.coalesce(rounded.try_cast("bigint").cast("decimal(28,0)"), rounded.try_cast("decimal(28,0)"))
+    return F.when(is_finite(amount), exact)

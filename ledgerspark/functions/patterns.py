@@ -5,6 +5,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A field of a CSV record, and a quoted one that has not been closed yet.
+CSV_OPEN_FIELD = '"(?:[^"]++|"")*+'
+CSV_FIELD = f'(?:{CSV_OPEN_FIELD}"|(?!")[^,]*+)'
+
 _UNCAPTURED_GAP = re.compile(r"(?<!\()\.\*\?")
 _CAPTURED_GAP = re.compile(r"(?:\\s\*)?\(\.[*+]\?\)(?:\\s\*)?")
 _MAY_BE_EMPTY = "(.*?)"

@@ -2,6 +2,7 @@
 
 import string
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from ledgerspark.domain import CATEGORIES
 from ledgerspark.functions.binding import let
 
+# Cuts a description into what a model weighs: ``tokens`` or ``tokens_and_pairs``.
+Features = Callable[[Column], Column]
+
 
 def ascii_lower(text: Column) -> Column:
     """Text with A to Z lower-cased. Unlike ``lower``, this spares each JVM seconds of building Unicode tables."""
@@ -21,6 +25,16 @@ def tokens(description: Column) -> Column:
     return F.regexp_extract_all(cleaned, F.lit(r"\S++"), 0)
 
 
+def tokens_and_pairs(description: Column) -> Column:
+    """A description's tokens, and each two adjacent ones joined by a space, which tells their order."""
+
+    def with_pairs(words: Column) -> Column:
+        pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
+        return F.concat(words, F.array_compact(pairs))
+
+    return let(tokens(description), with_pairs)
+
+
 def merchant(description: Column) -> Column:
     """A description's tokens joined by single spaces; empty if it has none."""
     return F.array_join(tokens(description), " ")

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from ledgerspark.domain import CATEGORIES, CLASSES
 from ledgerspark.functions.binding import compute_once
-from ledgerspark.functions.patterns import first_group
+from ledgerspark.functions.patterns import CSV_FIELD, first_group
 from ledgerspark.functions.text import category_name, class_number
 
 # from_csv repairs an unclosed quote silently, so the record is matched here to be able to refuse it.
-_FIELD = r'("(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_TWO_FIELDS = rf"\A{_FIELD},{_FIELD}\z"
+_TWO_FIELDS = rf"\A({CSV_FIELD}),({CSV_FIELD})\z"
 _DIGITS = tuple(map(str, CLASSES))
 _STATUS = f"""
     CASE WHEN coalesce(csv_text, '') = '' THEN 'blank'

@@ -11,16 +11,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.domain import CLASSES, SOURCE_MAIL
-from ledgerspark.functions.text import category_name
+from ledgerspark.functions.text import Features, category_name, tokens
 from ledgerspark.functions.times import time_literal
 from ledgerspark.ml.vocabulary import token_occurrences
 from ledgerspark.operators.joins import lookup_join
+from ledgerspark.sources.scratch import materialize
 
 WEIGHT_UNIT = 1000
 
 
-def predict(rows: DataFrame, weights: DataFrame, keys: Sequence[str], model: Sequence[str] = ()) -> DataFrame:
-    """Score each row's ``description``; a null one gives nulls.
+def predict(
+    rows: DataFrame,
+    weights: DataFrame,
+    keys: Sequence[str],
+    model: Sequence[str] = (),
+    *,
+    features: Features = tokens,
+    averaged: bool = False,
+) -> DataFrame:
+    """Score each row's ``description`` by its weights, summed or ``averaged``; a null one gives nulls.
 
     ``model`` names the columns, in both tables, that choose among several models. Together with
     ``keys`` they must tell the rows apart. The result has these columns, the nine ``probabilities``,
@@ -29,9 +38,10 @@ def predict(rows: DataFrame, weights: DataFrame, keys: Sequence[str], model: Seq
     by_token = weights.groupBy(*model, "token").agg(
         *[F.expr(f"max(if(class_num = {c}, weight, NULL)) AS weight_{c}") for c in CLASSES]
     )
-    sums = ", ".join(f"coalesce(sum(weight_{c}), 0)" for c in CLASSES)
+    divided = " / count(*)" if averaged else ""
+    sums = ", ".join(f"coalesce(sum(weight_{c}), 0){divided}" for c in CLASSES)
     scored = (
-        lookup_join(token_occurrences(rows, [*keys, *model]), by_token, [*model, "token"], "left")
+        lookup_join(token_occurrences(rows, [*keys, *model], features), by_token, [*model, "token"], "left")
         .groupBy(*keys, *model)
         .agg(F.expr(f"if(bool_or(described), array({sums}), NULL) AS scores"))
         .withColumn("best", F.array_max("scores"))
@@ -47,6 +57,16 @@ def predict(rows: DataFrame, weights: DataFrame, keys: Sequence[str], model: Seq
     )
 
 
+def with_predictions(
+    rows: DataFrame, weights: DataFrame, model: Sequence[str] = (), features: Features = tokens
+) -> DataFrame:
+    """Add the ``predicted`` category to wide rows. Descriptions repeat a lot, so each is scored only once."""
+    keyed = rows.withColumn("_text", F.unhex(F.sha2("description", 256)))
+    distinct = keyed.select("_text", "description", *model).distinct()
+    scored = predict(distinct, weights, ["_text"], model, features=features).select("_text", *model, "predicted")
+    return lookup_join(keyed, materialize(scored), ["_text", *model], "left").select(*rows.columns, "predicted")
+
+
 def newest_version(weights: DataFrame) -> DataFrame:
     """The weights that were published last."""
     return weights.where(F.col("published_at") == weights.agg(F.max("published_at")).scalar())
@@ -70,10 +90,9 @@ def own_or_predicted(category: Column, predicted: Column) -> Column:
 
 def reclassified_rows(ledger: DataFrame, weights: DataFrame) -> DataFrame:
     """The ledger with fresh predictions. They replace a category only where no person chose one."""
-    predictions = predict(ledger.where("description IS NOT NULL"), weights, ["id"]).select("id", "predicted")
     chosen = F.expr(f"if(pipeline_source = '{SOURCE_MAIL}', NULL, category)")
     values = {
         "category_ml": F.coalesce("predicted", "category_ml"),
         "category": F.coalesce(own_or_predicted(chosen, F.col("predicted")), "category"),
     }
-    return ledger.join(predictions, "id", "left").withColumns(values).drop("predicted")
+    return with_predictions(ledger, weights).withColumns(values).drop("predicted")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.text import tokens
+from ledgerspark.functions.text import Features, tokens
 from ledgerspark.operators.joins import lookup_join
 from ledgerspark.operators.ordered import number_rows
 from ledgerspark.schemas import MESSAGE_KEY
@@ -63,7 +63,7 @@ def unknown_token_rate(messages: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def token_occurrences(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def token_occurrences(rows: DataFrame, keys: Sequence[str], features: Features = tokens) -> DataFrame:
     """One row per ``token`` and ``place`` in a description, or one with nulls if it has no token.
 
     ``described`` tells an empty description from a null one.
@@ -71,7 +71,7 @@ def token_occurrences(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(
         *keys,
         F.isnotnull("description").alias("described"),
-        F.posexplode_outer(tokens(F.col("description"))).alias("place", "token"),
+        F.posexplode_outer(features(F.col("description"))).alias("place", "token"),
     )
 
 

@@ -32,13 +32,19 @@ def reading_positions(bookmarks: DataFrame, mailboxes: DataFrame) -> DataFrame:
     return wanted.join(latest_bookmarks(bookmarks), ["mailbox_id", "kind"], "left")
 
 
-def next_message_bookmarks(messages: DataFrame, run_time: datetime) -> DataFrame:
-    """A bookmark on each mailbox's latest message; among equal times, on the one listed last."""
-    marks = (
+def latest_messages(messages: DataFrame) -> DataFrame:
+    """Each mailbox's latest ``message_id`` and its time, ``anchor_at``; among equal times, the one listed last."""
+    return (
         messages.where("received_at IS NOT NULL")
         .groupBy("mailbox_id")
-        .agg(F.expr("max(struct(received_at, list_pos, message_id)).message_id AS mark"))
+        .agg(F.expr("max(struct(received_at, list_pos, message_id)) AS latest"))
+        .selectExpr("mailbox_id", "latest.message_id", "latest.received_at AS anchor_at")
     )
+
+
+def next_message_bookmarks(messages: DataFrame, run_time: datetime) -> DataFrame:
+    """A bookmark on each of the ``latest_messages``."""
+    marks = latest_messages(messages).withColumnRenamed("message_id", "mark")
     return _bookmarks(marks, MESSAGE_BOOKMARK, F.col("mark"), run_time)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.domain import ENDPOINT_CORRECTION, SOURCE_CORRECTION
+from ledgerspark.domain import ENDPOINT_CORRECTION, SOURCE_CORRECTION, UNKNOWN_FORM
 from ledgerspark.functions.binding import compute_once
 from ledgerspark.operators.forms import first_answer, latest_responses, recency
 from ledgerspark.operators.joins import lookup_join
@@ -12,14 +12,20 @@ from ledgerspark.schemas import LINEAGE
 
 # How a review form's first question names its ledger row.
 RECORD_ID = r'Record ID: "(.*?)"'
+_IS_REVIEW = f"watch_endpoint <=> '{ENDPOINT_CORRECTION}'"
 
 
 def review_forms(files: DataFrame) -> DataFrame:
     """The catalogue's review forms with the ``record_id`` that each names, null if it names none."""
+    return _with_record_ids(files.where(_IS_REVIEW)).drop("watch_endpoint")
+
+
+def _with_record_ids(files: DataFrame) -> DataFrame:
     # With (?d), a line feed is the only character that a dot does not match.
-    named = F.regexp_extract(F.expr("get(questions, 0).title"), "(?d)" + RECORD_ID, 1)
-    forms = compute_once(files.where(F.col("watch_endpoint") == ENDPOINT_CORRECTION), named=named)
-    return forms.selectExpr("file_id AS form_id", "mailbox_id", "created_at", "nullif(named, '') AS record_id")
+    named = F.when(F.expr(_IS_REVIEW), F.regexp_extract(F.expr("get(questions, 0).title"), "(?d)" + RECORD_ID, 1))
+    return compute_once(files, named=named).selectExpr(
+        "file_id AS form_id", "mailbox_id", "created_at", "watch_endpoint", "nullif(named, '') AS record_id"
+    )
 
 
 def form_patches(files: DataFrame, responses: DataFrame) -> DataFrame:
@@ -35,7 +41,7 @@ def form_patches(files: DataFrame, responses: DataFrame) -> DataFrame:
 def notified_patches(notifications: DataFrame, patches: DataFrame) -> DataFrame:
     """The ``form_patches`` row of each form that a notification names, with its ``turn`` to act."""
     turns = notifications.groupBy("form_id").agg(F.min(F.struct("arrived_at", "request_id")).alias("turn"))
-    return turns.join(patches, "form_id", "left").fillna({"status": "unknown_form"})
+    return turns.join(patches, "form_id", "left").fillna({"status": UNKNOWN_FORM})
 
 
 def corrections_in_turn(notified: DataFrame) -> DataFrame:
@@ -48,17 +54,22 @@ def corrections_in_turn(notified: DataFrame) -> DataFrame:
 
 
 def read_answers(responses: DataFrame, files: DataFrame) -> DataFrame:
-    """The distinct responses to review forms, with their ``category`` and a ``reason`` if they are unusable."""
-    to_reviews = lookup_join(responses.distinct(), review_forms(files).drop("created_at"), ["form_id"])
-    answered = compute_once(to_reviews, category=first_answer(F.col("answers")))
-    reason = "CASE WHEN category IS NULL THEN 'no_answer' WHEN record_id IS NULL THEN 'no_record_id' END"
+    """Distinct responses with the ``record_id`` and ``category`` that they give, and a ``reason`` if they are unusable.
+
+    A response to a form that is no review form has none of the three.
+    """
+    owned = lookup_join(responses, _with_record_ids(files).drop("created_at"), ["form_id"], "left")
+    answered = compute_once(owned, category=F.when(F.expr(_IS_REVIEW), first_answer(F.col("answers"))))
+    reason = f"""
+        CASE WHEN mailbox_id IS NULL THEN '{UNKNOWN_FORM}' WHEN NOT {_IS_REVIEW} THEN NULL
+             WHEN category IS NULL THEN 'no_answer' WHEN record_id IS NULL THEN 'no_record_id' END"""
     return answered.withColumn("reason", F.expr(reason))
 
 
 def latest_corrections(answers: DataFrame) -> DataFrame:
     """One correction per record: its latest usable answer, with that answer's ``recency``."""
     return (
-        answers.where("reason IS NULL")
+        answers.where("reason IS NULL AND record_id IS NOT NULL")
         .groupBy(F.col("record_id").alias("id"))
         .agg(F.max(F.struct(recency().alias("recency"), "mailbox_id", "category")).alias("latest"))
         .select("id", "latest.*")

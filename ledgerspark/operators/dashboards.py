@@ -1,10 +1,14 @@
-"""Reports over the ledger. Money is summed in whole cents, so no total depends on row order."""
+"""Reports over the ledger. Money is summed in whole cents, so no total depends on row order.
+
+Amounts are typed by hand and may be absurd. A total that does not fit a bigint is reported as null, in
+a row whose ``reason`` says so. It is never cut, and it keeps no other group from being reported.
+"""
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, DecimalType
 
 from ledgerspark.domain import RECEIVED, SPENT
 from ledgerspark.functions.binding import compute_once
@@ -14,10 +18,16 @@ from ledgerspark.functions.times import period_start
 from ledgerspark.schemas import LONG, STRING, struct
 
 TOTALS_KEY = ("mailbox_id", "month_start", "category")
-_MEASURES = ("transactions", "spent_cents", "received_cents")
-MONTHLY_TOTALS = struct(
-    mailbox_id=LONG, month_start=DateType(), category=STRING, **dict.fromkeys(_MEASURES, LONG)
+MONTHLY_SUMS = struct(
+    mailbox_id=LONG,
+    month_start=DateType(),
+    category=STRING,
+    transactions=LONG,
+    spent_cents=DecimalType(38),
+    received_cents=DecimalType(38),
+    oversized=LONG,
 )
+TOO_LARGE = "total_too_large"
 
 # 2**14 registers give a standard error of 0.8% in 16 KB.
 _SKETCH_BITS = 14
@@ -25,43 +35,40 @@ _SKETCH_BITS = 14
 
 def monthly_totals(ledger: DataFrame) -> DataFrame:
     """Each owner's transactions and money spent and received, by month and category."""
-    return _summed(_contributions(ledger))
+    return reported_totals(monthly_sums(ledger))
 
 
-def changed_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
-    """The new values of the ``monthly_totals`` groups that ``ledger.row_changes`` touch.
+def monthly_sums(ledger: DataFrame) -> DataFrame:
+    """The ``monthly_totals`` in a form that can be added to and subtracted from without overflow."""
+    month_start = period_start(F.col("transaction_date"), "month").alias("month_start")
+    groups = _with_flows(ledger).groupBy("mailbox_id", month_start, "category")
+    return groups.agg(F.count("*").alias("transactions"), *_sums("spent_cents", "received_cents"))
 
-    Each row's old contribution goes out and its new one comes in. A group may end with no transactions.
-    """
-    taken_out = _contributions(changes.where("before IS NOT NULL").select("before.*"))
-    negated = taken_out.withColumns({name: F.negative(name) for name in _MEASURES})
-    delta = _summed(_contributions(changes).unionByName(negated))
-    same_group = F.expr(" AND ".join(f"total.{key} <=> delta.{key}" for key in TOTALS_KEY))
-    touched = totals.alias("total").join(delta.alias("delta"), same_group, "left_semi")
-    return _summed(touched.unionByName(delta))
 
+def reported_totals(sums: DataFrame) -> DataFrame:
+    """``monthly_sums`` as ``monthly_totals``."""
+    return _reported(sums, "spent_cents", "received_cents")
 
-def _contributions(ledger: DataFrame) -> DataFrame:
-    return _with_flows(ledger).select(
-        "mailbox_id",
-        period_start(F.col("transaction_date"), "month").alias("month_start"),
-        "category",
-        F.expr("1L AS transactions"),
-        "spent_cents",
-        "received_cents",
+
+def _with_flows(ledger: DataFrame) -> DataFrame:
+    """Add the cents that each row spends and receives, and whether its amount is too large even for a decimal."""
+    counted = F.col("transaction_type").isin(SPENT, RECEIVED) & is_finite(F.col("amount"))
+    return ledger.withColumn("cents", F.when(counted, cents(F.col("amount"))).otherwise(0)).selectExpr(
+        "*",
+        f"if(transaction_type = '{SPENT}', zeroifnull(cents), 0) AS spent_cents",
+        f"if(transaction_type = '{RECEIVED}', zeroifnull(cents), 0) AS received_cents",
+        "int(cents IS NULL) AS oversized",
     )
 
 
-def _summed(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy(*TOTALS_KEY).agg(*[F.sum(name).alias(name) for name in _MEASURES])
+def _sums(*amounts: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in (*amounts, "oversized")]
 
 
-def _with_flows(ledger: DataFrame) -> DataFrame:
-    return ledger.withColumn("cents", F.zeroifnull(cents(F.col("amount")))).selectExpr(
-        "*",
-        f"if(transaction_type = '{SPENT}', cents, 0) AS spent_cents",
-        f"if(transaction_type = '{RECEIVED}', cents, 0) AS received_cents",
-    )
+def _reported(sums: DataFrame, *totals: str) -> DataFrame:
+    fitted = sums.withColumns({name: F.expr(f"if(oversized = 0, try_cast({name} AS bigint), NULL)") for name in totals})
+    lacking = " OR ".join(f"{name} IS NULL" for name in totals)
+    return fitted.drop("oversized").withColumn("reason", F.when(F.expr(lacking), TOO_LARGE))
 
 
 def agreement_by_month(ledger: DataFrame) -> DataFrame:
@@ -87,16 +94,23 @@ def cash_flow(ledger: DataFrame) -> DataFrame:
     days = (
         _with_flows(ledger.where(counted & F.isnotnull("transaction_date")))
         .groupBy("mailbox_id", F.expr("date(transaction_date) AS flow_date"))
-        .agg(F.expr("sum(received_cents - spent_cents) AS net_cents"), F.expr("sum(spent_cents) AS spent"))
+        .agg(*_sums("spent_cents", "received_cents"))
+        .withColumns({"net_cents": F.expr("received_cents - spent_cents"), "day_number": F.unix_date("flow_date")})
     )
     by_day = Window.partitionBy("mailbox_id").orderBy("day_number")
-    return days.withColumn("day_number", F.unix_date("flow_date")).select(
+
+    def over(window: WindowSpec, name: str) -> Column:
+        return F.when(F.sum("oversized").over(window) == 0, F.sum(name).over(window))
+
+    running = days.select(
         "mailbox_id",
         "flow_date",
         "net_cents",
-        F.sum("net_cents").over(by_day).alias("balance_cents"),
-        F.sum("spent").over(by_day.rangeBetween(-29, 0)).alias("spent_30d_cents"),
+        over(by_day, "net_cents").alias("balance_cents"),
+        over(by_day.rangeBetween(-29, 0), "spent_cents").alias("spent_30d_cents"),
+        "oversized",
     )
+    return _reported(running, "net_cents", "balance_cents", "spent_30d_cents")
 
 
 def top_merchants(ledger: DataFrame, places: int = 5) -> DataFrame:
@@ -105,28 +119,32 @@ def top_merchants(ledger: DataFrame, places: int = 5) -> DataFrame:
     Spark applies the limit inside each task before the window's shuffle, so an owner with very
     many merchants sends only ``places`` rows per task.
     """
-    ranking = Window.partitionBy("mailbox_id").orderBy(F.desc("spent_cents"), "merchant")
+    beyond_decimals = F.expr("sum(amount * oversized) AS beyond")
+    ranking = Window.partitionBy("mailbox_id").orderBy(F.desc("beyond"), F.desc("spent_cents"), "merchant")
     return (
-        _with_merchant(_purchases(ledger))
+        _with_flows(_with_merchant(_purchases(ledger)))
         .groupBy("mailbox_id", "merchant")
-        .agg(F.count("*").alias("transactions"), F.sum(cents(F.col("amount"))).alias("spent_cents"))
+        .agg(F.count("*").alias("transactions"), *_sums("spent_cents"), beyond_decimals)
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
-        .select("mailbox_id", "place", "merchant", "transactions", "spent_cents")
+        .select("mailbox_id", "place", "merchant", "transactions", "spent_cents", "oversized")
+        .transform(_reported, "spent_cents")
     )
 
 
 def recipient_totals(transfers: DataFrame) -> DataFrame:
     """Each owner's extracted transfers by recipient, a field that the ledger does not keep."""
     return (
-        transfers.where("recipient IS NOT NULL")
+        _with_flows(transfers.where("recipient IS NOT NULL").withColumn("transaction_type", F.lit(SPENT)))
+        .withColumnRenamed("spent_cents", "sent_cents")
         .groupBy("mailbox_id", "recipient")
         .agg(
             F.expr("count(*) AS transfers"),
-            F.sum(cents(F.col("amount"))).alias("sent_cents"),
+            *_sums("sent_cents"),
             F.expr("date(min(transaction_date)) AS first_date"),
             F.expr("date(max(transaction_date)) AS last_date"),
         )
+        .transform(_reported, "sent_cents")
     )
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.documents import members
+from ledgerspark.functions.documents import members, with_numbers_as_written
 from ledgerspark.functions.text import in_reverse_order
 from ledgerspark.functions.times import time_literal
 
@@ -27,6 +27,10 @@ def recency() -> Column:
 
 def answer_values(answers: Column) -> Column:
     """A response's JSON as a map from each question, in the order written, to its first text value."""
+    return with_numbers_as_written(answers, _parsed_values)
+
+
+def _parsed_values(answers: Column) -> Column:
     typed = F.transform_values(members(answers, "variant"), lambda _, one: F.try_variant_get(one, _VALUE, "string"))
     # A variant cannot hold a key twice, so the rare answer that does is read from its text.
     from_text = F.transform_values(members(answers), lambda _, one: F.get_json_object(one, _VALUE))

@@ -6,24 +6,25 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.binding import compute_once
 from ledgerspark.functions.text import uuid5
 from ledgerspark.operators.extraction import IS_REJECT, IS_TRANSACTION, OTHER, parse_mail
-from ledgerspark.operators.joins import fits_broadcast, lookup_join
+from ledgerspark.operators.joins import lookup_join, may_match
 from ledgerspark.operators.ledger import absent_rows
-from ledgerspark.operators.mail import HAS_WANTED_LABELS, from_cursor, received_at
+from ledgerspark.operators.mail import HAS_WANTED_LABELS, from_cursor, listing, received_at
+from ledgerspark.sources.inputs import dealt_out
 from ledgerspark.sources.scratch import materialize
 
 
 def pending_mail(mail: DataFrame, cursors: DataFrame) -> DataFrame:
     """Each mailbox's labelled mail from its bookmark on, parsed, each message once.
 
-    This shuffles no raw mail. While the ``mail.reading_cursors`` fit a broadcast, they come to the
-    mail and only pending messages are parsed. They grow with the owners, though; beyond that size
-    all mail is parsed in place, and its narrow rows go to meet them.
+    The pending messages are found in the narrow listing. All other raw mail is dropped right at the
+    scan, so it is neither shuffled nor decoded, however many owners and however much old mail there are.
     """
-    timed, cursors = compute_once(mail, received_at=received_at()), materialize(cursors)
-    if fits_broadcast(cursors):
-        pending = from_cursor(timed, F.broadcast(cursors))
-        return parse_mail(pending, keep=["list_pos", "received_at", "anchor_at"]).distinct()
-    return from_cursor(parse_mail(timed, keep=["list_pos", "received_at", "label_ids"]).distinct(), cursors)
+    pending = materialize(from_cursor(listing(mail), cursors).drop("mailbox_id"))
+    raw = mail.where(may_match(pending.select("message_id"))).selectExpr(
+        "message_id", "mailbox_id", "raw_mime", "struct(payload.headers) AS payload"
+    )
+    wanted = lookup_join(dealt_out(raw, like=mail), pending, ["message_id"])
+    return parse_mail(wanted, keep=["list_pos", "received_at", "anchor_at"]).distinct()
 
 
 def health(pending: DataFrame, mailboxes: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
 """Joins in which one key may hold a large share of the rows, and a lookup may be of any size."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 32
-MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_LISTED_KEYS = 256
+# A Bloom filter has one 64-bit word for every two keys, up to 16 MB.
+MAX_FILTER_WORDS = 2**21
 _SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
@@ -41,12 +45,36 @@ def distinct_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     return rows.dropDuplicates(list(keys)).join(wanted, list(keys), "left_semi")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the session allows broadcasts and ``rows``, measured as JSON, are small enough for one.
+def may_match(wanted: DataFrame) -> Column:
+    """A filter that passes every row whose keys are among ``wanted``, and few others.
 
-    This runs a job, so it is meant for materialized rows.
+    Ahead of a join, it keeps a large table out of the shuffle without broadcasting ``wanted``. A few keys
+    become constants, by which Parquet skips pages. More become a range and a Bloom filter of bounded size,
+    which passes more other rows once there are many millions. ``wanted`` has only the key columns, with
+    the table's types. It is read twice, so it should be materialized.
     """
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return size <= MAX_BROADCAST_BYTES
+    keys = wanted.columns
+    count, *ranges = wanted.agg(F.count("*"), *[F.array(F.min(key), F.max(key)) for key in keys]).first()
+    if not count:
+        return F.lit(False)
+    if count <= MAX_LISTED_KEYS:
+        tests = [F.col(key).isin(list(set(values))) for key, values in zip(keys, zip(*wanted.collect()))]
+        by_hash = F.lit(True)
+    else:
+        tests = [F.col(key).between(*bounds) for key, bounds in zip(keys, ranges)]
+        by_hash = _in_bloom_filter(wanted, min(count // 2, MAX_FILTER_WORDS))
+    return reduce(operator.and_, [test | F.isnull(key) for key, test in zip(keys, tests)]) & by_hash
+
+
+def _in_bloom_filter(wanted: DataFrame, words: int) -> Column:
+    hashed = f"xxhash64('filter', {', '.join(wanted.columns)})"
+    word = F.expr(f"int(shiftrightunsigned({hashed}, 24) % {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12, 18)))
+    table = (
+        wanted.select(word.alias("word"), bits.alias("bits"))
+        .union(wanted.sparkSession.range(words, numPartitions=1).selectExpr("int(id)", "0L"))
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .selectExpr("sort_array(collect_list(struct(word, bits))).bits")
+    )
+    return F.get(table.scalar(), word).bitwiseAND(bits) == bits

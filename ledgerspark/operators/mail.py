@@ -12,7 +12,8 @@ from ledgerspark.functions import mime
 from ledgerspark.functions.encoding import as_octets, from_base64url, utf8_text
 from ledgerspark.functions.times import epoch_seconds, parse_received_header
 from ledgerspark.operators.bookmarks import latest_marks
-from ledgerspark.operators.joins import distinct_matches, lookup_join
+from ledgerspark.operators.joins import distinct_matches, lookup_join, may_match
+from ledgerspark.sources.scratch import materialize
 
 MAIL_KEY = ("mailbox_id", "message_id")
 HAS_WANTED_LABELS = "size(array_except(wanted_labels, coalesce(label_ids, array()))) = 0"
@@ -69,15 +70,29 @@ def with_watched_labels(messages: DataFrame, mailboxes: DataFrame) -> DataFrame:
     return joined.where(HAS_WANTED_LABELS).drop("wanted_labels")
 
 
-def reading_cursors(mail: DataFrame, mailboxes: DataFrame, bookmarks: DataFrame) -> DataFrame:
+def reading_cursors(
+    mail: DataFrame, mailboxes: DataFrame, bookmarks: DataFrame, known: DataFrame | None = None
+) -> DataFrame:
     """For each mailbox its ``wanted_labels`` and ``anchor_at``: when its bookmarked message arrived.
 
-    ``anchor_at`` is null without a bookmark, or if that message is gone or has no time.
+    Only the messages whose times are not ``known`` (``schemas.ANCHORS``) are searched for in the mail.
+    ``anchor_at`` is null without a bookmark, or if such a message is gone or has no time.
     """
     marks = latest_marks(bookmarks, MESSAGE_BOOKMARK).withColumnRenamed("mark", "message_id")
     times = mail.select(*MAIL_KEY, received_at().alias("anchor_at"))
-    anchors = distinct_matches(times, marks, MAIL_KEY).drop("message_id")
-    return _wanted_labels(mailboxes).join(anchors, "mailbox_id", "left")
+    if known is None:
+        anchors = distinct_matches(times, marks, MAIL_KEY)
+    else:
+        marks = materialize(marks.join(known, list(MAIL_KEY), "left"))
+        unknown = marks.where("anchor_at IS NULL").drop("anchor_at")
+        found = distinct_matches(times.where(may_match(unknown)), unknown, MAIL_KEY)
+        anchors = marks.where("anchor_at IS NOT NULL").unionByName(found)
+    return _wanted_labels(mailboxes).join(anchors.drop("message_id"), "mailbox_id", "left")
+
+
+def listing(mail: DataFrame) -> DataFrame:
+    """Each message's place, labels and time of receipt. No message body is touched."""
+    return mail.select(*MAIL_KEY, "list_pos", "label_ids", received_at().alias("received_at")).distinct()
 
 
 def from_cursor(messages: DataFrame, cursors: DataFrame) -> DataFrame:
@@ -92,9 +107,8 @@ def from_cursor(messages: DataFrame, cursors: DataFrame) -> DataFrame:
 
 
 def since_bookmark(mail: DataFrame, mailboxes: DataFrame, bookmarks: DataFrame) -> DataFrame:
-    """The listing of the mail that the next ingest run reads. No message body is touched."""
-    listing = mail.select(*MAIL_KEY, "list_pos", "label_ids", received_at().alias("received_at"))
-    return from_cursor(listing.distinct(), reading_cursors(mail, mailboxes, bookmarks))
+    """The listing of the mail that the next ingest run reads."""
+    return from_cursor(listing(mail), reading_cursors(mail, mailboxes, bookmarks))
 
 
 def _wanted_labels(mailboxes: DataFrame) -> DataFrame:

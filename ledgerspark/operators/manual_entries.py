@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.domain import ENDPOINT_MANUAL, ENTRY_QUESTIONS, SOURCE_MANUAL
+from ledgerspark.domain import ENDPOINT_MANUAL, ENTRY_QUESTIONS, SOURCE_MANUAL, UNKNOWN_FORM
 from ledgerspark.functions.binding import compute_once
 from ledgerspark.functions.numbers import parse_plain_amount
 from ledgerspark.functions.text import uuid5
@@ -13,7 +13,6 @@ from ledgerspark.functions.times import parse_instant, parse_record_time, time_l
 from ledgerspark.operators.forms import answer_values, recency
 from ledgerspark.operators.joins import lookup_join
 from ledgerspark.operators.ordered import Running, Timeline
-from ledgerspark.schemas import FORM_RESPONSES
 
 OF_ENTRY_FORM = f"watch_endpoint = '{ENDPOINT_MANUAL}'"
 _INCOMPLETE = " OR ".join(f"{name} IS NULL" for name in ENTRY_QUESTIONS)
@@ -55,7 +54,7 @@ def with_forms(responses: DataFrame, files: DataFrame) -> DataFrame:
 
 def read_entries(responses: DataFrame) -> DataFrame:
     """Add the five answers to responses ``with_forms``, and a ``reason`` if they make no entry."""
-    reason = f"CASE WHEN mailbox_id IS NULL THEN 'unknown_form' WHEN {_INCOMPLETE} THEN 'incomplete' END"
+    reason = f"CASE WHEN mailbox_id IS NULL THEN '{UNKNOWN_FORM}' WHEN {_INCOMPLETE} THEN 'incomplete' END"
     return _with_answers(responses).withColumn("reason", F.expr(reason))
 
 
@@ -75,11 +74,6 @@ def entry_transactions(entries: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def unusable_responses(checked: DataFrame) -> DataFrame:
-    """The responses that have a ``reason`` against them."""
-    return checked.where("reason IS NOT NULL").select(*FORM_RESPONSES.names, "reason")
-
-
 def audit(picks: DataFrame, files: DataFrame, responses: DataFrame) -> DataFrame:
     """For each response to an entry form: whether it reaches the ledger, and if not, why."""
     answered = _with_answers(responses).select("response_id", "form_id", *ENTRY_QUESTIONS).distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.binding import compute_once
-from ledgerspark.functions.documents import members, number_member, string_member, to_document
+from ledgerspark.functions.documents import members_as_written, number_member, string_member, to_document
 from ledgerspark.functions.numbers import is_finite, parse_plain_amount
 from ledgerspark.functions.times import format_time, parse_record_time
 from ledgerspark.schemas import DOUBLE, RECORD_KEYS, TIME, TOPIC, VALUE_KEYS
@@ -94,7 +94,12 @@ def encode_records(rows: DataFrame, produced_at: Column, keep: Collection[str] =
     )
 
 
+def record_members(doc: Column) -> Column:
+    """A record's values as text. A number in a text key keeps its spelling; the amount is read as a number anyway."""
+    return members_as_written(doc, except_for=["amount"])
+
+
 def _with_members(messages: DataFrame) -> DataFrame:
     doc, parsed = F.col("doc"), F.col("members")
     record_id = F.when(parsed["id"] != "", string_member(doc, parsed, "id"))
-    return compute_once(compute_once(messages, members=members(doc)), id=record_id)
+    return compute_once(compute_once(messages, members=record_members(doc)), id=record_id)

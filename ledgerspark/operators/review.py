@@ -16,6 +16,8 @@ from ledgerspark.functions.times import time_literal
 from ledgerspark.operators.joins import lookup_join
 from ledgerspark.schemas import RECORD_KEYS
 
+DEFAULT_LINK = "https://forms.example/d/{id}/viewform?edit_requested=true"
+
 # The wording that owners see. Braces stand for the values of the record that inserted the row.
 SUBJECT = 'Categorize "{description}" Transaction'
 QUESTION = (

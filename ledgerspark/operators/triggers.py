@@ -71,8 +71,8 @@ def match_triggers(events: DataFrame, span: timedelta) -> DataFrame:
     )
 
 
-def earlier_events_to_rematch(earlier: DataFrame, new: DataFrame, span: timedelta) -> DataFrame:
-    """The earlier messages whose match the ``new`` events may change, and the earlier triggers needed.
+def events_to_rematch(events: DataFrame, new: DataFrame, span: timedelta) -> DataFrame:
+    """Of all ``events``, the messages whose match the ``new`` ones among them may change, and the triggers needed.
 
     Time is cut into periods just longer than the span. A new event concerns the messages of its own
     period and the one before, and these need the triggers of one period more.
@@ -87,5 +87,5 @@ def earlier_events_to_rematch(earlier: DataFrame, new: DataFrame, span: timedelt
     )
     # As constants, these bounds reach the Parquet reader, which skips the batches of other times.
     since, until = new.agg(F.min("second") - 2 * length, F.max("second") + 2 * length).first()
-    recent = earlier.where(F.col("second").between(since, until)).withColumn("period", period)
+    recent = events.where(F.col("second").between(since, until)).withColumn("period", period)
     return lookup_join(recent, touched, ["id", "period"]).where(f"rematch OR NOT {_IS_MESSAGE}").select(EVENTS.names)

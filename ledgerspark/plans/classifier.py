@@ -3,27 +3,24 @@
 from bisect import bisect_right
 from collections.abc import Callable
 from datetime import datetime
-from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.documents import with_members
+from ledgerspark.functions.text import tokens_and_pairs
 from ledgerspark.functions.times import time_literal
 from ledgerspark.ml import scoring
-from ledgerspark.ml.neural.model import TrainedNetwork
 from ledgerspark.operators.records import IS_VALID, invalid_messages
 from ledgerspark.operators.triggers import trigger_messages
 from ledgerspark.plans.concurrency import run_together
-from ledgerspark.plans.neural import NETWORKS
 from ledgerspark.schemas import MESSAGE_KEY
-from ledgerspark.sources.scratch import materialize, scratch_scope
+from ledgerspark.sources.scratch import scratch_scope
 from ledgerspark.sources.workspace import CLASSIFIED, TRIGGERS, Workspace
 
-# Takes distinct valid messages of ``records.read_descriptions``. Returns the columns below for each,
+# Takes distinct valid messages of ``records.read_descriptions``. Returns each of them
 # with its ``category_ml`` and the ``model_published_at`` of the version that predicted it.
 Predictor = Callable[[Workspace, DataFrame], DataFrame]
-_PASSED_ON = (*MESSAGE_KEY, "produced_at", "mailbox_id", "id")
 
 
 def by_newest_weights(workspace: Workspace, messages: DataFrame) -> DataFrame:
@@ -39,24 +36,12 @@ def by_weights_in_force(workspace: Workspace, messages: DataFrame) -> DataFrame:
     return _by_weights(workspace, messages, versions[first_needed:])
 
 
-def by_network(name: str) -> Predictor:
-    """The ``Predictor`` that uses the newest version of one of the ``neural.NETWORKS``."""
-
-    def predict(workspace: Workspace, messages: DataFrame) -> DataFrame:
-        versions = workspace.networks(name)
-        newest = versions.newest()
-        predictions = _loaded(workspace.spark, versions.paths()[newest], name).predict(messages, _PASSED_ON)
-        return predictions.select(
-            *_PASSED_ON, time_literal(newest).alias("model_published_at"), F.col("predicted").alias("category_ml")
-        )
-
-    return predict
-
-
-@lru_cache(maxsize=len(NETWORKS))
-def _loaded(spark: SparkSession, path: str, name: str) -> TrainedNetwork:
-    """A published version never changes, so it is loaded only once."""
-    return TrainedNetwork.load(spark, path, NETWORKS[name])
+def by_newest_pairs(workspace: Workspace, messages: DataFrame) -> DataFrame:
+    """The ``Predictor`` that uses the newest model of tokens and adjacent pairs, which sees word order."""
+    newest = workspace.pair_models.newest()
+    predicted = scoring.with_predictions(messages, workspace.pair_models.weights(newest), features=tokens_and_pairs)
+    dated = predicted.withColumn("model_published_at", time_literal(newest))
+    return dated.withColumnRenamed("predicted", "category_ml")
 
 
 def _versions(workspace: Workspace) -> list[datetime]:
@@ -68,8 +53,8 @@ def _versions(workspace: Workspace) -> list[datetime]:
 
 def _by_weights(workspace: Workspace, messages: DataFrame, versions: list[datetime]) -> DataFrame:
     dated = messages.withColumn("published_at", scoring.version_in_force(versions, F.col("produced_at")))
-    predictions = scoring.predict(dated, workspace.published_weights(versions[0]), _PASSED_ON, ["published_at"])
-    return predictions.selectExpr(*_PASSED_ON, "published_at AS model_published_at", "predicted AS category_ml")
+    predicted = scoring.with_predictions(dated, workspace.published_weights(versions[0]), ["published_at"])
+    return predicted.withColumnsRenamed({"published_at": "model_published_at", "predicted": "category_ml"})
 
 
 def classify_messages(
@@ -80,10 +65,10 @@ def classify_messages(
     The versions are looked up anew for each batch, so a version is used as soon as it is published.
     """
     with scratch_scope(workspace.spark):
-        predicted = materialize(predictor(workspace, messages.where(IS_VALID)))
+        predicted = predictor(workspace, messages.where(IS_VALID))
         prediction = F.col("category_ml")
         category = scoring.own_or_predicted(F.col("category"), prediction)
-        records = predicted.join(messages.select(*MESSAGE_KEY, "doc", "category"), list(MESSAGE_KEY)).select(
+        records = predicted.select(
             *MESSAGE_KEY,
             "produced_at",
             "mailbox_id",
@@ -99,11 +84,12 @@ def classify_messages(
         run_together(
             workspace.spark,
             publish,
-            lambda: workspace.quarantine("classifier").append(invalid_messages(messages), batch),
+            lambda: workspace.quarantine("classifier").append_new(invalid_messages(messages)),
         )
 
 
 def reclassify_ledger(workspace: Workspace) -> None:
     """Backfill the ledger with the newest model's predictions, keeping what people chose."""
     ledger, weights = workspace.ledger.latest(), workspace.published_weights(_versions(workspace)[-1])
-    ledger.replace(scoring.reclassified_rows(ledger.rows(), weights))
+    with scratch_scope(workspace.spark):
+        ledger.replace(scoring.reclassified_rows(ledger.rows(), weights))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.domain import ENDPOINT_CORRECTION, ENDPOINT_MANUAL
+from ledgerspark.domain import ENDPOINT_CORRECTION, ENDPOINT_MANUAL, UNKNOWN_FORM
 from ledgerspark.functions.times import time_literal
 from ledgerspark.operators import corrections, manual_entries
 from ledgerspark.operators.envelopes import bad_envelopes, decode_envelopes
@@ -14,6 +14,7 @@ from ledgerspark.operators.records import encode_records
 from ledgerspark.plans.concurrency import run_together
 from ledgerspark.schemas import RETIRED_FORMS
 from ledgerspark.sources.scratch import materialize, scratch_scope
+from ledgerspark.sources.tables import DELETED, KeyedTable, TableVersion
 from ledgerspark.sources.workspace import TRANSACTIONS, Workspace
 
 
@@ -23,34 +24,61 @@ def check_envelopes(workspace: Workspace, endpoint: str | None = None) -> DataFr
     if endpoint:
         envelopes = envelopes.where(F.col("endpoint") == endpoint)
     decoded = materialize(decode_envelopes(envelopes).withColumn("body", F.expr("if(status = 'ok', NULL, body)")))
-    workspace.quarantine("envelopes").append_new(bad_envelopes(decoded), ["request_id"])
+    workspace.quarantine("envelopes").append_new(bad_envelopes(decoded))
     return decoded
 
 
-def publish_manual_entries(workspace: Workspace, run_time: datetime) -> None:
+def add_to_catalogue(workspace: Workspace, files: DataFrame) -> None:
+    """Store those of some files that the catalogue lacks. A form that was retired stays out."""
+    workspace.catalogue.append_new(workspace.unretired(files))
+
+
+def current_catalogue(workspace: Workspace) -> TableVersion:
+    """The catalogue, with the files that have arrived among the inputs since it was first stored."""
+    if workspace.catalogue.latest().number:
+        add_to_catalogue(workspace, workspace.inputs.read("drive_files"))
+    return workspace.catalogue.latest()
+
+
+def publish_manual_entries(workspace: Workspace, run_time: datetime, produced_at: datetime | None = None) -> None:
     """Publish, as a transaction, the response that was its form's latest at each notification.
 
-    No entry is published twice, as that would undo a correction made to it in between.
+    A response whose form has not arrived yet is set aside, and published by the first run that has the form.
     """
     with scratch_scope(workspace.spark):
         notifications = check_envelopes(workspace, ENDPOINT_MANUAL).where("status = 'ok'")
         responses = workspace.inputs.read("form_responses")
         picks = manual_entries.picked_responses(notifications, responses)
         picked = distinct_matches(responses, picks, ["response_id"])
-        owned = manual_entries.with_forms(picked, workspace.catalogue.read())
+        owned = manual_entries.with_forms(picked, current_catalogue(workspace).rows())
         entries = materialize(manual_entries.read_entries(owned))
-        unusable = manual_entries.unusable_responses(entries)
         run_together(
             workspace.spark,
-            lambda: workspace.topic(TRANSACTIONS).publish_new(entry_messages(entries, run_time), "manual"),
-            lambda: workspace.quarantine("entry_responses").append_new(unusable, ["response_id"]),
+            lambda: publish_entries(workspace, entries, run_time, produced_at),
+            lambda: settle_responses(workspace.quarantine("entry_responses"), entries),
         )
 
 
-def entry_messages(entries: DataFrame, run_time: datetime) -> DataFrame:
-    """The usable entries as topic messages, each with the id of its response beside it."""
+def publish_entries(
+    workspace: Workspace, entries: DataFrame, run_time: datetime, produced_at: datetime | None = None
+) -> None:
+    """Publish the usable entries, each with the id of its response beside it.
+
+    No entry is published twice, by whichever job, as that would undo a correction made to it in between.
+    """
     transactions = manual_entries.entry_transactions(entries, run_time)
-    return encode_records(transactions, time_literal(run_time), keep=["response_id"])
+    records = encode_records(transactions, time_literal(produced_at or run_time), keep=["response_id"])
+    workspace.topic(TRANSACTIONS).publish_new(records, "manual")
+
+
+def settle_responses(quarantine: KeyedTable, checked: DataFrame) -> None:
+    """Set aside the responses that have a ``reason``, and release those that no longer wait for their form."""
+    stored = quarantine.latest()
+    earlier = stored.candidates(checked).selectExpr("response_id", "reason AS earlier")
+    changed = checked.join(earlier, "response_id", "left").where(
+        f"reason IS DISTINCT FROM earlier AND (reason IS NOT NULL OR earlier = '{UNKNOWN_FORM}')"
+    )
+    stored.merge(changed.withColumn(DELETED, F.isnull("reason")))
 
 
 def apply_corrections(workspace: Workspace) -> None:
@@ -60,18 +88,17 @@ def apply_corrections(workspace: Workspace) -> None:
     """
     with scratch_scope(workspace.spark):
         notifications = check_envelopes(workspace, ENDPOINT_CORRECTION).where("status = 'ok'")
-        ledger, catalogue = workspace.ledger.latest(), workspace.catalogue.latest()
+        ledger, catalogue = workspace.ledger.latest(), current_catalogue(workspace)
         patches = corrections.form_patches(catalogue.rows(), workspace.inputs.read("form_responses"))
         notified = materialize(corrections.notified_patches(notifications, patches))
-        changes = materialize(corrections.corrected_rows(ledger.rows(), corrections.corrections_in_turn(notified)))
         acting, retired = notified.where("status = 'ok'").select(RETIRED_FORMS.names), workspace.retired_forms
-        unusable = notified.where("status != 'ok'").join(retired.read(), "form_id", "left_anti")
+        named = ledger.candidates(acting.selectExpr("record_id AS id"))
+        changes = materialize(corrections.corrected_rows(named, corrections.corrections_in_turn(notified)))
+        unusable = retired.latest().absent(notified.where("status != 'ok'"))
         run_together(
             workspace.spark,
             lambda: ledger.merge(changes),
-            lambda: retired.append_new(acting, ["form_id"]),
-            lambda: workspace.quarantine("review_forms").append_new(
-                unusable.select("form_id", "record_id", "response_id", "status"), ["form_id", "status"]
-            ),
+            lambda: retired.append_new(acting),
+            lambda: workspace.quarantine("review_forms").append_new(unusable),
         )
         catalogue.delete(acting.selectExpr("form_id AS file_id"))

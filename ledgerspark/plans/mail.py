@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerspark.domain import BANK_LABEL
 from ledgerspark.functions.times import time_literal
 from ledgerspark.operators import extraction, history
-from ledgerspark.operators.bookmarks import next_history_bookmarks, next_message_bookmarks
+from ledgerspark.operators.bookmarks import latest_messages, next_history_bookmarks, next_message_bookmarks
 from ledgerspark.operators.ingest import pending_mail
 from ledgerspark.operators.ledger import absent_rows
 from ledgerspark.operators.mail import reading_cursors
@@ -20,28 +20,35 @@ from ledgerspark.sources.scratch import materialize, scratch_scope
 from ledgerspark.sources.workspace import TRANSACTIONS, Workspace
 
 
-def ingest_mail(workspace: Workspace, run_time: datetime) -> None:
+def ingest_mail(workspace: Workspace, run_time: datetime, produced_at: datetime | None = None) -> None:
     """Publish the transactions in each mailbox's mail since its bookmark, then advance the bookmark.
 
     ``run_time`` names the run. Started again with the same time, it publishes only the records that
-    the earlier attempt did not, which includes those of mail that has arrived in between.
+    the earlier attempt did not, which includes those of mail that has arrived in between. It is also
+    their place in topic order, unless ``produced_at`` gives another.
     """
-    inputs = workspace.inputs
-    cursors = reading_cursors(inputs.read("mail_messages"), inputs.read("mailboxes"), workspace.bookmarks.read())
     with scratch_scope(workspace.spark):
-        pending = materialize(pending_mail(inputs.raw_mail(), cursors))
-        records = encode_records(extraction.transactions(pending, run_time), time_literal(run_time))
+        pending = materialize(pending_mail(workspace.inputs.read("mail_messages"), cursors(workspace)))
+        records = encode_records(extraction.transactions(pending, run_time), time_literal(produced_at or run_time))
         run_together(
             workspace.spark,
             lambda: workspace.topic(TRANSACTIONS).publish_new(records, f"mail-{run_time:%Y%m%dT%H%M%S}"),
             lambda: quarantine_rejects(workspace, pending),
+            lambda: workspace.anchors.latest().merge(latest_messages(pending)),
         )
         advance_message_bookmarks(workspace, pending, run_time)
 
 
+def cursors(workspace: Workspace) -> DataFrame:
+    """Where the next ingest run starts in each mailbox."""
+    anchors = workspace.anchors.latest()
+    mail, mailboxes = workspace.inputs.read("mail_messages"), workspace.inputs.read("mailboxes")
+    return reading_cursors(mail, mailboxes, workspace.bookmarks.read(), anchors.rows() if anchors.number else None)
+
+
 def advance_message_bookmarks(workspace: Workspace, messages: DataFrame, run_time: datetime) -> None:
     """Bookmark the latest of each mailbox's ``messages``, whether or not it held a transaction."""
-    workspace.bookmarks.append_new(next_message_bookmarks(messages, run_time), ["id"])
+    workspace.bookmarks.append_new(next_message_bookmarks(messages, run_time))
 
 
 def save_mail_to_ledger(workspace: Workspace, run_time: datetime) -> None:
@@ -56,7 +63,7 @@ def save_mail_to_ledger(workspace: Workspace, run_time: datetime) -> None:
 
 def quarantine_rejects(workspace: Workspace, parsed: DataFrame) -> None:
     """Set aside the rejects among distinct parsed mail, once however often they are read."""
-    workspace.quarantine("mail").append_new(extraction.rejects(parsed), ["message_id"])
+    workspace.quarantine("mail").append_new(extraction.rejects(parsed))
 
 
 def fetch_added_mail(
@@ -82,19 +89,20 @@ def advance_history_bookmarks(workspace: Workspace, pages: DataFrame, run_time:
     """Move each mailbox's start point to the newest record in these pages of its log, never backwards."""
     bookmarks = workspace.bookmarks
     unread = history.from_start(history.change_records(pages), history.start_points(bookmarks.read()))
-    bookmarks.append_new(next_history_bookmarks(unread, run_time), ["id"])
+    bookmarks.append_new(next_history_bookmarks(unread, run_time))
 
 
 def load_mail_export(workspace: Workspace, folder: str) -> DataFrame:
     """Add the messages in a folder of JSON lines to the stored mail table, and return that table."""
-    stored = workspace.log("mail_messages", MAIL_MESSAGES)
+    stored = workspace.table("mail_messages", MAIL_MESSAGES, ["message_id"])
     with scratch_scope(workspace.spark):
         lines = read_mail_export(workspace.spark, folder)
-        lines = materialize(lines.selectExpr("mail", "if(mail IS NULL, struct(file, line), NULL) AS broken").distinct())
-        broken = lines.where("broken IS NOT NULL").select("broken.*")
+        lines = materialize(lines.selectExpr("mail", "if(mail IS NULL, struct(file, line), NULL) AS broken"))
+        broken = lines.where("broken IS NOT NULL").select("broken.*").distinct()
+        whole = lines.where("broken IS NULL").select("mail.*").dropDuplicates(["message_id"])
         run_together(
             workspace.spark,
-            lambda: stored.append_new(lines.where("broken IS NULL").select("mail.*"), ["message_id"]),
-            lambda: workspace.quarantine("mail_export").append_new(broken, ["file", "line"]),
+            lambda: stored.append_new(whole),
+            lambda: workspace.quarantine("mail_export").append_new(broken),
         )
     return stored.read()

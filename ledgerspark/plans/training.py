@@ -6,16 +6,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.domain import CATEGORIES
+from ledgerspark.functions.text import tokens_and_pairs, uuid5
 from ledgerspark.ml import evaluation, examples, splits, training
 from ledgerspark.ml.vocabulary import build_vocabulary
 from ledgerspark.plans.concurrency import run_together
+from ledgerspark.plans.sums import keep_sums, name_of
+from ledgerspark.sources.files import read_csv_records
 from ledgerspark.sources.models import ModelStore
-from ledgerspark.sources.scratch import materialize
+from ledgerspark.sources.scratch import materialize, scratch_scope
 from ledgerspark.sources.tables import TableVersion
 from ledgerspark.sources.workspace import Workspace
 
 LOG = logging.getLogger(__name__)
 
+_CHANGES_TRAINING_ROW = f"""
+    if(description IS NOT NULL AND category IN {CATEGORIES}, array(description, category), NULL)
+    IS DISTINCT FROM
+    if(before.description IS NOT NULL AND before.category IN {CATEGORIES},
+       array(before.description, before.category), NULL)"""
+
 
 def load_csv_examples(workspace: Workspace) -> DataFrame:
     """Store the examples in the CSV records and quarantine the bad ones. Returns all records, checked."""
@@ -24,14 +34,40 @@ def load_csv_examples(workspace: Workspace) -> DataFrame:
     run_together(
         workspace.spark,
         lambda: workspace.store("training_examples", examples.usable_examples(checked), ["line_id"]),
-        lambda: workspace.quarantine("training_lines").append_new(bad, ["line_id"]),
+        lambda: workspace.quarantine("training_lines").append_new(bad),
     )
     return checked
 
 
+def import_csv_files(workspace: Workspace, folder: str) -> None:
+    """Add the records of a folder of hand-labelled CSV files to those stored, and quarantine the bad ones.
+
+    A record's id follows from its file, line and text. So importing a file again adds only what is new
+    in it, and earlier examples keep their ids.
+    """
+    with scratch_scope(workspace.spark):
+        stored = workspace.imported_records.latest()
+        identity = {
+            "record_id": uuid5(F.concat_ws("\n", "file", "line_number", "csv_text")),
+            "import_number": F.lit(stored.number + 1),
+        }
+        records = read_csv_records(workspace.spark, folder).withColumns(identity)
+        checked = materialize(examples.check_csv_records(records))
+        run_together(
+            workspace.spark,
+            lambda: stored.insert(stored.absent(checked)),
+            lambda: workspace.quarantine("csv_files").append_new(checked.where("status NOT IN ('ok', 'header')")),
+        )
+
+
 def hand_labelled(workspace: Workspace) -> DataFrame:
-    """The usable examples in the CSV records."""
-    return examples.csv_examples(workspace.inputs.read("training_lines"))
+    """The usable examples among the input's CSV records and in all imported files.
+
+    Splits and scores go by ``line_id``. An imported example's is a negative hash of its id.
+    """
+    line_id = F.bitwise_not(F.shiftrightunsigned(F.xxhash64("record_id"), 1))
+    imported = examples.usable_examples(workspace.imported_records.read().withColumn("line_id", line_id))
+    return examples.csv_examples(workspace.inputs.read("training_lines")).union(imported)
 
 
 def training_set(
@@ -39,7 +75,8 @@ def training_set(
 ) -> DataFrame:
     """The labelled rows of a table with an ``id``. The other rows are quarantined."""
     checked = examples.check_labels(table, description_column, category_column)
-    workspace.quarantine("training_rows").append_new(checked.where("reason IS NOT NULL"), ["id", "reason"])
+    unusable = checked.where("reason IS NOT NULL").select([F.col(name).cast("string") for name in checked.columns])
+    workspace.quarantine("training_rows").append_new(unusable)
     return examples.labelled_rows(checked.drop("reason"))
 
 
@@ -61,17 +98,41 @@ def retrain(
     return (models or workspace.models).publish(training.fit(rows, seed), source)
 
 
-def retrain_on_ledger(workspace: Workspace, ledger: TableVersion | None = None) -> None:
-    """Publish a model of a ledger version, by default the newest, unless the newest model is that."""
+def retrain_on_ledger(
+    workspace: Workspace, ledger: TableVersion | None = None, changes: DataFrame | None = None
+) -> None:
+    """Publish a model of a ledger version, by default the newest, unless the newest model is that.
+
+    The tokens' votes are stored. Given the ``changes`` that made the version, only those rows are read,
+    and nothing is published if none of them is a training row that changed.
+    """
     ledger = ledger or workspace.ledger.latest()
-    source = f"ledger-{ledger.number}"
-    if workspace.models.newest_source() != source:
-        retrain(workspace, ledger.rows(), source=source)
+    votes, source = workspace.table("token_votes", training.TOKEN_VOTES, ["token"]), name_of(ledger.number)
+    with scratch_scope(workspace.spark):
+        if votes.latest().batch != source:
+            training_set(workspace, ledger.rows() if changes is None else changes)
+        only_these = changes is not None and votes.latest().batch == name_of(ledger.number - 1)
+        counted = keep_sums(votes, lambda rows: training.token_votes(examples.labelled_rows(rows)), ledger, changes)
+        unchanged = only_these and changes.where(_CHANGES_TRAINING_ROW).isEmpty()
+        if not unchanged and workspace.models.newest_source() != source:
+            workspace.models.publish(training.weights_from(counted.rows()), source)
+
+
+def train_on_csv(workspace: Workspace, seed: int = 0, models: ModelStore | None = None) -> datetime:
+    """Learn from all hand-labelled examples and publish the model. Returns the new version."""
+    return (models or workspace.models).publish(training.fit(hand_labelled(workspace), seed))
 
 
-def train_on_csv(workspace: Workspace) -> datetime:
-    """Learn from all hand-labelled examples and publish the model. Returns the new version."""
-    return workspace.models.publish(training.fit(hand_labelled(workspace)))
+def import_and_train(workspace: Workspace, folder: str, seed: int = 0, models: ModelStore | None = None) -> datetime:
+    """Import a folder of CSV files, then learn from these examples and all earlier ones. Returns the new version."""
+    import_csv_files(workspace, folder)
+    return train_on_csv(workspace, seed, models)
+
+
+def train_with_word_order(workspace: Workspace, seed: int = 0) -> datetime:
+    """Learn weights for the ledger's tokens and adjacent pairs, and publish them. Returns the new version."""
+    rows = training_set(workspace, workspace.read_ledger())
+    return workspace.pair_models.publish(training.fit(rows, seed, tokens_and_pairs), "ledger")
 
 
 def store_vocabulary(workspace: Workspace) -> DataFrame:

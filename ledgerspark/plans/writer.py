@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.times import time_literal
 from ledgerspark.operators import dashboards, review
+from ledgerspark.operators.joins import may_match
 from ledgerspark.operators.ledger import BY_SOURCE, WritePolicy, message_outcomes, row_changes
 from ledgerspark.operators.records import decode_records, encode_records, invalid_messages, without_valid_documents
 from ledgerspark.plans.concurrency import run_together
-from ledgerspark.schemas import MESSAGE_KEY
+from ledgerspark.plans.forms import add_to_catalogue
+from ledgerspark.plans.sums import keep_sums
 from ledgerspark.sources.scratch import materialize, scratch_scope
 from ledgerspark.sources.tables import DELETED, KeyedTable, TableVersion
 from ledgerspark.sources.workspace import Workspace
@@ -77,12 +79,13 @@ def staged_write(
         decoded = decode_records(messages)
         records = materialize(decoded if keep_documents else without_valid_documents(decoded))
         base = workspace.ledger.latest()
-        yield LedgerWrite(records, policy, base, materialize(row_changes(base.rows(), records, policy)))
+        named = base.candidates(records.where("id IS NOT NULL"))
+        yield LedgerWrite(records, policy, base, materialize(row_changes(named, records, policy)))
 
 
 def quarantine_invalid(workspace: Workspace, records: DataFrame) -> None:
     """Set aside the invalid messages among decoded records, once however often they are delivered."""
-    workspace.quarantine("writer").append_new(invalid_messages(records), MESSAGE_KEY)
+    workspace.quarantine("writer").append_new(invalid_messages(records))
 
 
 def record_outcomes(workspace: Workspace, write: LedgerWrite) -> None:
@@ -99,19 +102,15 @@ def queue_reviews(workspace: Workspace, write: LedgerWrite) -> None:
     workspace.reviews.latest().merge(requests.withColumn(DELETED, ~F.col("wanted")))
 
 
-def open_review_forms(workspace: Workspace, run_time: datetime) -> None:
-    """Add a form to the catalogue for each review request that has not had one."""
-    catalogue = workspace.catalogue.latest()
-    known = catalogue.rows().select("file_id").union(workspace.retired_forms.read().select("form_id"))
-    catalogue.insert(review.review_form_files(workspace.reviews.read(), run_time).join(known, "file_id", "left_anti"))
+def open_review_forms(workspace: Workspace, requests: DataFrame, run_time: datetime) -> None:
+    """Add a form to the catalogue for each of these review requests that has not had one."""
+    add_to_catalogue(workspace, review.review_form_files(requests, run_time))
 
 
-def post_notices(workspace: Workspace, link_template: str) -> DataFrame:
-    """Put a notice into the outbox for each review request that has none, and return the outbox."""
-    notices = review.review_notices(workspace.reviews.read(), workspace.inputs.read("mailboxes"), link_template)
-    outbox = workspace.log("outbox", notices.schema)
-    outbox.append_new(notices, ["id"])
-    return outbox.read()
+def post_notices(workspace: Workspace, requests: DataFrame, link_template: str) -> None:
+    """Put a notice into the outbox for each of these review requests that has none."""
+    mailboxes = workspace.inputs.read("mailboxes").where(may_match(requests.select("mailbox_id")))
+    workspace.outbox.append_new(review.review_notices(requests, mailboxes, link_template))
 
 
 def report_outcomes(workspace: Workspace) -> dict[str, int]:
@@ -121,24 +120,18 @@ def report_outcomes(workspace: Workspace) -> dict[str, int]:
     return counts
 
 
-def totals_table(workspace: Workspace) -> KeyedTable:
-    """The stored monthly totals."""
-    return workspace.table("monthly_totals", dashboards.MONTHLY_TOTALS, dashboards.TOTALS_KEY)
+def read_totals(workspace: Workspace) -> DataFrame:
+    """The stored monthly totals, as ``dashboards.monthly_totals`` reports them."""
+    return dashboards.reported_totals(_monthly_sums(workspace).read())
 
 
 def refresh_totals(workspace: Workspace, ledger: TableVersion, changes: DataFrame | None = None) -> None:
-    """Bring the stored monthly totals up to a ledger version.
+    """Bring the stored monthly totals up to a ledger version, from the ``changes`` that made it if they are given."""
+    keep_sums(_monthly_sums(workspace), dashboards.monthly_sums, ledger, changes)
 
-    Each version of the totals is named after the ledger version that it sums, so no write is counted
-    twice. Totals that are one version behind are adjusted by that version's ``changes``. Otherwise,
-    as after a crash or another job's write, they are summed afresh.
-    """
-    totals, name = totals_table(workspace).latest(), f"ledger-{ledger.number}"
-    if changes is not None and totals.written_by(f"ledger-{ledger.number - 1}"):
-        changed = dashboards.changed_totals(totals.rows(), changes)
-        totals.merge(changed.withColumn(DELETED, F.expr("transactions = 0")), name)
-    elif not totals.written_by(name):
-        totals.replace(dashboards.monthly_totals(ledger.rows()), name)
+
+def _monthly_sums(workspace: Workspace) -> KeyedTable:
+    return workspace.table("monthly_totals", dashboards.MONTHLY_SUMS, dashboards.TOTALS_KEY)
 
 
 def export_ledger(workspace: Workspace, run_time: datetime, topic: str = LEDGER_EXPORT) -> None:

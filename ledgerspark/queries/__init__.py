@@ -1,6 +1,7 @@
-"""Ready-made runs of every job and report: functions of ``(spark, data_dir)`` that return a DataFrame.
+"""Ready-made runs of every job and report: functions of ``(spark, data)`` that return a DataFrame.
 
-``data_dir`` holds the input tables. A query that writes does so in a new workspace under
-``spark.checkpoint.dir`` and returns what it stored there. Where plain SQL can state a query's result,
-a ``.sql`` file of the same name stands beside it (see ``expected``).
+``data`` is the folder of the input tables, or ``Workspace.as_inputs()`` for the state that the jobs have
+reached. A query that writes does so in a new workspace under ``spark.checkpoint.dir`` and returns what
+it stored there, so it is a dry run. Where plain SQL can state a query's result, a ``.sql`` file of the
+same name stands beside it (see ``expected``).
 """

@@ -3,114 +3,114 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.ml import evaluation, examples, scoring, splits, vocabulary
+from ledgerspark.ml import evaluation, examples, regression, scoring, splits, vocabulary
 from ledgerspark.operators import triggers
 from ledgerspark.operators.records import IS_VALID, read_descriptions
-from ledgerspark.plans import classifier, neural, training
+from ledgerspark.plans import classifier, training
 from ledgerspark.plans.forms import apply_corrections
-from ledgerspark.queries.common import new_workspace, read, read_all, with_record
+from ledgerspark.queries.common import Data, new_workspace, read, read_all, with_record
 from ledgerspark.schemas import MESSAGE_KEY
 from ledgerspark.sources.files import read_training_csv, write_training_csv
 from ledgerspark.sources.workspace import TRIGGERS
 
 
-def training_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_csv_load(spark: SparkSession, data: Data) -> DataFrame:
     """Each hand-labelled CSV record's status and, if it is usable, its example."""
-    return training.load_csv_examples(new_workspace(spark, data_dir)).drop("file_name", "csv_text")
+    return training.load_csv_examples(new_workspace(spark, data)).drop("file_name", "csv_text")
 
 
-def training_set_from_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_set_from_ledger(spark: SparkSession, data: Data) -> DataFrame:
     """The ledger rows that a model can learn from, with their class numbers."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     return training.training_set(workspace, workspace.read_ledger())
 
 
-def training_csv_files_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_csv_files_roundtrip(spark: SparkSession, data: Data) -> DataFrame:
     """Hand the ledger's training set over as CSV files: the examples that those files hold, counted."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     folder = f"{workspace.output}/training_csv"
     write_training_csv(examples.labelled_rows(workspace.read_ledger()), folder)
     handed_over = examples.labelled_rows(read_training_csv(spark, folder))
     return handed_over.groupBy("description", "category", "class_num").agg(F.count("*").alias("examples"))
 
 
-def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_folds(spark: SparkSession, data: Data) -> DataFrame:
     """The labelled examples in five shuffled folds that keep each category's share."""
-    return splits.stratified_folds(_examples(spark, data_dir).select("line_id", "class_num"))
+    return splits.stratified_folds(_examples(spark, data).select("line_id", "class_num"))
 
 
-def split_train_validation_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_train_validation_test(spark: SparkSession, data: Data) -> DataFrame:
     """The labelled examples, split at random into 60% training, 20% validation and 20% test."""
-    return splits.holdout_split(_examples(spark, data_dir).select("line_id", "class_num"))
+    return splits.holdout_split(_examples(spark, data).select("line_id", "class_num"))
 
 
-def vocabulary_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def vocabulary_build(spark: SparkSession, data: Data) -> DataFrame:
     """All tokens of the ledger's descriptions, numbered by falling frequency, as stored."""
-    return training.store_vocabulary(new_workspace(spark, data_dir))
+    return training.store_vocabulary(new_workspace(spark, data))
 
 
-def sequence_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequence_encode(spark: SparkSession, data: Data) -> DataFrame:
     """Each incoming description as a sequence of ids of the ledger's vocabulary."""
-    known = vocabulary.build_vocabulary(read(spark, data_dir, "ledger"))
-    return vocabulary.encode_sequences(_incoming(spark, data_dir), known, [*MESSAGE_KEY, "id"])
+    known = vocabulary.build_vocabulary(read(spark, data, "ledger"))
+    return vocabulary.encode_sequences(_incoming(spark, data), known, [*MESSAGE_KEY, "id"])
 
 
-def unknown_token_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_token_rate(spark: SparkSession, data: Data) -> DataFrame:
     """How much of each day's incoming text the ledger's vocabulary lacks: a sign to retrain."""
-    known = vocabulary.token_counts(read(spark, data_dir, "ledger"))
-    return vocabulary.unknown_token_rate(_incoming(spark, data_dir), known)
+    known = vocabulary.token_counts(read(spark, data, "ledger"))
+    return vocabulary.unknown_token_rate(_incoming(spark, data), known)
 
 
-def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_category(spark: SparkSession, data: Data) -> DataFrame:
     """The newest published model's most likely category for each ledger row."""
-    ledger, weights = read_all(spark, data_dir, "ledger", "model_weights")
+    ledger, weights = read_all(spark, data, "ledger", "model_weights")
     return scoring.predict(ledger, scoring.newest_version(weights), ["id"]).drop("probabilities")
 
 
-def trigger_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def trigger_messages(spark: SparkSession, data: Data) -> DataFrame:
     """The published messages that tell the writer that a transaction has been classified."""
-    workspace = new_workspace(spark, data_dir)
-    topic, predicted = workspace.topic(TRIGGERS), classifier.by_newest_weights(workspace, _incoming(spark, data_dir))
+    workspace = new_workspace(spark, data)
+    topic, predicted = workspace.topic(TRIGGERS), classifier.by_newest_weights(workspace, _incoming(spark, data))
     topic.publish(triggers.trigger_messages(predicted), "backlog")
     return with_record(topic.read(), triggers.TRIGGER).selectExpr(
         *MESSAGE_KEY, "record.transaction_id", "record.category", "doc AS trigger_json"
     )
 
 
-def ledger_reclassify(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_reclassify(spark: SparkSession, data: Data) -> DataFrame:
     """The ledger after a backfill with the newest model, which leaves people's choices alone."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     classifier.reclassify_ledger(workspace)
     return workspace.read_ledger()
 
 
-def model_accuracy_and_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_accuracy_and_loss(spark: SparkSession, data: Data) -> DataFrame:
     """Every published version's accuracy and loss on the hand-labelled examples."""
-    return evaluation.version_quality(_examples(spark, data_dir), read(spark, data_dir, "model_weights"))
+    return evaluation.version_quality(_examples(spark, data), read(spark, data, "model_weights"))
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_matrix(spark: SparkSession, data: Data) -> DataFrame:
     """Actual against predicted categories for the newest model, with recall and precision."""
-    weights = scoring.newest_version(read(spark, data_dir, "model_weights"))
-    return evaluation.confusion_matrix(_examples(spark, data_dir), weights)
+    weights = scoring.newest_version(read(spark, data, "model_weights"))
+    return evaluation.confusion_matrix(_examples(spark, data), weights)
 
 
-def model_version_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_version_shift(spark: SparkSession, data: Data) -> DataFrame:
     """How each new model version would move the ledger's transactions between categories."""
-    return evaluation.version_shift(*read_all(spark, data_dir, "ledger", "model_weights"))
+    return evaluation.version_shift(*read_all(spark, data, "ledger", "model_weights"))
 
 
-def retrain_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_and_publish(spark: SparkSession, data: Data) -> DataFrame:
     """Run the retrain job: what the published model, loaded again, predicts for its training rows."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     ledger = workspace.read_ledger()
     weights = workspace.models.weights(training.retrain(workspace, ledger))
     return scoring.predict(examples.labelled_rows(ledger), weights, ["id", "category"]).drop("probabilities")
 
 
-def retrain_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_after_corrections(spark: SparkSession, data: Data) -> DataFrame:
     """Apply people's corrections, retrain and publish: each category's rows, relabelled and predicted."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     before = workspace.read_ledger().selectExpr("id", "category AS given")
     apply_corrections(workspace)
     corrected = workspace.read_ledger()
@@ -119,48 +119,38 @@ def retrain_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.fit_by_category(rows, weights, relabelled_rows=F.expr("given IS DISTINCT FROM category"))
 
 
-def retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_backtest(spark: SparkSession, data: Data) -> DataFrame:
     """What regular retraining earns: each quarter, scored by a model of everything stored before it."""
-    return evaluation.backtest(examples.labelled_rows(read(spark, data_dir, "ledger")))
+    return evaluation.backtest(examples.labelled_rows(read(spark, data, "ledger")))
 
 
-def train_save_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_save_predict(spark: SparkSession, data: Data) -> DataFrame:
     """Train on the hand-labelled examples, save and load the model, and categorise the ledger with it."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     weights = workspace.models.weights(training.train_on_csv(workspace))
     described = workspace.read_ledger().where("description IS NOT NULL").select("id", "description")
     return described.join(scoring.predict(described, weights, ["id"]).select("id", "predicted"), "id")
 
 
-def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_classifier(spark: SparkSession, data: Data) -> DataFrame:
     """Five-fold stratified cross-validation: each fold's accuracy and loss, and the mean accuracy."""
-    return evaluation.cross_validate(_examples(spark, data_dir))
+    return evaluation.cross_validate(_examples(spark, data))
 
 
-def holdout_train_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_train_and_test(spark: SparkSession, data: Data) -> DataFrame:
     """Split 60/20/20, train and validate: actual against predicted categories of the test examples."""
-    return training.holdout_test(new_workspace(spark, data_dir))
+    return training.holdout_test(new_workspace(spark, data))
 
 
-def training_epoch_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_epoch_history(spark: SparkSession, data: Data) -> DataFrame:
     """Training and validation loss and accuracy after each of ten epochs of softmax regression."""
-    return neural.epoch_history(_examples(spark, data_dir))
+    return regression.epoch_history(_examples(spark, data))
 
 
-def recurrent_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the two-way LSTM classifier on the ledger: loss and accuracy after each epoch."""
-    return neural.train_recurrent(new_workspace(spark, data_dir))
+def _examples(spark: SparkSession, data: Data) -> DataFrame:
+    return examples.csv_examples(read(spark, data, "training_lines"))
 
 
-def encoder_finetune(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pretrain a small text encoder and fine-tune it for five epochs: its scores on the test split."""
-    return neural.finetune_encoder(new_workspace(spark, data_dir))
-
-
-def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return examples.csv_examples(read(spark, data_dir, "training_lines"))
-
-
-def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:
+def _incoming(spark: SparkSession, data: Data) -> DataFrame:
     """The distinct messages that wait for the classifier and that it would accept."""
-    return read_descriptions(read(spark, data_dir, "txn_topic")).where(IS_VALID).dropDuplicates(list(MESSAGE_KEY))
+    return read_descriptions(read(spark, data, "txn_topic")).where(IS_VALID).dropDuplicates(list(MESSAGE_KEY))

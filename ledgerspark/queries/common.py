@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerspark.domain import ENTRY_QUESTIONS
-from ledgerspark.schemas import LEDGER, RECORD_KEYS, STRING, VALUE_KEYS, struct
+from ledgerspark.functions.binding import compute_once
+from ledgerspark.operators.records import record_members
+from ledgerspark.schemas import LEDGER, VALUE_KEYS
 from ledgerspark.sources.inputs import Inputs
 from ledgerspark.sources.scratch import new_shared_folder
 from ledgerspark.sources.workspace import TRANSACTIONS, Workspace
@@ -15,33 +17,42 @@ from ledgerspark.sources.workspace import TRANSACTIONS, Workspace
 # Queries stamp their records with a fixed time, so that their results are repeatable.
 RUN_TIME = datetime(2024, 7, 1)
 
-_RECORD_AS_TEXT = struct(**dict.fromkeys(RECORD_KEYS, STRING))
+# The folder of the input tables, or tables from elsewhere, such as ``Workspace.as_inputs``.
+Data = str | Inputs
 
 
-def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def inputs(spark: SparkSession, data: Data) -> Inputs:
+    """The tables that a query reads."""
+    return data if isinstance(data, Inputs) else Inputs(spark, data)
+
+
+def read(spark: SparkSession, data: Data, table: str) -> DataFrame:
     """One input table."""
-    return Inputs(spark, data_dir).read(table)
+    return inputs(spark, data).read(table)
 
 
-def read_all(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+def read_all(spark: SparkSession, data: Data, *tables: str) -> list[DataFrame]:
     """Several input tables."""
-    return [read(spark, data_dir, table) for table in tables]
+    return [read(spark, data, table) for table in tables]
 
 
-def raw_mail(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_mail(spark: SparkSession, data: Data) -> DataFrame:
     """The mail table, for a query that decodes every message."""
-    return Inputs(spark, data_dir).raw_mail()
+    return inputs(spark, data).raw_mail()
 
 
-def new_workspace(spark: SparkSession, data_dir: str) -> Workspace:
-    """A workspace over the input tables in which no job has run yet."""
-    return Workspace(Inputs(spark, data_dir), new_shared_folder(spark, "workspace").path)
+def new_workspace(spark: SparkSession, data: Data) -> Workspace:
+    """A workspace over the input tables in which no job has run yet. It lasts as long as the application."""
+    folder = new_shared_folder(spark, "workspace")
+    folder.remove_at_exit()
+    return Workspace(inputs(spark, data), folder.path)
 
 
-def with_record(messages: DataFrame, schema: StructType = _RECORD_AS_TEXT) -> DataFrame:
-    """Add the ``record`` in each document that a job of this library wrote, and so needs no checking."""
+def with_record(messages: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Add the ``record`` in each document that a job of this library wrote: typed by ``schema``, or else as text."""
     options = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
-    return messages.withColumn("record", F.from_json("doc", schema, options))
+    record = F.from_json("doc", schema, options) if schema else record_members(F.col("doc"))
+    return compute_once(messages, record=record)
 
 
 def published_mail_records(workspace: Workspace) -> DataFrame:

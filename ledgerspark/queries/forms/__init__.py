@@ -9,59 +9,59 @@ from ledgerspark.domain import ENDPOINT_MANUAL, FORM_TYPE
 from ledgerspark.operators import corrections, forms, manual_entries
 from ledgerspark.operators.envelopes import decode_envelopes
 from ledgerspark.plans import forms as jobs
-from ledgerspark.queries.common import RUN_TIME, new_workspace, published_entries, read, read_all
+from ledgerspark.queries.common import RUN_TIME, Data, new_workspace, published_entries, read, read_all
 
 
-def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def envelope_decode(spark: SparkSession, data: Data) -> DataFrame:
     """Each push notification's status, and the form or the data that it names."""
-    checked = jobs.check_envelopes(new_workspace(spark, data_dir))
+    checked = jobs.check_envelopes(new_workspace(spark, data))
     return checked.select("request_id", "endpoint", "status", "form_id", "data_text")
 
 
-def file_catalog_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_catalog_filter(spark: SparkSession, data: Data) -> DataFrame:
     """A search of the file catalogue by type, name and age: here, for the older entry forms."""
-    files = read(spark, data_dir, "drive_files")
+    files = read(spark, data, "drive_files")
     return forms.search_files(files, FORM_TYPE, "Log a transaction", datetime(2024, 5, 14))
 
 
-def form_latest_response(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_latest_response(spark: SparkSession, data: Data) -> DataFrame:
     """Each form's latest response, and how many it has."""
-    return forms.latest_responses(read(spark, data_dir, "form_responses"))
+    return forms.latest_responses(read(spark, data, "form_responses"))
 
 
-def form_answers_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_answers_flat(spark: SparkSession, data: Data) -> DataFrame:
     """One answer per response and question, whatever the question ids are."""
-    return forms.flat_answers(read(spark, data_dir, "form_responses"))
+    return forms.flat_answers(read(spark, data, "form_responses"))
 
 
-def manual_entry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def manual_entry_run(spark: SparkSession, data: Data) -> DataFrame:
     """Run the manual entry job: the records that it published."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     jobs.publish_manual_entries(workspace, RUN_TIME)
     return published_entries(workspace)
 
 
-def manual_entry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def manual_entry_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Which manual entries reach the ledger, and why the others never do."""
-    envelopes, files, responses = read_all(spark, data_dir, "push_envelopes", "drive_files", "form_responses")
+    envelopes, files, responses = read_all(spark, data, "push_envelopes", "drive_files", "form_responses")
     notifications = decode_envelopes(envelopes.where(F.col("endpoint") == ENDPOINT_MANUAL)).where("status = 'ok'")
     return manual_entries.audit(manual_entries.picked_responses(notifications, responses), files, responses)
 
 
-def correction_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+def correction_patches(spark: SparkSession, data: Data) -> DataFrame:
     """The category patch that each review form's latest response makes, or why it makes none."""
-    patches = corrections.form_patches(*read_all(spark, data_dir, "drive_files", "form_responses"))
+    patches = corrections.form_patches(*read_all(spark, data, "drive_files", "form_responses"))
     return patches.select("form_id", "record_id", "response_id", "category", "status")
 
 
-def correction_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def correction_run(spark: SparkSession, data: Data) -> DataFrame:
     """Run the correction job: the ledger afterwards."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     jobs.apply_corrections(workspace)
     return workspace.read_ledger()
 
 
-def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_backlog(spark: SparkSession, data: Data) -> DataFrame:
     """Each owner's open, answered and broken review forms, and how often answers overrule the model."""
-    files, responses, ledger = read_all(spark, data_dir, "drive_files", "form_responses", "ledger")
+    files, responses, ledger = read_all(spark, data, "drive_files", "form_responses", "ledger")
     return corrections.backlog(corrections.form_patches(files, responses), ledger)

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.operators import corrections, ledger, ledger_audit, review
 from ledgerspark.operators.records import decode_records, without_valid_documents
 from ledgerspark.plans import writer
-from ledgerspark.queries.common import RUN_TIME, new_workspace, read, read_all, with_record
+from ledgerspark.queries.common import RUN_TIME, Data, new_workspace, read, read_all, with_record
 from ledgerspark.schemas import LEDGER, MESSAGE_KEY, RECORD_KEYS, VALUE_KEYS
 from ledgerspark.sources.scratch import materialize
 from ledgerspark.sources.workspace import Workspace
 
-REVIEW_LINK = "https://forms.example/d/{id}/viewform?edit_requested=true"
 NOTICE_SENDER = "ledger@post.example"
 LARGE_EXPENSES = """
     SELECT * FROM ledger
@@ -21,9 +20,9 @@ LARGE_EXPENSES = """
 """
 
 
-def topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_decode(spark: SparkSession, data: Data) -> DataFrame:
     """Each classified message, validated and typed, with the keys that its record really has."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     decoded = without_valid_documents(decode_records(workspace.inputs.read("classified_topic")))
     records = materialize(decoded.distinct())
     writer.quarantine_invalid(workspace, records)
@@ -31,58 +30,58 @@ def topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.selectExpr(*MESSAGE_KEY, "status", *RECORD_KEYS, present_keys)
 
 
-def ledger_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_json_export(spark: SparkSession, data: Data) -> DataFrame:
     """Export the ledger as JSON records: each document with the values that it decodes to."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     writer.export_ledger(workspace, RUN_TIME)
     exported = with_record(workspace.topic(writer.LEDGER_EXPORT).read(), LEDGER)
     values = [f"record.{key}" for key in VALUE_KEYS]
     return exported.selectExpr("record.id", "mailbox_id", *values, "doc", "size(json_object_keys(doc)) AS key_count")
 
 
-def ledger_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_insert_if_absent(spark: SparkSession, data: Data) -> DataFrame:
     """The ledger after the first record of each new id has been inserted, and nothing else."""
-    return _written(spark, data_dir, ledger.INSERT_IF_ABSENT, outcomes=True).read_ledger()
+    return _written(spark, data, ledger.INSERT_IF_ABSENT, outcomes=True).read_ledger()
 
 
-def ledger_patch(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_patch(spark: SparkSession, data: Data) -> DataFrame:
     """The ledger after each record that is not from mail has overwritten the fields that it supplies."""
-    return _written(spark, data_dir, ledger.PATCH).read_ledger()
+    return _written(spark, data, ledger.PATCH).read_ledger()
 
 
-def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_upsert(spark: SparkSession, data: Data) -> DataFrame:
     """Upsert all records: the touched rows, whether each is new, and how many records it had."""
-    workspace = _written(spark, data_dir, ledger.UPSERT, outcomes=True)
+    workspace = _written(spark, data, ledger.UPSERT, outcomes=True)
     return workspace.read_ledger().join(ledger.outcomes_by_id(workspace.outcomes.read()), "id")
 
 
-def ledger_apply_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_apply_batch(spark: SparkSession, data: Data) -> DataFrame:
     """The ledger after the whole backlog, in which mail records only insert and all others upsert."""
-    return _written(spark, data_dir).read_ledger()
+    return _written(spark, data).read_ledger()
 
 
-def ledger_write_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_write_outcomes(spark: SparkSession, data: Data) -> DataFrame:
     """What the writer does with each message: inserted, refused as a duplicate, updated or failed."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     with writer.staged_write(workspace, workspace.inputs.read("classified_topic")) as write:
         writer.record_outcomes(workspace, write)
     writer.report_outcomes(workspace)
     return workspace.outcomes.read()
 
 
-def ledger_category_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_category_history(spark: SparkSession, data: Data) -> DataFrame:
     """Every category that each transaction holds while the backlog is applied, and when."""
-    rows, messages = read_all(spark, data_dir, "ledger", "classified_topic")
+    rows, messages = read_all(spark, data, "ledger", "classified_topic")
     return ledger_audit.category_history(rows, decode_records(messages))
 
 
-def ledger_find_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_find_by_id(spark: SparkSession, data: Data) -> DataFrame:
     """The ledger rows that review forms name, with the misses."""
-    rows, files = read_all(spark, data_dir, "ledger", "drive_files")
+    rows, files = read_all(spark, data, "ledger", "drive_files")
     return ledger_audit.find_by_id(rows, corrections.review_forms(files).selectExpr("record_id AS id"))
 
 
-def ledger_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_sql_query(spark: SparkSession, data: Data) -> DataFrame:
     """A caller's SQL with bound parameters: here, the large living expenses of one quarter."""
     parameters = {
         "category": "Living Expenses",
@@ -90,47 +89,49 @@ def ledger_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
         "since": datetime(2024, 1, 1),
         "before": datetime(2024, 4, 1),
     }
-    return ledger_audit.run_sql(read(spark, data_dir, "ledger"), LARGE_EXPENSES, parameters)
+    return ledger_audit.run_sql(read(spark, data, "ledger"), LARGE_EXPENSES, parameters)
 
 
-def record_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_key_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The ids that will collide when the backlog is loaded, and whether their records disagree."""
-    rows, messages = read_all(spark, data_dir, "ledger", "classified_topic")
+    rows, messages = read_all(spark, data, "ledger", "classified_topic")
     return ledger_audit.key_collisions(rows, decode_records(messages))
 
 
-def review_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_requests(spark: SparkSession, data: Data) -> DataFrame:
     """The review question for every mail transaction that the backlog newly inserts."""
-    return _reviewed(spark, data_dir).reviews.read().drop("notice")
+    return _reviewed(spark, data).reviews.read().drop("notice")
 
 
-def review_forms_open(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_forms_open(spark: SparkSession, data: Data) -> DataFrame:
     """The catalogue's review forms after one has been opened for each request, with the record each names."""
-    workspace = _reviewed(spark, data_dir)
-    writer.open_review_forms(workspace, RUN_TIME)
+    workspace = _reviewed(spark, data)
+    writer.open_review_forms(workspace, workspace.reviews.read(), RUN_TIME)
     return corrections.review_forms(workspace.catalogue.read())
 
 
-def review_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_notices(spark: SparkSession, data: Data) -> DataFrame:
     """The outbox: a notice that asks the owner to check each newly inserted mail transaction."""
-    return writer.post_notices(_reviewed(spark, data_dir), REVIEW_LINK)
+    workspace = _reviewed(spark, data)
+    writer.post_notices(workspace, workspace.reviews.read(), review.DEFAULT_LINK)
+    return workspace.outbox.read()
 
 
-def review_outgoing_mail(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_outgoing_mail(spark: SparkSession, data: Data) -> DataFrame:
     """Each notice in the outbox as a whole encoded message, ready to hand to a mail service."""
-    return review.outgoing_mail(review_notices(spark, data_dir), NOTICE_SENDER)
+    return review.outgoing_mail(review_notices(spark, data), NOTICE_SENDER)
 
 
 def _written(
-    spark: SparkSession, data_dir: str, policy: ledger.WritePolicy = ledger.BY_SOURCE, outcomes: bool = False
+    spark: SparkSession, data: Data, policy: ledger.WritePolicy = ledger.BY_SOURCE, outcomes: bool = False
 ) -> Workspace:
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     writer.write_messages(workspace, workspace.inputs.read("classified_topic"), policy, outcomes=outcomes)
     return workspace
 
 
-def _reviewed(spark: SparkSession, data_dir: str) -> Workspace:
-    workspace = new_workspace(spark, data_dir)
+def _reviewed(spark: SparkSession, data: Data) -> Workspace:
+    workspace = new_workspace(spark, data)
     with writer.staged_write(workspace, workspace.inputs.read("classified_topic"), keep_documents=True) as write:
         writer.queue_reviews(workspace, write)
     return workspace

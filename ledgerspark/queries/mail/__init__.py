@@ -5,139 +5,139 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.domain import BANK_LABEL
 from ledgerspark.operators import bookmarks, extraction, history, ingest, mail
 from ledgerspark.plans import mail as jobs
-from ledgerspark.queries.common import RUN_TIME, new_workspace, published_mail_records, raw_mail, read, read_all
+from ledgerspark.queries.common import RUN_TIME, Data, new_workspace, published_mail_records, raw_mail, read, read_all
 
 _INGEST_TABLES = ("mail_messages", "mailboxes", "bookmarks")
 
 
-def mail_label_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_label_scan(spark: SparkSession, data: Data) -> DataFrame:
     """The mail that carries all the labels its mailbox watches."""
-    messages, mailboxes = read_all(spark, data_dir, "mail_messages", "mailboxes")
+    messages, mailboxes = read_all(spark, data, "mail_messages", "mailboxes")
     listing = messages.select("message_id", "mailbox_id", "thread_id", "label_ids").distinct()
     return mail.with_watched_labels(listing, mailboxes).select("message_id", "mailbox_id", "thread_id")
 
 
-def mail_received_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_received_time(spark: SparkSession, data: Data) -> DataFrame:
     """Each mail's time of receipt, from its first Received header."""
-    return mail.received_times(read(spark, data_dir, "mail_messages"))
+    return mail.received_times(read(spark, data, "mail_messages"))
 
 
-def mail_since_bookmark(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_since_bookmark(spark: SparkSession, data: Data) -> DataFrame:
     """Each mailbox's labelled mail from its bookmarked message onward."""
-    return mail.since_bookmark(*read_all(spark, data_dir, *_INGEST_TABLES)).select(
+    return mail.since_bookmark(*read_all(spark, data, *_INGEST_TABLES)).select(
         "message_id", "mailbox_id", "received_at", "anchor_at"
     )
 
 
-def bookmark_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bookmark_latest(spark: SparkSession, data: Data) -> DataFrame:
     """Where each mailbox's reading stopped, for messages and for the change log."""
-    return bookmarks.reading_positions(*read_all(spark, data_dir, "bookmarks", "mailboxes"))
+    return bookmarks.reading_positions(*read_all(spark, data, "bookmarks", "mailboxes"))
 
 
-def bookmark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
+def bookmark_advance(spark: SparkSession, data: Data) -> DataFrame:
     """The bookmark log after the latest message of each mailbox's batch has been appended."""
-    workspace = new_workspace(spark, data_dir)
-    batch = mail.since_bookmark(*read_all(spark, data_dir, *_INGEST_TABLES))
+    workspace = new_workspace(spark, data)
+    batch = mail.since_bookmark(*read_all(spark, data, *_INGEST_TABLES))
     jobs.advance_message_bookmarks(workspace, batch, RUN_TIME)
     return workspace.bookmarks.read()
 
 
-def history_bookmark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_bookmark_advance(spark: SparkSession, data: Data) -> DataFrame:
     """The bookmark log after the newest record of each mailbox's change log has been appended."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     jobs.advance_history_bookmarks(workspace, workspace.inputs.read("mail_history"), RUN_TIME)
     return workspace.bookmarks.read()
 
 
-def history_added_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_added_messages(spark: SparkSession, data: Data) -> DataFrame:
     """The bank mail that each mailbox's change log has added since its start point."""
-    pages, log = read_all(spark, data_dir, "mail_history", "bookmarks")
+    pages, log = read_all(spark, data, "mail_history", "bookmarks")
     return history.added_messages(pages, history.start_points(log), BANK_LABEL)
 
 
-def history_label_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_label_state(spark: SparkSession, data: Data) -> DataFrame:
     """The labels that each message holds now, including those it was given after it arrived."""
-    return history.label_state(read(spark, data_dir, "mail_history"))
+    return history.label_state(read(spark, data, "mail_history"))
 
 
-def history_fetch_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_fetch_bodies(spark: SparkSession, data: Data) -> DataFrame:
     """Run the fetch job: the stored text of the bank mail that the change logs have newly added."""
-    return jobs.fetch_added_mail(new_workspace(spark, data_dir), RUN_TIME)
+    return jobs.fetch_added_mail(new_workspace(spark, data), RUN_TIME)
 
 
-def mail_first_part_body(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_first_part_body(spark: SparkSession, data: Data) -> DataFrame:
     """Each mail's text from the service's parsed view: its own body, else its first part."""
-    return mail.first_part_bodies(read(spark, data_dir, "mail_messages")).drop("mailbox_id").distinct()
+    return mail.first_part_bodies(read(spark, data, "mail_messages")).drop("mailbox_id").distinct()
 
 
-def mail_subject_body(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_subject_body(spark: SparkSession, data: Data) -> DataFrame:
     """Each raw mail's subject, and the body text that extraction reads."""
-    return mail.subjects_and_bodies(raw_mail(spark, data_dir))
+    return mail.subjects_and_bodies(raw_mail(spark, data))
 
 
-def mail_route_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_route_by_subject(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each mail is a card alert, a transfer, a deposit or something else."""
-    routed = extraction.route(raw_mail(spark, data_dir))
+    routed = extraction.route(raw_mail(spark, data))
     return routed.select("message_id", "mailbox_id", "kind").distinct()
 
 
-def extract_card_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_card_alerts(spark: SparkSession, data: Data) -> DataFrame:
     """Amount, date and merchant of each card alert, plain or HTML."""
-    return extraction.alerts(raw_mail(spark, data_dir), extraction.CARD).drop("mailbox_id")
+    return extraction.alerts(raw_mail(spark, data), extraction.CARD).drop("mailbox_id")
 
 
-def extract_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_transfers(spark: SparkSession, data: Data) -> DataFrame:
     """Amount, recipient and note of each outgoing transfer, dated by the mail's receipt."""
-    return extraction.alerts(raw_mail(spark, data_dir), extraction.TRANSFER).drop("mailbox_id")
+    return extraction.alerts(raw_mail(spark, data), extraction.TRANSFER).drop("mailbox_id")
 
 
-def extract_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_deposits(spark: SparkSession, data: Data) -> DataFrame:
     """Amount, date and sender of each deposit receipt."""
-    return extraction.alerts(raw_mail(spark, data_dir), extraction.DEPOSIT).drop("mailbox_id")
+    return extraction.alerts(raw_mail(spark, data), extraction.DEPOSIT).drop("mailbox_id")
 
 
-def extract_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_transactions(spark: SparkSession, data: Data) -> DataFrame:
     """The typed transaction record of every readable alert, with an id that is the same on each run."""
-    return extraction.extract_transactions(raw_mail(spark, data_dir), RUN_TIME)
+    return extraction.extract_transactions(raw_mail(spark, data), RUN_TIME)
 
 
-def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_rejects(spark: SparkSession, data: Data) -> DataFrame:
     """The mail that extraction fails on, with the reason, as stored in the quarantine."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     jobs.quarantine_rejects(workspace, extraction.parse_mail(workspace.inputs.raw_mail()).distinct())
     return workspace.quarantine("mail").read().drop("raw_mime")
 
 
-def ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_health(spark: SparkSession, data: Data) -> DataFrame:
     """What the next ingest run will find in each mailbox, and how far behind the mailbox is."""
-    pending = ingest.pending_mail(raw_mail(spark, data_dir), _cursors(spark, data_dir))
-    return ingest.health(pending, read(spark, data_dir, "mailboxes"))
+    pending = ingest.pending_mail(read(spark, data, "mail_messages"), _cursors(spark, data))
+    return ingest.health(pending, read(spark, data, "mailboxes"))
 
 
-def ingest_mail_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_mail_run(spark: SparkSession, data: Data) -> DataFrame:
     """Run the ingest job once: the records that it published."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     jobs.ingest_mail(workspace, RUN_TIME)
     return published_mail_records(workspace)
 
 
-def save_mail_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def save_mail_to_ledger(spark: SparkSession, data: Data) -> DataFrame:
     """Run the backfill: the ledger after every alert that it lacked has been added."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     jobs.save_mail_to_ledger(workspace, RUN_TIME)
     return workspace.read_ledger()
 
 
-def mail_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_ledger_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Lost, orphaned and altered transactions: what the mail says against what the ledger holds."""
-    return ingest.reconcile(extract_transactions(spark, data_dir), read(spark, data_dir, "ledger"))
+    return ingest.reconcile(extract_transactions(spark, data), read(spark, data, "ledger"))
 
 
-def mail_stranded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_stranded_transactions(spark: SparkSession, data: Data) -> DataFrame:
     """The alerts that are not in the ledger and that incremental ingest will never read, and why."""
-    ledger = read(spark, data_dir, "ledger")
-    return ingest.stranded_transactions(raw_mail(spark, data_dir), _cursors(spark, data_dir), ledger)
+    ledger = read(spark, data, "ledger")
+    return ingest.stranded_transactions(raw_mail(spark, data), _cursors(spark, data), ledger)
 
 
-def _cursors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mail.reading_cursors(*read_all(spark, data_dir, *_INGEST_TABLES))
+def _cursors(spark: SparkSession, data: Data) -> DataFrame:
+    return mail.reading_cursors(*read_all(spark, data, *_INGEST_TABLES))

@@ -1,56 +1,59 @@
-"""Dashboards over the ledger, and searches for purchases that it holds twice."""
+"""Dashboards over the ledger, and searches for purchases that it holds twice.
+
+A total in cents is null only if it does not fit a bigint.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import dashboards, duplicates, extraction
-from ledgerspark.queries.common import raw_mail, read
+from ledgerspark.queries.common import Data, raw_mail, read
 
 
-def classifier_agreement_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def classifier_agreement_by_month(spark: SparkSession, data: Data) -> DataFrame:
     """How often the stored prediction agrees with the final category, by month and source."""
-    return dashboards.agreement_by_month(read(spark, data_dir, "ledger"))
+    return dashboards.agreement_by_month(read(spark, data, "ledger"))
 
 
-def spend_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_by_category_month(spark: SparkSession, data: Data) -> DataFrame:
     """Each owner's money spent and received by month and category."""
-    return dashboards.monthly_totals(read(spark, data_dir, "ledger"))
+    return dashboards.monthly_totals(read(spark, data, "ledger")).drop("reason")
 
 
-def running_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_cash_flow(spark: SparkSession, data: Data) -> DataFrame:
     """Each owner's daily net flow, running balance and spending over the last 30 days."""
-    return dashboards.cash_flow(read(spark, data_dir, "ledger"))
+    return dashboards.cash_flow(read(spark, data, "ledger")).drop("reason")
 
 
-def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_merchants(spark: SparkSession, data: Data) -> DataFrame:
     """The five merchants that each owner spends most on."""
-    return dashboards.top_merchants(read(spark, data_dir, "ledger"))
+    return dashboards.top_merchants(read(spark, data, "ledger")).drop("reason")
 
 
-def transfer_recipient_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def transfer_recipient_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Each owner's outgoing transfers, totalled by recipient."""
-    return dashboards.recipient_totals(extraction.alerts(raw_mail(spark, data_dir), extraction.TRANSFER))
+    return dashboards.recipient_totals(extraction.alerts(raw_mail(spark, data), extraction.TRANSFER)).drop("reason")
 
 
-def manual_entries_matching_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def manual_entries_matching_alerts(spark: SparkSession, data: Data) -> DataFrame:
     """The manual entries that probably repeat a transaction already captured from mail."""
-    return duplicates.manual_entries_matching_alerts(read(spark, data_dir, "ledger"))
+    return duplicates.manual_entries_matching_alerts(read(spark, data, "ledger"))
 
 
-def duplicate_charge_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_charge_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Groups of ledger rows that are probably one purchase under several ids."""
-    return duplicates.duplicate_charge_groups(read(spark, data_dir, "ledger"))
+    return duplicates.duplicate_charge_groups(read(spark, data, "ledger"))
 
 
-def amount_quantiles_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_quantiles_estimate(spark: SparkSession, data: Data) -> DataFrame:
     """Estimates of each category's typical and large purchase amounts."""
-    return dashboards.amount_quantiles(read(spark, data_dir, "ledger"))
+    return dashboards.amount_quantiles(read(spark, data, "ledger"))
 
 
-def distinct_merchants_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_merchants_estimate(spark: SparkSession, data: Data) -> DataFrame:
     """Estimates of the distinct merchants and active owners per month and overall."""
-    return dashboards.distinct_merchants(read(spark, data_dir, "ledger"))
+    return dashboards.distinct_merchants(read(spark, data, "ledger"))
 
 
-def frequent_merchants_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_merchants_estimate(spark: SparkSession, data: Data) -> DataFrame:
     """The merchants in at least half a percent of all transactions, with approximate counts."""
-    return dashboards.frequent_merchants(read(spark, data_dir, "ledger"))
+    return dashboards.frequent_merchants(read(spark, data, "ledger"))

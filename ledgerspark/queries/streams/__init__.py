@@ -4,117 +4,138 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.ml.evaluation import fit_by_category
 from ledgerspark.ml.examples import labelled_rows
-from ledgerspark.plans.classifier import Predictor, by_network, by_newest_weights, by_weights_in_force
-from ledgerspark.plans.neural import RECURRENT, train_recurrent
-from ledgerspark.plans.writer import AfterWrite, totals_table
-from ledgerspark.queries.common import RUN_TIME, new_workspace, published_entries, published_mail_records, with_record
+from ledgerspark.plans.classifier import Predictor, by_newest_pairs, by_newest_weights, by_weights_in_force
+from ledgerspark.plans.training import train_with_word_order
+from ledgerspark.plans.writer import AfterWrite, read_totals
+from ledgerspark.queries.common import (
+    RUN_TIME,
+    Data,
+    new_workspace,
+    published_entries,
+    published_mail_records,
+    with_record,
+)
 from ledgerspark.schemas import LEDGER_COLUMNS, MESSAGE_KEY
 from ledgerspark.sources.workspace import CLASSIFIED, TRANSACTIONS, Workspace
 from ledgerspark.streaming import consumers, corrections, flows, monitors, producers
 
 
-def ingest_mail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_mail_stream(spark: SparkSession, data: Data) -> DataFrame:
     """The records that the mail stream publishes: one for each labelled alert."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     producers.stream_mail(workspace, RUN_TIME)
     return published_mail_records(workspace)
 
 
-def manual_entry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def manual_entry_stream(spark: SparkSession, data: Data) -> DataFrame:
     """The records that the response stream publishes: one for each complete manual entry."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     producers.stream_manual_entries(workspace, RUN_TIME)
     return published_entries(workspace)
 
 
-def classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_stream(spark: SparkSession, data: Data) -> DataFrame:
     """The records that the classifier passes on, with the newest model's predictions."""
-    return _classified(new_workspace(spark, data_dir), by_newest_weights).select(
+    return _classified(new_workspace(spark, data), by_newest_weights).select(
         *MESSAGE_KEY, "mailbox_id", "record.id", "record.description", "record.category_ml", "record.category"
     )
 
 
-def classify_hot_reload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_hot_reload_stream(spark: SparkSession, data: Data) -> DataFrame:
     """The records that the classifier passes on when each gets the model version of its own time."""
-    return _classified(new_workspace(spark, data_dir), by_weights_in_force).select(
+    return _classified(new_workspace(spark, data), by_weights_in_force).select(
         *MESSAGE_KEY, "record.id", "model_published_at", "record.category_ml", "record.category"
     )
 
 
-def recurrent_classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the order-aware network on the ledger and publish it: the records that it then classifies."""
-    workspace = new_workspace(spark, data_dir)
-    train_recurrent(workspace)
-    return _classified(workspace, by_network(RECURRENT)).select(
+def word_order_classify_stream(spark: SparkSession, data: Data) -> DataFrame:
+    """Train a model of tokens and adjacent pairs on the ledger and publish it: the records that it then classifies."""
+    workspace = new_workspace(spark, data)
+    train_with_word_order(workspace)
+    return _classified(workspace, by_newest_pairs).select(
         *MESSAGE_KEY, "mailbox_id", "record.id", "record.description", "record.category_ml", "record.category"
     )
 
 
-def ledger_writer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_writer_stream(spark: SparkSession, data: Data) -> DataFrame:
     """The ledger after the writer has drained the classified records into it."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     _write_backlog(workspace)
     return workspace.read_ledger()
 
 
-def correction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def correction_stream(spark: SparkSession, data: Data) -> DataFrame:
     """The ledger after each record has been given the category of its latest review answer."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     corrections.stream_corrections(workspace)
     return workspace.read_ledger()
 
 
-def live_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_dashboard_stream(spark: SparkSession, data: Data) -> DataFrame:
     """The monthly totals, kept current while records are inserted and corrected."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     _write_backlog(workspace, consumers.keeping_totals(workspace))
-    return totals_table(workspace).read()
+    return read_totals(workspace).drop("reason")
 
 
-def retrain_on_arrival_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_on_arrival_stream(spark: SparkSession, data: Data) -> DataFrame:
     """Retrain as records reach the ledger: how the last model fits the final ledger, by category."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     _write_backlog(workspace, consumers.retraining(workspace))
     weights = workspace.models.weights(workspace.models.newest())
     return fit_by_category(labelled_rows(workspace.read_ledger()), weights)
 
 
-def first_delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_delivery_stream(spark: SparkSession, data: Data) -> DataFrame:
     """Each transaction id's first message, and how often it was sent again."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     monitors.track_deliveries(workspace, workspace.inputs.stream("txn_topic"))
     return monitors.deliveries_table(workspace).read()
 
 
-def hourly_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_requests_stream(spark: SparkSession, data: Data) -> DataFrame:
     """Requests and failed envelopes per endpoint and hour."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     monitors.count_requests(workspace)
     return monitors.requests_table(workspace).read()
 
 
-def trigger_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def trigger_match_stream(spark: SparkSession, data: Data) -> DataFrame:
     """Each classified record with the triggers that announced it within ten minutes, if any did."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     monitors.match_triggers(workspace, workspace.inputs.stream("classified_topic"))
     return monitors.matches_table(workspace).read()
 
 
-def mail_to_ledger_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_to_ledger_flow(spark: SparkSession, data: Data) -> DataFrame:
     """The ledger after new bank mail has been extracted, classified and written."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     flows.mail_to_ledger(workspace, RUN_TIME)
     return workspace.read_ledger()
 
 
-def forms_to_ledger_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def forms_to_ledger_flow(spark: SparkSession, data: Data) -> DataFrame:
     """The ledger rows that manual entries add, each with the response that it came from."""
-    workspace = new_workspace(spark, data_dir)
+    workspace = new_workspace(spark, data)
     flows.forms_to_ledger(workspace, RUN_TIME)
     published = workspace.topic(TRANSACTIONS).read().selectExpr("record_id AS id", "response_id")
     return workspace.read_ledger().join(published, "id").select("response_id", *LEDGER_COLUMNS)
 
 
+def all_sources_cycle(spark: SparkSession, data: Data) -> DataFrame:
+    """The ledger after both backlogs, mail, manual entries and corrections have reached it and it was learned from.
+
+    A row that a manual entry added goes by its response's id, and any other by its own.
+    """
+    workspace = new_workspace(spark, data)
+    flows.full_cycle(workspace, RUN_TIME)
+    published = workspace.topic(TRANSACTIONS).read().where("response_id IS NOT NULL")
+    rows = workspace.read_ledger().join(published.selectExpr("record_id AS id", "response_id"), "id", "left")
+    return rows.selectExpr(
+        "response_id IS NOT NULL AS from_response", "coalesce(response_id, id) AS row_key", *LEDGER_COLUMNS[1:]
+    )
+
+
 def _classified(workspace: Workspace, predictor: Predictor) -> DataFrame:
     consumers.classify(workspace, workspace.inputs.stream("txn_topic"), predictor)
     return with_record(workspace.topic(CLASSIFIED).read())

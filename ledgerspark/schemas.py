@@ -69,6 +69,8 @@ MAIL_HISTORY = struct(
 )
 
 BOOKMARKS = struct("id", id=STRING, mailbox_id=LONG, kind=STRING, mark=STRING, updated_at=TIME)
+# When the message that a mailbox was last bookmarked on was received.
+ANCHORS = struct("mailbox_id", mailbox_id=LONG, message_id=STRING, anchor_at=TIME)
 
 LEDGER = struct(
     "id",
@@ -108,6 +110,8 @@ REVIEW_REQUESTS = struct(
     "id", id=STRING, mailbox_id=LONG, subject=STRING, question=STRING, choices=STRING, notice=STRING
 )
 
+NOTICES = struct("id", id=STRING, recipient=STRING, subject=STRING, body=STRING)
+
 DRIVE_FILES = struct(
     "file_id",
     file_id=STRING,
@@ -129,6 +133,18 @@ PUSH_ENVELOPES = struct("request_id", request_id=LONG, endpoint=STRING, arrived_
 
 TRAINING_LINES = struct("line_id", line_id=LONG, file_name=STRING, csv_text=STRING)
 
+IMPORTED_RECORDS = struct(
+    "record_id",
+    record_id=STRING,
+    file=STRING,
+    line_number=LONG,
+    import_number=INT,
+    status=STRING,
+    description=STRING,
+    category=STRING,
+    class_num=INT,
+)
+
 MODEL_WEIGHTS = struct(published_at=TIME, token=STRING, class_num=INT, weight=INT)
 
 VOCABULARY = struct("token_id", token_id=LONG, token=STRING, occurrences=LONG)
@@ -147,3 +163,27 @@ INPUT_SCHEMAS = {
     "training_lines": TRAINING_LINES,
     "model_weights": MODEL_WEIGHTS,
 }
+
+# The rows that each job sets aside, with the columns that tell them apart.
+QUARANTINES = {
+    "mail": (
+        struct(message_id=STRING, mailbox_id=LONG, kind=STRING, reason=STRING, missing=STRING, raw_mime=STRING),
+        ["message_id"],
+    ),
+    "mail_export": (struct(file=STRING, line=STRING), ["file", "line"]),
+    "envelopes": (
+        struct(request_id=LONG, endpoint=STRING, arrived_at=TIME, status=STRING, body=STRING), ["request_id"]
+    ),
+    "entry_responses": (extended(FORM_RESPONSES, reason=STRING), ["response_id"]),
+    "review_responses": (extended(FORM_RESPONSES, reason=STRING), ["response_id"]),
+    "review_forms": (
+        struct(form_id=STRING, record_id=STRING, response_id=STRING, status=STRING), ["form_id", "status"]
+    ),
+    "classifier": (extended(TOPIC, status=STRING), MESSAGE_KEY),
+    "writer": (extended(TOPIC, status=STRING), MESSAGE_KEY),
+    "training_lines": (extended(TRAINING_LINES, status=STRING), ["line_id"]),
+    "training_rows": (struct(id=STRING, description=STRING, category=STRING, reason=STRING), ["id", "reason"]),
+    "csv_files": (
+        struct(record_id=STRING, file=STRING, line_number=LONG, csv_text=STRING, status=STRING), ["record_id"]
+    ),
+}

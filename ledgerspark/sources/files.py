@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.binding import compute_once
 from ledgerspark.functions.documents import parse_object
+from ledgerspark.functions.patterns import CSV_FIELD, CSV_OPEN_FIELD
+from ledgerspark.operators.ordered import Running, Timeline
 from ledgerspark.schemas import MAIL_MESSAGES
 
 # RFC 4180 quoting, with nothing trimmed and no line ending inside a field rewritten.
@@ -17,6 +19,9 @@ _CSV = {
 }
 # A file with line breaks inside its fields cannot be split, so each must suit one task.
 _CSV_RECORDS_PER_FILE = 2_000_000
+_WHOLE_RECORD = rf"\A(?:{CSV_FIELD},)*+{CSV_FIELD}\z"
+_ENDS_IN_QUOTES = rf"\A(?:{CSV_FIELD},)*+{CSV_OPEN_FIELD}\z"
+_FINAL_RETURN = r"\r\z"
 
 
 def write_training_csv(examples: DataFrame, path: str, min_files: int = 4) -> None:
@@ -34,13 +39,40 @@ def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """Hand-labelled CSV files as rows of the ``training_lines`` table, headers and bad records included."""
-    reader = spark.read.schema("text string, label string, _corrupt_record string")
-    fields = ", ".join(f"""'"' || replace(coalesce({name}, ''), '"', '""') || '"' """ for name in ("text", "label"))
-    return reader.options(escape='"', multiLine=True).csv(path).selectExpr(
-        "monotonically_increasing_id() AS line_id",
-        "_metadata.file_name",
-        f"coalesce(_corrupt_record, concat_ws(',', {fields})) AS csv_text",
+    """Each record of the CSV files below ``path``, bad ones too: its ``file``, first ``line_number`` and ``csv_text``.
+
+    A record ends with its line, unless a quoted field goes on. If such a field never closes properly, only
+    the record's first line is taken and reading resumes on the next, so a stray quote costs one record.
+
+    The files are read in splits. Whether a line starts inside a record follows from the line before,
+    which settles it, passes its own state on, or reverses it. So running aggregates can tell.
+    """
+    text = F.regexp_replace("value", _FINAL_RETURN, "")
+    reopened = F.concat(F.lit('"'), text)
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("place"),
+        "value",
+        text.rlike(_ENDS_IN_QUOTES).alias("opens"),
+        reopened.rlike(_ENDS_IN_QUOTES).alias("continues"),
+        reopened.rlike(_WHOLE_RECORD).alias("closes"),
+    )
+    spans = "(opens AND stop.closes IS TRUE)"
+    settles = f"if({spans} = continues, struct(place, int(continues) + reversals AS phase), NULL)"
+    inside = "(coalesce(settled.phase, 0) + reversals) % 2 = 1"
+    joined = F.expr("array_join(sort_array(collect_list(struct(line_number, value))).value, '\\n')")
+    return (
+        Timeline.of(lines, ["file"], ["place"])
+        .with_running(
+            line_number=Running(F.sum, F.lit(1)),
+            stop=Running(F.min, F.expr("if(continues, NULL, struct(place, closes))"), backwards=True, inclusive=False),
+        )
+        .with_running(reversals=Running(F.sum, F.expr(f"int({spans} AND NOT continues)"), inclusive=False))
+        .with_running(settled=Running(F.max, F.expr(settles), inclusive=False))
+        .rows()
+        .groupBy("file", F.expr(f"if(if({inside}, continues, {spans}), stop.place, place) AS last_line"))
+        .agg(F.min("line_number").alias("line_number"), F.regexp_replace(joined, _FINAL_RETURN, "").alias("csv_text"))
+        .drop("last_line")
     )
 
 

@@ -20,9 +20,13 @@ class Folder:
         """Make the folder if it does not exist."""
         self._fs.mkdirs(self._location)
 
+    def exists(self) -> bool:
+        """Whether the folder has been made."""
+        return self._fs.exists(self._location)
+
     def names(self) -> list[str]:
         """The visible entries in ascending order; none if the folder does not exist."""
-        if not self._fs.exists(self._location):
+        if not self.exists():
             return []
         # The paths are joined in the JVM, as a long-running stream leaves too many to fetch one by one.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._location))

@@ -1,6 +1,6 @@
 """The input tables, read as batches or streams with their declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +14,10 @@ MAX_BATCH_BYTES = 2**40
 _ANY_FILE_AGE = "36500d"
 
 
-def read_parquet(spark: SparkSession, paths: list[str], schema: StructType | None) -> DataFrame:
-    """The Parquet files at or below ``paths``. With no path, an empty table of ``schema``."""
-    if not paths and schema is None:
-        raise FileNotFoundError("nothing has been written to this table yet")
-    reader = spark.read.option("recursiveFileLookup", True)
-    return (reader if schema is None else reader.schema(schema)).parquet(*paths)
+def read_parquet(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """The Parquet files at or below ``paths``. With no path, a table of ``schema`` that Spark knows to be empty."""
+    rows = spark.read.option("recursiveFileLookup", True).schema(schema).parquet(*paths)
+    return rows if paths else rows.limit(0)
 
 
 def stream_parquet(
@@ -32,34 +30,45 @@ def stream_parquet(
     return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
 
 
+def dealt_out(rows: DataFrame, like: DataFrame) -> DataFrame:
+    """Rows of the table ``like``, ready for work that costs far more than reading them.
+
+    A table too small to give half the cores a split, which is a few megabytes per core at most, is
+    dealt out first. A larger one stays in place.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * like.rdd.getNumPartitions() < cores else rows
+
+
 @dataclass(frozen=True)
 class Inputs:
     """A folder that holds each table as ``<name>.parquet``, a file or a folder of files.
 
-    ``locations`` gives the paths of tables that lie elsewhere.
+    ``locations`` gives the paths of tables that lie elsewhere, and ``tables`` the rows of those that batch
+    jobs are not to read from files at all.
     """
 
     spark: SparkSession
     folder: str
     locations: Mapping[str, str] = field(default_factory=dict)
     files_per_batch: int | None = None
+    tables: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         """Where a table lies."""
         return self.locations.get(table, f"{self.folder}/{table}.parquet")
 
-    def read(self, table: str) -> DataFrame:
-        """A table as it is now."""
-        return read_parquet(self.spark, [self.path(table)], INPUT_SCHEMAS[table])
+    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """A table as it is now, with its declared columns or those of a wider ``schema``."""
+        schema = schema or INPUT_SCHEMAS[table]
+        if table in self.tables:
+            return self.tables[table]().select(schema.names)
+        return read_parquet(self.spark, [self.path(table)], schema)
 
     def raw_mail(self) -> DataFrame:
-        """The mail table, for jobs that decode every message.
-
-        Decoding costs far more than reading. So a table too small to give half the cores a split,
-        which is a few megabytes per core at most, is dealt out first. A larger one stays in place.
-        """
-        mail, cores = self.read("mail_messages"), self.spark.sparkContext.defaultParallelism
-        return mail.repartition(cores) if 2 * mail.rdd.getNumPartitions() < cores else mail
+        """The mail table, for jobs that decode every message."""
+        mail = self.read("mail_messages")
+        return dealt_out(mail, like=mail)
 
     def stream(self, table: str) -> DataFrame:
         """A table's files as they arrive."""

@@ -1,6 +1,5 @@
 """Folders of published model versions."""
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +13,24 @@ _STORED = extended(MODEL_WEIGHTS, occurrences=LONG)
 _STAMP = "%Y%m%dT%H%M%S%f"
 
 
-class ModelVersions:
-    """One subfolder per version, named by when it was published. Each appears all at once and is kept."""
+class ModelStore:
+    """Versions in the layout of the ``model_weights`` table, which holds vocabulary and weights together.
+
+    Each has a subfolder named by when it was published. It appears all at once and is kept.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
 
-    def add(self, write: Callable[[str, datetime], None], source: str) -> datetime:
-        """Have ``write(path, published_at)`` make the newest version, and return its time.
+    def publish(self, weights: DataFrame, source: str = "examples") -> datetime:
+        """Publish the result of ``training.fit`` as the newest version, and return its time.
 
         ``source`` is a short name for what the model learned from.
         """
         after_last = [version + timedelta(microseconds=1) for version in self.versions()[-1:]]
         published_at = max([utc_now(), *after_last])
-        self.folder.publish(f"{published_at:{_STAMP}}.{source}", lambda path: write(path, published_at))
+        dated = weights.withColumn("published_at", time_literal(published_at)).select(_STORED.names)
+        self.folder.publish(f"{published_at:{_STAMP}}.{source}", dated.write.parquet)
         return published_at
 
     def paths(self) -> dict[datetime, str]:
@@ -53,18 +56,6 @@ class ModelVersions:
         names = self.folder.names()
         return names[-1].partition(".")[2] if names else None
 
-
-class ModelStore(ModelVersions):
-    """Versions in the layout of the ``model_weights`` table. One table holds vocabulary and weights."""
-
-    def publish(self, weights: DataFrame, source: str = "examples") -> datetime:
-        """Publish the result of ``training.fit`` as the newest version, and return its time."""
-
-        def write(path: str, published_at: datetime) -> None:
-            weights.withColumn("published_at", time_literal(published_at)).select(_STORED.names).write.parquet(path)
-
-        return self.add(write, source)
-
     def weights(self, *versions: datetime) -> DataFrame:
         """The weights of these versions."""
         return self._read(*versions).select(MODEL_WEIGHTS.names)

@@ -3,71 +3,49 @@
 Every write adds one new subfolder (see ``Folder.publish``) and leaves the earlier ones alone.
 """
 
-import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerspark.schemas import BOOLEAN, extended
+from ledgerspark.operators.joins import may_match
+from ledgerspark.schemas import BOOLEAN, INT, LONG, extended
 from ledgerspark.sources.folders import Folder
 from ledgerspark.sources.inputs import read_parquet
+from ledgerspark.sources.scratch import materialize
 
 DELETED = "_deleted"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
 class AppendLog:
-    """A table that only grows, by one named batch at a time.
+    """A table that only grows, by one named batch at a time."""
 
-    Until its first write it holds the ``initial`` rows, which then become part of the first batch.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, initial: DataFrame | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.folder = Folder(spark, path)
         self.schema = schema
-        self.initial = initial
-
-    def batches(self) -> list[str]:
-        """The names of the batches written so far."""
-        return self.folder.names()
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the named batches, or all rows."""
-        if batches is None and self._holds_only_initial():
-            return self.initial
-        names = self.batches() if batches is None else batches
-        return read_parquet(self.folder.spark, [f"{self.folder.path}/{name}" for name in names], self.schema)
+        if batches is None:
+            return read_parquet(self.folder.spark, [self.folder.path] if self.folder.exists() else [], self.schema)
+        return read_parquet(self.folder.spark, [f"{self.folder.path}/{name}" for name in batches], self.schema)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add a batch, unless one of that name is there already, as after a replay."""
-        if self._holds_only_initial():
-            rows = self.initial.unionByName(rows)
         if not self.folder.holds(batch):
             self.folder.publish(batch, rows.write.parquet)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose keys the log lacks. Without any rows, a log that exists is not even read."""
-        if self.batches() and rows.isEmpty():
-            return
-        if self.initial is not None or self.batches():
-            rows = rows.join(self.read(), list(keys), "left_anti").select(rows.columns)
-        self.append(rows, uuid.uuid4().hex)
-
-    def _holds_only_initial(self) -> bool:
-        return self.initial is not None and not self.batches()
-
 
 class KeyedTable:
-    """A table with one row per key, in numbered versions.
+    """A table with one row per key, in numbered versions. Until its first write, it holds the ``initial`` rows.
 
-    A version holds either a snapshot of all rows or just the rows that changed, so a micro-batch
-    writes in proportion to its own size. After ``max_change_sets`` of those, the next version is a
-    snapshot again. Until its first write, the table holds the ``initial`` rows.
+    The rows are partitioned into buckets by a hash of their key, and sorted by it. There are as many
+    buckets as the session had shuffle partitions when the table was last written whole. A micro-batch
+    reads only its keys' buckets and adds only its changes to them. A bucket that has gathered
+    ``max_change_sets`` of those is rewritten, alone, by the next batch that touches it.
     """
 
     def __init__(
@@ -84,6 +62,7 @@ class KeyedTable:
         self.keys = list(keys)
         self.initial = initial
         self.max_change_sets = max_change_sets
+        self._last_seen: TableVersion | None = None
 
     def read(self) -> DataFrame:
         """The rows of the newest version."""
@@ -91,88 +70,193 @@ class KeyedTable:
 
     def latest(self) -> "TableVersion":
         """The newest version, which stays readable whatever is written after it."""
-        numbers = self.folder.names()
-        parts = []
-        for number in reversed(numbers):
-            version = Folder(self.folder.spark, f"{self.folder.path}/{number}")
-            (content,) = version.names()
-            parts.insert(0, f"{version.path}/{content}")
-            if content.startswith(_SNAPSHOT):
+        version = self._last_seen or self._open()
+        while self.folder.holds(_version_name(version.number + 1)):
+            version = _Write.found_in(self.folder, version.number + 1).applied_to(version)
+        self._last_seen = version
+        return version
+
+    def append_new(self, rows: DataFrame) -> None:
+        """Add those of ``rows``, one per key, that the table lacks. Without any rows, nothing is read."""
+        version = self.latest()
+        if version.number:
+            rows = materialize(rows)
+            if rows.isEmpty():
+                return
+        version.insert(version.absent(rows))
+
+    def _open(self) -> "TableVersion":
+        """The newest version, from the writes that reach back to a whole copy of every bucket."""
+        writes, covered = [], set()
+        for name in reversed(self.folder.names()):
+            write = _Write.found_in(self.folder, int(name.partition("=")[2]))
+            writes.append(write)
+            covered.update(write.whole)
+            if write.kind == _SNAPSHOT or len(covered) == write.buckets:
                 break
-        return TableVersion(self, int(numbers[-1]) if numbers else 0, parts)
+        version = TableVersion(self)
+        for write in reversed(writes):
+            version = write.applied_to(version)
+        return version
 
 
 @dataclass(frozen=True)
 class TableVersion:
-    """One state of a ``KeyedTable``: a snapshot and the change sets after it.
+    """One state of a ``KeyedTable``: each bucket's last ``whole`` copy, and its ``change_sets`` since.
 
     A version can have only one successor. If another job wrote it first, writing raises
-    ``FileExistsError`` and that job's update is not lost.
+    ``FileExistsError`` and that job's update is not lost. ``batch`` is the name that its writer gave it.
     """
 
     table: KeyedTable
-    number: int
-    parts: list[str]
+    number: int = 0
+    batch: str = ""
+    buckets: int = 0
+    whole: Mapping[int, str] = field(default_factory=dict)
+    change_sets: Mapping[int, tuple[str, ...]] = field(default_factory=dict)
 
     def rows(self) -> DataFrame:
         """The table's rows in this version."""
-        table, spark = self.table, self.table.folder.spark
-        if not self.parts and table.initial is not None:
-            return table.initial
-        snapshot = read_parquet(spark, self.parts[:1], table.schema)
-        if len(self.parts) < 2:
-            return snapshot
-        schema = extended(table.schema, **{DELETED: BOOLEAN})
-        # Version numbers are padded with zeros, so a newer change lies in a file with a greater path.
-        newest = (
-            read_parquet(spark, self.parts[1:], schema)
-            .select(*table.keys, F.struct(schema.names).alias("row"), "_metadata.file_path")
-            .groupBy(table.keys)
-            .agg(F.max_by("row", "file_path").alias("row"))
-            .select("row.*")
-        )
-        return self._overlay(snapshot, newest)
-
-    def written_by(self, batch: str) -> bool:
-        """Whether ``batch`` wrote this version."""
-        return bool(self.parts) and self.parts[-1].endswith(f".{batch}")
-
-    def replace(self, rows: DataFrame, batch: str | None = None) -> "TableVersion":
+        if not self.number and self.table.initial is not None:
+            return self.table.initial
+        return self._rows_in(range(self.buckets), F.lit(True))
+
+    def candidates(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys are among ``wanted``, and few others, for a join that is about to sort them out.
+
+        Only the buckets of these keys are read, and they are filtered before any shuffle.
+        """
+        if not self.number:
+            return self.rows()
+        keys = wanted.select(self._typed_keys())
+        touched = self._buckets_of(keys)
+        return self._rows_in(touched, _in_buckets(touched) & may_match(keys))
+
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """Exactly the rows whose keys are among ``wanted``."""
+        return self._by_key(self.candidates(wanted), wanted, "left_semi")
+
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose keys this version lacks."""
+        return self._by_key(rows, self.candidates(rows), "left_anti")
+
+    def replace(self, rows: DataFrame, batch: str = "") -> "TableVersion":
         """Write the next version with exactly these rows."""
-        return self._write(rows.select(self.table.schema.names), _SNAPSHOT, batch)
+        spark = self.table.folder.spark
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+        return self._write(self._stored(rows.select(self.table.schema.names), buckets, True), _SNAPSHOT, buckets, batch)
 
-    def merge(self, changes: DataFrame, batch: str | None = None) -> "TableVersion":
+    def merge(self, changes: DataFrame, batch: str = "") -> "TableVersion":
         """Write the next version with ``changes``, one per key, in place of the rows they name.
 
         A change whose optional ``DELETED`` column is true removes its row.
         """
-        deleted = DELETED if DELETED in changes.columns else f"false AS {DELETED}"
-        changes = changes.selectExpr(*self.table.schema.names, deleted)
-        if not self.parts and self.table.initial is None:
-            return self.replace(changes.where(f"NOT {DELETED}"), batch)
-        if self._snapshot_is_due():
-            return self.replace(self._overlay(self.rows(), changes), batch)
-        return self._write(changes, _CHANGES, batch)
+        if not self.number:
+            return self.replace(self._overlay(self.rows(), self._stored(changes, 1, False)), batch)
+        changes = self._stored(changes, self.buckets, False)
+        full = {bucket for bucket, sets in self.change_sets.items() if len(sets) >= self.table.max_change_sets}
+        if due := full and full.intersection(self._buckets_of(changes)):
+            rewritten = self._overlay(self._rows_in(due, F.lit(True)), changes.where(_in_buckets(due)))
+            changes = changes.where(~_in_buckets(due)).union(self._stored(rewritten, self.buckets, True))
+        return self._write(changes, _CHANGES, self.buckets, batch, rewritten=due)
 
     def insert(self, rows: DataFrame) -> "TableVersion":
         """Write the next version with further rows, whose keys must be new. This needs no join."""
-        return self.replace(self.rows().unionByName(rows)) if self._snapshot_is_due() else self.merge(rows)
+        rows = rows.select(self.table.schema.names)
+        return self.merge(rows) if self.number else self.replace(self.rows().union(rows))
 
     def delete(self, keys: DataFrame) -> "TableVersion":
         """Write the next version without the rows of these keys."""
         return self.merge(keys.to(self.table.schema).withColumn(DELETED, F.lit(True)))
 
-    def _snapshot_is_due(self) -> bool:
-        return not self.parts or len(self.parts) > self.table.max_change_sets
+    def _rows_in(self, buckets: Collection[int], condition: Column) -> DataFrame:
+        """The current rows of some buckets that meet a condition on their keys."""
+        names = self.table.schema.names
+        whole = self._scan([self.whole[bucket] for bucket in buckets if bucket in self.whole]).where(condition)
+        if not (paths := [path for bucket in buckets for path in self.change_sets.get(bucket, ())]):
+            return whole.select(names)
+        newest = F.max_by(F.struct(*names, DELETED), "version").alias("row")
+        changes = self._scan(paths).where(condition).groupBy(self.table.keys).agg(newest).select("row.*")
+        return self._overlay(whole.select(names), changes)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        schema = extended(self.table.schema, **{DELETED: BOOLEAN}, version=LONG, bucket=INT)
+        if not paths:
+            return read_parquet(self.table.folder.spark, [], schema)
+        return self.table.folder.spark.read.schema(schema).option("basePath", self.table.folder.path).parquet(*paths)
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = F.expr(" AND ".join(f"stored.{key} <=> changed.{key}" for key in self.table.keys))
-        untouched = rows.alias("stored").join(changes.alias("changed"), same_key, "left_anti")
-        return untouched.unionByName(changes.where(f"NOT {DELETED}").drop(DELETED))
-
-    def _write(self, rows: DataFrame, kind: str, batch: str | None) -> "TableVersion":
-        folder, name = self.table.folder, f"{self.number + 1:010d}"
-        content = f"{kind}.{batch}" if batch else kind
-        folder.publish(name, lambda path: rows.write.parquet(f"{path}/{content}"))
-        earlier = self.parts if kind == _CHANGES else []
-        return TableVersion(self.table, self.number + 1, [*earlier, f"{folder.path}/{name}/{content}"])
+        return self._by_key(rows, changes, "left_anti").union(changes.where(f"NOT {DELETED}").select(rows.columns))
+
+    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        same_key = F.expr(" AND ".join(f"these.{key} <=> others.{key}" for key in self.table.keys))
+        return rows.alias("these").join(others.alias("others"), same_key, how)
+
+    def _typed_keys(self) -> list[Column]:
+        return [F.col(key).cast(self.table.schema[key].dataType) for key in self.table.keys]
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._typed_keys()), F.lit(buckets)).cast("int").alias("bucket")
+
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        return [row.bucket for row in rows.select(self._bucket(self.buckets)).distinct().collect()]
+
+    def _stored(self, rows: DataFrame, buckets: int, whole: bool) -> DataFrame:
+        deleted = DELETED if DELETED in rows.columns else F.lit(False).alias(DELETED)
+        return rows.select(*self.table.schema.names, deleted, F.lit(whole).alias("whole"), self._bucket(buckets))
+
+    def _write(
+        self, rows: DataFrame, kind: str, buckets: int, batch: str, rewritten: Collection[int] = ()
+    ) -> "TableVersion":
+        folder = self.table.folder
+
+        def write(path: str) -> None:
+            content = f"{path}/content={kind}-{buckets}-{batch}"
+            in_order = rows.repartition("bucket").sortWithinPartitions("whole", "bucket", *self.table.keys)
+            in_order.write.partitionBy("whole", "bucket").parquet(content)
+            # A bucket whose last row has gone must still be seen to be rewritten.
+            for bucket in rewritten:
+                Folder(folder.spark, f"{content}/whole=true/bucket={bucket}").create()
+
+        folder.publish(_version_name(self.number + 1), write)
+        return _Write.found_in(folder, self.number + 1).applied_to(self)
+
+
+@dataclass(frozen=True)
+class _Write:
+    """What one version's folder holds: buckets that it wrote ``whole``, and ``changes`` to others."""
+
+    number: int
+    kind: str
+    buckets: int
+    batch: str
+    whole: dict[int, str]
+    changes: dict[int, str]
+
+    @classmethod
+    def found_in(cls, table: Folder, number: int) -> "_Write":
+        version = Folder(table.spark, f"{table.path}/{_version_name(number)}")
+        (content,) = version.names()
+        kind, buckets, batch = content.partition("=")[2].split("-", 2)
+
+        def paths(whole: str) -> dict[int, str]:
+            folder = Folder(table.spark, f"{version.path}/{content}/whole={whole}")
+            return {int(name.partition("=")[2]): f"{folder.path}/{name}" for name in folder.names()}
+
+        return cls(number, kind, int(buckets), batch, paths("true"), paths("false"))
+
+    def applied_to(self, earlier: TableVersion) -> TableVersion:
+        if self.kind == _SNAPSHOT:
+            earlier = TableVersion(earlier.table)
+        change_sets = {bucket: paths for bucket, paths in earlier.change_sets.items() if bucket not in self.whole}
+        change_sets |= {bucket: (*change_sets.get(bucket, ()), path) for bucket, path in self.changes.items()}
+        whole = {**earlier.whole, **self.whole}
+        return TableVersion(earlier.table, self.number, self.batch, self.buckets, whole, change_sets)
+
+
+def _version_name(number: int) -> str:
+    return f"version={number:010d}"
+
+
+def _in_buckets(buckets: Collection[int]) -> Column:
+    return F.expr(f"bucket IN ({', '.join(map(str, buckets))})" if buckets else "false")

@@ -4,7 +4,6 @@ Consumers get rows of ``schemas.TOPIC``. Producers hand in rows with ``record_id
 ``produced_at`` and ``doc``.
 """
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,17 +12,18 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.times import from_instant
 from ledgerspark.schemas import POSITION, STRING, TIME, TOPIC, extended, struct
 from ledgerspark.sources.inputs import stream_parquet
-from ledgerspark.sources.tables import AppendLog
+from ledgerspark.sources.tables import AppendLog, KeyedTable
 
 # Beside each record travel its id and, where they apply, its form response and its model version.
 STORED_TOPIC = extended(TOPIC, record_id=STRING, response_id=STRING, model_published_at=TIME)
 
 
 class FolderTopic:
-    """A topic in a folder. Each batch is published exactly once."""
+    """A topic in a folder. Each batch is published exactly once. ``publish_new`` notes ids under ``sent_path``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, sent_path: str):
         self._log = AppendLog(spark, path, STORED_TOPIC)
+        self._sent_path = sent_path
 
     def read(self) -> DataFrame:
         """All messages published so far."""
@@ -41,19 +41,18 @@ class FolderTopic:
         Records that are passed on from another topic keep their partition and offset. For new
         records the batch is a partition of its own, so producers need not agree on offsets.
         """
-        if "log_offset" not in records.columns:
-            partition = F.shiftrightunsigned(F.xxhash64(F.lit(batch)), 1)
-            records = records.withColumns(
-                {"log_partition": partition, "log_offset": F.monotonically_increasing_id()}
-            )
-        self._log.append(records, batch)
+        self._log.append(_placed(records, batch), batch)
 
     def publish_new(self, records: DataFrame, series: str) -> None:
-        """Publish the records that no earlier batch of this ``series`` holds."""
-        earlier = [name for name in self._log.batches() if name.startswith(f"{series}-")]
-        if earlier:
-            records = records.join(self._log.read(earlier), "record_id", "left_anti")
-        self.publish(records, f"{series}-{uuid.uuid4().hex}")
+        """Publish the records, one per ``record_id``, that no earlier batch of this ``series`` holds.
+
+        The batches of a series are numbered, so of two producers that publish at once, the second gets a
+        ``FileExistsError``. The ids of a batch are noted just before the next, so no stop can lose them.
+        """
+        sent = _sent_ids(self._log.folder.spark, self._sent_path, series).latest()
+        while self._log.folder.holds(batch := f"{series}-{sent.number + 1:010d}"):
+            sent = sent.insert(self._log.read([batch]))
+        self._log.folder.publish(batch, _placed(sent.absent(records), batch).write.parquet)
 
 
 class KafkaTopic:
@@ -80,9 +79,10 @@ class KafkaTopic:
 
     def publish_new(self, records: DataFrame, series: str) -> None:
         """Send the records that no earlier batch of this ``series`` is known to have sent."""
-        sent = AppendLog(self.spark, f"{self.path}/{series}", struct(record_id=STRING))
-        self.publish(records.join(sent.read(), "record_id", "left_anti"), series)
-        sent.append_new(records.select("record_id"), ["record_id"])
+        sent = _sent_ids(self.spark, self.path, series).latest()
+        new, batch = sent.absent(records), f"{series}-{sent.number + 1:010d}"
+        self.publish(_placed(new, batch) if "log_offset" in new.columns else new, batch)
+        sent.insert(new)
 
     def _load(self, reader) -> DataFrame:
         options = {"startingOffsets": "earliest", **self.options}
@@ -93,6 +93,19 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
+def _sent_ids(spark: SparkSession, path: str, series: str) -> KeyedTable:
+    return KeyedTable(spark, f"{path}/{series}", struct(record_id=STRING), ["record_id"])
+
+
+def _placed(records: DataFrame, batch: str) -> DataFrame:
+    """Records with a partition and an offset, where they do not bring their own."""
+    defaults = {
+        "log_partition": F.shiftrightunsigned(F.xxhash64(F.lit(batch)), 1),
+        "log_offset": F.monotonically_increasing_id(),
+    }
+    return records.withColumns({name: value for name, value in defaults.items() if name not in records.columns})
+
+
 def to_kafka_rows(records: DataFrame) -> DataFrame:
     """Records as the Kafka sink takes them: keyed by id, with the mailbox in a header.
 

@@ -1,6 +1,7 @@
 """The inputs of the jobs and the layout of everything that they write."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
 
@@ -10,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from ledgerspark import schemas
 from ledgerspark.functions.times import time_literal
-from ledgerspark.sources.inputs import Inputs, read_parquet
-from ledgerspark.sources.models import ModelStore, ModelVersions, versions_in
+from ledgerspark.sources.inputs import Inputs
+from ledgerspark.sources.models import ModelStore, versions_in
 from ledgerspark.sources.tables import AppendLog, KeyedTable
 from ledgerspark.sources.topics import FolderTopic, KafkaTopic, Topic
 
@@ -31,11 +32,12 @@ class Workspace:
         self.inputs = inputs
         self.output = str(output).rstrip("/")
         self.kafka = kafka
+        self._tables: dict[str, KeyedTable] = {}
 
     @cached_property
     def ledger(self) -> KeyedTable:
         """The ledger with each row's lineage, which is null in the input table."""
-        initial = read_parquet(self.spark, [self.inputs.path("ledger")], schemas.STORED_LEDGER)
+        initial = self.inputs.read("ledger", schemas.STORED_LEDGER)
         return self.table("ledger", schemas.STORED_LEDGER, [schemas.primary_key(schemas.LEDGER)], initial)
 
     def read_ledger(self) -> DataFrame:
@@ -47,15 +49,41 @@ class Workspace:
         """The owners' files."""
         return self.table("drive_files", schemas.DRIVE_FILES, ["file_id"], self.inputs.read("drive_files"))
 
+    def read_catalogue(self) -> DataFrame:
+        """The files of the inputs and the forms opened here, without the retired ones."""
+        arrived = self.unretired(self.inputs.read("drive_files"))
+        stored = self.catalogue.read()
+        return stored.union(arrived.join(stored, "file_id", "left_anti"))
+
     @cached_property
-    def retired_forms(self) -> AppendLog:
+    def retired_forms(self) -> KeyedTable:
         """The review forms that have corrected the ledger and left the catalogue, with their answers."""
-        return self.log("retired_forms", schemas.RETIRED_FORMS)
+        return self.table("retired_forms", schemas.RETIRED_FORMS, ["form_id"])
+
+    def unretired(self, files: DataFrame) -> DataFrame:
+        """Those of some catalogue entries that are no retired forms."""
+        kept = self.retired_forms.latest().absent(files.withColumnRenamed("file_id", "form_id"))
+        return kept.withColumnRenamed("form_id", "file_id")
 
     @cached_property
-    def bookmarks(self) -> AppendLog:
+    def bookmarks(self) -> KeyedTable:
         """The log of how far each mailbox has been read."""
-        return AppendLog(self.spark, f"{self.output}/bookmarks", schemas.BOOKMARKS, self.inputs.read("bookmarks"))
+        return self.table("bookmarks", schemas.BOOKMARKS, ["id"], self.inputs.read("bookmarks"))
+
+    @cached_property
+    def anchors(self) -> KeyedTable:
+        """When each mailbox's bookmarked message was received, which spares ingest the search for it."""
+        return self.table("anchors", schemas.ANCHORS, ["mailbox_id"])
+
+    @cached_property
+    def outbox(self) -> KeyedTable:
+        """One notice for each review request, for a sender to pick up."""
+        return self.table("outbox", schemas.NOTICES, ["id"])
+
+    @cached_property
+    def imported_records(self) -> KeyedTable:
+        """The records of all imported CSV files. Those with status "ok" are examples to learn from."""
+        return self.table("imported_records", schemas.IMPORTED_RECORDS, ["record_id"])
 
     @cached_property
     def reviews(self) -> KeyedTable:
@@ -72,9 +100,10 @@ class Workspace:
         """The model versions that were trained here."""
         return ModelStore(self.spark, f"{self.output}/models")
 
-    def networks(self, name: str) -> ModelVersions:
-        """The versions of a neural classifier."""
-        return ModelVersions(self.spark, f"{self.output}/networks/{name}")
+    @cached_property
+    def pair_models(self) -> ModelStore:
+        """The versions of the model that also weighs adjacent pairs of tokens."""
+        return ModelStore(self.spark, f"{self.output}/pair_models")
 
     def published_versions(self) -> list[datetime]:
         """The versions of the token weights, oldest first: those of the inputs and those trained here."""
@@ -85,31 +114,41 @@ class Workspace:
         given = self.inputs.read("model_weights").where(F.col("published_at") >= time_literal(since))
         return given.unionByName(self.models.weights(*[each for each in self.models.versions() if each >= since]))
 
+    def as_inputs(self) -> Inputs:
+        """The input tables with ledger, bookmarks, catalogue and models as they are here now, for queries to read."""
+        live = {
+            "ledger": lambda: self.ledger.read(),
+            "bookmarks": lambda: self.bookmarks.read(),
+            "drive_files": self.read_catalogue,
+            "model_weights": lambda: self.published_weights(datetime.min),
+        }
+        return replace(self.inputs, tables={**self.inputs.tables, **live})
+
     def table(
         self, name: str, schema: StructType, keys: Sequence[str], initial: DataFrame | None = None
     ) -> KeyedTable:
         """A table with one row per key."""
-        return KeyedTable(self.spark, f"{self.output}/{name}", schema, keys, initial)
+        if name not in self._tables:
+            self._tables[name] = KeyedTable(self.spark, f"{self.output}/{name}", schema, keys, initial)
+        return self._tables[name]
 
     def store(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Write ``rows`` as the next version of a table and return them as stored."""
-        table = self.table(name, rows.schema, keys)
-        table.latest().replace(rows)
-        return table.read()
+        return self.table(name, rows.schema, keys).latest().replace(rows).rows()
 
-    def log(self, name: str, schema: StructType | None = None) -> AppendLog:
+    def log(self, name: str, schema: StructType) -> AppendLog:
         """A table that only grows."""
         return AppendLog(self.spark, f"{self.output}/{name}", schema)
 
-    def quarantine(self, name: str) -> AppendLog:
+    def quarantine(self, name: str) -> KeyedTable:
         """Input rows that a job set aside, with the reason."""
-        return self.log(f"quarantine/{name}")
+        return self.table(f"quarantine/{name}", *schemas.QUARANTINES[name])
 
     def topic(self, name: str) -> Topic:
         """A topic of JSON records."""
         if self.kafka:
             return KafkaTopic(self.spark, f"{self.output}/sent/{name}", name, self.kafka)
-        return FolderTopic(self.spark, f"{self.output}/topics/{name}")
+        return FolderTopic(self.spark, f"{self.output}/topics/{name}", f"{self.output}/sent/{name}")
 
     def checkpoint(self, consumer: str) -> str:
         """Where a stream saves its progress."""

@@ -4,31 +4,25 @@ A ``group`` names a consumer's saved progress. Each topic that a job reads needs
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerspark.domain import CATEGORIES
+from ledgerspark.functions.times import utc_now
 from ledgerspark.operators.records import offset_ranges, read_descriptions
 from ledgerspark.plans.classifier import Predictor, by_newest_weights, classify_messages
 from ledgerspark.plans.training import retrain_on_ledger
-from ledgerspark.plans.writer import AfterWrite, refresh_totals, write_messages
-from ledgerspark.schemas import MESSAGE_KEY, TOPIC
+from ledgerspark.plans.writer import AfterWrite, open_review_forms, post_notices, refresh_totals, write_messages
+from ledgerspark.schemas import LONG, MESSAGE_KEY, TOPIC, struct
 from ledgerspark.sources.folders import Folder
 from ledgerspark.sources.scratch import materialize
-from ledgerspark.sources.tables import TableVersion
 from ledgerspark.sources.workspace import Workspace
-from ledgerspark.streaming.runner import run_stream, without_copies
+from ledgerspark.streaming.runner import run_stream
 
 START_POSITIONS = ("earliest", "latest")
 
-_CHANGES_TRAINING_ROW = f"""
-    if(description IS NOT NULL AND category IN {CATEGORIES}, array(description, category), NULL)
-    IS DISTINCT FROM
-    if(before.description IS NOT NULL AND before.category IN {CATEGORIES},
-       array(before.description, before.category), NULL)"""
-
 
 def classify(
     workspace: Workspace,
@@ -41,15 +35,19 @@ def classify(
 ) -> StreamingQuery:
     """Predict a category for each message of a topic stream, once, and pass the record on.
 
-    A stream that ``may_repeat`` a message, as an exported backlog does, needs state that grows with it.
-    A workspace's own topic of transactions never repeats one.
+    If the stream ``may_repeat`` a message, as an exported backlog does, the places of those passed on are
+    kept in a table. A workspace's own topic of transactions never repeats one.
     """
+    passed_on = workspace.table(f"passed_on/{group}", struct(**dict.fromkeys(MESSAGE_KEY, LONG)), MESSAGE_KEY)
 
     def handle(rows: DataFrame, batch: str) -> None:
-        classify_messages(workspace, materialize(read_descriptions(rows)), batch, predictor)
+        earlier = passed_on.latest()
+        new = materialize(read_descriptions(earlier.absent(rows.distinct()) if may_repeat else rows))
+        classify_messages(workspace, new, batch, predictor)
+        if may_repeat:
+            earlier.insert(new)
 
-    distinct = without_copies(messages, MESSAGE_KEY) if may_repeat else messages
-    return run_stream(distinct, workspace.checkpoint(group), handle, interval)
+    return run_stream(messages, workspace.checkpoint(group), handle, interval)
 
 
 def write_ledger(
@@ -71,6 +69,21 @@ def write_ledger(
     return run_stream(messages, workspace.checkpoint(group), handle, interval)
 
 
+def requesting_reviews(workspace: Workspace, link: str, run_time: datetime | None = None) -> list[AfterWrite]:
+    """The steps that open a form for each new mail row of a batch, and then post the notice with its ``link``.
+
+    They go by the stored requests of the batch's ids, so a batch that is replayed finishes what it began.
+    """
+
+    def requests(changes: DataFrame) -> DataFrame:
+        return materialize(workspace.reviews.latest().rows_of(changes))
+
+    return [
+        lambda _, changes: open_review_forms(workspace, requests(changes), run_time or utc_now()),
+        lambda _, changes: post_notices(workspace, requests(changes), link),
+    ]
+
+
 def keeping_totals(workspace: Workspace) -> AfterWrite:
     """Catch the stored monthly totals up with the ledger, and return the step that keeps them current."""
     refresh_totals(workspace, workspace.ledger.latest())
@@ -82,13 +95,8 @@ def retraining(workspace: Workspace) -> AfterWrite:
 
     Catching up covers a stop between the ledger's write and the model's.
     """
-
-    def retrain_if_changed(ledger: TableVersion, changes: DataFrame) -> None:
-        if not changes.where(_CHANGES_TRAINING_ROW).isEmpty():
-            retrain_on_ledger(workspace, ledger)
-
     retrain_on_ledger(workspace)
-    return retrain_if_changed
+    return partial(retrain_on_ledger, workspace)
 
 
 def drain(workspace: Workspace, messages: DataFrame, group: str, start: str = "earliest") -> DataFrame:

@@ -3,29 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerspark.operators import corrections
-from ledgerspark.operators.manual_entries import unusable_responses
-from ledgerspark.plans.concurrency import run_together
+from ledgerspark.operators.corrections import latest_corrections, read_answers, rows_with_newer_answers
 from ledgerspark.sources.scratch import materialize
 from ledgerspark.sources.workspace import Workspace
-from ledgerspark.streaming.runner import run_stream
+from ledgerspark.streaming.responses import follow_responses
 
 
 def stream_corrections(workspace: Workspace, interval: str | None = None) -> StreamingQuery:
-    """Give each record the category of its latest answer, in whatever order the answers come.
+    """Give each record the category of its latest answer, in whatever order answers and forms come.
 
-    The stream holds no state: each ledger row remembers the answer that it has.
+    Each ledger row remembers the answer that it has, so an older or repeated one changes nothing.
     """
 
-    def patch(rows: DataFrame, _batch: str) -> None:
-        answers = materialize(corrections.read_answers(rows, workspace.catalogue.read()))
-        ledger = workspace.ledger.latest()
-        latest = materialize(corrections.latest_corrections(answers))
-        changes = materialize(corrections.rows_with_newer_answers(ledger.rows(), latest))
-        run_together(
-            workspace.spark,
-            lambda: ledger.merge(changes),
-            lambda: workspace.quarantine("review_responses").append_new(unusable_responses(answers), ["response_id"]),
-        )
+    def patch(responses: DataFrame, files: DataFrame) -> DataFrame:
+        answers = materialize(read_answers(responses, files))
+        ledger, latest = workspace.ledger.latest(), materialize(latest_corrections(answers))
+        ledger.merge(materialize(rows_with_newer_answers(ledger.candidates(latest), latest)))
+        return answers
 
-    return run_stream(workspace.inputs.stream("form_responses"), workspace.checkpoint("corrections"), patch, interval)
+    return follow_responses(workspace, "corrections", workspace.quarantine("review_responses"), patch, interval)

@@ -1,29 +1,71 @@
-"""End to end: a producer, the classifier and the writer in turn, handing over through topics.
+"""End to end: producers, the classifier and the writer in turn, handing over through topics.
 
 Each stage saves its own progress, so a flow that stopped anywhere is finished by running it again.
+``link`` is the address of a review form, with ``{id}`` for its id.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from ledgerspark.plans.forms import publish_manual_entries
+from pyspark.sql import functions as F
+
+from ledgerspark.functions.times import time_literal
+from ledgerspark.operators.ordered import number_rows
+from ledgerspark.operators.review import DEFAULT_LINK
+from ledgerspark.plans.forms import apply_corrections, publish_manual_entries
 from ledgerspark.plans.mail import ingest_mail
+from ledgerspark.plans.training import retrain_on_ledger
+from ledgerspark.schemas import MESSAGE_KEY, POSITION
+from ledgerspark.sources.scratch import scratch_scope
 from ledgerspark.sources.workspace import CLASSIFIED, TRANSACTIONS, Workspace
-from ledgerspark.streaming.consumers import classify, write_ledger
+from ledgerspark.streaming.consumers import classify, requesting_reviews, write_ledger
+
+_TICK = timedelta(microseconds=1)
 
 
-def mail_to_ledger(workspace: Workspace, run_time: datetime) -> None:
-    """Extract new bank mail, classify it and write it to the ledger, with review requests."""
+def mail_to_ledger(workspace: Workspace, run_time: datetime, link: str = DEFAULT_LINK) -> None:
+    """Extract new bank mail, classify it and write it to the ledger, with a review form and a notice for each row."""
     ingest_mail(workspace, run_time)
-    classify_and_write(workspace)
+    classify_and_write(workspace, run_time, link)
 
 
-def forms_to_ledger(workspace: Workspace, run_time: datetime) -> None:
+def forms_to_ledger(workspace: Workspace, run_time: datetime, link: str = DEFAULT_LINK) -> None:
     """Publish the notified manual entries, classify them and write the valid ones to the ledger."""
     publish_manual_entries(workspace, run_time)
-    classify_and_write(workspace)
+    classify_and_write(workspace, run_time, link)
+
+
+def full_cycle(workspace: Workspace, run_time: datetime, link: str = DEFAULT_LINK) -> None:
+    """Take every source through to the ledger, apply the corrections, and publish a model of the result.
+
+    Records apply in this order: the writer's backlog, the classifier's backlog, mail, manual entries.
+    """
+    last_waiting = workspace.inputs.read("classified_topic").agg(F.max("produced_at")).first()[0]
+    behind = max(run_time, last_waiting + _TICK) if last_waiting else run_time
+    requeue_backlog(workspace, behind)
+    ingest_mail(workspace, run_time, produced_at=behind + _TICK)
+    publish_manual_entries(workspace, run_time, produced_at=behind + 2 * _TICK)
+    backlog = workspace.inputs.stream("classified_topic")
+    write_ledger(workspace, backlog, requesting_reviews(workspace, link, run_time), group="writer-backlog")
+    classify_and_write(workspace, run_time, link)
+    apply_corrections(workspace)
+    retrain_on_ledger(workspace)
+
+
+def requeue_backlog(workspace: Workspace, produced_at: datetime) -> None:
+    """Publish each message of the classifier's backlog to the transactions topic once, in its order, at a new time."""
+    with scratch_scope(workspace.spark):
+        numbered, _ = number_rows(workspace.inputs.read("txn_topic").distinct(), POSITION.names, "place")
+        messages = numbered.select(
+            F.concat_ws("/", *MESSAGE_KEY).alias("record_id"),
+            F.col("place").alias("log_offset"),
+            time_literal(produced_at).alias("produced_at"),
+            "mailbox_id",
+            "doc",
+        )
+        workspace.topic(TRANSACTIONS).publish_new(messages, "backlog")
 
 
-def classify_and_write(workspace: Workspace) -> None:
+def classify_and_write(workspace: Workspace, run_time: datetime, link: str = DEFAULT_LINK) -> None:
     """Take whatever waits in the workspace's topics through to the ledger."""
     classify(workspace, workspace.topic(TRANSACTIONS).stream(), may_repeat=False)
-    write_ledger(workspace, workspace.topic(CLASSIFIED).stream())
+    write_ledger(workspace, workspace.topic(CLASSIFIED).stream(), requesting_reviews(workspace, link, run_time))

@@ -77,10 +77,10 @@ def match_triggers(
 
     def rematch(rows: DataFrame, batch: str) -> None:
         log.append(rows, batch)
-        events = log.read([batch])
-        if earlier := [name for name in log.batches() if name != batch]:
-            events = events.union(materialize(triggers.earlier_events_to_rematch(log.read(earlier), events, span)))
-        matches.latest().merge(triggers.match_triggers(events, span))
+        events, matched = log.read([batch]), matches.latest()
+        if matched.number:
+            events = materialize(triggers.events_to_rematch(log.read(), events, span))
+        matched.merge(triggers.match_triggers(events, span))
 
     arriving = triggers.trigger_events(messages, workspace.inputs.stream("push_envelopes"))
     return run_stream(arriving, workspace.checkpoint("trigger_matches"), rematch, interval)

@@ -11,9 +11,11 @@ from ledgerspark.operators import extraction, manual_entries
 from ledgerspark.operators.mail import with_watched_labels
 from ledgerspark.operators.records import encode_records
 from ledgerspark.plans.concurrency import run_together
-from ledgerspark.plans.forms import entry_messages
+from ledgerspark.plans.forms import publish_entries
+from ledgerspark.plans.mail import quarantine_rejects
 from ledgerspark.sources.scratch import materialize
 from ledgerspark.sources.workspace import TRANSACTIONS, Workspace
+from ledgerspark.streaming.responses import follow_responses
 from ledgerspark.streaming.runner import run_stream, without_copies
 
 
@@ -30,7 +32,7 @@ def stream_mail(workspace: Workspace, run_time: datetime | None = None, interval
         run_together(
             workspace.spark,
             lambda: workspace.topic(TRANSACTIONS).publish(records, batch),
-            lambda: workspace.quarantine("mail").append(extraction.rejects(labelled), batch),
+            lambda: quarantine_rejects(workspace, labelled),
         )
 
     parsed = extraction.parse_mail(workspace.inputs.stream("mail_messages"), keep=["label_ids"])
@@ -43,14 +45,10 @@ def stream_manual_entries(
 ) -> StreamingQuery:
     """Publish every response to an entry form once, so that none is overtaken by a quick successor."""
 
-    def publish(rows: DataFrame, batch: str) -> None:
-        responses = manual_entries.with_forms(materialize(rows), workspace.catalogue.read())
-        entries = manual_entries.read_entries(responses.where(f"mailbox_id IS NULL OR {manual_entries.OF_ENTRY_FORM}"))
-        run_together(
-            workspace.spark,
-            lambda: workspace.topic(TRANSACTIONS).publish(entry_messages(entries, run_time or utc_now()), batch),
-            lambda: workspace.quarantine("entry_responses").append(manual_entries.unusable_responses(entries), batch),
-        )
+    def publish(responses: DataFrame, files: DataFrame) -> DataFrame:
+        entries = materialize(manual_entries.read_entries(manual_entries.with_forms(responses, files)))
+        publish_entries(workspace, entries.where(manual_entries.OF_ENTRY_FORM), run_time or utc_now())
+        concerned = f"mailbox_id IS NULL OR {manual_entries.OF_ENTRY_FORM}"
+        return entries.withColumn("reason", F.expr(f"if({concerned}, reason, NULL)"))
 
-    arriving = without_copies(workspace.inputs.stream("form_responses"), ["response_id"])
-    return run_stream(arriving, workspace.checkpoint("manual_entries"), publish, interval)
+    return follow_responses(workspace, "manual_entries", workspace.quarantine("entry_responses"), publish, interval)

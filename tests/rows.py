@@ -2,6 +2,7 @@
 
 import base64
 import json
+import uuid
 from datetime import datetime, timedelta
 
 from ledgerspark.domain import BANK_LABEL, CATEGORIES, ENTRY_QUESTIONS, FORM_TYPE, SOURCE_MAIL
@@ -17,6 +18,11 @@ def minute(number: float) -> datetime:
     return START + timedelta(minutes=number)
 
 
+def id_of(name: str) -> str:
+    """The ledger id that follows from a message id."""
+    return str(uuid.uuid5(uuid.NAMESPACE_DNS, name))
+
+
 def base64url(data: bytes) -> str:
     return base64.urlsafe_b64encode(data).decode()
 

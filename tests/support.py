@@ -9,6 +9,8 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -91,6 +93,23 @@ def _comparable(value):
     return value
 
 
+def executed_plan(rows) -> str:
+    """The plan by which a DataFrame was collected."""
+    return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+
+
+def shuffled_rows(rows) -> int:
+    """How many rows were written to shuffles to collect a DataFrame."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Change session settings for the length of a block."""
@@ -121,3 +140,10 @@ def stopping_at(owner, name: str, after: bool = False):
         raise Stop("stopped on purpose")
 
     return mock.patch.object(owner, name, stop)
+
+
+@contextmanager
+def crashing_at(owner, name, after=False):
+    """A block whose stream must fail in the middle of a micro-batch, on calling that function."""
+    with stopping_at(owner, name, after), pytest.raises(StreamingQueryException, match=Stop.__name__):
+        yield

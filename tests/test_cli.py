@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerspark import cli
-from ledgerspark.plans.writer import totals_table
+from ledgerspark.plans.writer import read_totals
 from tests.rows import card, entry, ledger_row, mailbox, message, notification, response, weights
 from tests.support import tuples
 
@@ -29,8 +29,8 @@ def test_the_stages_run_one_by_one_on_a_model_trained_here(site, spark, run, tmp
     run("sql", statement, "--parameter", "least=10", "--parameter", "name=Grand Hotel", "--save", str(tmp_path / "sql"))
 
     assert tuples(spark.read.parquet(str(tmp_path / "sql"))) == [("Travel",)]
-    assert tuples(spark.read.parquet(str(tmp_path / "report"))) == tuples(totals_table(site.workspace).read())
-    assert site.workspace.log("outbox").read().count() == site.workspace.catalogue.read().count() == 1
+    assert tuples(spark.read.parquet(str(tmp_path / "report"))) == tuples(read_totals(site.workspace))
+    assert site.workspace.outbox.read().count() == site.workspace.catalogue.read().count() == 1
 
 
 @pytest.mark.parametrize(
@@ -48,16 +48,19 @@ def test_the_stages_run_one_by_one_on_a_model_trained_here(site, spark, run, tmp
         ("stream-corrections", "ledger"),
         ("retrain --table {inputs}/ledger.parquet --models {output}/elsewhere --seed 7", "elsewhere"),
         ("train-on-examples", "models"),
-        ("finetune-encoder --pretrain-on-ledger", "networks/encoder"),
+        ("train-word-order", "pair_models"),
         ("cross-validate --save {output}/folds", "folds"),
         ("holdout-test", "holdout_quality"),
         ("reclassify", "ledger"),
         ("export-ledger", "topics/ledger_export"),
         ("export-examples {output}/csv", "csv"),
-        ("import-examples {inputs}/bookmarks.parquet --save {output}/lines", "lines"),
+        ("import-examples {inputs}/bookmarks.parquet --models {output}/learned", "learned"),
         ("drain nightly --backlog", "consumed"),
         ("monitor", "hourly_requests"),
         ("query predict_category --save {output}/predicted", "predicted"),
+        ("find a b --save {output}/found", "found"),
+        ("audit mailboxes --save {output}/audited", "audited"),
+        ("compact", "ledger"),
     ],
 )
 def test_a_job_takes_its_options_and_writes_its_table(site, run, command, written):
@@ -71,7 +74,14 @@ def test_a_job_takes_its_options_and_writes_its_table(site, run, command, writte
         model_weights=weights(),
     )
     run(*[word.format(inputs=site.inputs, output=site.output) for word in command.split()])
-    assert any((site.output / written).rglob("part-*"))
+    assert any((site.output / written).rglob("_SUCCESS"))
+
+
+def test_a_query_sees_what_the_jobs_have_stored(site, spark, run, tmp_path):
+    site.add(mail_messages=[card("m")])
+    run("backfill-mail")
+    run("query", "mail_ledger_reconciliation", "--save", str(tmp_path / "compared"))
+    assert tuples(spark.read.parquet(str(tmp_path / "compared")), "status") == [("same",)]
 
 
 def test_a_table_may_lie_elsewhere(site, run):

@@ -209,17 +209,19 @@ def test_a_new_mail_row_is_reviewed_and_corrected(site):
     question = by_key(site.workspace.reviews.read(), "id", "question")["a"]
     assert question.endswith('Transaction Date: "None"; Description: "Café {id}"; Amount: "35.00"')
 
-    notices = writer.post_notices(site.workspace, "https://forms.example/{id}")
+    requests = site.workspace.reviews.read()
+    writer.post_notices(site.workspace, requests, "https://forms.example/{id}")
+    notices = site.workspace.outbox.read()
     assert by_key(notices, "id", "recipient") == {"a": "owner1@post.example", "b": None}
     ((raw,),) = tuples(review.outgoing_mail(notices, "ledger@post.example"), "raw_mime")
     sent = email.message_from_bytes(base64.urlsafe_b64decode(raw), policy=email.policy.default)
     assert sent["Subject"] == 'Categorize "Café {id}" Transaction'
     assert sent.get_content().endswith("\nhttps://forms.example/a")
 
-    writer.open_review_forms(site.workspace, RUN_TIME)
+    writer.open_review_forms(site.workspace, requests, RUN_TIME)
     site.add(form_responses=[response("r", "a", 0, {"q": "Food"})], push_envelopes=[notification(1, "correction", "a")])
     jobs.apply_corrections(site.workspace)
-    writer.open_review_forms(site.workspace, RUN_TIME)
+    writer.open_review_forms(site.workspace, requests, RUN_TIME)
     assert by_key(site.workspace.read_ledger(), "id", "category")["a"] == "Food"
     assert tuples(site.workspace.catalogue.read(), "file_id") == [("b",)]
 

@@ -151,10 +151,15 @@ def test_a_number_member_is_told_from_other_values(spark, objects):
 
 
 def test_numbers_keep_their_spelling(spark, objects):
+    def number(text):
+        return f"<number>{text}</number>"
+
+    def compact(value):
+        text = value if isinstance(value, str | None) else json.dumps(value, separators=",:")
+        return text and re.sub('"?<number>|</number>"?', "", text)
+
     def as_written(doc):
-        spelled = json.loads(doc, parse_int=str, parse_float=str)
-        compact = {key: json.dumps(value, separators=",:") for key, value in json.loads(doc).items()}
-        return {key: value if isinstance(value, str | None) else compact[key] for key, value in spelled.items()}
+        return {key: compact(value) for key, value in json.loads(doc, parse_int=number, parse_float=number).items()}
 
     assert_gives(spark, documents.members_as_written, {doc: as_written(doc) for doc in objects})
 

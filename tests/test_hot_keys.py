@@ -43,14 +43,11 @@ def test_a_lookup_join_gives_the_rows_of_a_plain_join(spark, session_settings, h
         assert tuples(joins.lookup_join(rows, lookup, ["key"], how)) == tuples(rows.join(lookup, "key", how))
 
 
-def test_a_broadcast_is_refused_beyond_its_size_or_when_switched_off(spark):
-    def megabytes(count):
-        return spark.range(count).selectExpr(f"repeat('x', {2**20}) AS text")
-
-    assert joins.fits_broadcast(megabytes(1))
-    assert not joins.fits_broadcast(megabytes(joins.MAX_BROADCAST_BYTES // 2**20 + 1))
-    with settings(spark, NO_BROADCAST):
-        assert not joins.fits_broadcast(megabytes(1))
+@pytest.mark.parametrize("size", [0, 3, joins.MAX_LISTED_KEYS + 1, 5000])
+def test_the_filter_ahead_of_a_join_passes_every_match_and_few_others(spark, size):
+    rows = spark.range(100_000).selectExpr("id", "md5(string(nullif(id, 1))) AS name", "id % 7 AS kind")
+    passed = tuples(rows.where(joins.may_match(rows.where(F.col("id") < size).drop("id"))), "id")
+    assert passed[:size] == [(n,) for n in range(size)] and len(passed) <= size + 200
 
 
 @pytest.mark.parametrize("size", [0, 3, 1000])

@@ -1,7 +1,6 @@
 """Reading mailboxes: labels, bookmarks, change logs and the jobs on top. All mail is made up."""
 
 import json
-import uuid
 
 import pytest
 
@@ -10,12 +9,8 @@ from ledgerspark.operators import bookmarks, history, ingest
 from ledgerspark.operators.mail import first_part_bodies, reading_cursors, received_times, with_watched_labels
 from ledgerspark.plans import mail as jobs
 from ledgerspark.sources.workspace import TRANSACTIONS
-from tests.rows import RUN_TIME, base64url, bookmark, card, ledger_row, mail, mailbox, minute
-from tests.support import Stop, by_key, settings, stopping_at, tuples
-
-
-def id_of(name: str) -> str:
-    return str(uuid.uuid5(uuid.NAMESPACE_DNS, name))
+from tests.rows import RUN_TIME, base64url, bookmark, card, id_of, ledger_row, mail, mailbox, minute
+from tests.support import Stop, by_key, executed_plan, settings, shuffled_rows, stopping_at, tuples
 
 
 def published(site) -> list[str]:
@@ -108,6 +103,18 @@ def test_health_counts_the_mail_from_the_anchor_on(inbox, spark, broadcast_limit
         ]
 
 
+@pytest.mark.parametrize("new", [5, 400])
+def test_without_broadcasts_only_the_pending_mail_is_shuffled_and_decoded(site, spark, new):
+    site.add(mailboxes=[mailbox()], bookmarks=[bookmark(str(20_000 - new))])
+    site.add(mail_messages=[card(str(n), received=n) for n in range(20_000)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pending = ingest.pending_mail(site.read("mail_messages"), cursors(site))
+        assert len(pending.collect()) == new
+    above_join, _, below_join = executed_plan(pending).partition("SortMergeJoin")
+    assert "unbase64" in above_join and below_join and "unbase64" not in below_join
+    assert shuffled_rows(pending) < 5 * new
+
+
 def test_stranded_alerts_name_their_cause(inbox):
     inbox.add(mail_messages=[card("stored", received=2)], ledger=[ledger_row(id_of("stored"))])
     stranded = ingest.stranded_transactions(inbox.read("mail_messages"), cursors(inbox), inbox.read("ledger"))

@@ -76,7 +76,7 @@ def test_damaged_messages_give_what_can_be_read(spark):
         b"Subject: only": ("only", ""),
         b"Subject: caf\xc3\xa9\n\n": ("caf��", ""),
         b"To: x\nno header\nSubject: late\n": (None, "no header\nSubject: late\n"),
-        b"Content-Type: text/plain; charset=utf-8\n\n\xc3\xa9 \xe2\x82 \xff": (None, "é �� �"),
+        b"Content-Type: text/plain; charset=utf-8\n\n\xc3\xa9 \xe2\x82 \xff": (None, "é � �"),
         b"Content-Type: multipart/mixed\n\nno boundary": (None, ""),
         multipart + b"never opened": (None, ""),
         multipart + b"--b\n\nnever closed": (None, "never closed"),
@@ -85,6 +85,13 @@ def test_damaged_messages_give_what_can_be_read(spark):
     assert dict(zip(cases, decoded(spark, cases), strict=True)) == cases
 
 
+def test_broken_utf8_is_replaced_as_by_the_standard_codec(spark):
+    rng, octets = random.Random(2), b"a\x80\x8f\x90\x9f\xa0\xbf\xc1\xc2\xe0\xe2\xed\xf0\xf1\xf4\xf5"
+    bodies = [bytes(rng.choices(octets, k=8)) for _ in range(2000)]
+    found = decoded(spark, [b"Content-Type: text/plain; charset=utf-8\n\n" + body for body in bodies])
+    assert found == [(None, body.decode(errors="replace")) for body in bodies]
+
+
 def test_a_huge_message_is_read_whole(spark):
     body = "é line\r\n" * 200_000
     data = b"X-Pad: a\r\n b\r\n" * 50_000 + b"Subject: s\r\nContent-Type: text/plain; charset=utf-8\r\n\r\n"

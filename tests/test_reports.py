@@ -47,6 +47,29 @@ def test_a_report_equals_its_sql_on_an_untidy_ledger(site, spark, name):
         assert_equals_sql(QUERIES[name](spark, str(site.inputs)), connection, expected_sql(name))
 
 
+def test_a_total_beyond_bigint_is_reported_with_a_reason_and_keeps_its_rank(site):
+    amounts = {"usual": 2.5, "large": 1e17, "absurd": 1e40, "refunded": -1e17}
+    days = {"usual": 0, "large": 1, "refunded": 2, "absurd": 3}
+    spent = {"transaction_type": "credit"}
+    site.add(
+        ledger=[
+            ledger_row(key, **spent, amount=amounts[key], description=key, transaction_date=minute(DAY * days[key]))
+            for key in days
+        ]
+    )
+    reason = dashboards.TOO_LARGE
+    assert tuples(dashboards.top_merchants(site.read("ledger")), "place", "merchant", "spent_cents", "reason") == [
+        (1, "absurd", None, reason),
+        (2, "large", None, reason),
+        (3, "usual", 250, None),
+        (4, "refunded", None, reason),
+    ]
+    flow = tuples(dashboards.cash_flow(site.read("ledger")), "flow_date", "net_cents", "balance_cents", "reason")
+    assert [row[1:] for row in flow] == [
+        (-250, -250, None), (None, None, reason), (None, -250, reason), (None, None, reason)
+    ]
+
+
 def test_very_many_equal_charges_are_grouped_without_pairing_them(site):
     charge = {"transaction_type": "credit", "amount": 5.0, "transaction_date": START, "description": "cafe"}
     sources = [{"message_id": "m"}, {"pipeline_source": SOURCE_MANUAL}]

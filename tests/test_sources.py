@@ -11,58 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.ml.examples import check_csv_records
-from ledgerspark.schemas import LONG, STRING, struct
 from ledgerspark.sources import files, topics
 from ledgerspark.sources.scratch import materialize, new_shared_folder, scratch_scope
-from ledgerspark.sources.tables import AppendLog, KeyedTable
 from tests.rows import ledger_row, minute
-from tests.support import by_key, tuples
-
-PAIRS = struct(name=STRING, amount=LONG)
-
-
-@pytest.fixture
-def pairs(spark):
-    return lambda values: spark.createDataFrame(list(values.items()), PAIRS).coalesce(1)
-
-
-def test_a_keyed_table_follows_its_changes_through_snapshots(spark, tmp_path, pairs):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"], pairs({"a": 1, None: 1}), max_change_sets=2)
-    first = table.latest().merge(pairs({"b": 1}))
-    table.latest().merge(pairs({"a": 2, None: 2}))
-    table.latest().delete(pairs({"a": None, "absent": None}))
-    assert by_key(table.read(), "name", "amount") == {None: 2, "b": 1}
-    assert len(table.latest().parts) == 3
-    table.latest().insert(pairs({"a": 3}))
-    assert by_key(table.read(), "name", "amount") == {None: 2, "b": 1, "a": 3}
-    assert len(table.latest().parts) == 1
-    assert by_key(first.rows(), "name", "amount") == {"a": 1, None: 1, "b": 1}
-
-
-def test_a_failed_write_is_never_seen(spark, tmp_path, pairs):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])
-    table.latest().replace(pairs({"a": 1}))
-    failing = spark.range(8).selectExpr("string(id) AS name", "if(id = 7, raise_error('lost task'), id) AS amount")
-    with pytest.raises(Exception, match="lost task"):
-        table.latest().replace(failing)
-    assert tuples(table.read()) == [("a", 1)]
-
-
-def test_of_two_writers_the_second_is_refused(spark, tmp_path, pairs):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])
-    one, other = table.latest(), table.latest()
-    one.merge(pairs({"a": 1}))
-    with pytest.raises(FileExistsError):
-        other.merge(pairs({"b": 2}))
-    assert tuples(table.read()) == [("a", 1)]
-
-
-def test_a_log_takes_each_batch_and_each_key_once(spark, tmp_path, pairs):
-    log = AppendLog(spark, str(tmp_path), PAIRS, pairs({"given": 0}))
-    log.append(pairs({"a": 1}), "first")
-    log.append(pairs({"replayed": 1}), "first")
-    log.append_new(pairs({"given": 2, "a": 2, "b": 2}), ["name"])
-    assert by_key(log.read(), "name", "amount") == {"given": 0, "a": 1, "b": 2}
+from tests.support import tuples
 
 
 def test_scratch_files_lie_in_the_shared_folder_and_end_with_their_scope(spark):
@@ -123,7 +75,7 @@ def test_csv_files_become_records_that_the_checks_understand(spark, tmp_path):
     (tmp_path / "names.csv").write_bytes(b'description,category\r\n"a,""b""",Food\r\nalone\r\nx,y,z\r\n')
     (tmp_path / "numbers.csv").write_bytes(b'description,category_num\n"two\nlines",8\n,0\n')
     checked = check_csv_records(files.read_csv_records(spark, str(tmp_path)))
-    assert [row[2:] for row in tuples(checked, "file_name", "line_id", "status", "description")] == [
+    assert [row[2:] for row in tuples(checked, "file", "line_number", "status", "description")] == [
         *[("header", None), ("ok", 'a,"b"'), ("malformed", None), ("malformed", None)],
         *[("header", None), ("ok", "two\nlines"), ("no_description", None)],
     ]

@@ -3,18 +3,16 @@
 import json
 import os
 import random
-from contextlib import contextmanager
 from datetime import timedelta
 from unittest import mock
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from ledgerspark.domain import FAILED, SOURCE_MANUAL
 from ledgerspark.ml import examples, training
+from ledgerspark.operators.corrections import rows_with_newer_answers
 from ledgerspark.operators.dashboards import monthly_totals
 from ledgerspark.plans import classifier, writer
-from ledgerspark.plans.concurrency import run_together
 from ledgerspark.queries.common import published_entries, published_mail_records, with_record
 from ledgerspark.sources.workspace import CLASSIFIED, TRIGGERS
 from ledgerspark.streaming import consumers, corrections, flows, monitors, producers
@@ -37,14 +35,7 @@ from tests.rows import (
     trigger,
     weights,
 )
-from tests.support import Stop, by_key, stopping_at, tuples
-
-
-@contextmanager
-def crashing_at(owner, name, after=False):
-    """A block whose stream must fail in the middle of a micro-batch, on calling that function."""
-    with stopping_at(owner, name, after), pytest.raises(StreamingQueryException, match=Stop.__name__):
-        yield
+from tests.support import Stop, by_key, crashing_at, stopping_at, tuples
 
 
 def stream(site, table):
@@ -146,7 +137,7 @@ def test_the_writer_ends_as_if_in_topic_order_whatever_the_batches_and_crashes(s
     assert by_key(workspace.reviews.read(), "id").keys() == expected.reviewed
     failed = [outcome[:2] for outcome in expected.outcomes if outcome[3] == FAILED]
     assert tuples(workspace.quarantine("writer").read(), "log_partition", "log_offset") == failed
-    assert tuples(writer.totals_table(workspace).read()) == tuples(monthly_totals(workspace.read_ledger()))
+    assert tuples(writer.read_totals(workspace)) == tuples(monthly_totals(workspace.read_ledger()))
 
 
 def test_a_model_is_published_only_after_batches_that_change_the_training_rows(site):
@@ -184,9 +175,9 @@ def test_a_stream_that_another_writer_overtakes_builds_on_that_write(site):
     def after_a_rival(*arguments):
         if rivals:
             writer.write_messages(site.workspace, rivals.pop())
-        run_together(*arguments)
+        return rows_with_newer_answers(*arguments)
 
-    with mock.patch.object(corrections, "run_together", after_a_rival):
+    with mock.patch.object(corrections, "rows_with_newer_answers", after_a_rival):
         corrections.stream_corrections(site.workspace)
     assert by_key(site.workspace.read_ledger(), "id", "category") == {"a": "Food", "b": None}
 
