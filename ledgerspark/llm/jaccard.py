@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ledgerspark.llm.divide_skip import InvertedLists
 from ledgerspark.llm.links import TILE_SUMMARY, collapse_copies, summarize_tile, with_classes
 from ledgerspark.llm.shingles import pack, read_documents, scramble, shared_shingles, unpack
-from ledgerspark.operators.joins import lookup_join
+from ledgerspark.operators.joins import lookup_join, may_match
 from ledgerspark.sources.scratch import materialize
 
 # A document weighs at least this many shingles, which bounds the documents and the links of a tile too.
@@ -88,9 +88,12 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
 
     Rows without an id belong to no class and stay.
     """
-    surplus = jaccard_join(documents, width, percent).where("doc_id != component_id").select("doc_id")
-    surplus = materialize(surplus)
-    return documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "left_anti")
+    classes, own_id = jaccard_join(documents, width, percent), F.col("doc_id").cast(documents.schema["doc_id"].dataType)
+    surplus = materialize(classes.where("doc_id != component_id").select(own_id))
+    # Most documents are cleared by the filter, and their texts are not shuffled.
+    doubtful = may_match(surplus)
+    cleared = documents.where(doubtful).join(surplus, documents["doc_id"] == surplus["doc_id"], "left_anti")
+    return documents.where(~doubtful).union(cleared)
 
 
 def _profiles(packets: pa.Table, threshold: _Threshold) -> pa.Table:

@@ -3,20 +3,23 @@
 Most shingles of a corpus occur once and cannot add to any overlap. Finding the others takes one
 shuffle by shingle and a much smaller one back to the documents. There are about as many postings as
 words, so they travel in compressed *packets*, one per batch and destination, not as a row each.
+Where a corpus needs so many destinations that the packets would become tiny, a shuffle takes several
+*hops*, each of which narrows the destination down.
 
 A shared shingle comes back as a *token*: a number that is unique to it and sorts by how many documents
 hold it. Shingles are told apart by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -25,6 +28,8 @@ from ledgerspark.llm.arrays import byte_slices, groups, offsets, ranges, run_bou
 # How much text is shingled at once, and how much text's postings meet in one destination.
 _BATCH_BYTES = 4 * 2**20
 _ROUTE_BYTES = 6 * 2**20
+# A task sends to at most this many places, which leaves a packet a hundred postings.
+_MAX_FAN_OUT = 10_000
 # Hot shingles are looked for in one document out of this many. The limit bounds their broadcast to 8 MB.
 _SAMPLE_STEP = 64
 _HOT_IN_SAMPLE = 8
@@ -38,6 +43,24 @@ _PACKET_COLUMNS = "route int, content int, nodes binary, numbers binary"
 _PACKET = pa.schema({"route": pa.int32(), "content": pa.int32(), "nodes": pa.binary(), "numbers": pa.binary()})
 
 
+@dataclass(frozen=True)
+class _Hop:
+    """One shuffle, which brings each posting into the right ``span`` of all the ``routes``."""
+
+    routes: int
+    span: int
+
+    def packets(self, sender: int, content: int, nodes: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+        """Hashes head for their own route, and all else for its node's. Senders take turns within a span."""
+        keys = numbers.view(np.uint64) if content == _HASHES else scramble(nodes)
+        spans = (((keys >> 32) * self.routes >> 32) // self.span).astype(np.min_scalar_type(self.routes))
+        rows = [
+            (span * self.span + sender % self.span, content, pack(nodes[places]), pack(numbers[places]))
+            for span, places in groups(spans)
+        ]
+        return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_PACKET)))
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's distinct shingles, text after text, and the row that each belongs to.
 
@@ -74,11 +97,19 @@ def shared_shingles(texts: DataFrame, width: int) -> GroupedData:
     """Packets about ``texts`` (node, text) in groups of bounded size, each to be read with ``read_documents``."""
     spark = texts.sparkSession
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    routes = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / _ROUTE_BYTES))
+    first, *further = _hops(max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / _ROUTE_BYTES)))
+
+    def sent_on(packets: DataFrame, send: Callable[[pa.Table, _Hop], pa.Table], hop: _Hop) -> DataFrame:
+        return packets.groupBy("route").applyInArrow(lambda group: send(group, hop), _PACKET_COLUMNS)
+
+    def delivered(packets: DataFrame) -> DataFrame:
+        for hop in further:
+            packets = sent_on(packets, _relay, hop)
+        return packets
+
     hot = spark.sparkContext.broadcast(_hot_shingles(texts, width))
-    posted = texts.mapInArrow(partial(_post, width=width, routes=routes, hot=hot), _PACKET_COLUMNS)
-    answered = posted.groupBy("route").applyInArrow(lambda packets: _answer(packets, routes), _PACKET_COLUMNS)
-    return answered.groupBy("route")
+    posted = texts.mapInArrow(partial(_post, width=width, hop=first, hot=hot), _PACKET_COLUMNS)
+    return delivered(sent_on(delivered(posted), _answer, first)).groupBy("route")
 
 
 def read_documents(packets: pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -132,51 +163,48 @@ def _hot_shingles(texts: DataFrame, width: int) -> np.ndarray:
     return hot.select("hash").toArrow()["hash"].to_numpy()[::-1].astype(np.uint64)
 
 
-def _post(batches: Iterator[pa.RecordBatch], width: int, routes: int, hot: Broadcast) -> Iterator[pa.RecordBatch]:
+def _hops(routes: int) -> list[_Hop]:
+    count = max(1, math.ceil(math.log(routes, _MAX_FAN_OUT)))
+    fan_out = math.ceil(routes ** (1 / count))
+    return [_Hop(fan_out**count, fan_out**left) for left in reversed(range(count))]
+
+
+def _post(batches: Iterator[pa.RecordBatch], width: int, hop: _Hop, hot: Broadcast) -> Iterator[pa.RecordBatch]:
     """Address each posting to its shingle's route; sizes and hot shingles go to the document's own."""
-    hot_hashes = pa.array(hot.value)
+    hot_hashes, send = pa.array(hot.value), partial(hop.packets, TaskContext.get().partitionId())
     for batch in batches:
         for part in byte_slices(batch["text"], _BATCH_BYTES):
             nodes = batch["node"][part].to_numpy()
-            homes = _route(scramble(nodes), routes)
             hashes, rows = shingle_sets(batch["text"][part], width)
             heat = pc.index_in(hashes, hot_hashes).fill_null(-1).to_numpy()
             cold = heat < 0
-            hot_rows, hot_tokens = rows[~cold], heat[~cold].astype(np.int64) | _HOT_CLASS << _CLASS_SHIFT
-            yield _packets(_SIZES, homes, nodes, np.bincount(rows, minlength=len(nodes)))
-            yield _packets(_TOKENS, homes[hot_rows], nodes[hot_rows], hot_tokens)
-            yield _packets(_HASHES, _route(hashes[cold], routes), nodes[rows[cold]], hashes[cold])
+            yield send(_SIZES, nodes, np.bincount(rows, minlength=len(nodes)))
+            yield send(_TOKENS, nodes[rows[~cold]], heat[~cold].astype(np.int64) | _HOT_CLASS << _CLASS_SHIFT)
+            yield send(_HASHES, nodes[rows[cold]], hashes[cold])
+
 
+def _relay(packets: pa.Table, hop: _Hop) -> pa.Table:
+    route, contents = packets["route"][0].as_py(), (_HASHES, _TOKENS, _SIZES)
+    return pa.Table.from_batches([hop.packets(route, content, *_open(packets, content)) for content in contents])
 
-def _answer(packets: pa.Table, routes: int) -> pa.Table:
+
+def _answer(packets: pa.Table, hop: _Hop) -> pa.Table:
     """Count one route's shingles, and send the tokens of the shared ones to their documents."""
-    nodes, hashes = _open(packets, _HASHES)
+    route, (nodes, hashes) = packets["route"][0].as_py(), _open(packets, _HASHES)
     order = np.argsort(hashes)
     bounds = run_bounds(hashes[order])
     shared = np.flatnonzero(np.diff(bounds) > 1)
     frequencies = bounds[shared + 1] - bounds[shared]
     classes = (4 * np.log2(frequencies)).astype(np.int64)
-    names = classes << _CLASS_SHIFT | packets["route"][0].as_py() << _ROUTE_SHIFT | np.arange(len(shared))
+    names = classes << _CLASS_SHIFT | route << _ROUTE_SHIFT | np.arange(len(shared))
     tokens = np.zeros(len(hashes), np.int64)
     tokens[order[ranges(bounds[shared], frequencies)]] = np.repeat(names, frequencies)
     nodes, tokens = nodes[tokens > 0], tokens[tokens > 0]
-    answers = _packets(_TOKENS, _route(scramble(nodes), routes), nodes, tokens)
+    answers = hop.packets(route, _TOKENS, nodes, tokens)
     passing = packets.filter(pc.not_equal(packets["content"], _HASHES)).cast(_PACKET)
     return pa.Table.from_batches([answers, *passing.to_batches()])
 
 
-def _route(hashes: np.ndarray, routes: int) -> np.ndarray:
-    return ((hashes >> 32) * routes >> 32).astype(np.min_scalar_type(routes))
-
-
-def _packets(content: int, routes: np.ndarray, nodes: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
-    packets = [
-        {"route": route, "content": content, "nodes": pack(nodes[places]), "numbers": pack(numbers[places])}
-        for route, places in groups(routes)
-    ]
-    return pa.RecordBatch.from_pylist(packets, _PACKET)
-
-
 def _open(packets: pa.Table, content: int) -> list[np.ndarray]:
     chosen = packets.filter(pc.equal(packets["content"], content))
     nothing = np.empty(0, np.int64)
