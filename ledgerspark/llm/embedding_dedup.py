@@ -88,24 +88,33 @@ def _shared_buckets(distinct: DataFrame, cosine: float, recall: float, seed: int
 
 
 def _passes(distinct: DataFrame, cosine: float, recall: float, seed: int) -> DataFrame:
-    """One row for each filter that a vector passes. The filters are sized for the largest label of each dimension."""
-    labels = distinct.groupBy(F.size("vector").alias("dimension"), "label").count().where("count > 1")
-    largest = labels.groupBy("dimension").max("count").collect()
-    designs = {dimension: tuple(design_filters(dimension, count, cosine, recall, seed)) for dimension, count in largest}
+    """One row for each filter that a vector passes.
+
+    Dimensions with the same number of binary digits share filters, which are sized for their largest label.
+    So there are only a few designs to broadcast, and their size follows from the longest vector.
+    """
+    dimension = F.size("vector")
+    vectors = distinct.select("node", "label", dimension.alias("dimension"), "vector", F.length(F.bin(dimension)).alias("design"))
+    labels = vectors.groupBy("design", "dimension", "label").count()
+    designs = {
+        design: tuple(design_filters(longest, largest, cosine, recall, seed))
+        for design, longest, largest in labels.groupBy("design").max("dimension", "count").collect()
+        if largest > 1
+    }
     shared = distinct.sparkSession.sparkContext.broadcast(designs)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for dimension, places in groups(batch["dimension"].to_numpy()):
+            for design, places in groups(batch["design"].to_numpy()):
+                filters = CapFilters(*shared.value[design])
                 for start in range(0, len(places), _DECODED_AT_ONCE):
                     part = batch.take(places[start : start + _DECODED_AT_ONCE])
-                    units = unit_rows(to_matrix(part["vector"]).astype(np.float64))
-                    rows, filters = CapFilters(*shared.value[dimension]).passed_by(units)
-                    yield part.drop_columns("vector").take(rows).append_column("filter", pa.array(filters))
+                    units = unit_rows(to_matrix(part["vector"], len(filters.rotation)).astype(np.float64))
+                    rows, passed = filters.passed_by(units)
+                    yield part.drop_columns(["vector", "design"]).take(rows).append_column("filter", pa.array(passed))
 
-    vectors = distinct.select("node", "label", F.size("vector").alias("dimension"), "vector")
-    columns = vectors.drop("vector").withColumn("filter", F.lit(None).cast("long")).schema
-    return vectors.where(F.col("dimension").isin(list(designs))).mapInArrow(decode, columns)
+    columns = vectors.drop("vector", "design").withColumn("filter", F.lit(None).cast("long")).schema
+    return vectors.where(F.col("design").isin(list(designs))).mapInArrow(decode, columns)
 
 
 def _verify_tile(tile: pa.Table, cosine: float) -> pa.Table:
