@@ -12,7 +12,8 @@ from ledgerspark.llm.queries import REST_WEIGHT, SOURCE_WEIGHTS, read_table
 from ledgerspark.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-MIN_LANGUAGE_SCORE = 0.5
+# An even mix of two languages scores about 0.5, and an unknown script less.
+MIN_LANGUAGE_SCORE = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents table. Each result is written to the shared folder as Parquet and read again."""
+    """Apply the stages to the documents table. Each result goes through Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
