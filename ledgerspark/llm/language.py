@@ -80,7 +80,7 @@ def train_language_model(
     rows, and copies count once. Rows whose lang is null, or whose text is null or has no letter, teach
     nothing. With no other rows, the model knows no language.
     """
-    sample = _sample(labelled, sample_size)
+    sample = materialize(_as_vectors(_sample(labelled, sample_size)))
     languages = sorted(row.lang for row in sample.select("lang").distinct().take(MAX_MACHINES + 1))
     family_of = {language: (name,) for name, members in families.items() for language in members}
     grouped: dict[object, list[str]] = {}
@@ -146,7 +146,18 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     last_draws = draws.groupBy("lang").agg(F.max("draw")).take(MAX_MACHINES + 1)
     drawn = usable.where(F.col("draw") <= constant(dict(last_draws), "map<string, bigint>")[F.col("lang")])
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    return materialize(drawn.dropDuplicates(["lang", "draw"]).select("lang", "text", place.alias("place")))
+    return drawn.dropDuplicates(["lang", "draw"]).select("lang", "text", place.alias("place"))
+
+
+def _as_vectors(sample: DataFrame) -> DataFrame:
+    """Replace each text by its vector, whose size is bounded however long the text is."""
+
+    @F.arrow_udf("features array<int>, values array<float>")
+    def vectors(texts: pa.Array) -> pa.Array:
+        vector = pa.struct({"features": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
+        return pa.array([_ngram_vector(text.as_py()) for text in texts], vector)
+
+    return sample.select("lang", "place", vectors("text").alias("vector")).select("lang", "place", "vector.*")
 
 
 def _ngram_vector(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -161,7 +172,7 @@ def _ngram_vector(text: str) -> tuple[np.ndarray, np.ndarray]:
         hashes = (grams[start : start + _GRAMS_AT_ONCE].copy() & _GRAM_MASKS) * np.uint32(2654435761)
         seen = np.bincount(hashes.ravel() >> (32 - _FEATURE_BITS), minlength=_FEATURES)
         counts = seen if counts is None else counts + seen
-    features = np.flatnonzero(counts > 0)
+    features = np.flatnonzero(counts > 0).astype(np.int32)
     return features, np.sqrt(counts[features] / (len(_GRAM_MASKS) * len(grams)), dtype=np.float32)
 
 
@@ -171,7 +182,8 @@ def _fit_machine(examples: pa.Table) -> pa.Table:
     The solver is that of Hsieh et al., "A Dual Coordinate Descent Method for Large-scale Linear SVM" (2008).
     """
     examples = examples.sort_by([("lang", "ascending"), ("place", "ascending")])
-    vectors, signs = [_ngram_vector(text.as_py()) for text in examples["text"]], examples["sign"].to_pylist()
+    vectors = list(zip(examples["features"].to_numpy(), examples["values"].to_numpy()))
+    signs = examples["sign"].to_pylist()
     weights, duals, ridge = np.zeros(_FEATURES, np.float32), [0.0] * len(signs), 1 / (2 * _PENALTY)
     random = np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
