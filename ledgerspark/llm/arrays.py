@@ -6,6 +6,19 @@ from itertools import islice, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+BATCH_BYTES = 6 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few megabytes at a time, unless the session names a size of its own.
+
+    A task holds several copies of a batch outside the heap, and by default a batch of documents is ten times as large.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def byte_slices(texts: pa.Array, limit: int) -> Iterator[slice]:

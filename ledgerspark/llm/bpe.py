@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.arrays import byte_slices, flatten, offsets, to_lists, weight_slices
+from ledgerspark.llm.arrays import byte_slices, flatten, limit_batches, offsets, to_lists, weight_slices
 from ledgerspark.llm.merge_replay import MergeTable, replay
 
 # The split pattern that goes with the public byte-level rank files.
@@ -40,6 +40,7 @@ class Tokenizer:
     """A vocabulary of byte strings whose ids are their merge ranks, with the pattern that splits text into words."""
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+        limit_batches(spark)
         self._pattern = pattern
         self._table = spark.sparkContext.broadcast(tuple(MergeTable.of(ranks)))
 

@@ -23,10 +23,10 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.arrays import byte_slices, groups, offsets, ranges, run_bounds
+from ledgerspark.llm.arrays import byte_slices, groups, limit_batches, offsets, ranges, run_bounds
 
 # How much text is shingled at once, and how much text's postings meet in one destination.
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 6 * 2**20
 _ROUTE_BYTES = 6 * 2**20
 # A task sends to at most this many places, which leaves a packet a hundred postings.
 _MAX_FAN_OUT = 10_000
@@ -96,6 +96,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def shared_shingles(texts: DataFrame, width: int) -> GroupedData:
     """Packets about ``texts`` (node, text) in groups of bounded size, each to be read with ``read_documents``."""
     spark = texts.sparkSession
+    limit_batches(spark)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     first, *further = _hops(max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / _ROUTE_BYTES)))
 
