@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 SALTS = 32
@@ -48,26 +48,31 @@ def distinct_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
 def may_match(wanted: DataFrame) -> Column:
     """A filter that passes every row whose keys are among ``wanted``, and few others.
 
-    Ahead of a join, it keeps a large table out of the shuffle without broadcasting ``wanted``. A few keys
-    become constants, by which Parquet skips pages. More become a range and a Bloom filter of bounded size,
-    which passes more other rows once there are many millions. ``wanted`` has only the key columns, with
-    the table's types. It is read twice, so it should be materialized.
+    Ahead of a join, it keeps a large table out of the shuffle without broadcasting ``wanted``. That has only
+    the key columns, with the table's types. It may be read more than once, so it should be materialized.
     """
-    keys = wanted.columns
-    count, *ranges = wanted.agg(F.count("*"), *[F.array(F.min(key), F.max(key)) for key in keys]).first()
-    if not count:
-        return F.lit(False)
-    if count <= MAX_LISTED_KEYS:
-        tests = [F.col(key).isin(list(set(values))) for key, values in zip(keys, zip(*wanted.collect()))]
-        by_hash = F.lit(True)
-    else:
-        tests = [F.col(key).between(*bounds) for key, bounds in zip(keys, ranges)]
-        by_hash = _in_bloom_filter(wanted, min(count // 2, MAX_FILTER_WORDS))
-    return reduce(operator.and_, [test | F.isnull(key) for key, test in zip(keys, tests)]) & by_hash
+    few = few_rows(wanted)
+    return in_bloom_filter(wanted) if few is None else in_list(wanted.columns, few)
+
+
+def few_rows(rows: DataFrame) -> list[Row] | None:
+    """All the rows if they are few enough to become constants in a plan, or else None."""
+    first = rows.take(MAX_LISTED_KEYS + 1)
+    return first if len(first) <= MAX_LISTED_KEYS else None
 
 
-def _in_bloom_filter(wanted: DataFrame, words: int) -> Column:
-    hashed = f"xxhash64('filter', {', '.join(wanted.columns)})"
+def in_list(keys: Sequence[str], wanted: list[Row]) -> Column:
+    """``may_match`` for ``few_rows``. By such constants, Parquet skips the pages that cannot match."""
+    tests = [F.col(key).isin(list({row[key] for row in wanted} - {None})) | F.isnull(key) for key in keys]
+    return reduce(operator.and_, tests, F.lit(bool(wanted)))
+
+
+def in_bloom_filter(wanted: DataFrame) -> Column:
+    """``may_match`` for any number of keys. The filter's size is bounded, so it passes more beyond some millions."""
+    keys = wanted.columns
+    count, *ranges = wanted.agg(F.count("*"), *[F.array(F.min(key), F.max(key)) for key in keys]).first()
+    in_range = [F.col(key).between(*bounds) | F.isnull(key) for key, bounds in zip(keys, ranges)]
+    words, hashed = min(count // 2 + 1, MAX_FILTER_WORDS), f"xxhash64('filter', {', '.join(keys)})"
     word = F.expr(f"int(shiftrightunsigned({hashed}, 24) % {words})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12, 18)))
     table = (
@@ -77,4 +82,4 @@ def _in_bloom_filter(wanted: DataFrame, words: int) -> Column:
         .agg(F.bit_or("bits").alias("bits"))
         .selectExpr("sort_array(collect_list(struct(word, bits))).bits")
     )
-    return F.get(table.scalar(), word).bitwiseAND(bits) == bits
+    return reduce(operator.and_, in_range) & (F.get(table.scalar(), word).bitwiseAND(bits) == bits)

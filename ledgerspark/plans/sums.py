@@ -8,34 +8,44 @@ from pyspark.sql import functions as F
 from ledgerspark.sources.scratch import materialize
 from ledgerspark.sources.tables import DELETED, KeyedTable, TableVersion
 
+_PREFIX = "ledger-"
+
 
 def name_of(ledger_number: int) -> str:
     """The name of whatever was derived from a ledger version."""
-    return f"ledger-{ledger_number}"
+    return f"{_PREFIX}{ledger_number}"
 
 
 def keep_sums(
-    table: KeyedTable, summed: Callable[[DataFrame], DataFrame], ledger: TableVersion, changes: DataFrame | None = None
+    table: KeyedTable,
+    summed: Callable[[DataFrame], DataFrame],
+    ledger: TableVersion,
+    changes: DataFrame | None = None,
+    on_new_rows: Callable[[DataFrame], object] = lambda _: None,
 ) -> TableVersion:
     """Bring ``table`` up to ``summed(rows)`` of a ledger version. Its first column after the keys must be a count.
 
-    Each version of the sums is named after the ledger version that it covers, so no write is counted
-    twice. If they are one version behind, that version's ``changes`` are enough: each row's old
-    contribution goes out and its new one comes in. Otherwise, as after a crash or another job's
-    write, they are summed afresh.
+    Each version of the sums is named after the ledger version that it covers, so no write is counted twice.
+    Of each row that has changed since, the old contribution goes out and the new one comes in. These rows
+    are the ``changes`` that made this ledger version, if those are given and are all there is. After a crash
+    or another job's write, they are looked up. ``on_new_rows`` gets to see them first.
     """
     sums, name = table.latest(), name_of(ledger.number)
     if sums.batch == name:
         return sums
-    if changes is None or sums.batch != name_of(ledger.number - 1):
-        return sums.replace(summed(ledger.rows()), name)
+    if changes is not None and sums.batch == name_of(ledger.number - 1):
+        old, new = changes.where("before IS NOT NULL").select("before.*"), changes
+    else:
+        old, new = ledger.changed_since(int(sums.batch.removeprefix(_PREFIX) or 0)) or (None, ledger.rows())
+    on_new_rows(new)
+    if old is None:
+        return sums.replace(summed(new), name)
 
     measures = [column for column in table.schema.names if column not in table.keys]
 
     def added(one: DataFrame, other: DataFrame) -> DataFrame:
         return one.unionByName(other).groupBy(table.keys).agg(*[F.sum(column).alias(column) for column in measures])
 
-    old = summed(changes.where("before IS NOT NULL").select("before.*"))
-    difference = added(summed(changes), old.withColumns({column: F.negative(column) for column in measures}))
+    difference = added(summed(new), summed(old).withColumns({column: F.negative(column) for column in measures}))
     difference = materialize(difference.where(" OR ".join(f"{column} != 0" for column in measures)))
     return sums.merge(added(sums.rows_of(difference), difference).withColumn(DELETED, F.col(measures[0]) == 0), name)

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,19 +104,21 @@ def retrain_on_ledger(
 ) -> None:
     """Publish a model of a ledger version, by default the newest, unless the newest model is that.
 
-    The tokens' votes are stored. Given the ``changes`` that made the version, only those rows are read,
-    and nothing is published if none of them is a training row that changed.
+    The tokens' votes are stored, so only the rows that have changed since the last time are read. Given the
+    ``changes`` that made this version, nothing is published if they are all and alter no training row.
     """
+
+    def votes_of(rows: DataFrame) -> DataFrame:
+        return training.token_votes(examples.labelled_rows(rows))
+
     ledger = ledger or workspace.ledger.latest()
     votes, source = workspace.table("token_votes", training.TOKEN_VOTES, ["token"]), name_of(ledger.number)
+    only_these = changes is not None and votes.latest().batch == name_of(ledger.number - 1)
     with scratch_scope(workspace.spark):
-        if votes.latest().batch != source:
-            training_set(workspace, ledger.rows() if changes is None else changes)
-        only_these = changes is not None and votes.latest().batch == name_of(ledger.number - 1)
-        counted = keep_sums(votes, lambda rows: training.token_votes(examples.labelled_rows(rows)), ledger, changes)
-        unchanged = only_these and changes.where(_CHANGES_TRAINING_ROW).isEmpty()
-        if not unchanged and workspace.models.newest_source() != source:
-            workspace.models.publish(training.weights_from(counted.rows()), source)
+        counted = keep_sums(votes, votes_of, ledger, changes, on_new_rows=partial(training_set, workspace))
+    unchanged = only_these and changes.where(_CHANGES_TRAINING_ROW).isEmpty()
+    if not unchanged and workspace.models.newest_source() != source:
+        workspace.models.publish(training.weights_from(counted.rows()), source)
 
 
 def train_on_csv(workspace: Workspace, seed: int = 0, models: ModelStore | None = None) -> datetime:

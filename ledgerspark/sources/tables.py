@@ -3,6 +3,7 @@
 Every write adds one new subfolder (see ``Folder.publish``) and leaves the earlier ones alone.
 """
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerspark.operators.joins import may_match
+from ledgerspark.operators.joins import few_rows, in_bloom_filter, in_list
 from ledgerspark.schemas import BOOLEAN, INT, LONG, extended
 from ledgerspark.sources.folders import Folder
 from ledgerspark.sources.inputs import read_parquet
@@ -70,7 +71,7 @@ class KeyedTable:
 
     def latest(self) -> "TableVersion":
         """The newest version, which stays readable whatever is written after it."""
-        version = self._last_seen or self._open()
+        version = self._last_seen or self.as_of(math.inf)
         while self.folder.holds(_version_name(version.number + 1)):
             version = _Write.found_in(self.folder, version.number + 1).applied_to(version)
         self._last_seen = version
@@ -85,11 +86,11 @@ class KeyedTable:
                 return
         version.insert(version.absent(rows))
 
-    def _open(self) -> "TableVersion":
-        """The newest version, from the writes that reach back to a whole copy of every bucket."""
+    def as_of(self, last: float) -> "TableVersion":
+        """The newest version up to number ``last``, from the writes back to a whole copy of every bucket."""
+        numbers = [int(name.partition("=")[2]) for name in reversed(self.folder.names())]
         writes, covered = [], set()
-        for name in reversed(self.folder.names()):
-            write = _Write.found_in(self.folder, int(name.partition("=")[2]))
+        for write in (_Write.found_in(self.folder, number) for number in numbers if number <= last):
             writes.append(write)
             covered.update(write.whole)
             if write.kind == _SNAPSHOT or len(covered) == write.buckets:
@@ -119,7 +120,7 @@ class TableVersion:
         """The table's rows in this version."""
         if not self.number and self.table.initial is not None:
             return self.table.initial
-        return self._rows_in(range(self.buckets), F.lit(True))
+        return self._rows_in(range(self.buckets))
 
     def candidates(self, wanted: DataFrame) -> DataFrame:
         """The rows whose keys are among ``wanted``, and few others, for a join that is about to sort them out.
@@ -129,8 +130,12 @@ class TableVersion:
         if not self.number:
             return self.rows()
         keys = wanted.select(self._typed_keys())
-        touched = self._buckets_of(keys)
-        return self._rows_in(touched, _in_buckets(touched) & may_match(keys))
+        few = few_rows(keys.select("*", self._bucket(self.buckets)))
+        if few is None:
+            touched, condition = self._buckets_of(keys), in_bloom_filter(keys)
+        else:
+            touched, condition = {row.bucket for row in few}, in_list(self.table.keys, few)
+        return self._rows_in(touched, _in_buckets(touched) & condition)
 
     def rows_of(self, wanted: DataFrame) -> DataFrame:
         """Exactly the rows whose keys are among ``wanted``."""
@@ -140,6 +145,20 @@ class TableVersion:
         """Those of ``rows`` whose keys this version lacks."""
         return self._by_key(rows, self.candidates(rows), "left_anti")
 
+    def changed_since(self, number: int) -> tuple[DataFrame, DataFrame] | None:
+        """The rows that may have changed since an earlier version, as they were and as they are. None if all may."""
+        earlier = self.table.as_of(number)
+        if not self.whole.items() & earlier.whole.items():
+            return None
+        rewritten = {bucket for bucket, _ in self.whole.items() - earlier.whole.items()}
+        added = [
+            path
+            for bucket in self.change_sets.keys() - rewritten
+            for path in self.change_sets[bucket][len(earlier.change_sets.get(bucket, ())) :]
+        ]
+        old, new = (each.rows_of(self._scan(added)).union(each._rows_in(rewritten)) for each in (earlier, self))
+        return old, new
+
     def replace(self, rows: DataFrame, batch: str = "") -> "TableVersion":
         """Write the next version with exactly these rows."""
         spark = self.table.folder.spark
@@ -156,7 +175,7 @@ class TableVersion:
         changes = self._stored(changes, self.buckets, False)
         full = {bucket for bucket, sets in self.change_sets.items() if len(sets) >= self.table.max_change_sets}
         if due := full and full.intersection(self._buckets_of(changes)):
-            rewritten = self._overlay(self._rows_in(due, F.lit(True)), changes.where(_in_buckets(due)))
+            rewritten = self._overlay(self._rows_in(due), changes.where(_in_buckets(due)))
             changes = changes.where(~_in_buckets(due)).union(self._stored(rewritten, self.buckets, True))
         return self._write(changes, _CHANGES, self.buckets, batch, rewritten=due)
 
@@ -169,7 +188,7 @@ class TableVersion:
         """Write the next version without the rows of these keys."""
         return self.merge(keys.to(self.table.schema).withColumn(DELETED, F.lit(True)))
 
-    def _rows_in(self, buckets: Collection[int], condition: Column) -> DataFrame:
+    def _rows_in(self, buckets: Collection[int], condition: Column | str = "true") -> DataFrame:
         """The current rows of some buckets that meet a condition on their keys."""
         names = self.table.schema.names
         whole = self._scan([self.whole[bucket] for bucket in buckets if bucket in self.whole]).where(condition)

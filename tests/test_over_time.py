@@ -144,7 +144,7 @@ def test_the_full_cycle_keeps_its_order_across_a_stop_and_a_second_run(site):
     assert tuples(site.workspace.quarantine("classifier").read(), "doc") == [("{",)]
 
 
-def test_retraining_reads_only_the_changes_and_survives_a_crash(site):
+def test_retraining_reads_only_the_changes_even_after_a_crash_or_a_correction(site):
     def assert_learned_from_the_ledger():
         models, expected = site.workspace.models, training.fit(examples.labelled_rows(site.workspace.read_ledger()))
         assert tuples(models.weights(models.newest()).drop("published_at")) == tuples(expected.drop("occurrences"))
@@ -160,8 +160,12 @@ def test_retraining_reads_only_the_changes_and_survives_a_crash(site):
     site.add(
         classified_topic=[message(1, {"id": "b", "category": "Travel"}), message(2, {"id": "c", "category": "Food"})]
     )
-    site.add(classified_topic=[message(3, {"id": "a", "description": None})])
+    site.add(classified_topic=[message(3, {"id": "c", "description": None})])
+    site.add(drive_files=[review_form("f", "a")], form_responses=[response("r", "f", 0, {"q": "Education"})])
+    corrections.stream_corrections(site.workspace)
     with mock.patch.object(TableVersion, "rows", autospec=True, side_effect=TableVersion.rows) as whole_reads:
+        with crashing_at(training_jobs, "keep_sums"):
+            write_backlog(site, lambda _: follow)
         write_backlog(site, consumers.retraining)
     assert not [call for call in whole_reads.call_args_list if call.args[0].table.folder.path.endswith("/ledger")]
     assert_learned_from_the_ledger()

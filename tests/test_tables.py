@@ -28,7 +28,9 @@ def test_a_keyed_table_follows_its_changes_through_rewrites(spark, tmp_path, pai
     table, expected, rng = reopened(), {"a": 1, None: 1, "b": 1}, random.Random(3)
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         first = table.latest().merge(pairs({"b": 1}))
-    for step in range(10):
+    history = [None]
+    for step in range(7):
+        history.append(dict(expected))
         named = dict.fromkeys(rng.sample([None, *"abcdefg"], 3), step)
         if step % 3:
             table.latest().merge(pairs(named))
@@ -39,6 +41,11 @@ def test_a_keyed_table_follows_its_changes_through_rewrites(spark, tmp_path, pai
         assert by_key(reopened().read(), "name", "amount") == expected
         assert all(len(sets) <= 2 for sets in table.latest().change_sets.values())
     assert by_key(table.latest().rows_of(pairs(dict.fromkeys([None, *"abcdefgz"]))), "name", "amount") == expected
+    for number in (6, 7):
+        old, new = (by_key(rows, "name", "amount") for rows in table.latest().changed_since(number))
+        assert old.items() <= history[number].items()
+        assert dict(history[number].items() - old.items()) | new == expected
+    assert table.latest().changed_since(0) is None
     assert by_key(first.rows(), "name", "amount") == {"a": 1, None: 1, "b": 1}
 
 
