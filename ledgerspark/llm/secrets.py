@@ -42,21 +42,25 @@ class Detector:
         return hinted & text.rlike(self.pattern)
 
 
-_IS = r"""["']?\x20*[:=]\x20*["']?"""
-_SIGNS = (":", "=")
+def _assignment(kind: str, role: str, name: str, value: str, min_length: int, weak: bool = True) -> Detector:
+    """The detector of a ``value`` that is given to a ``name`` in either case, as in code and settings files."""
+    return Detector(kind, role, rf"""(?i){name}["']?\x20*[:=]\x20*["']?({value})""", min_length, weak, hints=[":", "="])
+
+
 _ACCOUNT_NAMES = "user(?:_?name|_?id)?|login|account(?:_?name)?|(?:account|app|client|key)_?id|access_?key"
 _KEY = "[A-Za-z0-9+/_-]"
 
 STRONG_DETECTORS = (
-    Detector("assign", SECRET, rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", 6, hints=_SIGNS),
+    _assignment("assign", SECRET, "(?:password|passwd|secret|token|api_?key)", "[A-Za-z0-9+/_.=-]+", 6, weak=False),
     Detector("access", IDENTIFIER, "(AKIA[A-Z0-9]{16,})", hints=["AKIA"]),
     Detector("hex", SECRET, "([0-9a-f]{24,})"),
 )
 WEAK_DETECTORS = (
-    Detector("key", SECRET, rf"(?<!{_KEY})(?={_KEY}{{32}})(?={_KEY}*[A-Z])(?={_KEY}*[a-z])({_KEY}+=?=?)", weak=True),
-    Detector("passcode", SECRET, rf"""(?i)(?<![a-z])(?:pass(?:word|wd)?|pwd|pin){_IS}([^\s"',;]+)""", 3, True, _SIGNS),
-    Detector("account", IDENTIFIER, rf"(?i)(?<![a-z])(?:{_ACCOUNT_NAMES}){_IS}([\w.@-]+)", 2, True, _SIGNS),
-    Detector("host", ENDPOINT, rf"(?i)(?<![a-z])(?:host(?:name)?|server){_IS}([\w.-]++(?!://)(?::\d+)?)", 2, True, _SIGNS),
+    # 32 or more characters of base64, which unlike a long word have a capital after a small letter.
+    Detector("key", SECRET, rf"(?<!{_KEY})(?={_KEY}{{32}})(?={_KEY}*[a-z][A-Z])({_KEY}+=?=?)", weak=True),
+    _assignment("passcode", SECRET, "(?<![a-z])(?:pass(?:word|wd)?|pwd|pin)", r"""[^\s"',;]+""", 3),
+    _assignment("account", IDENTIFIER, f"(?<![a-z])(?:{_ACCOUNT_NAMES})", r"[\w.@-]+", 2),
+    _assignment("host", ENDPOINT, "(?<![a-z])(?:host(?:name)?|server)", r"[\w.-]++(?!://)(?::\d+)?", 2),
     Detector("url", ENDPOINT, r"""(?<![a-z])([a-z][a-z0-9+]{1,15}://[^\s"'<>,;]+)""", weak=True, hints=["://"]),
 )
 DETECTORS = STRONG_DETECTORS + WEAK_DETECTORS
