@@ -1,7 +1,12 @@
 """From raw documents to a tokenised training mix.
 
 Each stage takes the session, all that the stage before it kept, and the folder of the input tables.
-All but the last return the columns of the documents table.
+All but the last return the columns of the documents table, and drop any others.
+
+An empty table passes through as an empty table, and texts of any length are read whole. A null or empty
+text is rejected by the first stage; given to a later one, it stays and has no shingles, secrets or tokens.
+Nulls in the other columns reject nothing. Rows that repeat an id are one document to the second stage,
+which keeps or drops them together, and a row without an id is never taken for a duplicate.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +24,12 @@ MIN_LANGUAGE_SCORE = 0.6
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject texts without letters or with no clear language, and fill in a missing ``lang``.
 
-    The model learns from the documents that have a ``lang``, so with none of these all are rejected.
+    The model learns from the documents that have a ``lang``, so with none of these every text with a letter stays.
     """
-    identified = language.identify_languages(docs, language.train_language_model(docs))
-    accepted = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    model = language.train_language_model(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*DOCUMENT_COLUMNS)
+    accepted = language.identify_languages(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
