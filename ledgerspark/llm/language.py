@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.arrays import limit_batches
 from ledgerspark.llm.columns import constant
 from ledgerspark.sources.scratch import materialize
 
@@ -118,6 +119,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     to the language that sorts first. Every row is kept, repeated ones too, an empty table stays empty,
     and input columns named like the two new ones are replaced.
     """
+    limit_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast((model.families, model.weights))
 
     @F.arrow_udf("lang_pred string, score double")
@@ -138,13 +140,10 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .withColumn("draw", F.xxhash64("text"))
     )
-    # The draw is made on hashes alone and in two steps, so no task sees all rows of a language.
-    draws = usable.select("lang", "draw").distinct()
-    for lot in (F.pmod("draw", F.lit(1024)), F.lit(0)):
-        place = F.row_number().over(Window.partitionBy("lang", lot).orderBy("draw"))
-        draws = draws.withColumn("place", place).where(F.col("place") <= size)
-    last_draws = draws.groupBy("lang").agg(F.max("draw")).take(MAX_MACHINES + 1)
-    drawn = usable.where(F.col("draw") <= constant(dict(last_draws), "map<string, bigint>")[F.col("lang")])
+    # Hashes are spread evenly, so counting tells below which one twice the sample lies. Only those texts move.
+    counts = usable.groupBy("lang").agg(F.count_distinct("draw")).take(MAX_MACHINES + 1)
+    limits = {language: (2 * size + 50) / count for language, count in counts}
+    drawn = usable.where(F.col("draw") / 2.0**64 + 0.5 <= constant(limits, "map<string, double>")[F.col("lang")])
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return drawn.dropDuplicates(["lang", "draw"]).select("lang", "text", place.alias("place"))
 
