@@ -18,8 +18,8 @@ from ledgerspark.llm.arrays import ranges
 _MIN_DIMENSION = 64
 _MIN_WORDS, _MAX_WORDS = 16, 256
 # A vector passes about this many filters of a code, and a code has this many directions per vector.
-_FILTERS_PER_CODE = 3
-_DIRECTIONS_PER_VECTOR = 256
+_FILTERS_PER_CODE = 2
+_DIRECTIONS_PER_VECTOR = 1024
 _TRIAL_PAIRS = 2000
 _MAX_CODES = 1024
 

@@ -17,7 +17,7 @@ from ledgerspark.llm.arrays import flatten, groups, to_matrix
 from ledgerspark.llm.cap_filters import CapFilters, design_filters, unit_rows
 from ledgerspark.llm.columns import all_finite
 from ledgerspark.llm.links import TILE_SUMMARY, collapse_copies, summarize_tile, with_classes
-from ledgerspark.operators.joins import lookup_join
+from ledgerspark.operators.joins import lookup_join, may_match
 from ledgerspark.sources.scratch import materialize
 
 _DECODED_AT_ONCE = 2048
@@ -78,12 +78,12 @@ def _shared_buckets(distinct: DataFrame, cosine: float, recall: float, seed: int
     """
     passes = materialize(_passes(distinct, cosine, recall, seed))
     cap = ["label", "dimension", "filter"]
-    crowded = (
+    crowded = materialize(
         passes.groupBy(cap)
         .agg(F.bit_xor(F.xxhash64("node")).alias("bucket"), F.count("*").alias("members"))
         .where("members > 1")
     )
-    by_node = lookup_join(passes, crowded, cap).groupBy("node")
+    by_node = lookup_join(passes.where(may_match(crowded.select("filter"))), crowded, cap).groupBy("node")
     return by_node.agg(F.collect_set(F.struct("bucket", "members")).alias("buckets"))
 
 
