@@ -151,10 +151,11 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
 def _as_vectors(sample: DataFrame) -> DataFrame:
     """Replace each text by its vector, whose size is bounded however long the text is."""
 
-    @F.arrow_udf("features array<int>, values array<float>")
+    @F.arrow_udf("features binary, values binary")
     def vectors(texts: pa.Array) -> pa.Array:
-        vector = pa.struct({"features": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
-        return pa.array([_ngram_vector(text.as_py()) for text in texts], vector)
+        found = (_ngram_vector(text.as_py()) for text in texts)
+        packed = [(features.astype(np.uint16).tobytes(), values.tobytes()) for features, values in found]
+        return pa.array(packed, pa.struct({"features": pa.binary(), "values": pa.binary()}))
 
     return sample.select("lang", "place", vectors("text").alias("vector")).select("lang", "place", "vector.*")
 
@@ -171,7 +172,7 @@ def _ngram_vector(text: str) -> tuple[np.ndarray, np.ndarray]:
         hashes = (grams[start : start + _GRAMS_AT_ONCE].copy() & _GRAM_MASKS) * np.uint32(2654435761)
         seen = np.bincount(hashes.ravel() >> (32 - _FEATURE_BITS), minlength=_FEATURES)
         counts = seen if counts is None else counts + seen
-    features = np.flatnonzero(counts > 0).astype(np.int32)
+    features = np.flatnonzero(counts > 0)
     return features, np.sqrt(counts[features] / (len(_GRAM_MASKS) * len(grams)), dtype=np.float32)
 
 
@@ -181,7 +182,10 @@ def _fit_machine(examples: pa.Table) -> pa.Table:
     The solver is that of Hsieh et al., "A Dual Coordinate Descent Method for Large-scale Linear SVM" (2008).
     """
     examples = examples.sort_by([("lang", "ascending"), ("place", "ascending")])
-    vectors = list(zip(examples["features"].to_numpy(), examples["values"].to_numpy()))
+    vectors = [
+        (np.frombuffer(features.as_buffer(), np.uint16).astype(np.intp), np.frombuffer(values.as_buffer(), np.float32))
+        for features, values in zip(examples["features"], examples["values"])
+    ]
     signs = examples["sign"].to_pylist()
     weights, duals, ridge = np.zeros(_FEATURES, np.float32), [0.0] * len(signs), 1 / (2 * _PENALTY)
     random = np.random.default_rng(0)
