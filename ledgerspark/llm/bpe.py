@@ -102,7 +102,9 @@ def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def _splitter(pattern: str) -> Callable[[str], list[str]]:
     usual, later = regex.compile(pattern), re.compile(_LATER_CHARACTERS)
-    pinned = regex.compile(re.sub(r"\\p\{[LN]\w?}", lambda name: f"[{name[0]}--{_LATER_CHARACTERS}]", pattern), regex.V1)
+    pinned = regex.compile(
+        re.sub(r"\\p\{[LN]\w?}", lambda name: f"[{name[0]}--{_LATER_CHARACTERS}]", pattern), regex.V1
+    )
 
     def split(text: str) -> list[str]:
         is_latin_1 = len(text.encode("latin-1", "ignore")) == len(text)

@@ -37,7 +37,7 @@ class InvertedLists:
         self._holders = holders.tolist()
 
     def search(self, query: np.ndarray, first: int, required: np.ndarray) -> np.ndarray:
-        """The sets ``first + i`` that share at least ``required[i]`` tokens with ``query``, all of which are positive."""
+        """The sets ``first + i`` that share at least ``required[i]`` > 0 tokens with ``query``."""
         lists = np.minimum(np.searchsorted(self._tokens, query), len(self._tokens) - 1)
         bases = lists[self._tokens[lists] == query] * self._set_count
         starts, ends = (np.searchsorted(self._keys, bases + edge) for edge in (first, first + len(required)))

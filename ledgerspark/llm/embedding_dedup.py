@@ -94,7 +94,9 @@ def _passes(distinct: DataFrame, cosine: float, recall: float, seed: int) -> Dat
     So there are only a few designs to broadcast, and their size follows from the longest vector.
     """
     dimension = F.size("vector")
-    vectors = distinct.select("node", "label", dimension.alias("dimension"), "vector", F.length(F.bin(dimension)).alias("design"))
+    vectors = distinct.select(
+        "node", "label", dimension.alias("dimension"), "vector", F.length(F.bin(dimension)).alias("design")
+    )
     labels = vectors.groupBy("design", "dimension", "label").count()
     designs = {
         design: tuple(design_filters(longest, largest, cosine, recall, seed))

@@ -147,7 +147,7 @@ def _seats(distinct: DataFrame, percent: int, block_shingles: int) -> DataFrame:
 
 
 def _split(documents: DataFrame, key: str, limit: int) -> DataFrame:
-    """Deal the documents of each key into ``parts`` of about ``limit`` shingles at most, and add each one's ``part``."""
+    """Deal each key's documents into ``parts`` of about ``limit`` shingles at most, and add each one's ``part``."""
     weight = F.sum(F.greatest("size", F.lit(_MIN_WEIGHT)))
     parts = documents.groupBy(key).agg(F.least(F.ceil(weight / limit), F.count("*")).alias("parts"))
     return lookup_join(documents, parts, [key]).withColumn("part", F.pmod(F.xxhash64(key, "node"), F.col("parts")))

@@ -89,7 +89,10 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int, skip_own_id: bool = Tru
 def score_bounds(
     query_distances: np.ndarray, query_squares: np.ndarray, distances: np.ndarray, squares: np.ndarray
 ) -> np.ndarray:
-    """The most that each query can score with each candidate, from pivot distances (a row per pivot) and squared lengths."""
+    """The most that each query can score with each candidate.
+
+    Both sides are given by their distances, with one row per pivot, and their squared lengths.
+    """
     apart = np.zeros((len(query_squares), len(squares)))
     gap = np.empty_like(apart)
     for of_queries, of_candidates in zip(query_distances, distances):
@@ -173,5 +176,5 @@ def _search_tile(tile: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
         if skip_own_id:
             order = order[query_ids[order] != vec_ids[order]]
         order = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < k]
-        results.append(pa.table([query_ids[order], vec_ids[order], scores[order].astype(score_type)], results[0].schema))
+        results.append(pa.table([query_ids, vec_ids, scores.astype(score_type)], schema=results[0].schema).take(order))
     return pa.concat_tables(results).combine_chunks()

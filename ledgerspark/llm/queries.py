@@ -156,4 +156,6 @@ def _chat_digest(conv_id: int | None, windows: Iterator[dict]) -> dict:
         loss_digest.update(loss.encode())
         for name, more in zip(counts, (len(turns), len(loss), len(window["text"]), 1)):
             counts[name] += more
-    return {"conv_id": conv_id, "turns_sha256": turns_digest.hexdigest(), "loss_sha256": loss_digest.hexdigest(), **counts}
+    return {
+        "conv_id": conv_id, "turns_sha256": turns_digest.hexdigest(), "loss_sha256": loss_digest.hexdigest(), **counts
+    }

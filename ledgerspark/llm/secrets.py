@@ -134,7 +134,9 @@ def _matches(text: Column, detector: Detector) -> Column:
 def _parts(suspects: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """One row per match with its place and ``scope``. Spark gives no match positions, so lengths are summed."""
     searched = [*detectors, _SCOPE_END]
-    traits = constant(list(map(vars, searched)), "array<struct<kind: string, role: string, min_length: int, weak: boolean>>")
+    traits = constant(
+        list(map(vars, searched)), "array<struct<kind: string, role: string, min_length: int, weak: boolean>>"
+    )
     matches = F.array(*[_matches(F.col("row.text"), detector) for detector in searched])
     of_kind = Window.partitionBy("document", "detector").orderBy("number")
     in_text = Window.partitionBy("document").orderBy("start")

@@ -94,5 +94,7 @@ def test_the_query_equals_the_library_on_the_sample(spark, data_dir):
         contents = struct.pack(f"<{len(ids)}I", *ids), text.encode()
         return doc_id, len(ids), *[hashlib.sha256(content).hexdigest() for content in contents]
 
-    encode, rows = library_encoder(ranks_in()), tuples(queries.read_table(spark, data_dir, "documents"), "doc_id", "text")
+    encode, rows = library_encoder(ranks_in()), tuples(
+        queries.read_table(spark, data_dir, "documents"), "doc_id", "text"
+    )
     assert tuples(queries.token_round_trip(spark, data_dir)) == [digests(*row) for row in rows]

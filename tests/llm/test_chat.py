@@ -23,7 +23,9 @@ def windows_of(conversations, budget):
 def spoken(rows):
     """Each conversation's (role, text) in order."""
     chats = {}
-    for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, row[2] or "", row[3] or "")):
+    for conv_id, _, role, text in sorted(
+        rows, key=lambda row: (row[1] is None, row[1] or 0, row[2] or "", row[3] or "")
+    ):
         chats.setdefault(conv_id, []).append((role or "", text or ""))
     return chats
 
@@ -52,7 +54,12 @@ def test_later_windows_keep_the_system_turn_and_repeat_history_without_loss(spar
 def test_windows_are_as_full_as_the_budget_allows_across_segments(spark, history_turns):
     generator, budget = random.Random(0), Budget(300, history_turns, history_tokens=120, segment_turns=20)
     rows = [
-        (conv_id, 10 * turn, ["assistant", "user"][turn % 2] if turn or conv_id % 2 else "system", "x" * generator.randrange(90))
+        (
+            conv_id,
+            10 * turn,
+            ["assistant", "user"][turn % 2] if turn or conv_id % 2 else "system",
+            "x" * generator.randrange(90),
+        )
         for conv_id, length in enumerate([400, 41, 21, 20, 1, 7])
         for turn in range(length)
     ]
@@ -93,9 +100,15 @@ def test_no_text_or_role_can_forge_a_control_string(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(1, 0, "system", "brief"), (1, 1, "assistant", "long " * 100_000), (1, 2, "system", "late"), (1, 3, "user", "")]
-    rows += [(None, None, None, None), (None, 5, "assistant", None), (None, 5, "assistant", "b"), (None, 5, "assistant", "a")]
-    rows += [(None, None, "assistant", "again")] * 50 + [(2, 0, "system", "tied"), *[(2, 0, "user", "tied")] * 30, (2, 1, "user", "z")]
+    rows = [
+        (1, 0, "system", "brief"), (1, 1, "assistant", "long " * 100_000), (1, 2, "system", "late"), (1, 3, "user", "")
+    ]
+    rows += [
+        (None, None, None, None), (None, 5, "assistant", None), (None, 5, "assistant", "b"), (None, 5, "assistant", "a")
+    ]
+    rows += [(None, None, "assistant", "again")] * 50 + [
+        (2, 0, "system", "tied"), *[(2, 0, "user", "tied")] * 30, (2, 1, "user", "z")
+    ]
     conversations = with_columns(table(spark, rows, TURNS), "segment", "chat", "place", "count")
     windows = windows_of(conversations, Budget(tokens=100, segment_turns=3))
     assert_round_trip(windows, rows)
@@ -108,7 +121,9 @@ def test_the_digests_of_the_sample_equal_those_of_its_rows(spark, data_dir):
     def digests(conv_id, turns):
         whole = "".join(f"{role}\n{text}\n" for role, text in turns)
         loss = "".join(text for role, text in turns if role == "assistant")
-        return conv_id, len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest()
+        return conv_id, len(turns), hashlib.sha256(
+            whole.encode()
+        ).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest()
 
     conversations = queries.read_table(spark, data_dir, "conversations")
     found = tuples(queries.chat_digests(conversations))

@@ -77,7 +77,9 @@ def test_odd_rows_and_clashing_columns(spark):
     alone = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(alone)]
     rows += [(12, [1.0, 1.0], None), (13, [1.0, 1.0], None), (14, [1.0, 1.0], 2), (15, [1.0, 1.0, 0.0], 1)]
-    rows += [(20, [1.0, 1.0], 1), (20, [1.0, 1.0], 1), (20, None, 1), (21, [1e300, 1e300], 1), (22, [1e-300, 1e-300], 1)]
+    rows += [
+        (20, [1.0, 1.0], 1), (20, [1.0, 1.0], 1), (20, None, 1), (21, [1e300, 1e300], 1), (22, [1e-300, 1e-300], 1)
+    ]
     embeddings = with_columns(table(spark, [*rows, (None, [1.0, 1.0], 1)], EMBEDDINGS), "node", "kept", "vector")
     linked = [(20, 2, 20, True), (21, 2, 20, False), (22, 2, 20, False)]
     assert tuples(deduplicate_embeddings(embeddings)) == [(n, 0, n, True) for n in range(16)] + linked

@@ -67,5 +67,7 @@ def test_models_of_no_language_of_one_and_of_a_tie(spark, model):
 def test_the_query_is_accurate_on_the_held_out_sample(spark, data_dir):
     actual = by_key(queries.read_table(spark, data_dir, "documents"), "doc_id", "lang")
     found = queries.document_languages(spark, data_dir).collect()
-    assert sorted((row.doc_id, row.held_out) for row in found) == [(n, zlib.crc32(b"%d" % n) % 4 == 2) for n in sorted(actual)]
+    assert sorted((row.doc_id, row.held_out) for row in found) == [
+        (n, zlib.crc32(b"%d" % n) % 4 == 2) for n in sorted(actual)
+    ]
     assert np.mean([row.lang_pred == actual[row.doc_id] for row in found if row.held_out]) >= 0.98

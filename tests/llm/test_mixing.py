@@ -41,7 +41,9 @@ def test_copies_follow_the_distribution_and_are_shuffled(spark):
         assert frequencies[count] / 20_000 == pytest.approx(1.5**count / math.factorial(count) / math.e**1.5, abs=0.01)
     assert {(row.doc_id, row["copy"]) for row in mixed} == {(n, c) for n in copies for c in range(copies[n])}
     assert [row.shuffle_key for row in mixed] == sorted(row.shuffle_key for row in mixed)
-    assert sum(one.doc_id < other.doc_id for one, other in zip(mixed, mixed[1:])) == pytest.approx(len(mixed) / 2, rel=0.03)
+    assert sum(
+        one.doc_id < other.doc_id for one, other in zip(mixed, mixed[1:])
+    ) == pytest.approx(len(mixed) / 2, rel=0.03)
 
 
 def test_the_mix_depends_on_the_seed_but_not_on_the_partitions(spark):

@@ -8,7 +8,7 @@ from pathlib import Path
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
 from ledgerspark.llm.queries import read_table
 from ledgerspark.sources.scratch import materialize
-from tests.llm.support import DOCUMENTS, table, with_columns
+from tests.llm.support import DOCUMENTS, table, with_columns, words
 from tests.support import by_key, tuples
 
 ON_BARE_EXECUTORS = """
@@ -18,7 +18,8 @@ from corpus_pipeline import run
 from ledgerspark.llm import queries
 from ledgerspark.session import get_session
 
-spark = get_session(settings={"spark.master": "local[2]", "spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": "."})
+settings = {"spark.master": "local[2]", "spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": "."}
+spark = get_session(settings=settings)
 for query in run, queries.embedding_classes, queries.top_inner_products:
     assert query(spark, sys.argv[2]).collect()
 assert queries.chat_digests(queries.read_table(spark, sys.argv[2], "conversations")).collect()
@@ -29,7 +30,12 @@ def test_each_stage_takes_effect(spark, data_dir):
     sample = read_table(spark, data_dir, "documents")
     original = sample.where("lang = 'en' AND n_chars > 3000 AND text NOT LIKE '%token%'").orderBy("doc_id").first()
     leak = "This is the thing that is in the note, and password: madeup123 is in it."
-    planted = [(-1, original.text + " the end", None, "src0", 1), (-2, leak, "en", None, len(leak)), (-3, None), (-4, "1 2 3", "en")]
+    planted = [
+        (-1, original.text + " the end", None, "src0", 1),
+        (-2, leak, "en", None, len(leak)),
+        (-3, None),
+        (-4, "1 2 3", "en"),
+    ]
     docs, results = sample.union(table(spark, planted, DOCUMENTS)), []
     for _, stage in STAGES:
         docs = materialize(stage(spark, with_columns(docs, "score", "secrets", "copy", "token_ids"), data_dir))
@@ -49,6 +55,20 @@ def test_each_stage_takes_effect(spark, data_dir):
     assert tuples(encoded.where("round_trip AND n_tokens > 0"), "doc_id") == tuples(mixed, "doc_id")
 
 
+def test_each_stage_takes_odd_rows(spark, data_dir):
+    long = " ".join(words(100_000, 0))
+    rows = [(1, "same text"), (1, "same text"), (2, "Same text"), (None, "same text"), (3, None), (4, ""), (5, long)]
+    known, distinct, redacted, mixed, encoded = (
+        stage(spark, table(spark, rows, DOCUMENTS), data_dir) for _, stage in STAGES
+    )
+    assert [n for n, in tuples(known, "doc_id")] == [None, 1, 1, 2, 5]
+    assert [n for n, in tuples(distinct, "doc_id")] == [None, 1, 1, 3, 4, 5]
+    assert tuples(redacted) == tuples(table(spark, rows, DOCUMENTS))
+    assert set() < set(tuples(mixed, "doc_id", "text")) <= set(rows)
+    assert [n for n, in tuples(encoded.where("round_trip AND n_tokens > 0"), "doc_id")] == [None, 1, 1, 2, 5]
+    assert [n for n, in tuples(encoded.where("round_trip AND n_tokens = 0"), "doc_id")] == [3, 4]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).isEmpty()
@@ -57,4 +77,6 @@ def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
 def test_executors_need_not_have_the_package(data_dir, tmp_path):
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     arguments = [str(Path(__file__).parents[2]), str(Path(data_dir).resolve())]
-    subprocess.run([sys.executable, "-c", ON_BARE_EXECUTORS, *arguments], cwd=tmp_path, env=environment, check=True, timeout=600)
+    subprocess.run(
+        [sys.executable, "-c", ON_BARE_EXECUTORS, *arguments], cwd=tmp_path, env=environment, check=True, timeout=600
+    )

@@ -15,7 +15,9 @@ WHOLE, REAL = "vec_id long, embedding array<long>", "vec_id long, embedding arra
 
 def every_pair(vectors: dict, asking, k):
     def ranking(query):
-        scores = {other: sum(x * y for x, y in zip(vectors[query], vectors[other])) for other in vectors if other != query}
+        scores = {
+            other: sum(x * y for x, y in zip(vectors[query], vectors[other])) for other in vectors if other != query
+        }
         return sorted(scores.items(), key=lambda entry: (-entry[1], entry[0]))[:k]
 
     return [(query, rank, *entry) for query in sorted(asking) for rank, entry in enumerate(ranking(query), 1)]
@@ -54,7 +56,16 @@ def test_bounds_hold_and_spare_most_candidates_in_few_dimensions():
 
 def test_odd_rows_and_fewer_candidates_than_k(spark):
     usable = {1: [1.0, 2.0], 2: [0.0, 0.0], 3: [], 4: [-1.5], 5: [0.5, 0.25, 8.0]}
-    odd = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (10, [1e200]), (None, [9.0]), (1, [0.0]), (4, [-1.5])]
+    odd = [
+        (6, None),
+        (7, [1.0, None]),
+        (8, [math.nan]),
+        (9, [-math.inf]),
+        (10, [1e200]),
+        (None, [9.0]),
+        (1, [0.0]),
+        (4, [-1.5]),
+    ]
     rows = with_columns(table(spark, [*usable.items(), *odd], REAL), "id", "vector", "score", "rank")
     index = build_pivot_index(rows)
     assert tuples(top_k(index, rows, 9, block_rows=2)) == every_pair(usable, usable, 9)
@@ -66,4 +77,6 @@ def test_odd_rows_and_fewer_candidates_than_k(spark):
 def test_the_query_equals_every_pair_on_the_sample(spark, data_dir):
     rows = tuples(queries.read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
     vectors = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in rows}
-    assert tuples(queries.top_inner_products(spark, data_dir)) == every_pair(vectors, [n for n in vectors if n % 50 == 0], 5)
+    assert tuples(queries.top_inner_products(spark, data_dir)) == every_pair(
+        vectors, [n for n in vectors if n % 50 == 0], 5
+    )

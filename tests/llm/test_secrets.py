@@ -79,7 +79,21 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
 @pytest.mark.parametrize("reach", [7, 60])
 def test_random_texts(spark, reach):
     pieces = [
-        *["token", "PassWord", "api_key", "apiKey", "toKen", "pwd", "user", "host", "https://", "AKIA", ACCESS, KEY, HEX],
+        *[
+            "token",
+            "PassWord",
+            "api_key",
+            "apiKey",
+            "toKen",
+            "pwd",
+            "user",
+            "host",
+            "https://",
+            "AKIA",
+            ACCESS,
+            KEY,
+            HEX,
+        ],
         *["=", "=", ": ", "'", '"', " ", " ", " ", "\n", "\n[live]", "abcde", "0123456789ab", "é", "😀"],
     ]
     generator = random.Random(reach)
@@ -105,7 +119,9 @@ def test_redaction_masks_values_and_nothing_else(spark):
 
 def test_a_long_text_full_of_credentials(spark):
     found = scan_secrets(table(spark, [(1, f"é {ACCESS} {KEY}\n" * 20_000)], TEXTS))
-    assert tuples(found, F.size("secrets"), redact(F.col("text"), F.col("secrets"), "#")) == [(40_000, "é # #\n" * 20_000)]
+    assert tuples(
+        found, F.size("secrets"), redact(F.col("text"), F.col("secrets"), "#")
+    ) == [(40_000, "é # #\n" * 20_000)]
 
 
 def test_odd_rows_and_clashing_columns(spark):
@@ -125,5 +141,7 @@ def test_the_query_scans_the_sample_without_python(spark, data_dir):
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
     found = queries.secret_spans(spark, data_dir)
-    assert tuples(found) == [summary(*row) for row in tuples(queries.read_table(spark, data_dir, "documents"), "doc_id", "text")]
+    assert tuples(found) == [
+        summary(*row) for row in tuples(queries.read_table(spark, data_dir, "documents"), "doc_id", "text")
+    ]
     assert not runs_python(found)

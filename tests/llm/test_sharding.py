@@ -44,7 +44,9 @@ def test_odd_rows_and_clashing_columns_survive_the_files(spark, tmp_path):
     assert stored.columns == ["doc_id", "text", "row", "slot", "shard"]
     assert Counter(tuples(stored, "doc_id", "text")) == Counter(rows)
     assert stored.select("doc_id", "shard").distinct().count() == 3
-    assert {path.name for path in (tmp_path / "shards").glob("shard=*")} == {f"shard={n}" for n, in tuples(placed, "shard")}
+    assert {path.name for path in (tmp_path / "shards").glob("shard=*")} == {
+        f"shard={n}" for n, in tuples(placed, "shard")
+    }
     assert write_shards(placed.limit(0), str(tmp_path / "none")).isEmpty()
 
 

@@ -43,7 +43,16 @@ def random_case(seed):
 
 def test_odd_urls(spark):
     addresses = [
-        *[None, "", "example.org/es/", "://", "://org/", "http:///es/", "http://example.org", "http://example.org?/es/"],
+        *[
+            None,
+            "",
+            "example.org/es/",
+            "://",
+            "://org/",
+            "http:///es/",
+            "http://example.org",
+            "http://example.org?/es/",
+        ],
         *["HTTP://WWW.Example.ORG/es/", "http://example.org/ES/", "http://notexample.org/es/", "http://É.com/de/ü"],
         *["http://example.org/en/1", "http://example.org/en/19#x", "http://example.org/en/2?u=://a.com/de/"],
         *["http://example.org:80/es/", "http://example.org./es/", "http://..com/fr/\nx", "http://com/de"],
@@ -64,7 +73,13 @@ def test_the_full_digest_refutes_colliding_prefixes(spark):
 
 def test_odd_rules_clashing_columns_and_empty_tables(spark):
     pages = with_columns(table(spark, [(None, "http://a.net"), (1, "http://b.net/x")], PAGES), "host", "rule", "winner")
-    listed = [("block", "A.net", None), ("block", "A.net", None), ("block", None, "/"), (None, "b.net", "/"), ("ban", "net", "/")]
+    listed = [
+        ("block", "A.net", None),
+        ("block", "A.net", None),
+        ("block", None, "/"),
+        (None, "b.net", "/"),
+        ("ban", "net", "/"),
+    ]
     rules = rule_table(spark, listed)
     assert tuples(filter_urls(pages, rules).drop("url")) == [
         (None, "winner", "a.net", "", "a.net", "block"),
@@ -75,6 +90,8 @@ def test_odd_rules_clashing_columns_and_empty_tables(spark):
 
 
 def test_the_query_judges_the_sample_without_python(spark, data_dir):
-    pages, judged = tuples(queries.read_table(spark, data_dir, "pages"), "page_id", "url"), queries.url_verdicts(spark, data_dir)
+    pages, judged = tuples(
+        queries.read_table(spark, data_dir, "pages"), "page_id", "url"
+    ), queries.url_verdicts(spark, data_dir)
     assert tuples(judged) == [(page_id, *judge(url, queries.URL_RULES)) for page_id, url in pages]
     assert not runs_python(judged)
