@@ -4,7 +4,7 @@ Every write adds one new subfolder (see ``Folder.publish``) and leaves the earli
 """
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +41,7 @@ class AppendLog:
 
 
 class KeyedTable:
-    """A table with one row per key, in numbered versions. Until its first write, it holds the ``initial`` rows.
+    """A table with one row per key, in numbered versions. Until its first write, it holds ``initial()``.
 
     The rows are partitioned into buckets by a hash of their key, and sorted by it. There are as many
     buckets as the session had shuffle partitions when the table was last written whole. A micro-batch
@@ -55,7 +55,7 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        initial: DataFrame | None = None,
+        initial: Callable[[], DataFrame] | None = None,
         max_change_sets: int = 32,
     ):
         self.folder = Folder(spark, path)
@@ -119,7 +119,7 @@ class TableVersion:
     def rows(self) -> DataFrame:
         """The table's rows in this version."""
         if not self.number and self.table.initial is not None:
-            return self.table.initial
+            return self.table.initial()
         return self._rows_in(range(self.buckets))
 
     def candidates(self, wanted: DataFrame) -> DataFrame:

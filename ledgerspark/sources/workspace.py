@@ -1,9 +1,9 @@
 """The inputs of the jobs and the layout of everything that they write."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ class Workspace:
     @cached_property
     def ledger(self) -> KeyedTable:
         """The ledger with each row's lineage, which is null in the input table."""
-        initial = self.inputs.read("ledger", schemas.STORED_LEDGER)
+        initial = partial(self.inputs.read, "ledger", schemas.STORED_LEDGER)
         return self.table("ledger", schemas.STORED_LEDGER, [schemas.primary_key(schemas.LEDGER)], initial)
 
     def read_ledger(self) -> DataFrame:
@@ -47,7 +47,7 @@ class Workspace:
     @cached_property
     def catalogue(self) -> KeyedTable:
         """The owners' files."""
-        return self.table("drive_files", schemas.DRIVE_FILES, ["file_id"], self.inputs.read("drive_files"))
+        return self.table("drive_files", schemas.DRIVE_FILES, ["file_id"], partial(self.inputs.read, "drive_files"))
 
     def read_catalogue(self) -> DataFrame:
         """The files of the inputs and the forms opened here, without the retired ones."""
@@ -68,7 +68,7 @@ class Workspace:
     @cached_property
     def bookmarks(self) -> KeyedTable:
         """The log of how far each mailbox has been read."""
-        return self.table("bookmarks", schemas.BOOKMARKS, ["id"], self.inputs.read("bookmarks"))
+        return self.table("bookmarks", schemas.BOOKMARKS, ["id"], partial(self.inputs.read, "bookmarks"))
 
     @cached_property
     def anchors(self) -> KeyedTable:
@@ -117,15 +117,15 @@ class Workspace:
     def as_inputs(self) -> Inputs:
         """The input tables with ledger, bookmarks, catalogue and models as they are here now, for queries to read."""
         live = {
-            "ledger": lambda: self.ledger.read(),
-            "bookmarks": lambda: self.bookmarks.read(),
+            "ledger": self.ledger.read,
+            "bookmarks": self.bookmarks.read,
             "drive_files": self.read_catalogue,
-            "model_weights": lambda: self.published_weights(datetime.min),
+            "model_weights": partial(self.published_weights, datetime.min),
         }
         return replace(self.inputs, tables={**self.inputs.tables, **live})
 
     def table(
-        self, name: str, schema: StructType, keys: Sequence[str], initial: DataFrame | None = None
+        self, name: str, schema: StructType, keys: Sequence[str], initial: Callable[[], DataFrame] | None = None
     ) -> KeyedTable:
         """A table with one row per key."""
         if name not in self._tables:

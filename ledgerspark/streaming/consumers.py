@@ -42,7 +42,7 @@ def classify(
 
     def handle(rows: DataFrame, batch: str) -> None:
         earlier = passed_on.latest()
-        new = materialize(read_descriptions(earlier.absent(rows.distinct()) if may_repeat else rows))
+        new = materialize(read_descriptions(earlier.absent(rows).distinct() if may_repeat else rows))
         classify_messages(workspace, new, batch, predictor)
         if may_repeat:
             earlier.insert(new)

@@ -44,8 +44,10 @@ def follow_responses(
 
     def each_batch(rows: DataFrame, _batch: str) -> None:
         files, responses = (rows.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in rows.columns)
-        add_to_catalogue(workspace, files)
-        work_off(responses.union(released_by(files)))
+        if not files.isEmpty():
+            add_to_catalogue(workspace, files)
+            responses = responses.union(released_by(files))
+        work_off(responses)
 
     # Other jobs may have added forms while this one was not running.
     if quarantine.latest().number:

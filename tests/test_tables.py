@@ -23,7 +23,7 @@ def numbered(spark, count, amount):
 
 def test_a_keyed_table_follows_its_changes_through_rewrites(spark, tmp_path, pairs):
     def reopened():
-        return KeyedTable(spark, str(tmp_path), PAIRS, ["name"], pairs({"a": 1, None: 1}), max_change_sets=2)
+        return KeyedTable(spark, str(tmp_path), PAIRS, ["name"], lambda: pairs({"a": 1, None: 1}), max_change_sets=2)
 
     table, expected, rng = reopened(), {"a": 1, None: 1, "b": 1}, random.Random(3)
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
@@ -99,7 +99,7 @@ def test_of_two_writers_the_second_is_refused(spark, tmp_path, pairs):
 
 
 def test_a_table_takes_each_new_key_once(spark, tmp_path, pairs):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"], pairs({"given": 0}))
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"], lambda: pairs({"given": 0}))
     for rows in ({"given": 1, "a": 1}, {}, {"given": 2, "a": 2, "b": 2}):
         table.append_new(pairs(rows))
     assert by_key(table.read(), "name", "amount") == {"given": 0, "a": 1, "b": 2}
