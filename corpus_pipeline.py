@@ -9,11 +9,14 @@ Nulls in the other columns reject nothing. Rows that repeat an id are one docume
 which keeps or drops them together, and a row without an id is never taken for a duplicate.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import bpe, jaccard, language, mixing, secrets
 from ledgerspark.llm.queries import REST_WEIGHT, SOURCE_WEIGHTS, read_table
+from ledgerspark.session import get_session
 from ledgerspark.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -75,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised training mix.")
+    parser.add_argument("--inputs", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the result")
+    options = parser.parse_args()
+    run(get_session("corpus pipeline"), options.inputs).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
