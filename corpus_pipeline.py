@@ -57,9 +57,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids`` and ``n_tokens``. ``round_trip`` tells whether the ids decode to the text again."""
-    tokenizer = bpe.Tokenizer.load(spark)
-    round_trip = tokenizer.decode("token_ids") == F.coalesce("text", F.lit("")).cast("binary")
-    encoded = bpe.encode_documents(docs, tokenizer)
+    encoded = bpe.encode_documents(docs, bpe.Tokenizer.load(spark), decode=True)
+    round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trip.alias("round_trip"))
 
 

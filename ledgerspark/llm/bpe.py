@@ -24,6 +24,7 @@ from ledgerspark.llm.merge_replay import MergeTable, replay
 # The split pattern that goes with the public byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHARD_BYTES = 8 * 2**20
+_IDS_AT_ONCE = 2**19
 # The letters and numbers that came after Unicode 16. The tiktoken library does not know them, so they
 # split like symbols, whichever version of the regex package an executor has.
 _LATER_CHARACTERS = (
@@ -62,16 +63,15 @@ class Tokenizer:
 
     def encode(self, text: Column | str, shard_bytes: int = SHARD_BYTES) -> Column:
         """The ids of a whole text, without special tokens. A null or empty text has none."""
-        table, pattern = self._table, self._pattern
+        return self._encoder("array<int>", lambda ids, _: ids, shard_bytes)(F.coalesce(text, F.lit("")))
 
-        @F.arrow_udf("array<int>")
-        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            merges, split = MergeTable(*table.value), _splitter(pattern)
-            for texts in batches:
-                for shard in byte_slices(texts, shard_bytes):
-                    yield _encode_shard(texts[shard], split, merges)
+    def round_trip(self, text: Column | str) -> Column:
+        """The ``ids`` of ``encode`` and the bytes ``decoded`` from them, with one Python worker instead of two."""
+
+        def with_decoded(ids: pa.Array, tokens: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays([ids, _decode(ids, tokens)], ["ids", "decoded"])
 
-        return encode_texts(F.coalesce(text, F.lit("")))
+        return self._encoder("ids array<int>, decoded binary", with_decoded, SHARD_BYTES)(F.coalesce(text, F.lit("")))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ``ids`` stand for; null if the list is null or holds a null or unknown id.
@@ -82,21 +82,36 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decode_ids(lists: pa.Array) -> pa.Array:
-            tokens = MergeTable(*table.value).tokens
-            runs = weight_slices(pc.list_value_length(lists).fill_null(0).to_numpy(), SHARD_BYTES // 16)
-            return pa.concat_arrays([_decode_run(lists[run], tokens) for run in runs])
+            return _decode(lists, MergeTable(*table.value).tokens)
 
         return decode_ids(ids)
 
+    def _encoder(self, data_type: str, result: Callable, shard_bytes: int) -> Callable[[Column], Column]:
+        """A function of a text column that gives ``result(ids, vocabulary)`` for each shard."""
+        table, pattern = self._table, self._pattern
+
+        @F.arrow_udf(data_type)
+        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            merges, split = MergeTable(*table.value), _splitter(pattern)
+            for texts in batches:
+                for shard in byte_slices(texts, shard_bytes):
+                    yield result(_encode_shard(texts[shard], split, merges), merges.tokens)
 
-def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add the ``token_ids`` of each whole ``text`` and their number, ``n_tokens``.
+        return encode_texts
+
+
+def encode_documents(documents: DataFrame, tokenizer: Tokenizer, decode: bool = False) -> DataFrame:
+    """Add the ``token_ids`` of each whole ``text`` and ``n_tokens``; on request also the bytes ``decoded`` from them.
 
     Every row is kept and encoded by its text alone, so repeated rows and nulls elsewhere change nothing.
-    A null or empty text has no tokens, an empty table stays empty, and input columns named like the two
-    new ones are replaced.
+    A null or empty text has no tokens, an empty table stays empty, and input columns named like the new
+    ones are replaced.
     """
-    encoded = documents.withColumn("token_ids", tokenizer.encode("text"))
+    if decode:
+        both = documents.withColumn("decoded", tokenizer.round_trip("text"))
+        encoded = both.withColumns({"token_ids": F.col("decoded.ids"), "decoded": F.col("decoded.decoded")})
+    else:
+        encoded = documents.withColumn("token_ids", tokenizer.encode("text"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
@@ -121,6 +136,11 @@ def _encode_shard(texts: pa.Array, split: Callable[[str], list[str]], merges: Me
     return pa.ListArray.from_arrays(word_ids.offsets.take(text_starts), word_ids.values)
 
 
+def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    runs = weight_slices(pc.list_value_length(lists).fill_null(0).to_numpy(), _IDS_AT_ONCE)
+    return pa.concat_arrays([_decode_run(lists[run], tokens) for run in runs])
+
+
 def _decode_run(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     ids, lengths = flatten(lists)
     known = (ids >= 0) & (ids < len(tokens))

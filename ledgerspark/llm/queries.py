@@ -131,12 +131,12 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = pairwise(offsets(lengths).tolist())
         return pa.array([hashlib.sha256(ids[start:end].astype("<u4")).hexdigest() for start, end in spans])
 
-    tokenizer = bpe.Tokenizer.load(spark)
-    return bpe.encode_documents(read_table(spark, data_dir, "documents"), tokenizer).select(
+    documents = read_table(spark, data_dir, "documents")
+    return bpe.encode_documents(documents, bpe.Tokenizer.load(spark), decode=True).select(
         "doc_id",
         "n_tokens",
         ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -15,7 +15,7 @@ from ledgerspark.llm import queries
 from ledgerspark.llm.arrays import to_lists
 from ledgerspark.llm.bpe import SPLIT_PATTERN, Tokenizer, encode_documents
 from ledgerspark.llm.merge_replay import MergeTable, replay
-from tests.llm.support import TEXTS, table, with_columns
+from tests.llm.support import TEXTS, plan, table, with_columns
 from tests.support import tuples
 
 BYTES = [bytes([byte]) for byte in range(256)]
@@ -80,6 +80,9 @@ def test_odd_rows_and_clashing_columns(spark, tokenizer):
     documents = with_columns(table(spark, rows, TEXTS, 8), "token_ids", "n_tokens")
     found = tuples(encode_documents(documents, tokenizer).drop("text"))
     assert found == [(None, [15496], 1), (1, [15496], 1), (1, [15496], 1), (2, [], 0), (3, [], 0)]
+    both = encode_documents(documents, tokenizer, decode=True)
+    assert tuples(both, "n_tokens", "decoded") == [(0, b"")] * 2 + [(1, b"Hello")] * 3
+    assert plan(both).count("encode_texts(") == 1
     assert encode_documents(documents.limit(0), tokenizer).isEmpty()
 
 
