@@ -2,7 +2,7 @@
 
 Each distinct vector is decoded to the filters that it passes (``cap_filters``). Only ids meet on the
 filters. Vectors are shuffled just for the filters that hold more than one, and are compared there
-exactly. A pair that shares several filters counts in the first of them.
+exactly. A pair that shares several filters counts in the fullest of them.
 """
 
 from collections.abc import Iterator
@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.arrays import flatten, groups, to_matrix
@@ -44,7 +44,8 @@ def deduplicate_embeddings(
     distinct = collapse_copies(rows, "label", "vector")
     seats = (
         distinct.join(_shared_buckets(distinct, cosine, recall, seed), "node")
-        .select("node", "copies", "vector", F.col("buckets.bucket").alias("buckets"), F.inline("buckets"))
+        .select("*", F.posexplode("buckets").alias("place", "this"))
+        .selectExpr("node", "copies", "vector", "this.*", "slice(buckets.bucket, 1, place) AS earlier")
         .withColumn("parts", F.ceil(F.col("members") / tile_rows))
         .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
         # A crowded bucket is cut into parts, and a tile compares one part with itself or with one other.
@@ -72,9 +73,10 @@ def _vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(distinct: DataFrame, cosine: float, recall: float, seed: int) -> DataFrame:
-    """For each node that shares a filter, its ``buckets`` (bucket, members).
+    """For each node that shares a filter, the ``buckets`` (members, bucket) in which to compare it, fullest first.
 
     A bucket is named after the set of its members, so the many filters that hold the same ones count once.
+    It is left out if its members all have the same fuller bucket first, as then it has no pair of its own.
     """
     passes = materialize(_passes(distinct, cosine, recall, seed))
     cap = ["label", "dimension", "filter"]
@@ -83,8 +85,16 @@ def _shared_buckets(distinct: DataFrame, cosine: float, recall: float, seed: int
         .agg(F.bit_xor(F.xxhash64("node")).alias("bucket"), F.count("*").alias("members"))
         .where("members > 1")
     )
-    by_node = lookup_join(passes.where(may_match(crowded.select("filter"))), crowded, cap).groupBy("node")
-    return by_node.agg(F.collect_set(F.struct("bucket", "members")).alias("buckets"))
+    shared = lookup_join(passes.where(may_match(crowded.select("filter"))), crowded, cap)
+    held, fullness = materialize(shared.select("node", "members", "bucket").distinct()), F.struct("members", "bucket")
+    needed = (
+        held.withColumn("first", F.max_by("bucket", fullness).over(Window.partitionBy("node")))
+        .groupBy("bucket")
+        .agg(F.expr("min(first) != max(first) OR min(first) = bucket AS needed"))
+        .where("needed")
+    )
+    by_node = lookup_join(held, needed, ["bucket"]).groupBy("node")
+    return by_node.agg(F.sort_array(F.collect_list(fullness), asc=False).alias("buckets"))
 
 
 def _passes(distinct: DataFrame, cosine: float, recall: float, seed: int) -> DataFrame:
@@ -128,10 +138,9 @@ def _verify_tile(tile: pa.Table, cosine: float) -> pa.Table:
     if tile["low"][0] == tile["high"][0]:
         linked = np.triu(linked, 1)
 
-    buckets, counts = flatten(tile["buckets"])
-    earlier = buckets < tile["bucket"][0].as_py()
-    names, columns = np.unique(buckets[earlier], return_inverse=True)
+    earlier, counts = flatten(tile["earlier"])
+    names, columns = np.unique(earlier, return_inverse=True)
     held = np.zeros((len(units), len(names)), np.float32)
-    held[np.repeat(np.arange(len(units)), counts)[earlier], columns] = 1
+    held[np.repeat(np.arange(len(units)), counts), columns] = 1
     left, right = np.nonzero(linked & (held[ones] @ held[others].T == 0))
     return summarize_tile(tile, ones[left], others[right])

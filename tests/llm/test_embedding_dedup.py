@@ -73,6 +73,13 @@ def test_hot_groups_are_split_and_each_link_counts_once(spark):
         assert tuples(deduplicate_embeddings(table(spark, rows, EMBEDDINGS), tile_rows=40)) == all_pairs(rows)
 
 
+def test_along_a_chain_each_link_counts_in_one_of_many_overlapping_buckets(spark):
+    angles = 0.13 * np.arange(40)
+    plane = np.linalg.qr(np.random.default_rng(4).normal(size=(64, 2)))[0].T
+    rows = [(n, vector, 0) for n, vector in enumerate((np.stack([np.cos(angles), np.sin(angles)], 1) @ plane).tolist())]
+    assert tuples(deduplicate_embeddings(table(spark, rows, EMBEDDINGS))) == all_pairs(rows)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     alone = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(alone)]
