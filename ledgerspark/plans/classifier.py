@@ -13,7 +13,7 @@ from ledgerspark.functions.times import time_literal
 from ledgerspark.ml import scoring
 from ledgerspark.operators.records import IS_VALID, invalid_messages
 from ledgerspark.operators.triggers import trigger_messages
-from ledgerspark.plans.concurrency import run_together
+from ledgerspark.plans.concurrency import committing_after
 from ledgerspark.schemas import MESSAGE_KEY
 from ledgerspark.sources.scratch import scratch_scope
 from ledgerspark.sources.workspace import CLASSIFIED, TRIGGERS, Workspace
@@ -76,16 +76,12 @@ def classify_messages(
             F.col("id").alias("record_id"),
             "model_published_at",
         )
-
-        def publish() -> None:
-            workspace.topic(CLASSIFIED).publish(records, batch)
-            workspace.topic(TRIGGERS).publish(trigger_messages(predicted), batch)
-
-        run_together(
+        with committing_after(
             workspace.spark,
-            publish,
+            lambda: workspace.topic(CLASSIFIED).publish(records, batch),
             lambda: workspace.quarantine("classifier").append_new(invalid_messages(messages)),
-        )
+        ):
+            workspace.topic(TRIGGERS).publish(trigger_messages(predicted), batch)
 
 
 def reclassify_ledger(workspace: Workspace) -> None:

@@ -1,19 +1,35 @@
-"""Running writes that do not depend on each other at the same time."""
+"""Running writes that do not depend on each other's rows at the same time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from ledgerspark.sources.folders import revealing_after
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run Spark actions side by side, so that a small one does not leave the cluster idle.
 
     Returns when all have ended, and raises the error of the first that failed.
     """
+    with committing_after(spark, *actions):
+        pass
+
+
+@contextmanager
+def committing_after(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[None]:
+    """Run Spark actions beside a block, whose own writes become visible only once they have all succeeded."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+
+        def wait() -> None:
+            for action in running:
+                action.result()
+
+        with revealing_after(wait):
+            yield
+    wait()

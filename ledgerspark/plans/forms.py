@@ -11,7 +11,7 @@ from ledgerspark.operators import corrections, manual_entries
 from ledgerspark.operators.envelopes import bad_envelopes, decode_envelopes
 from ledgerspark.operators.joins import distinct_matches
 from ledgerspark.operators.records import encode_records
-from ledgerspark.plans.concurrency import run_together
+from ledgerspark.plans.concurrency import committing_after, run_together
 from ledgerspark.schemas import RETIRED_FORMS
 from ledgerspark.sources.scratch import materialize, scratch_scope
 from ledgerspark.sources.tables import DELETED, KeyedTable, TableVersion
@@ -95,10 +95,10 @@ def apply_corrections(workspace: Workspace) -> None:
         named = ledger.candidates(acting.selectExpr("record_id AS id"))
         changes = materialize(corrections.corrected_rows(named, corrections.corrections_in_turn(notified)))
         unusable = retired.latest().absent(notified.where("status != 'ok'"))
-        run_together(
+        with committing_after(
             workspace.spark,
             lambda: ledger.merge(changes),
             lambda: retired.append_new(acting),
             lambda: workspace.quarantine("review_forms").append_new(unusable),
-        )
-        catalogue.delete(acting.selectExpr("form_id AS file_id"))
+        ):
+            catalogue.delete(acting.selectExpr("form_id AS file_id"))

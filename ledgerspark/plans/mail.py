@@ -13,7 +13,7 @@ from ledgerspark.operators.ingest import pending_mail
 from ledgerspark.operators.ledger import absent_rows
 from ledgerspark.operators.mail import reading_cursors
 from ledgerspark.operators.records import encode_records
-from ledgerspark.plans.concurrency import run_together
+from ledgerspark.plans.concurrency import committing_after, run_together
 from ledgerspark.schemas import MAIL_MESSAGES
 from ledgerspark.sources.files import read_mail_export
 from ledgerspark.sources.scratch import materialize, scratch_scope
@@ -30,13 +30,13 @@ def ingest_mail(workspace: Workspace, run_time: datetime, produced_at: datetime
     with scratch_scope(workspace.spark):
         pending = materialize(pending_mail(workspace.inputs.read("mail_messages"), cursors(workspace)))
         records = encode_records(extraction.transactions(pending, run_time), time_literal(produced_at or run_time))
-        run_together(
+        with committing_after(
             workspace.spark,
             lambda: workspace.topic(TRANSACTIONS).publish_new(records, f"mail-{run_time:%Y%m%dT%H%M%S}"),
             lambda: quarantine_rejects(workspace, pending),
             lambda: workspace.anchors.latest().merge(latest_messages(pending)),
-        )
-        advance_message_bookmarks(workspace, pending, run_time)
+        ):
+            advance_message_bookmarks(workspace, pending, run_time)
 
 
 def cursors(workspace: Workspace) -> DataFrame:

@@ -14,7 +14,7 @@ from ledgerspark.operators import dashboards, review
 from ledgerspark.operators.joins import may_match
 from ledgerspark.operators.ledger import BY_SOURCE, WritePolicy, message_outcomes, row_changes
 from ledgerspark.operators.records import decode_records, encode_records, invalid_messages, without_valid_documents
-from ledgerspark.plans.concurrency import run_together
+from ledgerspark.plans.concurrency import committing_after
 from ledgerspark.plans.forms import add_to_catalogue
 from ledgerspark.plans.sums import keep_sums
 from ledgerspark.sources.scratch import materialize, scratch_scope
@@ -50,7 +50,7 @@ def write_messages(
     """Apply topic messages to the ledger and quarantine the invalid ones.
 
     On request, each message's outcome is recorded and each row inserted from mail is queued for review.
-    The ledger is written last. If the job stops before that, a rerun finds the same changes and
+    The ledger commits last. If the job stops before that, a rerun finds the same changes and
     writes the same side rows under the same keys; if it stops later, a rerun finds nothing to change.
     Each step of ``after_write`` is called with the new ledger version and the changes that made it.
     """
@@ -60,9 +60,8 @@ def write_messages(
             side_writes.append(lambda: record_outcomes(workspace, write))
         if reviews:
             side_writes.append(lambda: queue_reviews(workspace, write))
-        run_together(workspace.spark, *side_writes)
-
-        written = write.base.merge(write.changes)
+        with committing_after(workspace.spark, *side_writes):
+            written = write.base.merge(write.changes)
         for step in after_write:
             step(written, write.changes)
 

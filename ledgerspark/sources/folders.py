@@ -1,10 +1,24 @@
 """Folders on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+_waits: ContextVar[tuple[Callable[[], None], ...]] = ContextVar("waits_before_revealing", default=())
+
+
+@contextmanager
+def revealing_after(wait: Callable[[], None]) -> Iterator[None]:
+    """A block in which ``Folder.publish`` writes at once, but reveals nothing before ``wait`` has returned."""
+    token = _waits.set((*_waits.get(), wait))
+    try:
+        yield
+    finally:
+        _waits.reset(token)
+
 
 class Folder:
     """A folder given by path or URI. Names that start with "_" or "." are hidden, as in Spark."""
@@ -46,6 +60,8 @@ class Folder:
         """
         staging = f"_staging-{uuid.uuid4().hex}"
         write(f"{self.path}/{staging}")
+        for wait in _waits.get():
+            wait()
         if not self.holds(name):
             if not self._fs.rename(self._entry(staging), self._entry(name)):
                 raise OSError(f"could not rename {self.path}/{staging} to {name}")

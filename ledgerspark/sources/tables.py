@@ -228,10 +228,12 @@ class TableVersion:
         self, rows: DataFrame, kind: str, buckets: int, batch: str, rewritten: Collection[int] = ()
     ) -> "TableVersion":
         folder = self.table.folder
+        # A snapshot has a task for each bucket, while Spark sizes the tasks of a change set by its rows.
+        dealt = rows.repartitionById(buckets, "bucket") if kind == _SNAPSHOT else rows.repartition("bucket")
 
         def write(path: str) -> None:
             content = f"{path}/content={kind}-{buckets}-{batch}"
-            in_order = rows.repartition("bucket").sortWithinPartitions("whole", "bucket", *self.table.keys)
+            in_order = dealt.sortWithinPartitions("whole", "bucket", *self.table.keys)
             in_order.write.partitionBy("whole", "bucket").parquet(content)
             # A bucket whose last row has gone must still be seen to be rewritten.
             for bucket in rewritten:

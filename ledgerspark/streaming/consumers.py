@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerspark.functions.times import utc_now
 from ledgerspark.operators.records import offset_ranges, read_descriptions
 from ledgerspark.plans.classifier import Predictor, by_newest_weights, classify_messages
+from ledgerspark.plans.concurrency import committing_after
 from ledgerspark.plans.training import retrain_on_ledger
 from ledgerspark.plans.writer import AfterWrite, open_review_forms, post_notices, refresh_totals, write_messages
 from ledgerspark.schemas import LONG, MESSAGE_KEY, TOPIC, struct
@@ -43,9 +44,9 @@ def classify(
     def handle(rows: DataFrame, batch: str) -> None:
         earlier = passed_on.latest()
         new = materialize(read_descriptions(earlier.absent(rows).distinct() if may_repeat else rows))
-        classify_messages(workspace, new, batch, predictor)
-        if may_repeat:
-            earlier.insert(new)
+        with committing_after(workspace.spark, lambda: classify_messages(workspace, new, batch, predictor)):
+            if may_repeat:
+                earlier.insert(new)
 
     return run_stream(messages, workspace.checkpoint(group), handle, interval)
 

@@ -5,9 +5,10 @@ import re
 
 import pytest
 
+from ledgerspark.plans.concurrency import committing_after
 from ledgerspark.schemas import LONG, STRING, struct
 from ledgerspark.sources.tables import AppendLog, KeyedTable
-from tests.support import by_key, executed_plan, settings, shuffled_rows, tuples
+from tests.support import Stop, by_key, executed_plan, settings, shuffled_rows, tuples
 
 PAIRS = struct(name=STRING, amount=LONG)
 
@@ -89,6 +90,16 @@ def test_a_failed_write_is_never_seen(spark, tmp_path, pairs):
     assert tuples(table.read()) == [("a", 1)]
 
 
+def test_a_write_that_is_to_commit_after_a_failing_one_is_never_seen(spark, tmp_path, pairs):
+    def fail():
+        raise Stop("stopped on purpose")
+
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])
+    with pytest.raises(Stop), committing_after(spark, fail):
+        table.latest().replace(pairs({"a": 1}))
+    assert any(tmp_path.rglob("part-*")) and table.read().isEmpty()
+
+
 def test_of_two_writers_the_second_is_refused(spark, tmp_path, pairs):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])
     one, other = table.latest(), table.latest()
