@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-BATCH_BYTES = 6 * 2**20
+BATCH_BYTES = 4 * 2**20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -22,8 +22,13 @@ def limit_batches(spark: SparkSession) -> None:
 
 
 def byte_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
-    """Consecutive rows in runs of about ``limit`` bytes. A longer text is never cut."""
-    return weight_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    """Consecutive rows in runs of about ``limit`` bytes. A longer text is never cut.
+
+    After each run, Arrow gives its freed memory back, which a worker would otherwise keep for its whole life.
+    """
+    for run in weight_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit):
+        yield run
+        pa.default_memory_pool().release_unused()
 
 
 def weight_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:

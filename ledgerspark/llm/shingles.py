@@ -28,7 +28,7 @@ from ledgerspark.llm.arrays import byte_slices, groups, limit_batches, offsets,
 # How much text is shingled at once, and how much text's postings meet in one destination.
 _BATCH_BYTES = 6 * 2**20
 _ROUTE_BYTES = 6 * 2**20
-# A task sends to at most this many places, which leaves a packet a hundred postings.
+# A task sends to at most this many places, which leaves a packet dozens of postings.
 _MAX_FAN_OUT = 10_000
 # Hot shingles are looked for in one document out of this many. The limit bounds their broadcast to 8 MB.
 _SAMPLE_STEP = 64
