@@ -4,6 +4,9 @@
 rule on each URL would take a cross join. So a URL is expanded into the expressions that a fitting
 rule could be. These meet the rules in an equi-join on four bytes of their SHA-256 digests, and only
 the hits are confirmed by the whole digest.
+
+A block list concerns few pages of a crawl. Bloom filters clear the others at the scan, so that neither
+their expressions nor their contents are shuffled.
 """
 
 import string
@@ -12,8 +15,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.binding import compute_once
 from ledgerspark.llm.columns import constant, whole_row
-from ledgerspark.operators.joins import lookup_join
+from ledgerspark.operators.joins import lookup_join, may_match
 from ledgerspark.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -41,24 +45,31 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Dat
     Every page is kept, repeated ones too, and either table may be empty. A rule with a null path fits
     every path. One without a host or with another verdict than allow and block is ignored.
     """
-    index = _rule_index(rules)
     located = pages.select(
         whole_row(pages, ["host", "path", "rule", "verdict"]),
         _ascii_lower(_url_part(1)).alias("host"),
         _url_part(2).alias("path"),
     )
-    expressions = _expressions(located.select("host", "path").distinct(), index)
-    winners = (
-        lookup_join(expressions, index, ["prefix"])
+    winners = _winners(located.select("host", "path"), _rule_index(rules))
+    location = F.xxhash64("host", "path")
+    keyed, doubtful = compute_once(located, location=location), may_match(winners.select(location.alias("location")))
+    judged = lookup_join(keyed.where(doubtful), winners, ["host", "path"], "left")
+    verdict = F.when(F.col("winner").isNull(), default).when(F.col("winner.blocks"), BLOCK).otherwise(ALLOW)
+    return judged.unionByName(keyed.where(~doubtful), allowMissingColumns=True).select(
+        "row.*", "host", "path", F.col("winner.expression").alias("rule"), verdict.alias("verdict")
+    )
+
+
+def _winners(locations: DataFrame, index: DataFrame) -> DataFrame:
+    """Each distinct location (host, path) that some rule fits, with the ``winner`` among these rules."""
+    hits = _expressions(locations, index).where(may_match(index.select("prefix"))).distinct()
+    return materialize(
+        lookup_join(hits, index, ["prefix"])
         .select("host", "path", "expression", F.explode("rules").alias("rule"))
         .where(F.col("rule.digest") == _digest(F.col("expression")))
         .groupBy("host", "path")
         .agg(F.max(F.struct(F.length("expression"), "rule.blocks", "rule.labels", "expression")).alias("winner"))
     )
-    verdict = F.when(F.col("winner").isNull(), default).when(F.col("winner.blocks"), BLOCK).otherwise(ALLOW)
-    return lookup_join(located, winners, ["host", "path"], "left").select(
-        "row.*", "host", "path", F.col("winner.expression").alias("rule"), verdict.alias("verdict")
-    )
 
 
 def _rule_index(rules: DataFrame) -> DataFrame:
@@ -89,7 +100,8 @@ def _expressions(locations: DataFrame, index: DataFrame) -> DataFrame:
     return (
         locations.withColumn("host_labels", _label_count(F.col("host")))
         .select("host", "path", F.inline(fitting))
-        .select("host", "path", expression.alias("expression"), _hash_prefix(expression).alias("prefix"))
+        .select("host", "path", expression.alias("expression"))
+        .transform(compute_once, prefix=_hash_prefix(F.col("expression")))
     )
 
 

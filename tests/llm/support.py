@@ -49,6 +49,22 @@ def plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows) -> int:
+    """Compute a DataFrame, and count the rows that pass through the shuffles of its plan."""
+
+    def below(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def runs_python(rows) -> bool:
     """Whether the plan hands any row to Python."""
     return any(node in plan(rows) for node in ("Python", "InArrow", "InPandas", "ExistingRDD"))

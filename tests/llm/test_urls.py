@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm import queries, urls
 from ledgerspark.llm.urls import filter_urls, rule_table
-from tests.llm.support import runs_python, table, with_columns
+from tests.llm.support import runs_python, shuffled_rows, table, with_columns
 from tests.support import settings, tuples
 
 PAGES = "page_id long, url string"
@@ -66,6 +66,17 @@ def test_random_rules_with_ties_and_without_a_broadcast(spark):
         assert_judged_plainly(spark, *random_case(1), default="block")
 
 
+def test_pages_that_no_rule_fits_stay_out_of_the_shuffle(spark):
+    pages = spark.range(20_000).selectExpr("id AS page_id", "concat('http://www.site', id, '.test/a') AS url")
+    rules = spark.range(0, 20_000, 40).selectExpr(
+        "'block' AS verdict", "concat('site', id, '.test') AS host", "'/' AS path"
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        judged = filter_urls(pages, rules)
+        assert 0 < shuffled_rows(judged) < 1200
+        assert tuples(judged, "page_id", "verdict") == [(n, "allow" if n % 40 else "block") for n in range(20_000)]
+
+
 def test_the_full_digest_refutes_colliding_prefixes(spark):
     with mock.patch.object(urls, "_hash_prefix", lambda expression: F.pmod(F.xxhash64(expression), F.lit(2))):
         assert_judged_plainly(spark, *random_case(2))
@@ -90,8 +101,7 @@ def test_odd_rules_clashing_columns_and_empty_tables(spark):
 
 
 def test_the_query_judges_the_sample_without_python(spark, data_dir):
-    pages, judged = tuples(
-        queries.read_table(spark, data_dir, "pages"), "page_id", "url"
-    ), queries.url_verdicts(spark, data_dir)
+    pages = tuples(queries.read_table(spark, data_dir, "pages"), "page_id", "url")
+    judged = queries.url_verdicts(spark, data_dir)
     assert tuples(judged) == [(page_id, *judge(url, queries.URL_RULES)) for page_id, url in pages]
     assert not runs_python(judged)
