@@ -28,17 +28,20 @@ from ledgerspark.sources.scratch import materialize
 _MAX_SQUARED_LENGTH = {"bigint": 9e18, "double": 1e300}
 # Bounds are loosened by this share of the magnitudes involved, which outweighs any rounding.
 _SLACK = 1e-9
+# A task holds one block of the index and one of queries, each of about this size at most.
+_BLOCK_BYTES = 24 * 2**20
+# Beyond this many tasks, each works off several tiles in turn.
+_MAX_TASKS = 2**16
 _PAIRS_AT_ONCE = 2**16
 _COMPONENTS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The ``pivots``, and a stored ``table`` of ``size`` rows (id, vector, distances to the pivots)."""
+    """The ``pivots``, and a stored ``table`` of rows (id, vector, distances to the pivots)."""
 
     pivots: np.ndarray
     table: DataFrame
-    size: int
 
 
 def build_pivot_index(vectors: DataFrame, pivots: int = 32, sample_size: int = 1024) -> PivotIndex:
@@ -52,24 +55,26 @@ def build_pivot_index(vectors: DataFrame, pivots: int = 32, sample_size: int = 1
     usable = _usable(vectors)
     sample = usable.orderBy(F.xxhash64("id")).limit(sample_size).select("vector").toArrow()
     chosen = _farthest_first(to_matrix(sample["vector"], 1).astype(np.float64), pivots)
-    table = _pivot_table(usable, chosen)
-    return PivotIndex(chosen, table, table.count())
+    return PivotIndex(chosen, _pivot_table(usable, chosen))
 
 
-def top_k(index: PivotIndex, queries: DataFrame, k: int, skip_own_id: bool = True, block_rows: int = 4096) -> DataFrame:
+def top_k(
+    index: PivotIndex, queries: DataFrame, k: int, skip_own_id: bool = True, block_rows: int | None = None
+) -> DataFrame:
     """The ``k`` indexed rows of highest inner product with each of ``queries`` (vec_id, embedding).
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id, and a query gets
     all rows if there are fewer than ``k``. Scores are exact integers if both sides hold integers, and
     doubles otherwise. Odd queries are treated like the odd rows of ``build_pivot_index``.
 
-    Neither side is broadcast. Both are cut into blocks of about ``block_rows``, and each task searches one
-    block of the index for one block of queries at a time.
+    Neither side is broadcast. Both are cut into blocks, and each task searches one block of the index for
+    one block of queries at a time. A row is shuffled once for each block of the other side, so a block holds
+    as many rows as fit into 24 MB, unless ``block_rows`` says otherwise. This changes no result.
     """
     if k < 1:
         raise ValueError("k must be positive")
     asked = _pivot_table(_usable(queries), index.pivots)
-    index_blocks, query_blocks = (max(1, math.ceil(rows / block_rows)) for rows in (index.size, asked.count()))
+    index_blocks, query_blocks = _block_counts(index.table, asked, block_rows)
 
     def own(blocks: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(blocks))
@@ -79,7 +84,8 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int, skip_own_id: bool = Tru
 
     offered = index.table.withColumns({"asks": F.lit(False), "block": own(index_blocks), "batch": every(query_blocks)})
     asking = asked.withColumns({"asks": F.lit(True), "block": every(index_blocks), "batch": own(query_blocks)})
-    tiles = offered.unionByName(asking)
+    # A tile is little data and much work. Naming the number of tasks keeps Spark from merging them by size.
+    tiles = offered.unionByName(asking).repartition(min(2 * index_blocks * query_blocks, _MAX_TASKS), "block", "batch")
     columns = f"query_id long, vec_id long, score {tiles.schema['vector'].dataType.elementType.simpleString()}"
     best = tiles.groupBy("block", "batch").applyInArrow(lambda tile: _search_tile(tile, k, skip_own_id), columns)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -153,6 +159,18 @@ def _pivot_table(usable: DataFrame, pivots: np.ndarray) -> DataFrame:
     return materialize(distinct.withColumn("distances", pivot_distances("vector")))
 
 
+def _block_counts(offered: DataFrame, asked: DataFrame, block_rows: int | None) -> tuple[int, int]:
+    """Into how many blocks the index and the queries are cut: few, but enough to give every core a task."""
+    sides = offered.withColumn("asks", F.lit(False)).unionByName(asked.withColumn("asks", F.lit(True)))
+    candidates, queries, numbers = sides.selectExpr(
+        "count_if(NOT asks)", "count_if(asks)", "coalesce(max(size(vector) + size(distances)), 1)"
+    ).first()
+    rows = block_rows or math.ceil(_BLOCK_BYTES / (8 * numbers))
+    query_blocks = max(1, math.ceil(queries / rows))
+    cores = offered.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(max(candidates / rows, cores / query_blocks)), query_blocks
+
+
 def _search_tile(tile: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     """The best ``k`` of one block of the index for each query of one batch."""
     ids, vectors, distances = tile["id"].to_numpy(), to_matrix(tile["vector"], 1), to_matrix(tile["distances"])

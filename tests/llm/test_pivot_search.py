@@ -1,13 +1,14 @@
 """Top-k search against scoring every pair."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from ledgerspark.llm import queries
+from ledgerspark.llm import pivot_search, queries
 from ledgerspark.llm.pivot_search import build_pivot_index, scan_in_bound_order, score_bounds, top_k
-from tests.llm.support import table, with_columns
+from tests.llm.support import shuffled_rows, table, with_columns
 from tests.support import tuples
 
 WHOLE, REAL = "vec_id long, embedding array<long>", "vec_id long, embedding array<double>"
@@ -33,6 +34,17 @@ def test_whole_vectors_with_ties_copies_and_many_blocks(spark, dimension, larges
     assert tuples(found) == every_pair(vectors, range(0, 450, 2), 5)
 
 
+def test_the_index_is_shuffled_once_for_as_many_queries_as_fit_a_block(spark):
+    rows = table(spark, enumerate(np.random.default_rng(0).integers(-999, 1000, (300, 6)).tolist()), WHOLE)
+    index, tiles = build_pivot_index(rows, pivots=4), spark.sparkContext.defaultParallelism
+    roomy = top_k(index, rows, 1)
+    with mock.patch.object(pivot_search, "_BLOCK_BYTES", 25 * 8 * (6 + 4)):
+        cramped = top_k(index, rows, 1)
+    assert shuffled_rows(roomy) <= 300 + 2 * tiles * 300
+    assert shuffled_rows(cramped) >= 2 * 12 * 300
+    assert tuples(roomy) == tuples(cramped)
+
+
 def test_bounds_hold_and_spare_most_candidates_in_few_dimensions():
     candidates, asked, pivots = (np.random.default_rng(rows).normal(size=(rows, 4)) for rows in (4000, 30, 16))
 
