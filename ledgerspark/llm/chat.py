@@ -198,9 +198,9 @@ def _window(repeated: list[_Turn], new: list[_Turn], budget: Budget) -> dict:
         "n_tokens": _tokens(repeated + new),
         "repeated_turns": len(repeated),
         "loss_spans": [
-            (
-                start + before, start + len(turn.rendered) - after
-            ) for start, turn in zip(starts, new) if turn.role == ASSISTANT
+            (start + before, start + len(turn.rendered) - after)
+            for start, turn in zip(starts, new)
+            if turn.role == ASSISTANT
         ],
         "over_budget": _tokens(repeated + new) > budget.tokens,
     }
