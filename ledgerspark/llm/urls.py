@@ -53,7 +53,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Dat
     winners = _winners(located.select("host", "path"), _rule_index(rules))
     location = F.xxhash64("host", "path")
     keyed, doubtful = compute_once(located, location=location), may_match(winners.select(location.alias("location")))
-    judged = lookup_join(keyed.where(doubtful), winners, ["host", "path"], "left")
+    # The winners grow with the pages, and URLs compress too well for their file size to justify a broadcast.
+    judged = lookup_join(keyed.where(doubtful), winners.hint("merge"), ["host", "path"], "left")
     verdict = F.when(F.col("winner").isNull(), default).when(F.col("winner.blocks"), BLOCK).otherwise(ALLOW)
     return judged.unionByName(keyed.where(~doubtful), allowMissingColumns=True).select(
         "row.*", "host", "path", F.col("winner.expression").alias("rule"), verdict.alias("verdict")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm import queries, urls
 from ledgerspark.llm.urls import filter_urls, rule_table
-from tests.llm.support import runs_python, shuffled_rows, table, with_columns
+from tests.llm.support import plan, runs_python, shuffled_rows, table, with_columns
 from tests.support import settings, tuples
 
 PAGES = "page_id long, url string"
@@ -105,3 +105,4 @@ def test_the_query_judges_the_sample_without_python(spark, data_dir):
     judged = queries.url_verdicts(spark, data_dir)
     assert tuples(judged) == [(page_id, *judge(url, queries.URL_RULES)) for page_id, url in pages]
     assert not runs_python(judged)
+    assert "Broadcast" not in plan(judged)
