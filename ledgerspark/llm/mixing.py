@@ -36,8 +36,9 @@ def mix_sources(
 
     Returns one row per copy in ascending ``shuffle_key``, which is one random order of the whole mix.
     It has the input's columns and ``copy``, from 0; input columns of these two names are replaced. A
-    null or empty text has size 0 and is drawn like the rest of its source. Rows with equal ids, or null
-    ids, are all drawn with the same hash. An empty table gives an empty mix.
+    null or empty text has size 0 and is drawn like the rest of its source. Rows with equal ids are one
+    document: they get the same copies and stand side by side. A row without an id is drawn by a hash of
+    its content. An empty table gives an empty mix.
     """
     targets = [rest_weight, *weights.values()]
     if not all(0 <= value < math.inf for value in [*targets, scale]) or not any(targets):
@@ -51,12 +52,10 @@ def mix_sources(
 
     table = F.get(constant(tables, "array<struct<least: bigint, cumulative: array<double>>>"), F.col("pool"))
     copies = table.least + F.size(F.filter(table.cumulative, lambda share: share <= F.col("uniform")))
+    content = F.when(F.isnull("row.doc_id"), F.to_json("row", {"timeZone": "UTC"}))
     drawn = (
-        documents.select(
-            whole_row(documents, ["copy", "shuffle_key"]),
-            pool.alias("pool"),
-            F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-        )
+        documents.select(whole_row(documents, ["copy", "shuffle_key"]), pool.alias("pool"))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "row.doc_id", content))
         .withColumn("uniform", F.shiftrightunsigned("draw", 11) / 2.0**53)
         .select("row", "draw", copies.alias("copies"))
     )
@@ -65,10 +64,11 @@ def mix_sources(
     if any(table["least"] > _COPIES_PER_RUN for table in tables):
         runs = runs.repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "draw", "first")
     last = F.least(F.col("first") + _COPIES_PER_RUN, F.col("copies")) - 1
+    # Rows that tie are told apart by the partition they come from, so that a hot id is split over many tasks.
     return (
         runs.withColumn("copy", F.explode(F.sequence("first", last)))
         .select("row.*", "copy", F.xxhash64("draw", "copy").alias("shuffle_key"))
-        .orderBy("shuffle_key")
+        .orderBy("shuffle_key", F.spark_partition_id())
     )
 
 

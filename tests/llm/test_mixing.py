@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerspark.llm import queries
 from ledgerspark.llm.mixing import mix_sources, poisson_table
 from tests.llm.support import runs_python, table, with_columns
-from tests.support import tuples
+from tests.support import settings, tuples
 
 COLUMNS = "doc_id long, source string, text string"
 
@@ -41,9 +41,8 @@ def test_copies_follow_the_distribution_and_are_shuffled(spark):
         assert frequencies[count] / 20_000 == pytest.approx(1.5**count / math.factorial(count) / math.e**1.5, abs=0.01)
     assert {(row.doc_id, row["copy"]) for row in mixed} == {(n, c) for n in copies for c in range(copies[n])}
     assert [row.shuffle_key for row in mixed] == sorted(row.shuffle_key for row in mixed)
-    assert sum(
-        one.doc_id < other.doc_id for one, other in zip(mixed, mixed[1:])
-    ) == pytest.approx(len(mixed) / 2, rel=0.03)
+    ascents = sum(one.doc_id < other.doc_id for one, other in zip(mixed, mixed[1:]))
+    assert ascents == pytest.approx(len(mixed) / 2, rel=0.03)
 
 
 def test_the_mix_depends_on_the_seed_but_not_on_the_partitions(spark):
@@ -63,6 +62,21 @@ def test_a_tiny_source_can_be_repeated_thousands_of_times(spark):
     assert copies == [(n,) for n in range(len(copies))]
 
 
+def test_rows_without_ids_are_drawn_one_by_one(spark):
+    mixed = mix_sources(table(spark, [(None, "a", f"text {n}") for n in range(4000)], COLUMNS), {"a": 1}, scale=0.5)
+    keys = tuples(mixed, "shuffle_key")
+    assert len(set(keys)) == len(keys) == pytest.approx(2000, rel=0.08)
+
+
+def test_a_hot_id_is_split_over_tasks(spark):
+    documents = spark.range(6000, numPartitions=12).selectExpr("7L AS doc_id", "'a' AS source", "'x' AS text")
+    many_tasks = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks):
+        mixed = mix_sources(documents, {"a": 1}, scale=4)
+        tasks = Counter(row.task for row in mixed.withColumn("task", F.spark_partition_id()).collect())
+    assert tasks.total() % 6000 == 0 and max(tasks.values()) <= 2000
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, "a", "text"), (1, "a", "text"), (2, "a", None), (3, "a", ""), (None, "a", "text"), (4, "void", None)]
     documents = with_columns(table(spark, rows, COLUMNS), "copy", "Shuffle_Key", "row", "draw", "a.b")
