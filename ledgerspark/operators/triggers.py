@@ -71,21 +71,28 @@ def match_triggers(events: DataFrame, span: timedelta) -> DataFrame:
     )
 
 
+def seconds_needed(first: int, last: int, span: timedelta) -> tuple[int, int]:
+    """From which ``second`` to which ``events_to_rematch`` needs events, for new ones from ``first`` to ``last``."""
+    margin = 2 * _period_seconds(span)
+    return first - margin, last + margin
+
+
 def events_to_rematch(events: DataFrame, new: DataFrame, span: timedelta) -> DataFrame:
     """Of all ``events``, the messages whose match the ``new`` ones among them may change, and the triggers needed.
 
     Time is cut into periods just longer than the span. A new event concerns the messages of its own
     period and the one before, and these need the triggers of one period more.
     """
-    length = int(span.total_seconds()) + 1
-    period = F.floor(F.col("second") / length)
+    period = F.floor(F.col("second") / _period_seconds(span))
     touched = (
         new.select("id", period.alias("period"))
         .selectExpr("id", "stack(3, period - 1, true, period, true, period + 1, false) AS (period, rematch)")
         .groupBy("id", "period")
         .agg(F.max("rematch").alias("rematch"))
     )
-    # As constants, these bounds reach the Parquet reader, which skips the batches of other times.
-    since, until = new.agg(F.min("second") - 2 * length, F.max("second") + 2 * length).first()
-    recent = events.where(F.col("second").between(since, until)).withColumn("period", period)
-    return lookup_join(recent, touched, ["id", "period"]).where(f"rematch OR NOT {_IS_MESSAGE}").select(EVENTS.names)
+    near = lookup_join(events.withColumn("period", period), touched, ["id", "period"])
+    return near.where(f"rematch OR NOT {_IS_MESSAGE}").select(EVENTS.names)
+
+
+def _period_seconds(span: timedelta) -> int:
+    return int(span.total_seconds()) + 1

@@ -12,7 +12,7 @@ from ledgerspark.operators.envelopes import decode_envelopes
 from ledgerspark.operators.records import IS_VALID, read_descriptions
 from ledgerspark.schemas import LONG, MESSAGE_KEY, POSITION, STRING, TIME, struct
 from ledgerspark.sources.scratch import materialize
-from ledgerspark.sources.tables import KeyedTable
+from ledgerspark.sources.tables import AppendLog, KeyedTable
 from ledgerspark.sources.workspace import Workspace
 from ledgerspark.streaming.runner import run_stream, without_copies
 
@@ -71,21 +71,34 @@ def match_triggers(
 
     A stream-stream outer join would need a watermark, which drops late rows and holds back the last
     ones, and it would pair up all rows of a hot id. So both streams go into one event log, and each
-    batch matches anew only the messages near its own events.
+    batch matches anew only the messages near its own events. A logged batch is named after its first
+    and last second, so the files of other times are never opened.
     """
     log, matches = workspace.log("trigger_events", triggers.EVENTS), matches_table(workspace)
 
     def rematch(rows: DataFrame, batch: str) -> None:
-        log.append(rows, batch)
-        events, matched = log.read([batch]), matches.latest()
+        events, matched = materialize(rows), matches.latest()
+        first, last = events.agg(F.min("second"), F.max("second")).first()
+        if first is None:
+            return
+        log.append(events, f"{batch}_{first}_{last}")
         if matched.number:
-            events = materialize(triggers.events_to_rematch(log.read(), events, span))
+            logged = _events_between(log, *triggers.seconds_needed(first, last, span))
+            events = materialize(triggers.events_to_rematch(logged, events, span))
         matched.merge(triggers.match_triggers(events, span))
 
     arriving = triggers.trigger_events(messages, workspace.inputs.stream("push_envelopes"))
     return run_stream(arriving, workspace.checkpoint("trigger_matches"), rematch, interval)
 
 
+def _events_between(log: AppendLog, since: int, until: int) -> DataFrame:
+    def overlaps(batch: str) -> bool:
+        first, last = map(int, batch.split("_")[-2:])
+        return first <= until and since <= last
+
+    return log.read(list(filter(overlaps, log.folder.names()))).where(F.col("second").between(since, until))
+
+
 def _keep_current(table: KeyedTable, aggregate: DataFrame, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Merge the groups that each batch changes. They hold totals, so a replay writes the same values."""
     return run_stream(aggregate, checkpoint, lambda rows, _: table.latest().merge(materialize(rows)), interval)

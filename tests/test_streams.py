@@ -231,6 +231,26 @@ def test_trigger_matches_equal_pairing_whichever_side_is_late(site):
     assert tuples(monitors.matches_table(site.workspace).read()) == expected
 
 
+def test_a_late_trigger_opens_only_the_logged_batches_of_its_own_time(site):
+    def match():
+        monitors.match_triggers(site.workspace, stream(site, "classified_topic"))
+
+    site.add(push_envelopes=[envelope(0, "writer", "{")])
+    match()
+    site.add(classified_topic=[message(0, {"id": "far", "category_ml": "Food"}, at=5000)])
+    match()
+    # These files are spoiled on purpose, so that opening one would stop the stream.
+    far_files = list(site.output.glob("trigger_events/*/*.parquet"))
+    for file in far_files:
+        file.write_bytes(b"made up")
+    site.add(classified_topic=[message(1, {"id": "near", "category_ml": "Food"}, at=0)])
+    match()
+    site.add(push_envelopes=[trigger(1, "near", at=10)])
+    match()
+    matches = tuples(monitors.matches_table(site.workspace).read())
+    assert far_files and matches == [(0, 0, "far", 0, None), (0, 1, "near", 1, minute(10))]
+
+
 def test_mail_and_forms_flow_into_one_ledger_and_a_second_run_changes_nothing(site):
     site.add(
         mailboxes=[mailbox()],
