@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerspark.llm.arrays import to_batches
-from ledgerspark.operators.joins import lookup_join
+from ledgerspark.operators.joins import lookup_join, may_match
 from ledgerspark.operators.ordered import Running, Timeline
 from ledgerspark.sources.scratch import materialize
 
@@ -33,10 +33,11 @@ _BEFORE_ROLE, _BEFORE_TEXT, _AFTER_TEXT = "<|", "|>\n", "</s>\n"
 _NEEDS_ESCAPE = "(?=" + "|".join(map(re.escape, [*CONTROL_STRINGS, "\\"])) + ")(.)"
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _TURN = re.compile("(.*?)".join(map(re.escape, [_BEFORE_ROLE, _BEFORE_TEXT, _AFTER_TEXT])), re.DOTALL)
-_WINDOW = pa.schema(
+WINDOW = pa.schema(
     {
         "conv_id": pa.int64(),
         "segment": pa.int64(),
+        "segmented": pa.bool_(),
         "window": pa.int64(),
         "text": pa.string(),
         "n_tokens": pa.int64(),
@@ -68,6 +69,7 @@ class Budget:
 class _Turn(NamedTuple):
     conv_id: int | None
     segment: int
+    segmented: bool
     borrowed: bool
     role: str
     rendered: str
@@ -82,15 +84,18 @@ def format_chats(
     Returns ``conv_id``, ``segment`` and ``window``, which order the windows; the ``text``; ``n_tokens``, the sum of
     ``count_tokens`` over its formatted turns; how many ``repeated_turns`` open it; and the ``loss_spans`` (start,
     exclusive end) in code points. A conversation's first system turn opens every later window. No turn is
-    ever cut: one too long to fit gets a window of its own that is marked ``over_budget``.
+    ever cut: one too long to fit gets a window of its own that is marked ``over_budget``. Unless a conversation
+    is ``segmented``, as it has more turns than a segment, its windows follow each other in one partition.
 
     Every row is a turn, repeated ones too. They are ordered by ``turn``, nulls last, then by role and text.
     A null role or text is empty, and the rows without a ``conv_id`` form one conversation. Other columns
     are ignored, and an empty table gives no windows.
     """
+    conv_id = F.col("conv_id").cast("long").alias("conv_id")
     # As structs, null ids and turns join like any others.
     rows = conversations.select(
-        F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("chat"),
+        conv_id,
+        F.struct(conv_id).alias("chat"),
         F.struct(F.col("turn").isNull().alias("unnumbered"), F.col("turn").alias("turn")).alias("place"),
         *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
     )
@@ -99,10 +104,10 @@ def format_chats(
         _in_segments(rows, budget)
         .repartition("chat", "segment")
         .sortWithinPartitions("chat", "segment", "place", "role", "text")
-        .select("chat.conv_id", "segment", "borrowed", "role", rendered.alias("rendered"))
+        .select("chat.conv_id", "segment", "segmented", "borrowed", "role", rendered.alias("rendered"))
         .withColumn("tokens", count_tokens(F.col("rendered")))
     )
-    return turns.mapInArrow(lambda batches: _pack_partition(batches, budget), from_arrow_schema(_WINDOW))
+    return turns.mapInArrow(lambda batches: _pack_partition(batches, budget), from_arrow_schema(WINDOW))
 
 
 def read_turns(window: str) -> list[tuple[str, str]]:
@@ -122,10 +127,19 @@ def _escape(column: str) -> Column:
 def _in_segments(rows: DataFrame, budget: Budget) -> DataFrame:
     """Each turn with its ``segment``, and once more as ``borrowed`` for each later segment that may repeat it.
 
-    Turns are counted without their texts, and only the conversations that fill a segment are joined back.
+    Turns are counted without their texts. Most conversations fit into one segment, and a filter leads them
+    past all joins.
     """
+    long_chats = materialize(rows.groupBy("chat").count().where(F.col("count") > budget.segment_turns).select("chat"))
+    doubtful = may_match(long_chats.select("chat.conv_id"))
+    cut = _cut(rows.where(doubtful), long_chats, budget)
+    whole = rows.where(~doubtful).selectExpr("*", "0L AS segment", "false AS segmented", "false AS borrowed")
+    return cut.union(whole.select(cut.columns))
+
+
+def _cut(rows: DataFrame, long_chats: DataFrame, budget: Budget) -> DataFrame:
+    """``_in_segments`` for rows that include all those of the ``long_chats``."""
     size, history = budget.segment_turns, budget.history_turns
-    long_chats = rows.groupBy("chat").count().where(F.col("count") > size).select("chat")
     places = lookup_join(rows.groupBy("chat", "place").count(), long_chats, ["chat"])
     counted = Timeline.of(places, ["chat"], ["place"]).with_running(end=Running(F.sum, F.col("count"))).rows()
     cuts = materialize(
@@ -138,7 +152,7 @@ def _in_segments(rows: DataFrame, budget: Budget) -> DataFrame:
     )
     placed = (
         lookup_join(rows, cuts, ["chat", "place"], "left")
-        .withColumn("home", F.zeroifnull("home"))
+        .withColumns({"segmented": F.isnotnull("home"), "home": F.zeroifnull("home")})
         .withColumn("segment", F.expr("explode(array_union(array(home), coalesce(borrowers, array())))"))
         .withColumn("borrowed", F.expr("segment != home"))
     )
@@ -148,7 +162,7 @@ def _in_segments(rows: DataFrame, budget: Budget) -> DataFrame:
     lent_systems = (
         lookup_join(later_segments, systems, ["chat"])
         .where("system.place < start")
-        .selectExpr("chat", "system.*", "segment", "true AS borrowed")
+        .selectExpr("chat", "system.*", "segment", "true AS segmented", "true AS borrowed")
     )
     return placed.select(lent_systems.columns).union(lent_systems)
 
@@ -156,11 +170,11 @@ def _in_segments(rows: DataFrame, budget: Budget) -> DataFrame:
 def _pack_partition(batches: Iterator[pa.RecordBatch], budget: Budget) -> Iterator[pa.RecordBatch]:
     turns = (_Turn(*values) for batch in batches for values in zip(*batch.to_pydict().values()))
     windows = (
-        {"conv_id": conv_id, "segment": segment, "window": number, **_window(repeated, new, budget)}
-        for (conv_id, segment), members in groupby(turns, lambda turn: turn[:2])
+        {**dict(zip(_Turn._fields, segment)), "window": number, **_window(repeated, new, budget)}
+        for segment, members in groupby(turns, lambda turn: turn[:3])
         for number, (repeated, new) in enumerate(_spans(members, budget))
     )
-    return to_batches(windows, _WINDOW)
+    return to_batches(windows, WINDOW)
 
 
 def _spans(segment: Iterator[_Turn], budget: Budget) -> Iterator[tuple[list[_Turn], list[_Turn]]]:

@@ -4,18 +4,16 @@ Where an operator's output is bulky, the query reports counts and digests of it,
 """
 
 import hashlib
-from collections.abc import Iterator
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerspark.llm import bpe, embedding_dedup, jaccard, language, mixing, pivot_search, secrets, sharding, urls
-from ledgerspark.llm.arrays import flatten, offsets, to_batches
-from ledgerspark.llm.chat import format_chats, read_turns, unescape
+from ledgerspark.llm.arrays import flatten, offsets
+from ledgerspark.llm.chat import format_chats
+from ledgerspark.llm.chat_readback import read_back
 from ledgerspark.llm.columns import all_finite
 from ledgerspark.sources.scratch import new_shared_folder
 
@@ -31,18 +29,6 @@ URL_RULES = (
     (urls.BLOCK, "com", "/de/"),
 )
 
-_CHAT_DIGEST = pa.schema(
-    {
-        "conv_id": pa.int64(),
-        "n_turns": pa.int64(),
-        "turns_sha256": pa.string(),
-        "loss_chars": pa.int64(),
-        "loss_sha256": pa.string(),
-        "formatted_chars": pa.int64(),
-        "n_windows": pa.int64(),
-    }
-)
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables documents, embeddings, pages and conversations."""
@@ -60,19 +46,9 @@ def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
-    """Format the conversations, and read each one's turns and loss text back from its windows.
-
-    SHA-256 cannot be computed in parts, so the windows of a conversation stream through one task here.
-    """
+    """Format the conversations, and read each one's turns and loss text back from its windows."""
     tokenizer = bpe.Tokenizer.load(conversations.sparkSession)
-    windows = format_chats(conversations, lambda text: F.size(tokenizer.encode(text)))
-
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        return to_batches((_chat_digest(*group) for group in groupby(rows, itemgetter("conv_id"))), _CHAT_DIGEST)
-
-    in_order = windows.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "window")
-    return in_order.mapInArrow(read_back, from_arrow_schema(_CHAT_DIGEST))
+    return read_back(format_chats(conversations, lambda text: F.size(tokenizer.encode(text))))
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,18 +120,3 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, with the rule that decides on it. A page that no rule fits is allowed."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return urls.filter_urls(pages, urls.rule_table(spark, URL_RULES)).drop("url")
-
-
-def _chat_digest(conv_id: int | None, windows: Iterator[dict]) -> dict:
-    counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)
-    turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
-    for window in windows:
-        turns = read_turns(window["text"])[window["repeated_turns"] :]
-        loss = "".join(unescape(window["text"][span["start"] : span["end"]]) for span in window["loss_spans"])
-        turns_digest.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-        loss_digest.update(loss.encode())
-        for name, more in zip(counts, (len(turns), len(loss), len(window["text"]), 1)):
-            counts[name] += more
-    return {
-        "conv_id": conv_id, "turns_sha256": turns_digest.hexdigest(), "loss_sha256": loss_digest.hexdigest(), **counts
-    }

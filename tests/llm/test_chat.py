@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -9,7 +10,10 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm import queries
 from ledgerspark.llm.chat import CONTROL_STRINGS, Budget, format_chats, read_turns, unescape
-from tests.llm.support import table, with_columns
+from ledgerspark.llm.chat_readback import read_back
+from ledgerspark.operators.joins import MAX_LISTED_KEYS
+from ledgerspark.sources.scratch import materialize
+from tests.llm.support import shuffled_rows, table, with_columns
 from tests.support import settings, tuples
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -117,15 +121,33 @@ def test_odd_rows_and_clashing_columns(spark):
     assert windows_of(conversations.limit(0), Budget()) == []
 
 
-def test_the_digests_of_the_sample_equal_those_of_its_rows(spark, data_dir):
-    def digests(conv_id, turns):
-        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
-        loss = "".join(text for role, text in turns if role == "assistant")
-        return conv_id, len(turns), hashlib.sha256(
-            whole.encode()
-        ).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest()
+def digests(conv_id, turns):
+    whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+    loss = "".join(text for role, text in turns if role == "assistant")
+    of_whole, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
+    return conv_id, len(turns), of_whole, len(loss), of_loss
+
 
+def test_the_digests_of_the_sample_equal_those_of_its_rows(spark, data_dir):
     conversations = queries.read_table(spark, data_dir, "conversations")
     found = tuples(queries.chat_digests(conversations))
     assert [row[:5] for row in found] == [digests(*chat) for chat in sorted(spoken(tuples(conversations)).items())]
     assert max(row[-1] for row in found) > 1
+
+
+def test_whole_and_segmented_conversations_are_read_back_alike(spark):
+    lengths = {None: 9, **{conv_id: 1 + conv_id % 11 for conv_id in range(2 * MAX_LISTED_KEYS)}}
+    rows = [
+        (conv_id, turn, ["user", "assistant"][turn % 2], f"</s>{conv_id} {turn}")
+        for conv_id, length in lengths.items()
+        for turn in range(length)
+    ]
+    found = tuples(read_back(format_chats(table(spark, rows, TURNS), F.length, Budget(80, 1, segment_turns=4))))
+    assert Counter(row[:5] for row in found) == Counter(digests(*chat) for chat in spoken(rows).items())
+
+
+def test_the_turns_of_short_conversations_are_shuffled_once(spark):
+    rows = [(conv_id, turn, "assistant" if turn else "system", "x" * 40) for conv_id in range(20) for turn in range(10)]
+    conversations = materialize(table(spark, rows, TURNS))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(read_back(format_chats(conversations, F.length, Budget(150)))) == len(rows) + 20
