@@ -2,7 +2,8 @@
 
 Each distinct vector is decoded to the filters that it passes (``cap_filters``). Only ids meet on the
 filters. Vectors are shuffled just for the filters that hold more than one, and are compared there
-exactly. A pair that shares several filters counts in the fullest of them.
+exactly. A pair that shares several filters counts in the fullest of them. A vector that shares neither
+its id, nor its content, nor a filter is cleared by Bloom filters and stays where it is.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from ledgerspark.llm.arrays import flatten, groups, to_matrix
 from ledgerspark.llm.cap_filters import CapFilters, design_filters, unit_rows
 from ledgerspark.llm.columns import all_finite
 from ledgerspark.llm.links import TILE_SUMMARY, collapse_copies, summarize_tile, with_classes
+from ledgerspark.llm.repeats import split_off_repeats
 from ledgerspark.operators.joins import lookup_join, may_match
 from ledgerspark.sources.scratch import materialize
 
@@ -41,9 +43,12 @@ def deduplicate_embeddings(
     if not (0 < cosine < 1 and 0 < recall < 1):
         raise ValueError("cosine and recall must lie between 0 and 1")
     rows = _vectors(embeddings)
-    distinct = collapse_copies(rows, "label", "vector")
+    distinct = _distinct_vectors(rows)
+    buckets = materialize(_shared_buckets(distinct, cosine, recall, seed))
     seats = (
-        distinct.join(_shared_buckets(distinct, cosine, recall, seed), "node")
+        distinct.where(may_match(buckets.select("node")))
+        # Bucket lists compress too well for their file size to justify a broadcast.
+        .join(buckets.hint("merge"), "node")
         .select("*", F.posexplode("buckets").alias("place", "this"))
         .selectExpr("node", "copies", "vector", "this.*", "slice(buckets.bucket, 1, place) AS earlier")
         .withColumn("parts", F.ceil(F.col("members") / tile_rows))
@@ -63,29 +68,34 @@ def _vectors(embeddings: DataFrame) -> DataFrame:
     """One row per id, with a ``digest`` of its label and vector if it can have links."""
     vector = F.col("embedding")
     usable = F.col("label").isNotNull() & all_finite(vector) & F.exists(vector, lambda x: x != 0)
-    chosen = (
-        embeddings.where("vec_id IS NOT NULL")
-        .groupBy(F.col("vec_id").cast("long").alias("node"))
-        .agg(F.max(F.when(usable, F.struct("label", vector.alias("vector")))).alias("content"))
-    )
+    content = F.when(usable, F.struct("label", vector.alias("vector"))).alias("content")
+    rows = embeddings.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long").alias("node"), content)
+    single, repeated = split_off_repeats(rows, ["node"])
+    chosen = single.union(repeated.groupBy("node").agg(F.max("content")))
     digest = F.struct(*[F.xxhash64(F.lit(half), "content").alias(half) for half in ("upper", "lower")])
     return materialize(chosen.select("node", "content.*", F.when(F.col("content").isNotNull(), digest).alias("digest")))
 
 
+def _distinct_vectors(rows: DataFrame) -> DataFrame:
+    """``collapse_copies`` that moves only the vectors that may have a copy."""
+    single, repeated = split_off_repeats(rows.where("digest IS NOT NULL"), ["digest"])
+    return collapse_copies(repeated, "label", "vector").unionByName(single.withColumn("copies", F.lit(1)))
+
+
 def _shared_buckets(distinct: DataFrame, cosine: float, recall: float, seed: int) -> DataFrame:
     """For each node that shares a filter, the ``buckets`` (members, bucket) in which to compare it, fullest first.
 
     A bucket is named after the set of its members, so the many filters that hold the same ones count once.
     It is left out if its members all have the same fuller bucket first, as then it has no pair of its own.
     """
-    passes = materialize(_passes(distinct, cosine, recall, seed))
     cap = ["label", "dimension", "filter"]
+    _, passes = split_off_repeats(materialize(_passes(distinct, cosine, recall, seed)), cap)
     crowded = materialize(
         passes.groupBy(cap)
         .agg(F.bit_xor(F.xxhash64("node")).alias("bucket"), F.count("*").alias("members"))
         .where("members > 1")
     )
-    shared = lookup_join(passes.where(may_match(crowded.select("filter"))), crowded, cap)
+    shared = lookup_join(passes, crowded, cap)
     held, fullness = materialize(shared.select("node", "members", "bucket").distinct()), F.struct("members", "bucket")
     needed = (
         held.withColumn("first", F.max_by("bucket", fullness).over(Window.partitionBy("node")))
