@@ -93,6 +93,21 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], rows[new]
 
 
+def merge_repeated_nodes(nodes: np.ndarray, hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ``nodes`` and ``shingle_sets`` of some rows, with one row per node that has the shingles of all its rows.
+
+    So however many rows repeat an id, a batch sends each of its postings once.
+    """
+    distinct, places, counts = np.unique(nodes, return_inverse=True, return_counts=True)
+    if len(distinct) == len(nodes):
+        return nodes, hashes, rows
+    rows = places[rows]
+    doubtful = np.flatnonzero(counts[rows] > 1)
+    doubtful = doubtful[np.lexsort([hashes[doubtful], rows[doubtful]])]
+    again = doubtful[1:][(np.diff(hashes[doubtful]) == 0) & (np.diff(rows[doubtful]) == 0)]
+    return distinct, np.delete(hashes, again), np.delete(rows, again)
+
+
 def shared_shingles(texts: DataFrame, width: int) -> GroupedData:
     """Packets about ``texts`` (node, text) in groups of bounded size, each to be read with ``read_documents``."""
     spark = texts.sparkSession
@@ -176,7 +191,7 @@ def _post(batches: Iterator[pa.RecordBatch], width: int, hop: _Hop, hot: Broadca
     for batch in batches:
         for part in byte_slices(batch["text"], _BATCH_BYTES):
             nodes = batch["node"][part].to_numpy()
-            hashes, rows = shingle_sets(batch["text"][part], width)
+            nodes, hashes, rows = merge_repeated_nodes(nodes, *shingle_sets(batch["text"][part], width))
             heat = pc.index_in(hashes, hot_hashes).fill_null(-1).to_numpy()
             cold = heat < 0
             yield send(_SIZES, nodes, np.bincount(rows, minlength=len(nodes)))
