@@ -1,11 +1,26 @@
-"""Two ways to have Spark evaluate a costly expression once, however often it is used."""
+"""Ways to build a costly expression once, and to have Spark evaluate it once, however often it is used."""
 
 from collections.abc import Callable
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def on_column(function: Callable[[Column], Column], name: str) -> Column:
+    """``function`` of the column of that name, built once for each Spark context.
+
+    A parser takes thousands of calls to the JVM to build, which every micro-batch would otherwise make again.
+    """
+    return _built(SparkContext.getOrCreate(), function, name)
+
+
+@lru_cache
+def _built(_context: SparkContext, function: Callable[[Column], Column], name: str) -> Column:
+    return function(F.col(name))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once even where it is used in several branches."""
     # The lambda hides any optional parameter of ``body``, which Spark would fill with an index.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.domain import ENDPOINT_CORRECTION, SOURCE_CORRECTION, UNKNOWN_FORM
-from ledgerspark.functions.binding import compute_once
+from ledgerspark.functions.binding import compute_once, on_column
 from ledgerspark.operators.forms import first_answer, latest_responses, recency
 from ledgerspark.operators.joins import lookup_join
 from ledgerspark.operators.ledger import with_lineage
@@ -30,7 +30,7 @@ def _with_record_ids(files: DataFrame) -> DataFrame:
 
 def form_patches(files: DataFrame, responses: DataFrame) -> DataFrame:
     """Each review form with the ``category`` of its latest response and a ``status``."""
-    answered = compute_once(latest_responses(responses), category=first_answer(F.col("answers")))
+    answered = compute_once(latest_responses(responses), category=on_column(first_answer, "answers"))
     status = """
         CASE WHEN response_id IS NULL THEN 'no_response' WHEN category IS NULL THEN 'no_answer'
              WHEN record_id IS NULL THEN 'no_record_id' ELSE 'ok' END"""
@@ -59,7 +59,7 @@ def read_answers(responses: DataFrame, files: DataFrame) -> DataFrame:
     A response to a form that is no review form has none of the three.
     """
     owned = lookup_join(responses, _with_record_ids(files).drop("created_at"), ["form_id"], "left")
-    answered = compute_once(owned, category=F.when(F.expr(_IS_REVIEW), first_answer(F.col("answers"))))
+    answered = compute_once(owned, category=F.when(F.expr(_IS_REVIEW), on_column(first_answer, "answers")))
     reason = f"""
         CASE WHEN mailbox_id IS NULL THEN '{UNKNOWN_FORM}' WHEN NOT {_IS_REVIEW} THEN NULL
              WHEN category IS NULL THEN 'no_answer' WHEN record_id IS NULL THEN 'no_record_id' END"""

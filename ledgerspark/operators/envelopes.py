@@ -1,10 +1,10 @@
 """The push notifications that start the jobs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.domain import ENDPOINT_CORRECTION, ENDPOINT_MANUAL
-from ledgerspark.functions.binding import compute_once, let
+from ledgerspark.functions.binding import compute_once, let, on_column
 from ledgerspark.functions.documents import parse_object, string_at
 from ledgerspark.functions.encoding import from_base64, utf8_text
 
@@ -19,12 +19,10 @@ def decode_envelopes(envelopes: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     names_form = F.col("endpoint").isin(ENDPOINT_MANUAL, ENDPOINT_CORRECTION)
-    form_id = let(string_at(body, "message", "attributes", "formId"), lambda text: F.when(text != "", text))
-    data_text = let(string_at(body, "message", "data"), lambda text: utf8_text(from_base64(text)))
     parsed = compute_once(
         envelopes,
         _has_message=F.map_contains_key(parse_object(body, "map<string,string>"), "message"),
-        _content=F.when(names_form, form_id).otherwise(data_text),
+        _content=F.when(names_form, on_column(_form_id, "body")).otherwise(on_column(_data_text, "body")),
     )
     has_message, content = F.col("_has_message"), F.col("_content")
     status = (
@@ -44,3 +42,11 @@ def decode_envelopes(envelopes: DataFrame) -> DataFrame:
 def bad_envelopes(decoded: DataFrame) -> DataFrame:
     """The envelopes that cannot start a job, with their body."""
     return decoded.where("status != 'ok'").select("request_id", "endpoint", "arrived_at", "status", "body")
+
+
+def _form_id(body: Column) -> Column:
+    return let(string_at(body, "message", "attributes", "formId"), lambda text: F.when(text != "", text))
+
+
+def _data_text(body: Column) -> Column:
+    return let(string_at(body, "message", "data"), lambda text: utf8_text(from_base64(text)))

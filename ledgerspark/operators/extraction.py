@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.domain import RECEIVED, SOURCE_MAIL, SPENT
 from ledgerspark.functions import mime
-from ledgerspark.functions.binding import compute_once
+from ledgerspark.functions.binding import compute_once, on_column
 from ledgerspark.functions.numbers import parse_grouped_amount
 from ledgerspark.functions.patterns import scan_for
 from ledgerspark.functions.text import uuid5
@@ -76,7 +76,7 @@ def route(mail: DataFrame) -> DataFrame:
     )
     # Naming the headers here keeps the rest of the payload, a second copy of the text, out of the scan.
     decoded = mail.withColumns({"message": message_octets(), "headers": F.col("payload.headers")})
-    return compute_once(decoded.withColumn("subject", mime.subject(F.col("message"))), kind=kind)
+    return compute_once(decoded.withColumn("subject", on_column(mime.subject, "message")), kind=kind)
 
 
 def alerts(mail: DataFrame, kind: str) -> DataFrame:
@@ -109,7 +109,7 @@ def parse_mail(mail: DataFrame, keep: Collection[str] = ()) -> DataFrame:
 def transactions(parsed: DataFrame, run_time: datetime) -> DataFrame:
     """The transaction records among parsed mail. The same mail always gives the same id."""
     return parsed.where(IS_TRANSACTION).select(
-        uuid5(F.col("message_id")).alias("id"),
+        on_column(uuid5, "message_id").alias("id"),
         "mailbox_id",
         "message_id",
         F.expr(f"if(kind = '{DEPOSIT}', '{RECEIVED}', '{SPENT}') AS transaction_type"),
@@ -145,12 +145,13 @@ def _with_fields(routed: DataFrame, kinds: Collection[str]) -> DataFrame:
         return result
 
     texts = compute_once(
-        routed.withColumn("body", F.when(kind.isin(*kinds), mime.body_text(F.col("message")))),
+        routed.withColumn("body", F.when(kind.isin(*kinds), on_column(mime.body_text, "message"))),
         amount_text=found("amount"),
         date_text=found("date_text"),
         note=found("description"),
     )
-    date = F.when(kind == TRANSFER, midnight(received_at("headers"))).otherwise(parse_long_date(F.col("date_text")))
+    stated_date = on_column(parse_long_date, "date_text")
+    date = F.when(kind == TRANSFER, midnight(received_at("headers"))).otherwise(stated_date)
     return texts.withColumns(
         {
             "amount": parse_grouped_amount(F.col("amount_text")),

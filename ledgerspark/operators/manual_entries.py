@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.domain import ENDPOINT_MANUAL, ENTRY_QUESTIONS, SOURCE_MANUAL, UNKNOWN_FORM
-from ledgerspark.functions.binding import compute_once
+from ledgerspark.functions.binding import compute_once, on_column
 from ledgerspark.functions.numbers import parse_plain_amount
 from ledgerspark.functions.text import uuid5
 from ledgerspark.functions.times import parse_instant, parse_record_time, time_literal
@@ -27,7 +27,7 @@ def picked_responses(notifications: DataFrame, responses: DataFrame) -> DataFram
     """
     submitted = responses.select(
         "form_id",
-        parse_instant(F.col("last_submitted")).alias("at"),
+        on_column(parse_instant, "last_submitted").alias("at"),
         F.struct(recency().alias("recency"), "response_id").alias("response"),
     )
     moments = (
@@ -91,6 +91,6 @@ def audit(picks: DataFrame, files: DataFrame, responses: DataFrame) -> DataFrame
 
 
 def _with_answers(responses: DataFrame) -> DataFrame:
-    parsed = compute_once(responses, _answers=answer_values(F.col("answers")))
+    parsed = compute_once(responses, _answers=on_column(answer_values, "answers"))
     values = {name: F.col("_answers")[question] for name, question in ENTRY_QUESTIONS.items()}
     return parsed.withColumns(values).drop("_answers")

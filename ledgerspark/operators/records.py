@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.binding import compute_once
+from ledgerspark.functions.binding import compute_once, on_column
 from ledgerspark.functions.documents import members_as_written, number_member, string_member, to_document
 from ledgerspark.functions.numbers import is_finite, parse_plain_amount
 from ledgerspark.functions.times import format_time, parse_record_time
@@ -43,13 +43,12 @@ def decode_records(messages: DataFrame) -> DataFrame:
 
     ``present`` tells a key that is null, which overwrites a column, from one that is absent.
     """
-    parsed = F.col("members")
-    amount = F.coalesce(parse_plain_amount(parsed["amount"]), number_member(F.col("doc"), "amount"))
+    amount = F.coalesce(on_column(parse_plain_amount, "members.amount"), number_member(F.col("doc"), "amount"))
     typed = compute_once(
         _with_members(messages),
-        amount=F.when(F.isnotnull(parsed["amount"]), amount),
-        transaction_date=parse_record_time(parsed["transaction_date"]),
-        updated_at=parse_record_time(parsed["updated_at"]),
+        amount=F.when(F.isnotnull("members.amount"), amount),
+        transaction_date=on_column(parse_record_time, "members.transaction_date"),
+        updated_at=on_column(parse_record_time, "members.updated_at"),
     )
     values = {"id": "id"} | {key: key if key in _TYPED_KEYS else f"members.{key}" for key in VALUE_KEYS}
     values["present"] = "map_keys(members)"
@@ -102,4 +101,4 @@ def record_members(doc: Column) -> Column:
 def _with_members(messages: DataFrame) -> DataFrame:
     doc, parsed = F.col("doc"), F.col("members")
     record_id = F.when(parsed["id"] != "", string_member(doc, parsed, "id"))
-    return compute_once(compute_once(messages, members=record_members(doc)), id=record_id)
+    return compute_once(compute_once(messages, members=on_column(record_members, "doc")), id=record_id)
