@@ -1,5 +1,7 @@
 """Jobs that work off the notifications of submitted forms."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,12 +22,29 @@ from ledgerspark.sources.workspace import TRANSACTIONS, Workspace
 
 def check_envelopes(workspace: Workspace, endpoint: str | None = None) -> DataFrame:
     """Decode the envelopes of one endpoint, or of all, and quarantine those that are not "ok"."""
+    decoded = _decoded_envelopes(workspace, endpoint)
+    _quarantine_envelopes(workspace, decoded)
+    return decoded
+
+
+@contextmanager
+def _notifications(workspace: Workspace, endpoint: str) -> Iterator[DataFrame]:
+    """A job's block with the usable envelopes of its endpoint. The others are quarantined beside it."""
+    with scratch_scope(workspace.spark):
+        decoded = _decoded_envelopes(workspace, endpoint)
+        with committing_after(workspace.spark, lambda: _quarantine_envelopes(workspace, decoded)):
+            yield decoded.where("status = 'ok'")
+
+
+def _decoded_envelopes(workspace: Workspace, endpoint: str | None) -> DataFrame:
     envelopes = workspace.inputs.read("push_envelopes")
     if endpoint:
         envelopes = envelopes.where(F.col("endpoint") == endpoint)
-    decoded = materialize(decode_envelopes(envelopes).withColumn("body", F.expr("if(status = 'ok', NULL, body)")))
+    return materialize(decode_envelopes(envelopes).withColumn("body", F.expr("if(status = 'ok', NULL, body)")))
+
+
+def _quarantine_envelopes(workspace: Workspace, decoded: DataFrame) -> None:
     workspace.quarantine("envelopes").append_new(bad_envelopes(decoded))
-    return decoded
 
 
 def add_to_catalogue(workspace: Workspace, files: DataFrame) -> None:
@@ -45,8 +64,7 @@ def publish_manual_entries(workspace: Workspace, run_time: datetime, produced_at
 
     A response whose form has not arrived yet is set aside, and published by the first run that has the form.
     """
-    with scratch_scope(workspace.spark):
-        notifications = check_envelopes(workspace, ENDPOINT_MANUAL).where("status = 'ok'")
+    with _notifications(workspace, ENDPOINT_MANUAL) as notifications:
         responses = workspace.inputs.read("form_responses")
         picks = manual_entries.picked_responses(notifications, responses)
         picked = distinct_matches(responses, picks, ["response_id"])
@@ -86,8 +104,7 @@ def apply_corrections(workspace: Workspace) -> None:
 
     The ledger goes first: a form that is still in the catalogue after a stop just acts again.
     """
-    with scratch_scope(workspace.spark):
-        notifications = check_envelopes(workspace, ENDPOINT_CORRECTION).where("status = 'ok'")
+    with _notifications(workspace, ENDPOINT_CORRECTION) as notifications:
         ledger, catalogue = workspace.ledger.latest(), current_catalogue(workspace)
         patches = corrections.form_patches(catalogue.rows(), workspace.inputs.read("form_responses"))
         notified = materialize(corrections.notified_patches(notifications, patches))

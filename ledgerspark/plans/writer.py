@@ -17,6 +17,7 @@ from ledgerspark.operators.records import decode_records, encode_records, invali
 from ledgerspark.plans.concurrency import committing_after
 from ledgerspark.plans.forms import add_to_catalogue
 from ledgerspark.plans.sums import keep_sums
+from ledgerspark.sources.inputs import dealt_out
 from ledgerspark.sources.scratch import materialize, scratch_scope
 from ledgerspark.sources.tables import DELETED, KeyedTable, TableVersion
 from ledgerspark.sources.workspace import Workspace
@@ -97,7 +98,7 @@ def queue_reviews(workspace: Workspace, write: LedgerWrite) -> None:
 
     When a person's late record turns out to have been the row's first, its request is withdrawn.
     """
-    requests = review.review_candidates(write.changes).where("wanted OR replaces")
+    requests = review.review_candidates(dealt_out(write.changes, like=write.changes)).where("wanted OR replaces")
     workspace.reviews.latest().merge(requests.withColumn(DELETED, ~F.col("wanted")))
 
 
