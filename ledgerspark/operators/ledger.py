@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.domain import DUPLICATE, FAILED, INSERTED, SOURCE_MAIL, UPDATED
+from ledgerspark.operators.joins import never_broadcast
 from ledgerspark.operators.records import IS_VALID
 from ledgerspark.schemas import LINEAGE, MESSAGE_KEY, POSITION, VALUE_KEYS
 
@@ -112,7 +113,7 @@ def message_outcomes(records: DataFrame, changes: DataFrame, policy: WritePolicy
         CASE WHEN id IS NULL THEN '{FAILED}' WHEN inserts THEN '{INSERTED}'
              WHEN patches THEN '{UPDATED}' ELSE '{DUPLICATE}' END AS status"""
     return (
-        messages.join(inserters, list(MESSAGE_KEY), "left")
+        messages.join(never_broadcast(inserters), list(MESSAGE_KEY), "left")
         .unionByName(displaced, allowMissingColumns=True)
         .selectExpr(*MESSAGE_KEY, "id", status)
     )

@@ -11,7 +11,7 @@ from ledgerspark.functions.numbers import parse_plain_amount
 from ledgerspark.functions.text import uuid5
 from ledgerspark.functions.times import parse_instant, parse_record_time, time_literal
 from ledgerspark.operators.forms import answer_values, recency
-from ledgerspark.operators.joins import lookup_join
+from ledgerspark.operators.joins import lookup_join, never_broadcast
 from ledgerspark.operators.ordered import Running, Timeline
 
 OF_ENTRY_FORM = f"watch_endpoint = '{ENDPOINT_MANUAL}'"
@@ -49,7 +49,7 @@ def picked_responses(notifications: DataFrame, responses: DataFrame) -> DataFram
 def with_forms(responses: DataFrame, files: DataFrame) -> DataFrame:
     """Add the ``mailbox_id`` and ``watch_endpoint`` of each distinct response's form, null if it is gone."""
     forms = files.selectExpr("file_id AS form_id", "mailbox_id", "watch_endpoint")
-    return lookup_join(responses, forms, ["form_id"], "left")
+    return lookup_join(responses, never_broadcast(forms), ["form_id"], "left")
 
 
 def read_entries(responses: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.ml.evaluation import fit_by_category
 from ledgerspark.ml.examples import labelled_rows
+from ledgerspark.operators.joins import never_broadcast
 from ledgerspark.plans.classifier import Predictor, by_newest_pairs, by_newest_weights, by_weights_in_force
 from ledgerspark.plans.training import train_with_word_order
 from ledgerspark.plans.writer import AfterWrite, read_totals
@@ -130,7 +131,8 @@ def all_sources_cycle(spark: SparkSession, data: Data) -> DataFrame:
     workspace = new_workspace(spark, data)
     flows.full_cycle(workspace, RUN_TIME)
     published = workspace.topic(TRANSACTIONS).read().where("response_id IS NOT NULL")
-    rows = workspace.read_ledger().join(published.selectExpr("record_id AS id", "response_id"), "id", "left")
+    entries = never_broadcast(published.selectExpr("record_id AS id", "response_id"))
+    rows = workspace.read_ledger().join(entries, "id", "left")
     return rows.selectExpr(
         "response_id IS NOT NULL AS from_response", "coalesce(response_id, id) AS row_key", *LEDGER_COLUMNS[1:]
     )

@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerspark.operators.joins import few_rows, in_bloom_filter, in_list
+from ledgerspark.operators.joins import few_rows, in_bloom_filter, in_list, never_broadcast
 from ledgerspark.schemas import BOOLEAN, INT, LONG, extended
 from ledgerspark.sources.folders import Folder
 from ledgerspark.sources.inputs import read_parquet
 from ledgerspark.sources.scratch import materialize
 
 DELETED = "_deleted"
+# Up to so many changed keys may be broadcast, which spares a reader of all rows the shuffle.
+MAX_BROADCAST_CHANGES = 50_000
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
@@ -188,15 +190,17 @@ class TableVersion:
         """Write the next version without the rows of these keys."""
         return self.merge(keys.to(self.table.schema).withColumn(DELETED, F.lit(True)))
 
-    def _rows_in(self, buckets: Collection[int], condition: Column | str = "true") -> DataFrame:
-        """The current rows of some buckets that meet a condition on their keys."""
-        names = self.table.schema.names
-        whole = self._scan([self.whole[bucket] for bucket in buckets if bucket in self.whole]).where(condition)
+    def _rows_in(self, buckets: Collection[int], condition: Column | None = None) -> DataFrame:
+        """The current rows of some buckets, or those of them that meet a condition on their keys."""
+        names, wanted = self.table.schema.names, "true" if condition is None else condition
+        whole = self._scan([self.whole[bucket] for bucket in buckets if bucket in self.whole]).where(wanted)
         if not (paths := [path for bucket in buckets for path in self.change_sets.get(bucket, ())]):
             return whole.select(names)
         newest = F.max_by(F.struct(*names, DELETED), "version").alias("row")
-        changes = self._scan(paths).where(condition).groupBy(self.table.keys).agg(newest).select("row.*")
-        return self._overlay(whole.select(names), changes)
+        logged = self._scan(paths)
+        changes = logged.where(wanted).groupBy(self.table.keys).agg(newest).select("row.*")
+        few = condition is None and logged.count() <= MAX_BROADCAST_CHANGES
+        return self._overlay(whole.select(names), changes, few)
 
     def _scan(self, paths: list[str]) -> DataFrame:
         schema = extended(self.table.schema, **{DELETED: BOOLEAN}, version=LONG, bucket=INT)
@@ -204,10 +208,13 @@ class TableVersion:
             return read_parquet(self.table.folder.spark, [], schema)
         return self.table.folder.spark.read.schema(schema).option("basePath", self.table.folder.path).parquet(*paths)
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._by_key(rows, changes, "left_anti").union(changes.where(f"NOT {DELETED}").select(rows.columns))
+    def _overlay(self, rows: DataFrame, changes: DataFrame, few: bool = False) -> DataFrame:
+        unchanged = self._by_key(rows, changes, "left_anti", few)
+        return unchanged.union(changes.where(f"NOT {DELETED}").select(rows.columns))
 
-    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    def _by_key(self, rows: DataFrame, others: DataFrame, how: str, few: bool = False) -> DataFrame:
+        """A join on the table's keys. Spark may broadcast ``others`` only if they are known to be ``few``."""
+        others = others if few else never_broadcast(others)
         same_key = F.expr(" AND ".join(f"these.{key} <=> others.{key}" for key in self.table.keys))
         return rows.alias("these").join(others.alias("others"), same_key, how)
 

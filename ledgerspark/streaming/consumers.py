@@ -5,7 +5,7 @@ A ``group`` names a consumer's saved progress. Each topic that a job reads needs
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -74,8 +74,10 @@ def requesting_reviews(workspace: Workspace, link: str, run_time: datetime | Non
     """The steps that open a form for each new mail row of a batch, and then post the notice with its ``link``.
 
     They go by the stored requests of the batch's ids, so a batch that is replayed finishes what it began.
+    Both steps share one lookup of those.
     """
 
+    @lru_cache(maxsize=1)
     def requests(changes: DataFrame) -> DataFrame:
         return materialize(workspace.reviews.latest().rows_of(changes))
 

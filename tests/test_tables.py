@@ -81,6 +81,23 @@ def test_a_larger_batch_shuffles_little_more_than_its_own_rows(spark, tmp_path):
     assert shuffled_rows(found) < 10_000
 
 
+def test_the_keys_of_a_large_batch_are_not_sent_through_the_driver(spark, tmp_path):
+    batch = numbered(spark, 60_000, 2)
+    first = KeyedTable(spark, str(tmp_path), PAIRS, ["name"]).latest().replace(numbered(spark, 55_000, 1))
+    totals = [(first.rows_of(batch), 55_000), (first.absent(batch), 10_000), (first.merge(batch).rows(), 120_000)]
+    for rows, expected in totals:
+        total = rows.selectExpr("sum(amount)")
+        assert total.collect() == [(expected,)]
+        assert "BroadcastExchange" not in executed_plan(total)
+
+
+def test_a_table_with_few_changes_is_read_without_shuffling_it(spark, tmp_path, pairs):
+    first = KeyedTable(spark, str(tmp_path), PAIRS, ["name"]).latest().replace(numbered(spark, 5000, 1))
+    total = first.merge(pairs({"77": 3})).rows().selectExpr("sum(amount)")
+    assert total.collect() == [(5002,)]
+    assert shuffled_rows(total) < 100
+
+
 def test_a_failed_write_is_never_seen(spark, tmp_path, pairs):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])
     table.latest().replace(pairs({"a": 1}))
