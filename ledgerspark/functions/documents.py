@@ -98,31 +98,45 @@ def members_as_written(text: Column, except_for: Collection[str] = ()) -> Column
     return with_numbers_as_written(text, members, except_for)
 
 
+def valid_members_as_written(text: Column) -> Column:
+    """``members_as_written`` in a single reading, for a text that is already known to be a JSON object."""
+    return _read_with_marked_numbers(text, members)
+
+
 def with_numbers_as_written(text: Column, read: Callable[[Column], Column], except_for: Collection[str] = ()) -> Column:
     """``read(text)``, a map of texts taken from JSON, with every number in them spelled as it is there.
 
     The parser respells numbers and drops digits. So where a value could hold one, the JSON is read again
     with its numbers turned into marked strings. The keys ``except_for`` are no reason to do so.
     """
-    # The marks hold a hash of the text, so the text cannot hold them by itself.
-    opening, closing = (F.concat(F.lit(side), F.xxhash64(text).cast("string"), F.lit(side)) for side in "<>")
-    marked = F.regexp_replace(text, _NEXT_NUMBER, F.concat(F.lit('$1"'), opening, F.lit("$2"), closing, F.lit('"')))
-
-    def unmarked(_key: Column, value: Column) -> Column:
-        for mark in F.concat(F.lit('"'), opening), F.concat(closing, F.lit('"')), opening, closing:
-            value = F.replace(value, mark)
-        return value
 
     def is_doubtful(key: Column, value: Column) -> Column:
         return ~key.isin(list(except_for)) & value.rlike(_MAY_HOLD_NUMBER)
 
     def exact(values: Column) -> Column:
         doubtful = F.size(F.map_filter(values, is_doubtful)) > 0
-        return F.when(doubtful, F.transform_values(let(marked, read), unmarked)).otherwise(values)
+        return F.when(doubtful, _read_with_marked_numbers(text, read)).otherwise(values)
 
     return let(read(text), exact)
 
 
+def _read_with_marked_numbers(text: Column, read: Callable[[Column], Column]) -> Column:
+    def sealed_by(seal: Column) -> Column:
+        opening, closing = (F.concat(F.lit(side), seal, F.lit(side)) for side in "<>")
+        quoted = F.concat(F.lit('$1"'), opening, F.lit("$2"), closing, F.lit('"'))
+
+        def unmarked(_key: Column, value: Column) -> Column:
+            plain = value
+            for mark in F.concat(F.lit('"'), opening), F.concat(closing, F.lit('"')), opening, closing:
+                plain = F.replace(plain, mark)
+            return F.when(value.contains(seal), plain).otherwise(value)
+
+        return F.transform_values(let(F.regexp_replace(text, _NEXT_NUMBER, quoted), read), unmarked)
+
+    # The marks hold a hash of the text, so the text cannot hold them by itself.
+    return let(F.xxhash64(text).cast("string"), sealed_by)
+
+
 def to_document(**values: Column) -> Column:
     """A one-line JSON object in which nulls are written out."""
     fields = F.struct(*[value.alias(key) for key, value in values.items()])

@@ -55,22 +55,17 @@ def _other_headers(name: str) -> str:
     return rf"\A(?:(?!(?i:{name}):){_HEADER_LINE})*+"
 
 
-def _after(text: Column, prefix: str) -> Column:
-    return F.element_at(F.split(text, prefix, 2), -1)
-
-
 def _parameter(content_type: Column, name: str) -> Column:
     return F.regexp_extract(content_type, rf'(?i);\s*+{name}\s*+=\s*+"?+((?<=")[^"]*+|[^;\s]*+)', 1)
 
 
 def _entity(octets: Column) -> Column:
     """A message or one of its parts as a struct of its ``content_type`` and its ``content``."""
-    return let(
-        _after(octets, _other_headers("content-type")),
-        lambda rest: F.struct(
-            F.regexp_extract(rest, rf"\A(?i:content-type):{_FOLDED_VALUE}", 1).alias("content_type"),
-            _after(rest, rf"\A(?:{_HEADER_LINE})*+\r?\n?").alias("content"),
-        ),
+    # regexp_extract() keeps its compiled pattern, which split() would compile again for every part.
+    content_type = f"{_other_headers('content-type')}(?i:content-type):{_FOLDED_VALUE}"
+    return F.struct(
+        F.regexp_extract(octets, content_type, 1).alias("content_type"),
+        F.regexp_extract(octets, rf"\A(?:{_HEADER_LINE})*+\r?\n?((?s:.*))", 1).alias("content"),
     )
 
 

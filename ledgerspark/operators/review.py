@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.domain import ENDPOINT_CORRECTION, FORM_TYPE, SOURCE_MAIL
 from ledgerspark.functions.binding import compute_once, on_column
-from ledgerspark.functions.documents import members_as_written
+from ledgerspark.functions.documents import valid_members_as_written
 from ledgerspark.functions.encoding import to_base64url
 from ledgerspark.functions.mime import plain_text_message
 from ledgerspark.functions.times import time_literal
@@ -41,7 +41,7 @@ def review_candidates(changes: DataFrame) -> DataFrame:
 
     Only a row inserted by a mail record wants review: there, no person has chosen the category.
     """
-    inserted = compute_once(changes.where("inserts"), written=on_column(members_as_written, "doc"))
+    inserted = compute_once(changes.where("inserts"), written=on_column(valid_members_as_written, "doc"))
     values = {key: F.expr(f"coalesce(written.{key}, 'None')") for key in RECORD_KEYS}
     return inserted.select(
         "id",

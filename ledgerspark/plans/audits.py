@@ -9,6 +9,7 @@ from ledgerspark.functions.times import utc_now
 from ledgerspark.operators import bookmarks, corrections, extraction, ingest, ledger_audit, mail
 from ledgerspark.operators.joins import lookup_join
 from ledgerspark.plans.mail import cursors
+from ledgerspark.session import short_tasks
 from ledgerspark.sources.scratch import materialize
 from ledgerspark.sources.workspace import TRANSACTIONS, Workspace
 
@@ -27,15 +28,18 @@ def mailbox_states(workspace: Workspace) -> DataFrame:
 
     pending = mail.from_cursor(mail.listing(messages), cursors(workspace))
     extracted = extraction.extract_transactions(workspace.inputs.raw_mail(), utc_now())
-    reconciled = ingest.reconcile(extracted, ledger.rows())
+    stored = ledger.rows()
+    reconciled = ingest.reconcile(extracted, stored)
     facts = ("pending", "ledger_rows", *_RECONCILED, "differing")
     counts = (
         reconciled.selectExpr("mailbox_id", f"if(status IN {_RECONCILED}, status, 'differing') AS fact")
         .union(pending.selectExpr("mailbox_id", "'pending'"))
-        .union(ledger.rows().selectExpr("mailbox_id", "'ledger_rows'"))
+        .union(stored.selectExpr("mailbox_id", "'ledger_rows'"))
         .groupBy("mailbox_id")
         .agg(*[F.count_if(F.col("fact") == fact).alias(fact) for fact in facts])
     )
+    with short_tasks(workspace.spark):
+        counts = materialize(counts)
     mailboxes = workspace.inputs.read("mailboxes").select("mailbox_id")
     joined = mailboxes.join(marked, "mailbox_id", "left").join(counts, "mailbox_id", "left")
     return joined.fillna({"mark_in_ledger": False, **dict.fromkeys(facts, 0)})

@@ -15,6 +15,7 @@ from ledgerspark.operators.mail import reading_cursors
 from ledgerspark.operators.records import encode_records
 from ledgerspark.plans.concurrency import committing_after, run_together
 from ledgerspark.schemas import MAIL_MESSAGES
+from ledgerspark.session import short_tasks
 from ledgerspark.sources.files import read_mail_export
 from ledgerspark.sources.scratch import materialize, scratch_scope
 from ledgerspark.sources.workspace import TRANSACTIONS, Workspace
@@ -28,7 +29,8 @@ def ingest_mail(workspace: Workspace, run_time: datetime, produced_at: datetime
     their place in topic order, unless ``produced_at`` gives another.
     """
     with scratch_scope(workspace.spark):
-        pending = materialize(pending_mail(workspace.inputs.read("mail_messages"), cursors(workspace)))
+        with short_tasks(workspace.spark):
+            pending = materialize(pending_mail(workspace.inputs.read("mail_messages"), cursors(workspace)))
         records = encode_records(extraction.transactions(pending, run_time), time_literal(produced_at or run_time))
         with committing_after(
             workspace.spark,

@@ -164,6 +164,11 @@ def test_numbers_keep_their_spelling(spark, objects):
     assert_gives(spark, documents.members_as_written, {doc: as_written(doc) for doc in objects})
 
 
+def test_one_reading_of_a_valid_object_gives_its_members_as_written(spark, objects):
+    expected = evaluate(spark, documents.members_as_written, objects)
+    assert evaluate(spark, documents.valid_members_as_written, objects) == expected
+
+
 def test_setting_members_leaves_the_others_as_written(spark, objects):
     new = {"category": 'a "$1" \\ b', "category_ml": None}
     values = {key: F.lit(value).cast("string") for key, value in new.items()}

@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from functools import partial
 from unittest import mock
 
 import pytest
@@ -103,6 +104,29 @@ def test_after_a_crash_each_new_row_has_one_form_and_one_notice_and_audits_see_i
     assert tuples(audits.mailbox_states(site.workspace)) == [(1, "b", RUN_TIME, True, 2, 2, 1, 0, 2, 0)]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [lambda workspace: audits.mailbox_states(workspace).collect(), partial(mail.ingest_mail, run_time=RUN_TIME)],
+    ids=["audit", "ingest"],
+)
+def test_mail_is_decoded_in_several_tasks_per_core(site, spark, job):
+    context, group = spark.sparkContext, str(site.output)
+    site.add(mailboxes=[mailbox()])
+    for n in range(3 * context.defaultParallelism):
+        site.add(mail_messages=[card(str(n), received=n)])
+    before = spark.conf.getAll
+    context.setJobGroup(group, "reading mail")
+    try:
+        job(site.workspace)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for each in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(each).stageIds]
+    tasks = [stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage]
+    assert max(tasks) >= 3 * context.defaultParallelism
+    assert spark.conf.getAll == before
+
+
 def test_a_later_ingest_run_does_not_search_the_mail_for_its_anchors(site):
     mail.ingest_mail(site.add(mailboxes=[mailbox()], mail_messages=[card("a", received=4)]).workspace, RUN_TIME)
     cursors = mail.cursors(site.workspace)
